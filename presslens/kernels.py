@@ -1,0 +1,216 @@
+"""The few array routines that run inside tasks, on Arrow batches.
+
+This module imports nothing from the package and is sent along with the tasks that use it, so the
+package need not be installed on the executors.
+"""
+
+import sys
+import zlib
+from collections.abc import Iterator
+
+import ahocorasick
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Beyond this many characters, a pattern outgrows the memory that Arrow gives its regex automaton.
+_MAX_SCREEN_CHARS = 6000
+
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+_END_OF_TEXT = 0x110000
+_END_OF_TERM_PROBES = range(_END_OF_TEXT + 1, _END_OF_TEXT + 8)
+
+
+def find_labels(
+    languages: pa.Array, texts: pa.Array, lexicon: dict[str, dict[str, set[str]]], compiled: dict
+) -> pa.Array:
+    """Per row, the labels of those terms of its language that the lower-cased text contains.
+
+    One case-blind regex pass over the batch sets aside the texts that cannot hold a term. Only the
+    others become Python strings and meet the exact automaton. ``compiled`` keeps both per language.
+    """
+    found = [[]] * len(texts)
+    for language in lexicon.keys() & pc.unique(languages).to_pylist():
+        if language not in compiled:
+            compiled[language] = _compile(lexicon[language])
+        screen, automaton = compiled[language]
+        rows = pc.indices_nonzero(pc.and_(pc.equal(languages, language), texts.is_valid()))
+        if screen:
+            rows = rows.filter(pc.match_substring_regex(texts.take(rows), screen, ignore_case=True))
+        for row, text in zip(rows.to_pylist(), texts.take(rows).to_pylist()):
+            hits = automaton.iter(text.lower())
+            found[row] = sorted({label for _, labels in hits for label in labels})
+    return pa.array(found, pa.list_(pa.string()))
+
+
+def _compile(terms: dict[str, set[str]]) -> tuple[str | None, ahocorasick.Automaton]:
+    automaton = ahocorasick.Automaton()
+    for term, labels in terms.items():
+        automaton.add_word(term, labels)
+    automaton.make_automaton()
+    if sum(map(len, terms)) > _MAX_SCREEN_CHARS:
+        return None, automaton
+    # Dotted capital I is the one letter whose lower case a case-blind regex does not find.
+    spelled = ("".join(rf"\x{{{ord(char):x}}}" for char in term) for term in [*terms, "İ"])
+    return "|".join(spelled), automaton
+
+
+def sieve_bits(languages: list[str], terms: list[str], address_bits: int) -> np.ndarray:
+    """The Bloom filter bits for every prefix of the terms, and several for the end of each."""
+    chars, starts = _code_points(terms)
+    hashes, bits = _language_hashes(languages), []
+    while len(starts):
+        hashes = _extend(hashes, chars[starts])
+        starts = starts + 1
+        ended = chars[starts] == _END_OF_TEXT
+        bits += [hashes, *(_extend(hashes[ended], probe) for probe in _END_OF_TERM_PROBES)]
+        hashes, starts = hashes[~ended], starts[~ended]
+    return (np.concatenate(bits) >> (64 - address_bits)).astype(np.int64)
+
+
+def sift(languages: list[str | None], texts: list[str | None], sieve: np.ndarray, longest: int):
+    """Per row, the distinct pieces of the lower-cased text that pass the sieve as whole terms.
+
+    All start positions advance together, one character at a time, and each drops out as soon as
+    what it has read is the prefix of no term. No term is missed, and few other pieces pass.
+    """
+    address_shift = 64 - (8 * len(sieve) - 1).bit_length()
+
+    def passing(hashes: np.ndarray) -> np.ndarray:
+        bit = (hashes >> address_shift).view(np.int64)
+        return np.flatnonzero((sieve[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).view(bool))
+
+    lowered = [(text or "").lower() for text in texts]
+    chars, starts = _code_points(lowered)
+    hashes = np.repeat(_language_hashes(languages), np.diff(starts, append=len(chars)))
+    cursors = np.arange(len(chars))
+    found = [set() for _ in texts]
+    for length in range(1, longest + 1):
+        read = chars[cursors]
+        hashes = _extend(hashes, read)
+        alive = passing(hashes)
+        alive = alive[read[alive] != _END_OF_TEXT]
+        if not len(alive):
+            break
+        hashes, cursors = hashes[alive], cursors[alive] + 1
+        whole, ends = hashes, cursors
+        for probe in _END_OF_TERM_PROBES:
+            kept = passing(_extend(whole, probe))
+            whole, ends = whole[kept], ends[kept]
+        rows = np.searchsorted(starts, ends) - 1
+        for row, end in zip(rows.tolist(), (ends - starts[rows]).tolist()):
+            found[row].add(lowered[row][end - length : end])
+    return [sorted(pieces) for pieces in found]
+
+
+def _code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """All texts as one array, each closed by a value that is no character, and where they start."""
+    lengths = np.array([len(text) + 1 for text in texts])
+    ends = np.cumsum(lengths)
+    chars = np.frombuffer(" ".join([*texts, ""]).encode("utf-32-le"), "<u4").copy()
+    chars[ends - 1] = _END_OF_TEXT
+    return chars, ends - lengths
+
+
+def _language_hashes(languages: list[str | None]) -> np.ndarray:
+    seeds = np.array([zlib.crc32((code or "").encode()) for code in languages], np.uint64)
+    return _extend(seeds, _END_OF_TEXT)
+
+
+def _extend(hashes: np.ndarray, chars: np.ndarray | int) -> np.ndarray:
+    return (hashes ^ chars) * _MIXER
+
+
+def local_roots(batches: Iterator[pa.RecordBatch], max_edges: int) -> Iterator[pa.RecordBatch]:
+    """Connect each run of about ``max_edges`` edges and name every node's lowest-ranked peer.
+
+    Edges come as ``a, b, a_rank, b_rank``; the result has ``node, root``.
+    """
+    run, size = [], 0
+    for batch in batches:
+        run.append(batch)
+        size += len(batch)
+        if size >= max_edges:
+            yield _roots(pa.Table.from_batches(run))
+            run, size = [], 0
+    if size:
+        yield _roots(pa.Table.from_batches(run))
+
+
+def _roots(edges: pa.Table) -> pa.RecordBatch:
+    ends = [edges.select([end, f"{end}_rank"]).rename_columns(["node", "rank"]) for end in "ab"]
+    ranked = pa.concat_tables(ends).group_by(["rank", "node"], use_threads=False).aggregate([])
+    nodes = ranked.sort_by([("rank", "ascending"), ("node", "ascending")])["node"].combine_chunks()
+    a, b = (pc.index_in(edges[end], nodes).to_numpy() for end in "ab")
+    root = np.arange(len(nodes))
+    while (apart := a != b).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root != root[root]).any():
+            root = root[root]
+        a, b = root[a], root[b]
+    return pa.record_batch({"node": nodes, "root": nodes.take(root)})
+
+
+def ridge_logistic(series: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Intercept and slope of a logistic fit with unit ridge penalty, for all series at once.
+
+    Each series lists ``x, trials, hits``. Newton steps are halved until the objective improves.
+    """
+    owner = pc.list_parent_indices(series).to_numpy()
+    x, trials, hits = (column.to_numpy().astype(float) for column in series.flatten().flatten())
+
+    def total(values: np.ndarray) -> np.ndarray:
+        return np.bincount(owner, values, minlength=len(series))
+
+    def loss(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        z = a[owner] + b[owner] * x
+        misfit = hits * np.logaddexp(0, -z) + (trials - hits) * np.logaddexp(0, z)
+        return total(misfit) + (a * a + b * b) / 2
+
+    a, b = np.zeros(len(series)), np.zeros(len(series))
+    for _ in range(100):
+        chance = np.exp(-np.logaddexp(0, -(a[owner] + b[owner] * x)))
+        residual, weight = hits - trials * chance, trials * chance * (1 - chance)
+        grad_a, grad_b = total(residual) - a, total(residual * x) - b
+        aa, ab, bb = total(weight) + 1, total(weight * x), total(weight * x * x) + 1
+        step = np.array([bb * grad_a - ab * grad_b, aa * grad_b - ab * grad_a]) / (aa * bb - ab**2)
+        ceiling = loss(a, b) * (1 + 1e-12)
+        while (overshot := loss(a + step[0], b + step[1]) > ceiling).any():
+            step[:, overshot] /= 2
+        a, b = a + step[0], b + step[1]
+        if np.abs(step).max(initial=0) < 1e-12:
+            break
+    return a, b
+
+
+def gram_cells(word_lists: pa.ListArray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The filled cells of the matrix that counts articles per two word numbers, and their counts."""
+    holds = np.zeros((len(word_lists), n_words), np.float32)
+    holds[pc.list_parent_indices(word_lists).to_numpy(), word_lists.flatten().to_numpy()] = 1
+    together = (holds.T @ holds).ravel()
+    cells = np.flatnonzero(together)
+    return cells, together[cells].astype(np.int64)
+
+
+def excess_affinity(together: np.ndarray) -> np.ndarray:
+    """How much more often two words share an article than their other company would suggest."""
+    uses = np.diag(together)
+    company = together.sum(axis=1) - uses
+    expected = np.outer(company, company) / max(company.sum(), 1)
+    affinity = np.maximum(together - expected, 0) / np.sqrt(np.maximum(np.outer(uses, uses), 1))
+    np.fill_diagonal(affinity, 0)
+    return affinity
+
+
+def symmetric_factors(affinity: np.ndarray, rank: int, steps: int = 300) -> np.ndarray:
+    """A non-negative matrix H with ``H @ H.T`` close to ``affinity``, heaviest column first."""
+    values, vectors = np.linalg.eigh(affinity)
+    leading = vectors[:, ::-1][:, :rank] * np.sqrt(np.abs(values[::-1][:rank]))
+    factors = np.maximum(leading * np.where((leading**3).sum(axis=0) < 0, -1, 1), 1e-3)
+    for _ in range(steps):
+        factors *= 0.5 + 0.5 * (affinity @ factors) / (factors @ (factors.T @ factors) + 1e-12)
+    return factors[:, np.argsort(-(factors**2).sum(axis=0), kind="stable")]

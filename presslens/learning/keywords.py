@@ -1,0 +1,37 @@
+"""The words that set one part of a language's text apart from the rest."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from presslens.functions.numbers import SIGNIFICANT_G, g_statistic
+from presslens.operators.grouping import top_k_per_group
+from presslens.operators.joins import lookup
+from presslens.sources.workspace import materialize
+
+_MIN_USES = 2
+
+
+def keywords(uses: DataFrame, inside: str, k: int) -> DataFrame:
+    """Per language, up to ``k`` words with the strongest evidence of being commoner ``inside``.
+
+    ``uses`` has one row per use of a ``word``, with a flag that says whether it is inside. The
+    result is ``language, word, lift, rank``.
+    """
+    counts = materialize(
+        uses.groupBy("language", "word").agg(
+            F.count_if(inside).alias("n_inside"), F.count("*").alias("n")
+        ),
+        "words",
+    )
+    rates = materialize(
+        counts.groupBy("language").agg((F.sum("n_inside") / F.sum("n")).alias("rate")), "rates"
+    )
+    n_inside, n, rate = F.col("n_inside"), F.col("n"), F.col("rate")
+    scored = (
+        lookup(counts.filter(n_inside >= _MIN_USES), rates, "language")
+        .withColumn("lift", F.try_divide(n_inside / n, rate))
+        .withColumn("evidence", g_statistic(n_inside, n, rate))
+        .filter((F.col("lift") > 1) & (F.col("evidence") > SIGNIFICANT_G))
+    )
+    best = top_k_per_group(scored, ["language"], [F.desc("evidence"), "word"], k)
+    return materialize(best.select("language", "word", "lift", "rank"), "keywords")
