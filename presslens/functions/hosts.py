@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 def host_suffix(host: Column) -> Column:
     """The ASCII letters at the very end of a host name, case kept; empty if there are none."""
-    return F.regexp_extract(host, r"(?<![A-Za-z])[A-Za-z]++\z", 0)
+    return F.regexp_extract(F.substring_index(host, ".", -1), r"(?<![A-Za-z])[A-Za-z]++\z", 0)
 
 
 def has_generic_ending(host: Column) -> Column:

@@ -9,35 +9,41 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The characters with Unicode's White_Space property that are not line breaks.
+_SPACES = (
+    "\t \u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u202f\u205f\u3000"
+)
+
 
 def body_lines(page: Column) -> Column:
     """The lines above the last one, without tabs and outer white space; empty ones are left out."""
-    lines = F.split(F.regexp_replace(page, r"\R\z", ""), r"\R")
-    above_footer = F.slice(lines, 1, F.size(lines) - 1)
-    cleaned = F.transform(
-        above_footer, lambda line: F.regexp_replace(line, r"(?U)\A\s+|(?<!\s)\s++\z|\t", "")
-    )
-    return F.array_remove(cleaned, "")
+    # A break at the very end opens no line, so it is no place to split.
+    lines = F.split(page, r"(?>\R)(?!\z)")
+    cleaned = F.transform(lines, lambda line: F.btrim(F.replace(line, F.lit("\t")), F.lit(_SPACES)))
+    above_footer = F.reverse(F.slice(F.reverse(cleaned), 2, F.octet_length(page)))
+    return F.array_remove(above_footer, "")
 
 
 def page_blocks(page: Column, codes: Sequence[str]) -> Column:
-    """The page cut before each coded line: block 0 is the heading, the others are its entries."""
-    body = F.concat(F.lit("\n"), F.array_join(body_lines(page), "\n"))
-    return F.split(body, rf"\n(?={_opening(codes)})")
+    """The page cut before each coded line: block 0 is the heading, the others are its entries.
 
-
-def entry_code(block: Column, codes: Sequence[str]) -> Column:
-    """The code that opens an entry."""
-    return F.regexp_extract(block, rf"\A{_opening(codes)}", 1)
+    An entry is its code, a tab and its term, with wrapped lines joined by one space.
+    """
+    if not codes:
+        raise ValueError("at least one language code is needed")
+    body = F.concat(F.lit("\n"), F.array_join(body_lines(page), "\n"))
+    opening = "\n(" + "|".join(map(re.escape, codes)) + f")[{_SPACES}]+"
+    # Tabs and carriage returns are gone by now, so they can serve as separators.
+    marked = F.regexp_replace(body, opening, "\r$1\t")
+    return F.split(F.replace(marked, F.lit("\n"), F.lit(" ")), "\r")
 
 
-def entry_term(block: Column, codes: Sequence[str]) -> Column:
-    """What follows the code of an entry, with wrapped lines joined by one space."""
-    wrapped = F.regexp_extract(block, rf"(?s)\A{_opening(codes)}(.*)", 2)
-    return F.replace(wrapped, F.lit("\n"), F.lit(" "))
+def entry_code(block: Column) -> Column:
+    """The code that opens an entry of :func:`page_blocks`."""
+    return F.substring_index(block, "\t", 1)
 
 
-def _opening(codes: Sequence[str]) -> str:
-    if not codes:
-        raise ValueError("at least one language code is needed")
-    return "(" + "|".join(map(re.escape, codes)) + r")[\p{IsWhite_Space}&&[^\n]]+"
+def entry_term(block: Column) -> Column:
+    """What follows the code of an entry of :func:`page_blocks`."""
+    return F.substring_index(block, "\t", -1)

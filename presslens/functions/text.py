@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_UNSPACED_SCRIPTS = r"぀-ヿ㐀-鿿"
+_UNSPACED_SCRIPTS = r"\u3040-\u30ff\u3400-\u9fff"
 
 
 def words(text: Column) -> Column:
@@ -29,6 +29,11 @@ def longest_first(texts: Column) -> Column:
     return F.array_sort(texts, lambda left, right: F.length(right) - F.length(left))
 
 
+def without_terms(text: Column, terms: Column) -> Column:
+    """The lower-cased text with every occurrence of the given terms taken out."""
+    return F.aggregate(longest_first(terms), F.lower(text), lambda rest, term: F.replace(rest, term))
+
+
 def escape_regex(literal: Column) -> Column:
     """A regular expression that matches exactly the given text."""
     return F.regexp_replace(literal, r"[\\^$.|?*+()\[\]{}]", r"\\$0")

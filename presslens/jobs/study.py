@@ -15,7 +15,6 @@ from presslens.jobs import reports
 from presslens.sources import files, schemas
 from presslens.sources.corpus import merged_schema, union_all, year_folders
 from presslens.sources.csv_files import read_countries, read_csv, read_names
-from presslens.sources.tables import country_table
 
 log = logging.getLogger(__name__)
 
@@ -148,14 +147,13 @@ def _saved_report(spark: SparkSession, inputs: Inputs, name: str, folder: str) -
     else:
         if record:
             files.write_marker(spark, marker, "{}")
-        sides = [_countries(spark, path) if side == "countries" else path for side, path in paths.items()]
+        sides = [
+            read_countries(spark, path) if side == "countries" else path
+            for side, path in paths.items()
+        ]
         report = recipe.job(spark, inputs.corpus, *sides, years=inputs.years, output=folder)
         record = {"made_from": made_from, "schema": report.table.schema.jsonValue()}
         files.write_marker(spark, marker, json.dumps(record))
         log.info("finished %s", name)
     schema = StructType.fromJson(record["schema"])
     return read_csv(spark, files.join(folder, reports.MAIN_TABLE), schema)
-
-
-def _countries(spark: SparkSession, path: str | None) -> DataFrame:
-    return country_table(spark) if path is None else read_countries(spark, path)

@@ -16,8 +16,12 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Beyond this many characters, a pattern outgrows the memory that Arrow gives its regex automaton.
-_MAX_SCREEN_CHARS = 6000
+# Arrow builds a regex automaton anew for each batch, which only pays while the pattern is short.
+_MAX_SCREEN_TERMS = 64
+_SCREEN_CHARS_PER_TERM = 10
+
+# Nearly any few characters start some term of a large lexicon, so sifting begins at this length.
+_FIRST_SIFTED_LENGTH = 5
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _END_OF_TEXT = 0x110000
@@ -51,10 +55,11 @@ def _compile(terms: dict[str, set[str]]) -> tuple[str | None, ahocorasick.Automa
     for term, labels in terms.items():
         automaton.add_word(term, labels)
     automaton.make_automaton()
-    if sum(map(len, terms)) > _MAX_SCREEN_CHARS:
+    if len(terms) > _MAX_SCREEN_TERMS:
         return None, automaton
     # Dotted capital I is the one letter whose lower case a case-blind regex does not find.
-    spelled = ("".join(rf"\x{{{ord(char):x}}}" for char in term) for term in [*terms, "İ"])
+    clues = {"İ", *(term[:_SCREEN_CHARS_PER_TERM] for term in terms)}
+    spelled = ("".join(rf"\x{{{ord(char):x}}}" for char in clue) for clue in sorted(clues))
     return "|".join(spelled), automaton
 
 
@@ -71,38 +76,46 @@ def sieve_bits(languages: list[str], terms: list[str], address_bits: int) -> np.
     return (np.concatenate(bits) >> (64 - address_bits)).astype(np.int64)
 
 
-def sift(languages: list[str | None], texts: list[str | None], sieve: np.ndarray, longest: int):
+def sift(
+    languages: list[str | None], texts: list[str | None], sieve: np.ndarray, lengths: set[int]
+) -> list[list[str]]:
     """Per row, the distinct pieces of the lower-cased text that pass the sieve as whole terms.
 
     All start positions advance together, one character at a time, and each drops out as soon as
     what it has read is the prefix of no term. No term is missed, and few other pieces pass.
+    ``lengths`` are those that the terms have.
     """
     address_shift = 64 - (8 * len(sieve) - 1).bit_length()
 
     def passing(hashes: np.ndarray) -> np.ndarray:
         bit = (hashes >> address_shift).view(np.int64)
-        return np.flatnonzero((sieve[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).view(bool))
+        return np.flatnonzero((sieve.take(bit >> 3) >> (bit.astype(np.uint8) & 7) & 1).view(bool))
 
     lowered = [(text or "").lower() for text in texts]
     chars, starts = _code_points(lowered)
     hashes = np.repeat(_language_hashes(languages), np.diff(starts, append=len(chars)))
-    cursors = np.arange(len(chars))
+    places = np.arange(len(chars))
+    chars = np.pad(chars, (0, max(lengths)), constant_values=_END_OF_TEXT)
     found = [set() for _ in texts]
-    for length in range(1, longest + 1):
-        read = chars[cursors]
-        hashes = _extend(hashes, read)
-        alive = passing(hashes)
-        alive = alive[read[alive] != _END_OF_TEXT]
-        if not len(alive):
+    for length in range(1, max(lengths) + 1):
+        ahead = chars[length - 1 :]
+        hashes ^= ahead.take(places) if length > _FIRST_SIFTED_LENGTH else ahead[: len(places)]
+        hashes *= _MIXER
+        if length >= _FIRST_SIFTED_LENGTH:
+            alive = passing(hashes)
+            hashes, places = hashes.take(alive), places.take(alive)
+        if not len(places):
             break
-        hashes, cursors = hashes[alive], cursors[alive] + 1
-        whole, ends = hashes, cursors
+        if length not in lengths:
+            continue
+        whole, begins = hashes, places
         for probe in _END_OF_TERM_PROBES:
-            kept = passing(_extend(whole, probe))
-            whole, ends = whole[kept], ends[kept]
-        rows = np.searchsorted(starts, ends) - 1
-        for row, end in zip(rows.tolist(), (ends - starts[rows]).tolist()):
-            found[row].add(lowered[row][end - length : end])
+            if len(whole):
+                kept = passing(_extend(whole, probe))
+                whole, begins = whole.take(kept), begins.take(kept)
+        rows = np.searchsorted(starts, begins, side="right") - 1
+        for row, begin in zip(rows.tolist(), (begins - starts[rows]).tolist()):
+            found[row].add(lowered[row][begin : begin + length])
     return [sorted(pieces) for pieces in found]
 
 
@@ -110,7 +123,7 @@ def _code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """All texts as one array, each closed by a value that is no character, and where they start."""
     lengths = np.array([len(text) + 1 for text in texts])
     ends = np.cumsum(lengths)
-    chars = np.frombuffer(" ".join([*texts, ""]).encode("utf-32-le"), "<u4").copy()
+    chars = np.frombuffer(" ".join([*texts, ""]).encode("utf-32-le"), "<u4").astype(np.uint64)
     chars[ends - 1] = _END_OF_TEXT
     return chars, ends - lengths
 
@@ -187,21 +200,22 @@ def ridge_logistic(series: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return a, b
 
 
-def gram_cells(word_lists: pa.ListArray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The filled cells of the matrix that counts articles per two word numbers, and their counts."""
-    holds = np.zeros((len(word_lists), n_words), np.float32)
+def count_across_halves(word_lists: pa.ListArray, n_words: int) -> np.ndarray:
+    """How many articles have word i in their first half and word j in their second.
+
+    Each list has an article's word numbers, those of the second half raised by ``n_words``.
+    """
+    holds = np.zeros((len(word_lists), 2 * n_words), np.float32)
     holds[pc.list_parent_indices(word_lists).to_numpy(), word_lists.flatten().to_numpy()] = 1
-    together = (holds.T @ holds).ravel()
-    cells = np.flatnonzero(together)
-    return cells, together[cells].astype(np.int64)
+    return (holds[:, :n_words].T @ holds[:, n_words:]).astype(np.int64)
 
 
-def excess_affinity(together: np.ndarray) -> np.ndarray:
-    """How much more often two words share an article than their other company would suggest."""
-    uses = np.diag(together)
-    company = together.sum(axis=1) - uses
-    expected = np.outer(company, company) / max(company.sum(), 1)
-    affinity = np.maximum(together - expected, 0) / np.sqrt(np.maximum(np.outer(uses, uses), 1))
+def excess_affinity(meetings: np.ndarray) -> np.ndarray:
+    """By how many standard errors, less one, two words meet more often than chance would have it."""
+    together = meetings + meetings.T
+    company = together.sum(axis=1, dtype=float)
+    expected = np.outer(company, company) / company.sum()
+    affinity = np.maximum((together - expected) / np.sqrt(expected + 1) - 1, 0)
     np.fill_diagonal(affinity, 0)
     return affinity
 

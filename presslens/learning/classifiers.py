@@ -10,7 +10,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presslens.functions.text import longest_first, tokens
+from presslens.functions.text import tokens, without_terms
 from presslens.learning.evaluation import accuracy, ranking_quality
 from presslens.learning.naive_bayes import NaiveBayes, best_class, chance_of, fold_of
 from presslens.operators.articles import distinct_texts
@@ -102,9 +102,7 @@ def _topic_examples(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
     matcher = TermMatcher(lexicon)
     texts = distinct_texts(matcher.covered(articles))
     found = matcher.find(texts, "article_id", "plain_text", terms="plain_text")
-    rest = F.aggregate(
-        longest_first(F.col("terms")), F.lower("plain_text"), lambda text, term: F.replace(text, term)
-    )
+    rest = without_terms(F.col("plain_text"), F.col("terms"))
     return found.select("article_id", (F.size("terms") > 0).alias("on_topic"), _words(rest))
 
 

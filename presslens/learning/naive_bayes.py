@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from presslens.functions.numbers import SIGNIFICANT_G, g_statistic, or_zero, sum_if
 from presslens.operators.articles import having
-from presslens.operators.grouping import count_by
+from presslens.operators.grouping import count_by, top_k_per_group
 from presslens.operators.joins import lookup
 from presslens.sources.workspace import materialize
 
@@ -24,6 +24,14 @@ N_FOLDS = 5
 # The number of the model that left no fold out.
 FULL_MODEL = N_FOLDS
 
+# Each fold's model keeps its best-founded weights, so many from each of so many ranges of hashes.
+# That bounds a saved model at 768,000 rows, whatever the size of the corpus.
+_HASH_RANGES = 128
+_WEIGHTS_PER_RANGE = 1000
+
+# In a large corpus even the commonest words differ significantly between classes, but hardly at all.
+_MIN_WEIGHT = 0.1
+
 _MIN_EXAMPLES_PER_FEATURE = 2
 _UNSEEN_COUNT = 1e-300
 _WEIGHTS = "feature long, fold int, class string, weight double"
@@ -60,7 +68,8 @@ class NaiveBayes:
         key = examples.drop("features", "fold").columns
         entry = F.when(F.col("class").isNotNull(), F.struct("class", "score"))
         return (
-            lookup(_each_feature(examples), self.weights, "feature", "fold", how="left")
+            _each_feature(examples)
+            .join(F.broadcast(self.weights), ["feature", "fold"], "left")
             .filter(F.col("class").isNotNull() | (F.col("feature") == _ALWAYS))
             .groupBy(*key, "class")
             .agg(F.sum("weight").alias("score"))
@@ -123,12 +132,15 @@ def _fit(labelled: DataFrame) -> DataFrame:
     )
     n, n_all, base_rate = F.col("n"), F.col("n_all"), F.col("base_rate")
     log_lift = F.log((n + base_rate) / (n_all + 1) / base_rate)
-    return (
+    weights = (
         lookup(features, classes.filter((base_rate > 0) & (base_rate < 1)), "fold")
         .withColumn("n", or_zero(F.col("by_class")[F.col("class")]))
         .withColumn("evidence", g_statistic(n, n_all, base_rate))
         .filter(F.col("evidence") > SIGNIFICANT_G)
         .withColumn("weight", log_lift * (1 - SIGNIFICANT_G / F.col("evidence")))
-        .select(priors.columns)
-        .unionByName(priors)
+        .filter(F.abs("weight") >= _MIN_WEIGHT)
+        .withColumn("range", F.pmod("feature", F.lit(_HASH_RANGES)))
     )
+    by_evidence = [F.desc("evidence"), "feature", "class"]
+    best = top_k_per_group(weights, ["fold", "range"], by_evidence, _WEIGHTS_PER_RANGE)
+    return best.select(priors.columns).unionByName(priors)

@@ -1,26 +1,25 @@
 """Words and phrases that are used like the terms of a lexicon.
 
 Words with a similar meaning keep similar company. The company of the terms is learned first, as a
-list of cue words per language. Any other word or phrase is then judged by the cues around it, so a
-synonym is found even if no article uses it together with a listed term.
+list of cue words per language. Every other word is then judged by the cues around it, so a synonym
+is found even if no article uses it together with a listed term.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from presslens.functions.text import escape_regex, longest_first
-from presslens.learning.keywords import keywords
+from presslens.functions.numbers import SIGNIFICANT_G, g_statistic
+from presslens.functions.text import escape_regex, longest_first, words
 from presslens.operators.articles import distinct_texts
 from presslens.operators.grouping import count_by, top_k_per_group
 from presslens.operators.joins import lookup
 from presslens.operators.matching import TermMatcher, lexicon_terms
 from presslens.sources.workspace import materialize
 
-# A rare candidate is judged as if it had this many further uses without any cue nearby.
+# A rare word is judged as if it had this many further uses without any cue nearby.
 _PRIOR_USES = 5
 
-# Words form a phrase if it accounts for this part of the uses of each of them.
-_COHESION = 0.3
+_WORD = ["language", "word"]
 
 
 def learn_related_terms(
@@ -34,44 +33,36 @@ def learn_related_terms(
 ) -> DataFrame:
     """Per language, the ``k`` unlisted words or phrases whose company is most like the terms'.
 
-    Company is what stands within ``reach`` words. Columns: ``language, rank, candidate, n_uses``,
+    Company is what stands within ``reach`` words. A word that mostly occurs within one phrase of up
+    to ``max_words`` is proposed as that phrase. Columns: ``language, rank, candidate, n_uses``,
     ``score`` (weight of cues per use, where the listed terms have 1), and the ``closest_term`` with
     the cosine ``similarity`` of their cues.
     """
+    terms = lexicon_terms(lexicon).select("language", F.col("term").alias("word")).distinct()
     texts = materialize(_tokenized(articles, lexicon), "tokens")
     places = texts.select("*", F.posexplode("tokens").alias("at", "word"))
-    cues = _cues(places, reach, n_cues)
-    company = materialize(_company(places, cues, reach, max_words), "company")
-    pulls = (
-        company.groupBy("language", "candidate")
-        .agg(F.sum("pull").alias("pull"), F.sum("n").alias("n"))
-        .filter(F.col("n") >= min_uses)
-        .drop("n")
-    )
-    measured = materialize(_with_uses(places, materialize(pulls, "pulls"), max_words), "candidates")
-
-    terms = lexicon_terms(lexicon).select("language", F.col("term").alias("candidate")).distinct()
-    standard = (
-        measured.join(terms, ["language", "candidate"], "left_semi")
-        .groupBy("language")
-        .agg((F.sum("pull") / F.sum("n_uses")).alias("standard"))
-    )
-    score = F.col("pull") / (F.col("n_uses") + _PRIOR_USES) / F.col("standard")
-    proposals = _whole_expressions(measured, terms).filter(F.col("n_uses") >= min_uses)
-    scored = lookup(proposals, materialize(standard, "standard"), "language")
-    scored = scored.withColumn("score", F.round(score, 9))
-    best = top_k_per_group(scored, ["language"], [F.desc("score"), "candidate"], k)
-    best = materialize(best.select("language", "rank", "candidate", "n_uses", "score"), "best")
-    closest = _closest_terms(company, best, terms)
-    return best.join(closest, ["language", "candidate"], "left").select(
-        *best.columns, "closest_term", "similarity"
+    uses = materialize(_count_uses(places, reach), "words")
+    cues = materialize(_cues(uses.join(terms, _WORD, "left_anti"), n_cues), "cues")
+    company = materialize(_company(places, cues, reach), "company")
+
+    # Several words may turn out to be one phrase, but never more than a phrase is long.
+    scored = _scores(company, uses, terms).filter(F.col("n") >= min_uses)
+    leads = top_k_per_group(scored, ["language"], [F.desc("score"), "word"], k * max_words)
+    leads = materialize(leads.select(*_WORD, "n", "score"), "leads")
+    phrases = _usual_phrases(places, leads, max_words, min_uses)
+    distinct = top_k_per_group(phrases, ["language", "candidate"], [F.desc("score"), "word"], 1)
+    return (
+        top_k_per_group(distinct, ["language"], [F.desc("score"), "candidate"], k)
+        .join(_closest_terms(company, leads, terms), _WORD, "left")
+        .select("language", "rank", "candidate", "n_uses", "score", "closest_term", "similarity")
     )
 
 
 def _tokenized(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Each text as ``tokens``, in which any of its ``terms``, inflected or not, is one token."""
     matcher = TermMatcher(lexicon)
-    found = matcher.find(distinct_texts(matcher.covered(articles)), "plain_text", terms="plain_text")
+    texts = distinct_texts(matcher.covered(articles))
+    found = matcher.find(texts, "plain_text", terms="plain_text")
     choices = F.array_append(F.transform(longest_first(F.col("terms")), escape_regex), r"[\pL\pM]+")
     token = F.concat(F.lit("("), F.array_join(choices, "|"), F.lit(r")[\pL\pM]*"))
     tokens = F.regexp_extract_all(F.lower("plain_text"), token, 1)
@@ -79,106 +70,104 @@ def _tokenized(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def _surroundings(reach: int) -> Column:
-    """The tokens up to ``reach`` places before and after the one ``at`` a place, and that one."""
+    """The token ``at`` a place, with up to ``reach`` tokens on either side."""
     first = F.greatest(F.col("at") - reach, F.lit(0))
     return F.slice("tokens", first + 1, F.col("at") + reach + 1 - first)
 
 
-def _cues(places: DataFrame, reach: int, n_cues: int) -> DataFrame:
-    """The words that stand near terms more often than elsewhere, each with a ``weight``."""
-    near_term = (F.size("terms") > 0) & F.arrays_overlap(_surroundings(reach), "terms")
-    uses = places.filter(~F.array_contains("terms", F.col("word"))).withColumn("near", near_term)
-    return keywords(uses, "near", n_cues).select("language", "word", F.log("lift").alias("weight"))
+def _near_term(reach: int) -> Column:
+    return (F.size("terms") > 0) & F.arrays_overlap(_surroundings(reach), "terms")
 
 
-def _company(places: DataFrame, cues: DataFrame, reach: int, max_words: int) -> DataFrame:
-    """How often each ``candidate`` stands near each ``cue``, and the ``pull`` that this adds up to."""
-    widest = reach + max_words - 1
-    spans = [
-        F.struct(F.lit(start).alias("start"), F.lit(length).alias("length"))
-        for length in range(1, max_words + 1)
-        for distance in range(1, reach + 1)
-        for start in (distance, 1 - distance - length)
-    ]
-    windows = places.select(
-        "language",
-        "word",
-        _surroundings(widest).alias("window"),
-        F.least("at", F.lit(widest)).alias("at"),
+def _count_uses(places: DataFrame, reach: int) -> DataFrame:
+    """Each word's uses ``n``, and those of them that have a term nearby."""
+    n_near = F.count_if(_near_term(reach)).alias("n_near")
+    return places.groupBy(_WORD).agg(F.count("*").alias("n"), n_near)
+
+
+def _cues(uses: DataFrame, n_cues: int) -> DataFrame:
+    """The words with the strongest evidence of being commoner near terms, and their ``lift``."""
+    n, n_near, rate = F.col("n"), F.col("n_near"), F.col("rate")
+    rates = uses.groupBy("language").agg((F.sum(n_near) / F.sum(n)).alias("rate"))
+    scored = (
+        lookup(uses.filter(n_near > 1), materialize(rates, "rates"), "language")
+        .withColumn("lift", F.try_divide(n_near / n, rate))
+        .withColumn("evidence", g_statistic(n_near, n, rate))
+        .filter((F.col("lift") > 1) & (F.col("evidence") > SIGNIFICANT_G))
     )
-    first = F.col("at") + F.col("start")
-    candidate = F.array_join(F.slice("window", first + 1, "length"), " ")
+    best = top_k_per_group(scored, ["language"], [F.desc("evidence"), "word"], n_cues)
+    return best.select(*_WORD, "lift")
+
+
+def _company(places: DataFrame, cues: DataFrame, reach: int) -> DataFrame:
+    """The ``pull`` of each ``cue`` on each word: their meetings times the log lift of the cue.
+
+    A cue with a term nearby pulls only on that term. The other words there stand beside a term,
+    whereas a synonym stands in its place.
+    """
+    nearby = _surroundings(reach)
+    window = F.when(_near_term(reach), F.array_intersect(nearby, "terms")).otherwise(nearby)
+    windows = places.select(*_WORD, window.alias("window"))
+    neighbours = F.explode(F.array_remove("window", F.col("cue")))
     return (
-        lookup(windows, cues, "language", "word")
-        .select("*", F.inline(F.array(spans)))
-        .filter((first >= 0) & (first + F.col("length") <= F.size("window")))
-        .groupBy("language", candidate.alias("candidate"), F.col("word").alias("cue"), "weight")
-        .agg(F.count("*").alias("n"))
-        .withColumn("pull", F.col("n") * F.col("weight"))
-        .drop("weight")
+        lookup(windows, cues, *_WORD)
+        .withColumnRenamed("word", "cue")
+        .withColumn("word", neighbours)
+        .groupBy(*_WORD, "cue")
+        .agg((F.count("*") * F.log(F.max("lift"))).alias("pull"))
     )
 
 
-def _with_uses(places: DataFrame, candidates: DataFrame, max_words: int) -> DataFrame:
-    """Add ``n_uses``: how often each candidate occurs in all the texts."""
-    length = F.col("length")
-    phrases = (
-        places.withColumn("length", F.explode(F.lit(list(range(1, max_words + 1)))))
-        .filter(F.col("at") + length <= F.size("tokens"))
-        .select(
-            "language",
-            F.array_join(F.slice("tokens", F.col("at") + 1, length), " ").alias("candidate"),
-        )
+def _scores(company: DataFrame, uses: DataFrame, terms: DataFrame) -> DataFrame:
+    """The pull per use of each word that is in no term, relative to that of the terms."""
+    pulls = company.groupBy(_WORD).agg(F.sum("pull").alias("pull"))
+    measured = uses.join(pulls, _WORD)
+    standards = (
+        measured.join(terms, _WORD, "left_semi")
+        .groupBy("language")
+        .agg((F.sum("pull") / F.sum("n")).alias("standard"))
     )
-    used = lookup(phrases, candidates, "language", "candidate", how="left_semi")
-    uses = count_by(used, "language", "candidate", into="n_uses")
-    return candidates.join(uses, ["language", "candidate"])
-
-
-def _whole_expressions(measured: DataFrame, terms: DataFrame) -> DataFrame:
-    """The candidates that share no word with a term, hold together, and are no part of a longer one."""
-    key = ["language", "candidate"]
-    word = F.explode(F.regexp_extract_all("candidate", F.lit(r"[\pL\pM]+"), 0)).alias("word")
-    word_uses = (
-        measured.select("language", F.col("candidate").alias("word"), F.col("n_uses").alias("n_word"))
-        .filter(~F.col("word").contains(" "))
-        .join(terms.select("language", word), ["language", "word"], "left_anti")
+    listed = terms.withColumn("word", F.explode(F.array_append(words(F.col("word")), F.col("word"))))
+    score = F.col("pull") / (F.col("n") + _PRIOR_USES) / F.col("standard")
+    unlisted = measured.join(listed, _WORD, "left_anti")
+    return lookup(unlisted, materialize(standards, "standards"), "language").withColumn(
+        "score", F.round(score, 9)
     )
-    holds_together = F.coalesce(F.col("n_uses") >= _COHESION * F.col("n_word"), F.lit(False))
-    cohesive = materialize(
-        lookup(measured.select("*", word), word_uses, "language", "word", how="left")
-        .groupBy(measured.columns)
-        .agg(F.every(holds_together).alias("cohesive"))
-        .filter("cohesive")
-        .drop("cohesive"),
-        "expressions",
+
+
+def _usual_phrases(places: DataFrame, leads: DataFrame, max_words: int, min_uses: int) -> DataFrame:
+    """For each lead, the longest ``candidate`` phrase that holds more than half of its uses."""
+    windows = places.select(
+        *_WORD,
+        _surroundings(max_words - 1).alias("window"),
+        F.least("at", F.lit(max_words - 1)).alias("at"),
     )
-    shortened = [F.regexp_extract("candidate", end, 1) for end in (r"\A\S+ (.+)", r"(.+) \S+\z")]
-    parts = cohesive.groupBy("language", F.array(shortened).alias("parts")).agg(F.max("n_uses"))
-    within_longer = (
-        parts.toDF("language", "parts", "n")
-        .withColumn("candidate", F.explode("parts"))
-        .groupBy(key)
-        .agg(F.max("n").alias("n_within"))
+    first, length = F.col("at") - F.col("n_before"), F.col("length")
+    spans = (
+        lookup(windows, leads, *_WORD)
+        .withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(max_words))))
+        .withColumn("n_before", F.explode(F.sequence(F.lit(0), length - 1)))
+        .filter((first >= 0) & (first + length <= F.size("window")))
+        .withColumn("candidate", F.array_join(F.slice("window", first + 1, length), " "))
     )
-    stands_alone = F.col("n_within").isNull() | (2 * F.col("n_within") <= F.col("n_uses"))
-    return cohesive.join(within_longer, key, "left").filter(stands_alone)
+    counts = count_by(spans, *leads.columns, "length", "candidate", into="n_uses")
+    usual = counts.filter((2 * F.col("n_uses") > F.col("n")) & (F.col("n_uses") >= min_uses))
+    return top_k_per_group(usual, _WORD, [length.desc(), F.desc("n_uses"), "candidate"], 1)
 
 
-def _closest_terms(company: DataFrame, best: DataFrame, terms: DataFrame) -> DataFrame:
-    """For each proposal, the term whose cues point most nearly the same way."""
-    key = ["language", "candidate"]
-    # Square roots keep the commonest cues from deciding alone. There are few cues per language.
-    direction = F.sqrt(F.col("pull") / F.sum("pull").over(Window.partitionBy(key)))
+def _closest_terms(company: DataFrame, leads: DataFrame, terms: DataFrame) -> DataFrame:
+    """For each lead, the term whose cues point most nearly the same way."""
+    # Square roots keep the commonest cues from deciding alone. A word has few cues to sum over.
+    direction = F.sqrt(F.col("pull") / F.sum("pull").over(Window.partitionBy(_WORD)))
 
     def directions(chosen: DataFrame) -> DataFrame:
-        return company.join(chosen, key, "left_semi").select(*key, "cue", direction)
+        return company.join(chosen, _WORD, "left_semi").select(*_WORD, "cue", direction)
 
-    proposed = directions(best).toDF(*key, "cue", "own")
+    proposed = directions(leads).toDF(*_WORD, "cue", "own")
     listed = directions(terms).toDF("language", "closest_term", "cue", "other")
     cosines = (
         proposed.join(listed, ["language", "cue"])
-        .groupBy(*key, "closest_term")
+        .groupBy(*_WORD, "closest_term")
         .agg(F.round(F.sum(F.col("own") * F.col("other")), 9).alias("similarity"))
     )
-    return top_k_per_group(cosines, key, [F.desc("similarity"), "closest_term"], 1).drop("rank")
+    return top_k_per_group(cosines, _WORD, [F.desc("similarity"), "closest_term"], 1).drop("rank")

@@ -1,10 +1,12 @@
 """Themes within the coverage of a topic, learned for all languages at once.
 
-A theme is a set of words that tend to appear in the same articles. The articles are read once to
-sum up a word-by-word matrix of fixed size per language, and only that matrix is factorised, so the
-iterations do not touch the corpus.
+A theme is a set of words that recur through the same articles. Two words count as meeting if one
+is in the first half of a text and the other in the second, so a fixed phrase is no theme. The
+articles are read once to add these meetings up in one matrix of fixed size per language, and only
+that matrix is factorised: the iterations never touch the corpus.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,93 +16,111 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from presslens import kernels
-from presslens.functions.text import tokens
-from presslens.learning.keywords import keywords
-from presslens.operators.articles import by_folder_year, distinct_texts
-from presslens.operators.grouping import top_k_per_group
+from presslens.functions.text import tokens, without_terms
+from presslens.operators.articles import by_folder_year
+from presslens.operators.grouping import count_by, top_k_per_group
 from presslens.operators.joins import lookup
 from presslens.operators.matching import TermMatcher
 from presslens.sources.workspace import materialize
 
-# A word's loading on a theme counts from this size on; loadings lie between 0 and about 1.
-_MIN_LOADING = 0.05
-_WORDS_PER_THEME = 3
+# A word in more than this part of a language's articles is taken to be a function word.
+_MAX_WORD_SHARE = 0.4
+_MIN_WORD_ARTICLES = 3
+
+# A word belongs to a theme if its loading is more than this part of the theme's highest.
+_MIN_LOADING = 0.2
 
 
 def discover_themes(
     articles: DataFrame,
     lexicon: DataFrame,
-    n_themes: int = 5,
-    n_words: int = 200,
+    n_themes: int = 6,
+    n_words: int = 400,
     n_shown: int = 8,
 ) -> DataFrame:
     """Up to ``n_themes`` themes per language, with their weight in each folder year.
 
-    Themes are made of the ``n_words`` words that most set a language's on-topic articles apart,
-    which leaves out common words without a stop list. Each such article that uses any of them is
-    shared out among the themes. Columns: ``language, theme, top_words, year``, ``n_articles`` (the
-    sum of those shares) and ``weight`` (the theme's part of the year, adding up to 1).
+    Themes are made of the ``n_words`` commonest words of a language's on-topic articles, apart from
+    the lexicon's terms and function words. Each article is shared out among the themes whose words
+    it uses. Columns: ``language, theme, top_words, year``, ``n_articles`` (the sum of those shares)
+    and ``weight`` (the theme's part of the year). A language with too few articles has no themes.
     """
-    matcher = TermMatcher(lexicon)
-    texts = distinct_texts(matcher.covered(by_folder_year(articles)), "year")
-    bags = materialize(
-        matcher.flag(texts, "article_id", "year", "plain_text")
-        .withColumn("words", F.array_distinct(tokens(F.col("plain_text"))))
-        .drop("plain_text"),
-        "bags",
-    )
-    uses = bags.withColumn("word", F.explode("words")).drop("words")
-    vocabulary = keywords(uses, "on_topic", n_words).select(
-        "language", "word", (F.col("rank") - 1).alias("number")
-    )
-    coded = materialize(
-        lookup(uses.filter("on_topic"), vocabulary, "language", "word")
-        .groupBy("language", "year", "article_id")
-        .agg(F.collect_list("number").alias("numbers")),
-        "coded",
+    hits = TermMatcher(lexicon).hits(
+        by_folder_year(articles), "article_id", "year", "plain_text", terms="plain_text"
     )
+    rest = tokens(without_terms(F.col("plain_text"), F.col("terms"))).alias("tokens")
+    texts = materialize(hits.distinct().select("language", "year", "article_id", rest), "tokens")
+    vocabulary = materialize(_vocabulary(texts, n_words), "vocabulary")
+    coded = materialize(_coded(texts, vocabulary, n_words), "coded")
     loadings = materialize(_loadings(coded, n_words, n_themes), "themes")
-    by_loading = [F.desc("loading"), "word"]
     named = loadings.join(vocabulary, ["language", "number"])
     top_words = (
-        top_k_per_group(named, ["language", "theme"], by_loading, n_shown)
+        top_k_per_group(named, ["language", "theme"], [F.desc("loading"), "word"], n_shown)
         .groupBy("language", "theme")
         .agg(F.expr("listagg(word, ' ') WITHIN GROUP (ORDER BY rank)").alias("top_words"))
     )
-    return top_words.join(_yearly_weights(coded, loadings), ["language", "theme"])
+    return top_words.join(_yearly_weights(coded, loadings, n_words), ["language", "theme"])
+
+
+def _vocabulary(texts: DataFrame, n_words: int) -> DataFrame:
+    """The words of which themes are made, each with its ``number`` within the language."""
+    counts = count_by(texts.withColumn("word", F.explode(F.array_distinct("tokens"))), "language", "word")
+    sizes = materialize(count_by(texts, "language", into="n_texts"), "sizes")
+    usable = lookup(counts, sizes, "language").filter(
+        F.col("n").between(_MIN_WORD_ARTICLES, _MAX_WORD_SHARE * F.col("n_texts"))
+    )
+    commonest = top_k_per_group(usable, ["language"], [F.desc("n"), "word"], n_words)
+    return commonest.select("language", "word", (F.col("rank") - 1).alias("number"))
+
+
+def _coded(texts: DataFrame, vocabulary: DataFrame, n_words: int) -> DataFrame:
+    """Each article's word ``numbers``, those from its second half raised by ``n_words``."""
+    uses = (
+        texts.select("*", F.posexplode("tokens").alias("at", "word"))
+        .withColumn("offset", F.when(2 * F.col("at") < F.size("tokens"), 0).otherwise(n_words))
+        .drop("tokens")
+    )
+    return (
+        lookup(uses, vocabulary, "language", "word")
+        .groupBy("language", "year", "article_id")
+        .agg(F.collect_set(F.col("number") + F.col("offset")).alias("numbers"))
+    )
 
 
 def _loadings(coded: DataFrame, n_words: int, n_themes: int) -> DataFrame:
     """How strongly each word ``number`` belongs to each ``theme`` of its language."""
-    min_loading, words_per_theme = _MIN_LOADING, _WORDS_PER_THEME
 
-    def count_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = defaultdict(int)
         for batch in batches:
             for language in pc.unique(batch["language"]):
                 numbers = batch["numbers"].filter(pc.equal(batch["language"], language))
-                cells, counts = kernels.gram_cells(numbers, n_words)
-                languages = pa.repeat(language, len(cells))
-                yield pa.record_batch({"language": languages, "cell": cells, "n": counts})
+                totals[language] += kernels.count_across_halves(numbers, n_words).ravel()
+        for language, meetings in totals.items():
+            cells = np.flatnonzero(meetings)
+            yield pa.record_batch(
+                {"language": pa.repeat(language, len(cells)), "cell": cells, "n": meetings[cells]}
+            )
 
     def factorise(cells: pa.Table) -> pa.Table:
-        rows, columns = np.divmod(cells["cell"].to_numpy(), n_words)
-        together = np.zeros((rows.max() + 1,) * 2)
-        together[rows, columns] = cells["n"].to_numpy()
-        rank = max(1, min(n_themes, len(together) // words_per_theme))
-        factors = kernels.symmetric_factors(kernels.excess_affinity(together), rank)
-        numbers, themes = np.nonzero(factors >= min_loading)
+        meetings = np.zeros((n_words, n_words))
+        meetings.flat[cells["cell"].to_numpy()] = cells["n"].to_numpy()
+        affinity = kernels.excess_affinity(meetings)
+        linked = np.flatnonzero(affinity.any(axis=1))
+        factors = kernels.symmetric_factors(affinity[np.ix_(linked, linked)], n_themes)
+        members, themes = np.nonzero(factors > _MIN_LOADING * factors.max(axis=0, initial=1))
         return pa.table(
             {
-                "language": pa.repeat(cells["language"][0], len(numbers)),
-                "number": numbers.astype(np.int32),
+                "language": pa.repeat(cells["language"][0], len(members)),
+                "number": linked[members].astype(np.int32),
                 "theme": themes.astype(np.int32) + 1,
-                "loading": factors[numbers, themes],
+                "loading": factors[members, themes],
             }
         )
 
     return (
         coded.select("language", "numbers")
-        .mapInArrow(count_together, "language string, cell long, n long")
+        .mapInArrow(count_meetings, "language string, cell long, n long")
         .groupBy("language", "cell")
         .agg(F.sum("n").alias("n"))
         .groupBy("language")
@@ -108,11 +128,11 @@ def _loadings(coded: DataFrame, n_words: int, n_themes: int) -> DataFrame:
     )
 
 
-def _yearly_weights(coded: DataFrame, loadings: DataFrame) -> DataFrame:
+def _yearly_weights(coded: DataFrame, loadings: DataFrame, n_words: int) -> DataFrame:
     uses = coded.withColumn("number", F.explode("numbers")).drop("numbers")
     in_article, in_year = Window.partitionBy("article_id"), Window.partitionBy("language", "year")
     return (
-        lookup(uses, loadings, "language", "number")
+        lookup(uses.withColumn("number", F.col("number") % n_words), loadings, "language", "number")
         .groupBy("language", "year", "article_id", "theme")
         .agg(F.sum("loading").alias("pull"))
         .withColumn("share", F.col("pull") / F.sum("pull").over(in_article))

@@ -29,8 +29,8 @@ def extract_glossary(
         .filter(F.col("page_idx") <= F.col("last_page") - skip_last_pages)
         .select("doc_id", "page_idx", blocks)
         .filter(F.col("entry_idx") > 0)
-        .withColumn("code", entry_code(F.col("block"), codes))
-        .withColumn("term", entry_term(F.col("block"), codes))
+        .withColumn("code", entry_code(F.col("block")))
+        .withColumn("term", entry_term(F.col("block")))
         .drop("block")
     )
 

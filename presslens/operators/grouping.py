@@ -39,6 +39,11 @@ def top_k_per_group(
     return rows.withColumn("rank", rank).filter(F.col("rank") <= k)
 
 
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are few in bytes but much work, which Spark would pack into few tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def unnest(rows: DataFrame, array: Column | str, into: str, *keep: Column | str) -> DataFrame:
     """One row per non-null element of an array.
 

@@ -23,7 +23,7 @@ MAX_BROADCAST_CHARS = 1_000_000
 # The sieve that stands in for a larger lexicon has at most 2**30 bits, or 128 MiB.
 MAX_SIEVE_ADDRESS_BITS = 30
 _SIEVE_BITS_PER_CHAR = 8
-_TEXTS_PER_SIFT = 64
+_TEXTS_PER_SIFT = 256
 
 
 def lexicon_terms(lexicon: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def _automaton_search(spark: SparkSession, entries: Sequence[Row]) -> Callable:
 
 
 def _sieve_search(terms: DataFrame) -> Callable:
-    n_chars, longest = terms.agg(F.sum(F.length("term")), F.max(F.length("term"))).first()
+    n_chars, lengths = terms.agg(F.sum(F.length("term")), F.collect_set(F.length("term"))).first()
     wanted_bits = max(n_chars * _SIEVE_BITS_PER_CHAR, 1024).bit_length()
     sieve = _build_sieve(terms, min(wanted_bits, MAX_SIEVE_ADDRESS_BITS))
     shared = terms.sparkSession.sparkContext.broadcast(sieve)
@@ -135,7 +135,7 @@ def _sieve_search(terms: DataFrame) -> Callable:
         pieces = []
         for start in range(0, len(texts), step):
             some = (column.slice(start, step).to_pylist() for column in (languages, texts))
-            pieces += kernels.sift(*some, shared.value, longest)
+            pieces += kernels.sift(*some, shared.value, set(lengths))
         return pa.array(pieces, pa.list_(pa.string()))
 
     return sift

@@ -43,6 +43,8 @@ def rake_sample_weights(articles: DataFrame, listings: DataFrame, steps: int = 1
     language and year, and the first follows from the second. So only the small table of the second
     is carried from step to step, and the cells are never regrouped by language or year.
     """
+    if steps < 1:
+        raise ValueError("raking needs at least one step")
     cells = materialize(_raking_cells(articles, listings), "cells")
     groups = cells.select("language", "year", "language_rows", "year_rows").distinct()
     factors = groups.select("language", "year", F.lit(1.0).alias("factor"))
@@ -51,7 +53,6 @@ def rake_sample_weights(articles: DataFrame, listings: DataFrame, steps: int = 1
     def matched(margin: str) -> Column:
         return mass * F.col(f"{margin}_rows") / F.sum(mass).over(Window.partitionBy(margin))
 
-    weighted = cells.withColumn("weight", F.lit(1.0))
     for _ in range(steps):
         by_publisher = (
             lookup(cells, factors.select("language", "year", "factor"), "language", "year")
@@ -66,10 +67,9 @@ def rake_sample_weights(articles: DataFrame, listings: DataFrame, steps: int = 1
             .withColumn("factor", F.col("factor") * F.col("gain"))
         )
         factors = materialize(rescaled.select("language", "year", "factor", "gain"), "factors")
-        weighted = lookup(by_publisher, factors.drop("factor"), "language", "year").withColumn(
-            "weight", mass * F.col("gain") / F.col("n_sample")
-        )
-    return weighted.select(*_MARGINS, "n_sample", "weight")
+    weighted = lookup(by_publisher, factors.drop("factor"), "language", "year")
+    weight = mass * F.col("gain") / F.col("n_sample")
+    return weighted.select(*_MARGINS, "n_sample", weight.alias("weight"))
 
 
 def _raking_cells(articles: DataFrame, listings: DataFrame) -> DataFrame:

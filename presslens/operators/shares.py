@@ -16,6 +16,7 @@ from presslens.defaults import SEED
 from presslens.functions.bylines import normal_name
 from presslens.functions.numbers import hashed_uniform, sum_if, wilson_interval
 from presslens.operators.articles import by_folder_year, having, with_country
+from presslens.operators.grouping import spread_by
 from presslens.operators.joins import lookup
 from presslens.operators.matching import TermMatcher
 from presslens.operators.names import count_first_names, name_labels
@@ -134,7 +135,8 @@ def bootstrap_female_share(
     is_observed = F.col("replicate") == 0
     times = F.when(is_observed, 1).otherwise(_poisson(F.col("draw")))
     replicated = (
-        counts.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates))))
+        spread_by(counts, "year", "publisher")
+        .withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates))))
         .withColumn("draw", hashed_uniform(seed, "year", "publisher", "replicate"))
         .withColumn("times", times)
         .groupBy("year", "replicate")

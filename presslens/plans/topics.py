@@ -178,3 +178,28 @@ SELECT DISTINCT article_id, term, strpos(text, term)::INT AS first_position,
     (len(string_split(text, term)) - 1)::INT AS n_mentions,
     text[greatest(first_position - 40, 1) : first_position + length(term) + 39] AS context
 FROM mentions"""
+
+
+def lexicon_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that the lexicon may lack: those most typical of the articles it already finds."""
+    return terms.lexicon_candidates(*_inputs(spark, data_dir))
+
+
+LEXICON_CANDIDATES_SQL = rf"""
+WITH {TOPICS},
+uses AS (
+    SELECT language, on_topic,
+        unnest(list_distinct(regexp_extract_all(lower(plain_text), '[\pL\pM]+'))) AS word
+    FROM flagged
+),
+scored AS (
+    SELECT language, word, count(*) FILTER (on_topic) AS n_topic,
+        count(*) FILTER (NOT on_topic) AS n_other, (n_topic + 1) / (n_other + 1) AS score
+    FROM uses ANTI JOIN (
+        SELECT language, unnest(regexp_extract_all(term, '[\pL\pM]+')) AS word FROM terms
+    ) USING (language, word)
+    GROUP BY 1, 2 HAVING n_topic >= 3
+)
+SELECT language, row_number() OVER (PARTITION BY language ORDER BY score DESC, word)::INT AS rank,
+    word, n_topic, n_other, score
+FROM scored QUALIFY rank <= 20"""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from presslens.sources import schemas
+from presslens.sources.tables import country_table
 
 log = logging.getLogger(__name__)
 
@@ -18,7 +19,7 @@ LEXICON_HEADER = ("Country Code", "Translation")
 LEXICON_QUOTE = "|"
 
 # Spark reads a quoted empty field as null unless some other text is declared to mean null.
-_UNUSED_NULL_TEXT = "￾"
+_UNUSED_NULL_TEXT = "\ufffe"
 
 
 def read_csv(
@@ -59,8 +60,10 @@ def read_names(spark: SparkSession, path: str) -> DataFrame:
     return names
 
 
-def read_countries(spark: SparkSession, path: str) -> DataFrame:
-    """Read a country map with the columns ``domain`` and ``country``, one row per domain."""
+def read_countries(spark: SparkSession, path: str | None) -> DataFrame:
+    """Read a country map with one ``domain, country`` row per domain, or give the default one."""
+    if path is None:
+        return country_table(spark)
     countries = read_csv(spark, path)
     schemas.require_columns(countries.schema, schemas.COUNTRIES, f"country map {path}")
     return countries.select(*schemas.COUNTRIES.names)

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,8 @@ from presslens.sources.tables import save_table
 
 SETTING = "spark.checkpoint.dir"
 
+_own_tables: ContextVar[list[str]] = ContextVar("own_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a session on one machine may leave it unset."""
@@ -33,4 +38,23 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     The copy cuts the lineage and outlives any executor. Being Parquet, it also gives the optimizer
     a measured size to decide broadcasts on, which a checkpointed frame does not.
     """
-    return save_table(frame, new_folder(frame.sparkSession, purpose))
+    path = new_folder(frame.sparkSession, purpose)
+    _own_tables.get([]).append(path)
+    return save_table(frame, path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the copies that :func:`materialize` makes within the block when the block ends.
+
+    Results are lazy and may rest on such copies, so save them before leaving the block.
+    """
+    made: list[str] = []
+    token = _own_tables.set(made)
+    try:
+        yield
+    finally:
+        _own_tables.reset(token)
+        for path in made:
+            system, location = files.resolve(spark, path)
+            system.delete(location, True)

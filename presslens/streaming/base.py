@@ -11,6 +11,7 @@ from presslens.operators.grouping import merge_counts
 from presslens.sources import files, schemas
 from presslens.sources.corpus import PARQUET_FILES
 from presslens.sources.snapshots import SnapshotTable
+from presslens.sources.workspace import temporary_tables
 
 # Spark ignores files much older than the newest it has seen, and copies may keep their old dates.
 _ANY_FILE_AGE = "36500d"
@@ -53,7 +54,7 @@ class ShardStream(ABC):
             self.transform(reader.parquet(self.inbox))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.path("checkpoint"))
-            .foreachBatch(self.write_batch)
+            .foreachBatch(self._handle)
             .trigger(**trigger)
             .start()
         )
@@ -70,6 +71,10 @@ class ShardStream(ABC):
         """A table of the store."""
         return BatchTable(self.spark, self.path(name), schema)
 
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables(self.spark):
+            self.write_batch(batch, batch_id)
+
 
 class SmallStateStream(ShardStream):
     """A job whose running counts have few keys, so Spark holds them and emits them all each time."""
