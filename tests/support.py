@@ -1,13 +1,16 @@
 """Helpers for building small tables and for comparing results."""
 
+import itertools
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -30,6 +33,53 @@ def given_tables(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands for whatever ends a job midway."""
+
+
+@contextmanager
+def stopping_at(owner: object, name: str, call: int) -> Iterator[None]:
+    """Make the given call of a function end the job, and expect the block to end that way."""
+    original, numbers = getattr(owner, name), itertools.count(1)
+
+    def stop_or_pass(*args: object, **kwargs: object) -> object:
+        if next(numbers) == call:
+            raise Stopped("stopped by the test")
+        return original(*args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, name, stop_or_pass)
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The plan with which Spark would start to run a query, as text."""
+    with session_settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+        return result._jdf.queryExecution().executedPlan().toString()
+
+
+def file_versions(folder: Path) -> dict[Path, int]:
+    """The data files below a folder with their modification times, to see what a job touched."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}
+
+
 def article_rows(rows: Iterable[Mapping]) -> list[dict]:
     """Complete partial articles with running ids, a year and a shard."""
     complete = []
