@@ -48,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         with temporary_tables(spark):
             _deliver(options.command(spark, options), options)
-    except (FileNotFoundError, SchemaError, UsageError) as error:
+    except (FileExistsError, FileNotFoundError, SchemaError, UsageError) as error:
         parser.exit(2, f"presslens: {error}\n")
 
 

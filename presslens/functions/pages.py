@@ -21,6 +21,7 @@ def body_lines(page: Column) -> Column:
     # A break at the very end opens no line, so it is no place to split.
     lines = F.split(page, r"(?>\R)(?!\z)")
     cleaned = F.transform(lines, lambda line: F.btrim(F.replace(line, F.lit("\t")), F.lit(_SPACES)))
+    # Cutting from the reversed end needs no line count, for which the page would be split again.
     above_footer = F.reverse(F.slice(F.reverse(cleaned), 2, F.octet_length(page)))
     return F.array_remove(above_footer, "")
 

@@ -31,7 +31,7 @@ def longest_first(texts: Column) -> Column:
 
 def without_terms(text: Column, terms: Column) -> Column:
     """The lower-cased text with every occurrence of the given terms taken out."""
-    return F.aggregate(longest_first(terms), F.lower(text), lambda rest, term: F.replace(rest, term))
+    return F.aggregate(longest_first(terms), F.lower(text), lambda rest, cut: F.replace(rest, cut))
 
 
 def escape_regex(literal: Column) -> Column:

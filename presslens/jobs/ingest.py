@@ -12,6 +12,7 @@ from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from presslens.defaults import STUDY_YEARS
 from presslens.operators.articles import having
@@ -53,7 +54,7 @@ class Load:
         return accepted.join(stored, list(BY_YEAR_AND_SHARD), "left").fillna(0, "n_rows")
 
     def inventory(self) -> DataFrame:
-        """Every stored shard: ``shard, n_rows, n_bylines`` and whether this load ``reloaded`` it."""
+        """Each stored ``shard``: ``n_rows``, ``n_bylines`` and whether it was ``reloaded``."""
         loaded = self.outcomes.filter(F.col("outcome") == LOADED)
         return (
             self._stored()
@@ -74,6 +75,7 @@ def ingest_full_corpus(
     destination: str,
     start: str | None = None,
     only: DataFrame | None = None,
+    schema: StructType = schemas.ARTICLES,
 ) -> Load:
     """Load the shards of the full listing, each into the year with which its name starts.
 
@@ -86,7 +88,7 @@ def ingest_full_corpus(
         entries = requests.join(entries, "path", "left").withColumn(
             "file_name", F.coalesce("file_name", "path")
         )
-    return ingest_shards(entries, source, destination)
+    return ingest_shards(entries, source, destination, schema)
 
 
 def ingest_sample_corpus(
@@ -95,18 +97,24 @@ def ingest_sample_corpus(
     source: str,
     destination: str,
     years: Collection[int] = STUDY_YEARS,
+    schema: StructType = schemas.ARTICLES,
 ) -> Load:
     """Load the shards of the per-year sample listings, each into the year it is listed for."""
     entries = sample_manifest(read_listings(spark, listing), years)
-    return ingest_shards(entries.withColumn("pos", F.col("partition_year")), source, destination)
+    in_order = entries.withColumn("pos", F.col("partition_year"))
+    return ingest_shards(in_order, source, destination, schema)
 
 
-def ingest_shards(entries: DataFrame, source: str, destination: str) -> Load:
-    """Load ``pos, file_name, partition_year`` entries, going on past those that cannot be served."""
+def ingest_shards(
+    entries: DataFrame, source: str, destination: str, schema: StructType = schemas.ARTICLES
+) -> Load:
+    """Load ``pos, file_name, partition_year`` entries, going on past those that cannot be served.
+
+    ``schema`` declares the columns to copy.
+    """
     spark = entries.sparkSession
-    offered = literal_table(
-        spark, [(name, True) for name in files.list_names(spark, source)], "shard string, found boolean"
-    )
+    names = [(name, True) for name in files.list_names(spark, source)]
+    offered = literal_table(spark, names, "shard string, found boolean")
     outcome = (
         F.when(F.col("pos").isNull(), UNLISTED)
         .when(F.col("partition_year").isNull(), NO_YEAR)
@@ -122,7 +130,7 @@ def ingest_shards(entries: DataFrame, source: str, destination: str) -> Load:
     )
     files.make_folder(spark, destination)
     for group in batched(_loadable(plan), SHARDS_PER_COMMIT):
-        write_corpus(_read_shards(spark, source, group), destination)
+        write_corpus(_read_shards(spark, source, group, schema), destination)
         log.info("stored %d shards, from %s to %s", len(group), group[0][1], group[-1][1])
     return Load(destination, plan.drop("pos"))
 
@@ -136,11 +144,13 @@ def _loadable(plan: DataFrame) -> Iterator[tuple[int, str]]:
             log.warning("skipping %s: %s", entry.shard, entry.outcome)
 
 
-def _read_shards(spark: SparkSession, source: str, group: Collection[tuple[int, str]]) -> DataFrame:
+def _read_shards(
+    spark: SparkSession, source: str, group: Collection[tuple[int, str]], schema: StructType
+) -> DataFrame:
     """The rows of some source shards, in one scan, with the year and shard they are to go to."""
     paths = {files.join(source, files.escape_glob(name)) for _, name in group}
     rows = (
-        spark.read.schema(schemas.ARTICLES)
+        spark.read.schema(schema)
         .parquet(*sorted(paths), recursiveFileLookup=True)
         .withColumn("shard", files.entry_of_row(spark, source))
         .drop("partition_year")

@@ -107,9 +107,10 @@ def gender_ratio_by_country(
     years: Sequence[int] = STUDY_YEARS,
     output: str | None = None,
 ) -> Report:
-    """Male and female bylines per country, with the ``labels`` found and a ``wide`` table of all."""
+    """Male and female bylines per country, with the ``labels`` found and a ``wide`` table."""
     articles, dictionary = read_articles(spark, corpus, years), read_names(spark, names_file)
-    counts = materialize(bylines.gender_counts_by_country(articles, dictionary, countries), "labels")
+    counts = bylines.gender_counts_by_country(articles, dictionary, countries)
+    counts = materialize(counts, "label-counts")
     details = {"labels": bylines.distinct_labels(counts), "wide": bylines.pivot_labels(counts)}
     return Report(bylines.ratio_by_country(counts), details).save(output)
 

@@ -56,7 +56,7 @@ def merge_glossary_into_lexicon(pages: DataFrame, lexicon: DataFrame, store: str
 
 
 def glossary_topic_counts(pages: DataFrame, articles: DataFrame, output: str) -> DataFrame:
-    """Search the corpus for every term of the glossaries; write the ``lexicon`` and the ``report``."""
+    """Search the corpus for every glossary term; write the ``lexicon`` and the ``report``."""
     terms = lexicon_terms(glossary.as_lexicon(glossary.extract_glossary(pages)))
     lexicon = materialize(terms.select("language", "term").distinct(), "lexicon")
     write_lexicon(lexicon, files.join(output, "lexicon"))

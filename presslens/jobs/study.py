@@ -101,7 +101,7 @@ def run_reports(
         table = _saved_report(spark, inputs, name, files.join(output, name))
         total = or_zero(F.sum(_RECIPES[name].amount(table)))
         summaries.append(
-            table.agg(F.lit(name).alias("report"), F.count("*").alias("n_rows"), total.alias("total"))
+            table.agg(F.lit(name), F.count("*"), total).toDF("report", "n_rows", "total")
         )
     return union_all(summaries)
 

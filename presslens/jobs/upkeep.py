@@ -15,7 +15,6 @@ from presslens.sources import files, schemas
 from presslens.sources.corpus import BY_YEAR, read_articles, replace_corpus, write_corpus
 from presslens.sources.csv_files import write_csv
 from presslens.sources.snapshots import SnapshotTable
-from presslens.sources.tables import save_table
 from presslens.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -54,7 +53,8 @@ def reconcile_shards(
 ) -> DataFrame:
     """Compare the copies of each shard, and write those to load again as a request list."""
     shards = materialize(manifests.reconcile_shards(listings, stored, offered), "shards")
-    write_csv(shards.filter("needs_reload").select(F.col("shard").alias("file_name")), requests_file)
+    requests = shards.filter("needs_reload").select(F.col("shard").alias("file_name"))
+    write_csv(requests, requests_file)
     return shards
 
 
@@ -88,7 +88,7 @@ def upsert_latest_articles(articles: DataFrame, store: str) -> DataFrame:
 
 
 def store_monthly_counts(articles: DataFrame, store: str) -> None:
-    """Store month and language counts for each shard that has rows, in place of its earlier ones."""
+    """Store month and language counts for each shard present, in place of its earlier ones."""
     counts = count_months(articles, "shard").repartition("shard")
     write_corpus(counts, files.join(store, "by_shard"), ["shard"])
 
@@ -139,7 +139,7 @@ def enrich_articles(
 def draw_trial_corpus(
     articles: DataFrame, output: str, fraction: float = 0.05, seed: int = SEED
 ) -> DataFrame:
-    """Write a stratified sample as a corpus with year folders, on which every report can be tried."""
+    """Write a stratified sample as a corpus with year folders, on which to try reports."""
     replace_corpus(sampling.stratified_sample(articles, fraction, seed), output)
     return read_articles(articles.sparkSession, output, schema=articles.schema)
 

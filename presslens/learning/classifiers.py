@@ -7,7 +7,7 @@ below an output folder. A labelled example is always predicted by a model that n
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslens.functions.text import tokens, without_terms
@@ -42,7 +42,7 @@ def learn_name_gender(names: DataFrame, articles: DataFrame, output: str) -> Dat
         "examples",
     )
     predictions = _save(_name_predictions(_train(examples, output), examples), output)
-    _report(predictions, output, "accuracy", accuracy(predictions, "label", "predicted"))
+    _report(names.sparkSession, output, "accuracy", accuracy(predictions, "label"))
     return predictions
 
 
@@ -58,11 +58,12 @@ def learn_topic_articles(articles: DataFrame, lexicon: DataFrame, output: str) -
     """
     label = F.col("on_topic").cast("string")
     examples = materialize(
-        _topic_examples(articles, lexicon).withColumn("fold", fold_of(label, "features")), "examples"
+        _topic_examples(articles, lexicon).withColumn("fold", fold_of(label, "features")),
+        "examples",
     )
     model = _train(examples.withColumn("label", label), output)
     predictions = _save(_topic_predictions(model, examples), output)
-    _report(predictions, output, "auc", ranking_quality(predictions, "on_topic", "score"))
+    _report(articles.sparkSession, output, "auc", ranking_quality(predictions, "on_topic"))
     return predictions
 
 
@@ -79,7 +80,7 @@ def learn_article_category(articles: DataFrame, output: str) -> DataFrame:
     )
     model = _train(examples.withColumnRenamed("category", "label"), output)
     predictions = _save(_category_predictions(model, examples), output)
-    _report(predictions, output, "accuracy", accuracy(predictions, "category", "predicted"))
+    _report(articles.sparkSession, output, "accuracy", accuracy(predictions, "category"))
     return predictions
 
 
@@ -89,7 +90,7 @@ def predict_category(articles: DataFrame, model: NaiveBayes) -> DataFrame:
 
 
 def _endings() -> Column:
-    hashes = [F.xxhash64(F.lit(length), F.right("name", F.lit(length))) for length in ENDING_LENGTHS]
+    hashes = [F.xxhash64(F.lit(size), F.right("name", F.lit(size))) for size in ENDING_LENGTHS]
     return F.array(hashes).alias("features")
 
 
@@ -137,7 +138,7 @@ def _save(predictions: DataFrame, output: str) -> DataFrame:
     return save_table(predictions, files.join(output, "predictions"))
 
 
-def _report(predictions: DataFrame, output: str, measure: str, value: float | None) -> None:
+def _report(spark: SparkSession, output: str, measure: str, value: float | None) -> None:
     log.info("held-out %s of the model in %s: %s", measure, output, value)
-    row = literal_table(predictions.sparkSession, [(measure, value)], "measure string, value double")
+    row = literal_table(spark, [(measure, value)], "measure string, value double")
     write_csv(row, files.join(output, "quality"))

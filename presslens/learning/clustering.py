@@ -32,9 +32,7 @@ def cluster_publishers(
     shares = assigned.select(
         "publisher", "n_articles", "cluster", F.posexplode("profile").alias("section", "share")
     )
-    centres = materialize(
-        shares.groupBy("cluster", "section").agg(F.avg("share").alias("centre")), "centres"
-    )
+    centres = shares.groupBy("cluster", "section").agg(F.avg("share").alias("centre"))
     return (
         lookup(shares, centres, "cluster", "section")
         .groupBy("publisher", "n_articles", "cluster")

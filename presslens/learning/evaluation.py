@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 _MAX_LOG_ODDS = 40.0
 
 
-def accuracy(predictions: DataFrame, label: str, predicted: str) -> float | None:
+def accuracy(predictions: DataFrame, label: str, predicted: str = "predicted") -> float | None:
     """The part of the labelled rows that is predicted right; ``None`` without such rows."""
     return predictions.agg(F.avg((F.col(label) == F.col(predicted)).cast("double"))).first()[0]
 
 
-def ranking_quality(predictions: DataFrame, label: str, score: str) -> float | None:
+def ranking_quality(predictions: DataFrame, label: str, score: str = "score") -> float | None:
     """The area under the ROC curve: how often a true row outscores a false one, ties being half.
 
     It is read from a histogram of the scores, so the rows are neither sorted nor paired.

@@ -17,6 +17,7 @@ from presslens.functions.numbers import SIGNIFICANT_G, g_statistic, or_zero, sum
 from presslens.operators.articles import having
 from presslens.operators.grouping import count_by, top_k_per_group
 from presslens.operators.joins import lookup
+from presslens.sources.tables import save_table
 from presslens.sources.workspace import materialize
 
 N_FOLDS = 5
@@ -29,7 +30,7 @@ FULL_MODEL = N_FOLDS
 _HASH_RANGES = 128
 _WEIGHTS_PER_RANGE = 1000
 
-# In a large corpus even the commonest words differ significantly between classes, but hardly at all.
+# In a large corpus even the tiny differences in the commonest words are significant.
 _MIN_WEIGHT = 0.1
 
 _MIN_EXAMPLES_PER_FEATURE = 2
@@ -49,8 +50,7 @@ class NaiveBayes:
     @classmethod
     def train(cls, examples: DataFrame, path: str) -> "NaiveBayes":
         """Fit on the labelled examples, which need a ``fold``, and save the model at ``path``."""
-        _fit(having(examples, "label")).write.mode("overwrite").parquet(path)
-        return cls.load(examples.sparkSession, path)
+        return cls(save_table(_fit(having(examples, "label")), path))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "NaiveBayes":
@@ -79,15 +79,17 @@ class NaiveBayes:
 
 
 def fold_of(label: Column, *content: Column | str) -> Column:
-    """An example's fold. It follows from the content, so that copies cannot vouch for each other."""
+    """An example's fold. It follows from the content, so copies cannot vouch for each other."""
     fold = F.pmod(F.xxhash64(*content), N_FOLDS).cast("int")
     return F.when(label.isNull(), FULL_MODEL).otherwise(fold)
 
 
 def best_class(scores: Column) -> Column:
     """The class with the highest score, the lowest of them in a tie; null if there is none."""
-    ballots = F.transform(F.map_entries(scores), lambda e: F.struct(-e["value"], e["key"].alias("k")))
-    return F.array_min(ballots)["k"]
+    ballots = F.transform(
+        F.map_entries(scores), lambda entry: F.struct(-entry["value"], entry["key"].alias("class"))
+    )
+    return F.array_min(ballots)["class"]
 
 
 def chance_of(scores: Column, yes: str, no: str, temperature: float = 1.0) -> Column:

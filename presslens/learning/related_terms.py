@@ -90,7 +90,7 @@ def _cues(uses: DataFrame, n_cues: int) -> DataFrame:
     n, n_near, rate = F.col("n"), F.col("n_near"), F.col("rate")
     rates = uses.groupBy("language").agg((F.sum(n_near) / F.sum(n)).alias("rate"))
     scored = (
-        lookup(uses.filter(n_near > 1), materialize(rates, "rates"), "language")
+        lookup(uses.filter(n_near > 1), rates, "language")
         .withColumn("lift", F.try_divide(n_near / n, rate))
         .withColumn("evidence", g_statistic(n_near, n, rate))
         .filter((F.col("lift") > 1) & (F.col("evidence") > SIGNIFICANT_G))
@@ -127,12 +127,11 @@ def _scores(company: DataFrame, uses: DataFrame, terms: DataFrame) -> DataFrame:
         .groupBy("language")
         .agg((F.sum("pull") / F.sum("n")).alias("standard"))
     )
-    listed = terms.withColumn("word", F.explode(F.array_append(words(F.col("word")), F.col("word"))))
+    term_and_its_words = F.array_append(words(F.col("word")), F.col("word"))
+    listed = terms.withColumn("word", F.explode(term_and_its_words))
     score = F.col("pull") / (F.col("n") + _PRIOR_USES) / F.col("standard")
     unlisted = measured.join(listed, _WORD, "left_anti")
-    return lookup(unlisted, materialize(standards, "standards"), "language").withColumn(
-        "score", F.round(score, 9)
-    )
+    return lookup(unlisted, standards, "language").withColumn("score", F.round(score, 9))
 
 
 def _usual_phrases(places: DataFrame, leads: DataFrame, max_words: int, min_uses: int) -> DataFrame:

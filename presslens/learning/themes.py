@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from presslens import kernels
 from presslens.functions.text import tokens, without_terms
+from presslens.kernels import solvers
 from presslens.operators.articles import by_folder_year
 from presslens.operators.grouping import count_by, top_k_per_group
 from presslens.operators.joins import lookup
@@ -64,9 +64,9 @@ def discover_themes(
 
 def _vocabulary(texts: DataFrame, n_words: int) -> DataFrame:
     """The words of which themes are made, each with its ``number`` within the language."""
-    counts = count_by(texts.withColumn("word", F.explode(F.array_distinct("tokens"))), "language", "word")
-    sizes = materialize(count_by(texts, "language", into="n_texts"), "sizes")
-    usable = lookup(counts, sizes, "language").filter(
+    uses = texts.withColumn("word", F.explode(F.array_distinct("tokens")))
+    sizes = count_by(texts, "language", into="n_texts")
+    usable = lookup(count_by(uses, "language", "word"), sizes, "language").filter(
         F.col("n").between(_MIN_WORD_ARTICLES, _MAX_WORD_SHARE * F.col("n_texts"))
     )
     commonest = top_k_per_group(usable, ["language"], [F.desc("n"), "word"], n_words)
@@ -95,7 +95,7 @@ def _loadings(coded: DataFrame, n_words: int, n_themes: int) -> DataFrame:
         for batch in batches:
             for language in pc.unique(batch["language"]):
                 numbers = batch["numbers"].filter(pc.equal(batch["language"], language))
-                totals[language] += kernels.count_across_halves(numbers, n_words).ravel()
+                totals[language] += solvers.count_across_halves(numbers, n_words).ravel()
         for language, meetings in totals.items():
             cells = np.flatnonzero(meetings)
             yield pa.record_batch(
@@ -105,9 +105,9 @@ def _loadings(coded: DataFrame, n_words: int, n_themes: int) -> DataFrame:
     def factorise(cells: pa.Table) -> pa.Table:
         meetings = np.zeros((n_words, n_words))
         meetings.flat[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-        affinity = kernels.excess_affinity(meetings)
+        affinity = solvers.excess_affinity(meetings)
         linked = np.flatnonzero(affinity.any(axis=1))
-        factors = kernels.symmetric_factors(affinity[np.ix_(linked, linked)], n_themes)
+        factors = solvers.symmetric_factors(affinity[np.ix_(linked, linked)], n_themes)
         members, themes = np.nonzero(factors > _MIN_LOADING * factors.max(axis=0, initial=1))
         return pa.table(
             {

@@ -18,7 +18,7 @@ from presslens.operators.names import count_first_names, name_labels
 
 
 def count_labelled(articles: DataFrame, labels: DataFrame, *keys: Column | str) -> DataFrame:
-    """Bylines ``n`` per keys and known ``first_name``, with the ``gender`` that ``labels`` gives."""
+    """Bylines ``n`` per keys and known ``first_name``, with its ``gender`` from ``labels``."""
     return count_first_names(articles, *keys).join(labels, "first_name")
 
 
@@ -66,7 +66,7 @@ def gender_counts_total(
 
 
 def yearly_counts_with_totals(yearly: DataFrame, labels: DataFrame) -> DataFrame:
-    """Sum bylines per year and first name to counts per year and label, and per label with year null."""
+    """Sum yearly counts of first names per year and label, and per label with year null."""
     return (
         yearly.join(labels, "first_name")
         .groupingSets([["year", "gender"], ["gender"]], "year", "gender")

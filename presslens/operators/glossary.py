@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from presslens.defaults import GLOSSARY_BACK_PAGES, GLOSSARY_CODES
@@ -63,7 +63,27 @@ def merge_entries(known: DataFrame, entries: DataFrame) -> DataFrame:
         .otherwise("added")
     )
     return known.join(support, ["language", "term"], "full").select(
-        "language", "term", F.coalesce("listed_by", "n_docs").alias("n_docs"), status.alias("status")
+        "language",
+        "term",
+        F.coalesce("listed_by", "n_docs").alias("n_docs"),
+        status.alias("status"),
+    )
+
+
+def missing_translations(entries: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The glossary terms that share a page with a lexicon term but are not in the lexicon.
+
+    A page translates one concept, so these would even out a lexicon's coverage of the languages.
+    Gives ``language, term``, the ``n_docs`` that say so, and the lowest term it ``translates``.
+    """
+    listed = curated_terms(lexicon).select("language", "term", F.col("term").alias("listed"))
+    on_page = F.min("listed").over(Window.partitionBy("doc_id", "page_idx"))
+    return (
+        lookup(lexicon_terms(as_lexicon(entries)), listed, "language", "term", how="left")
+        .withColumn("translates", on_page)
+        .filter(F.col("listed").isNull() & F.col("translates").isNotNull())
+        .groupBy("language", "term")
+        .agg(F.count_distinct("doc_id").alias("n_docs"), F.min("translates").alias("translates"))
     )
 
 

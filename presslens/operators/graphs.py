@@ -6,7 +6,8 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from presslens import kernels
+from presslens.kernels import union_find
+from presslens.operators.grouping import unnest
 from presslens.operators.joins import lookup
 from presslens.sources.workspace import materialize
 
@@ -25,15 +26,13 @@ def connected_components(groups: DataFrame) -> DataFrame:
     whatever its degree, so hubs cause no skew. Roots are ranked afresh in each pass, which shrinks
     even a long chain by a constant factor. Labels are then handed back down through the passes.
     """
-    edges = groups.select(F.array_min("members").alias("a"), "members").select(
-        "a", F.explode_outer("members").alias("b")
-    )
-    edges = edges.filter(F.col("b").isNotNull())
+    edges = unnest(groups.withColumn("a", F.array_min("members")), "members", "b", "a")
+    is_parent = F.col("root") == F.col("parent")
     passes = []
     for number in count():
         roots = materialize(_contract(edges, number), "components")
-        passes.append(roots.filter(F.col("root") == F.col("parent")).select("node", "parent"))
-        edges = roots.filter(F.col("root") != F.col("parent")).select("parent", "root").toDF("a", "b")
+        passes.append(roots.filter(is_parent).select("node", "parent"))
+        edges = roots.filter(~is_parent).select("parent", "root").toDF("a", "b")
         if edges.isEmpty():
             break
         edges = edges.distinct().hint("rebalance", "a")
@@ -49,11 +48,12 @@ def connected_components(groups: DataFrame) -> DataFrame:
 def _contract(edges: DataFrame, number: int) -> DataFrame:
     """One row per ``node`` and local ``root``, with the lowest-ranked of these as ``parent``."""
     ranks = {f"{end}_rank": F.xxhash64(F.lit(number), end) for end in "ab"}
+    connect = partial(union_find.local_roots, max_edges=EDGES_PER_RUN)
     # Sorting makes the runs, and so the output of a retried task, independent of fetch order.
     roots = (
         edges.sortWithinPartitions("a", "b")
         .withColumns(ranks)
-        .mapInArrow(partial(kernels.local_roots, max_edges=EDGES_PER_RUN), "node string, root string")
+        .mapInArrow(connect, "node string, root string")
     )
     by_rank = Window.partitionBy("node").orderBy(F.xxhash64(F.lit(number), "root"), "root")
     return roots.withColumn("parent", F.first("root").over(by_rank)).distinct()

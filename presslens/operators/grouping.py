@@ -34,7 +34,7 @@ def commonest(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 def top_k_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int
 ) -> DataFrame:
-    """The first ``k`` rows of each group with their ``rank``; tasks cut to ``k`` before shuffling."""
+    """The first ``k`` rows of each group, with their ``rank``. Tasks cut before the shuffle."""
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rank", rank).filter(F.col("rank") <= k)
 

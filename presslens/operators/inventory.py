@@ -1,9 +1,12 @@
-"""Stocktaking: what the year folders of a corpus hold, to be looked at before reports are trusted."""
+"""Stocktaking: what a corpus holds and lacks, to be looked at before its reports are trusted."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presslens.operators.articles import by_folder_year
+from presslens.functions.dates import strict_date, week_start
+from presslens.functions.numbers import sum_if
+from presslens.operators.articles import by_folder_year, having
+from presslens.operators.grouping import count_by
 from presslens.sources import schemas
 from presslens.sources.corpus import conform
 
@@ -34,3 +37,45 @@ def languages_by_year(articles: DataFrame) -> DataFrame:
             F.max("published_date").alias("max_date"),
         )
     )
+
+
+def year_disagreement(articles: DataFrame) -> DataFrame:
+    """Per folder year, the rows that their publication or crawl date puts into another year.
+
+    Some reports go by folder and others by publication date, so this is how far they can differ.
+    """
+    year = F.col("year")
+    published = F.year(strict_date(F.col("published_date")))
+    return (
+        by_folder_year(articles)
+        .groupBy(year)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(published.isNull()).alias("n_undated"),
+            F.count_if(published < year).alias("n_published_earlier"),
+            F.count_if(published > year).alias("n_published_later"),
+            F.count_if(F.year("crawled_at") != year).alias("n_crawled_in_other_year"),
+        )
+    )
+
+
+def crawl_gaps(articles: DataFrame, reach: int = 6, min_deviations: float = 3.0) -> DataFrame:
+    """The weeks with under half the crawls of the ``reach`` weeks on either side, on average.
+
+    Such holes come from cut or missing shards, and seasonal reports would take them for quiet
+    months. The shortfall must also be ``min_deviations`` Poisson standard deviations or more.
+    """
+    weekly = count_by(having(articles, "crawled_at"), week_start(F.col("crawled_at")).alias("seen"))
+    ahead, n_articles, n_expected = F.col("ahead"), F.col("n_articles"), F.col("n_expected")
+    return (
+        weekly.withColumn("ahead", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
+        .groupBy(F.date_add("seen", 7 * ahead).alias("week"))
+        .agg(
+            sum_if(ahead == 0).alias("n_articles"),
+            (sum_if(ahead != 0) / (2 * reach)).alias("n_expected"),
+            ((F.min(ahead) < 0) & (F.max(ahead) > 0)).alias("between_crawls"),
+        )
+        .filter(F.col("between_crawls") & (2 * n_articles < n_expected))
+        .filter(n_expected - n_articles >= min_deviations * F.sqrt(n_expected))
+        .drop("between_crawls")
+    )

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from presslens.sources.workspace import materialize
+
 ROWS_PER_TASK = 2_000_000
 
 # Any key beyond the heaviest thousand holds under a thousandth of the rows and is joined unsplit.
@@ -21,6 +23,9 @@ def lookup(rows: DataFrame, table: DataFrame, *on: str, how: str = "inner") -> D
     A table that passes the size check is broadcast. Any other is joined by shuffle, with hot keys
     split over several tasks. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
+    if not fits_broadcast(table):
+        # An aggregate is estimated to be as large as its input; a written copy shows its real size.
+        table = materialize(table, "lookup")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     return SplitKeys(rows, *on).join(table, how)

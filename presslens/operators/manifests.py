@@ -14,7 +14,6 @@ from presslens.functions.listings import (
     shard_year,
 )
 from presslens.operators.joins import lookup
-from presslens.sources.workspace import materialize
 
 
 def full_manifest(listings: DataFrame) -> DataFrame:
@@ -105,10 +104,9 @@ def reconcile_shards(listings: DataFrame, stored: DataFrame, offered: DataFrame)
 
 
 def _compare_copies(stored: DataFrame, offered: DataFrame) -> DataFrame:
-    redelivered = materialize(offered.select("shard").distinct(), "shards")
     values = F.array([F.col(column).cast("string") for column in offered.columns])
     digest = F.unhex(F.sha2(F.to_json(values), 256)).alias("digest")
-    old = lookup(stored, redelivered, "shard", how="left_semi")
+    old = lookup(stored, offered.select("shard").distinct(), "shard", how="left_semi")
     is_new = F.col("is_new")
     records = (
         old.select("shard", "article_id", digest, F.lit(False).alias("is_new"))

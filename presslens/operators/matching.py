@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from presslens import kernels
+from presslens.kernels import bloom, search
 from presslens.operators.joins import lookup
 from presslens.sources.workspace import materialize
 
@@ -49,18 +49,18 @@ class TermMatcher:
         if len(head) <= MAX_BROADCAST_TERMS and n_chars <= MAX_BROADCAST_CHARS:
             self._stored = None
             self._languages = sorted({entry.language for entry in head})
-            search = _automaton_search(lexicon.sparkSession, head)
+            function = _automaton_search(lexicon.sparkSession, head)
         else:
             self._stored = materialize(entries.distinct(), "terms")
-            search = _sieve_search(self._stored)
+            function = _sieve_search(self._stored)
         # The search is repeatable. The flag only keeps the optimizer from copying it into filters.
-        self._search = search.asNondeterministic()
+        self._search = function.asNondeterministic()
 
     def covered(self, articles: DataFrame) -> DataFrame:
         """The rows in a language that has terms."""
         if self._stored is None:
             return articles.filter(F.col("language").isin(self._languages))
-        languages = materialize(self._stored.select("language").distinct(), "languages")
+        languages = self._stored.select("language").distinct()
         return lookup(articles, languages, "language", how="left_semi")
 
     def find(self, articles: DataFrame, *keep: Column | str, **texts: Column | str) -> DataFrame:
@@ -118,7 +118,7 @@ def _automaton_search(spark: SparkSession, entries: Sequence[Row]) -> Callable:
 
     @F.arrow_udf("array<string>")
     def find_labels(languages: pa.Array, texts: pa.Array) -> pa.Array:
-        return kernels.find_labels(languages, texts, *shared.value)
+        return search.find_labels(languages, texts, *shared.value)
 
     return find_labels
 
@@ -135,7 +135,7 @@ def _sieve_search(terms: DataFrame) -> Callable:
         pieces = []
         for start in range(0, len(texts), step):
             some = (column.slice(start, step).to_pylist() for column in (languages, texts))
-            pieces += kernels.sift(*some, shared.value, set(lengths))
+            pieces += bloom.sift(*some, shared.value, set(lengths))
         return pa.array(pieces, pa.list_(pa.string()))
 
     return sift
@@ -147,7 +147,7 @@ def _build_sieve(terms: DataFrame, address_bits: int) -> np.ndarray:
     def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             columns = batch["language"].to_pylist(), batch["term"].to_pylist()
-            yield pa.record_batch({"bit": kernels.sieve_bits(*columns, address_bits)})
+            yield pa.record_batch({"bit": bloom.sieve_bits(*columns, address_bits)})
 
     filled = (
         terms.select("language", "term")

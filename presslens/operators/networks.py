@@ -33,7 +33,7 @@ def coauthor_groups(articles: DataFrame) -> DataFrame:
 
 
 def coauthor_centrality(articles: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
-    """PageRank in the network of co-authors, whose links weigh the articles that two have in common.
+    """PageRank among co-authors, where a link weighs as much as the articles that two share.
 
     Everyone starts at score 1, and the scores keep adding up to the number of persons.
     """
@@ -116,7 +116,8 @@ def _numbered_network(articles: DataFrame) -> tuple[DataFrame, DataFrame]:
         .withColumn("n_others", F.size("members") - 1)
     )
     named = materialize(
-        teams.select("team", "n_articles", "n_others", F.explode("members").alias("person")), "teams"
+        teams.select("team", "n_articles", "n_others", F.explode("members").alias("person")),
+        "teams",
     )
     people = materialize(
         named.groupBy("person")
@@ -152,4 +153,4 @@ def _count_coauthors(people: DataFrame, memberships: DataFrame) -> DataFrame:
         .agg((F.sum("n") - 1).alias("n_coauthors"))
     )
     of_one = people.filter(F.col("n_teams") == 1)
-    return of_several.unionByName(of_one.select("id", F.col("largest.n_others").alias("n_coauthors")))
+    return of_several.union(of_one.select("id", "largest.n_others"))

@@ -8,14 +8,13 @@ from presslens.operators.articles import by_folder_year
 from presslens.operators.grouping import count_by
 from presslens.operators.joins import lookup
 from presslens.operators.matching import TermMatcher, lexicon_terms
-from presslens.sources.workspace import materialize
 
 # Regex syntax beyond dots and plain groups. With it, no part of a term is sure to be in a match.
 _FREE_FORM = r"[\\^$|?*+\[\]{}]"
 
 
 def compile_lexicon(lexicon: DataFrame) -> DataFrame:
-    """One case-insensitive alternation of the unescaped terms per language, for use in other tools."""
+    """One case-insensitive alternation of the unescaped terms per language, for other tools."""
     alternatives = F.array_join(F.sort_array("terms"), ")|(")
     return (
         lexicon_terms(lexicon)
@@ -64,7 +63,7 @@ def matching_articles(
     else:
         always = free_form.groupBy("language").agg(F.collect_set("pattern").alias("always"))
         found = matcher.find(articles, *keep, "plain_text", patterns="plain_text")
-        suspects = lookup(found, materialize(always, "patterns"), "language", how="left").withColumn(
+        suspects = lookup(found, always, "language", how="left").withColumn(
             "patterns", F.concat("patterns", F.coalesce("always", F.array()))
         )
     text = F.lower("plain_text") if unicode_case else F.col("plain_text")
@@ -73,7 +72,7 @@ def matching_articles(
 
 
 def _patterns(lexicon: DataFrame, literal: bool) -> DataFrame:
-    """Each valid term as a ``pattern``, with the ``term`` cut down to text that every match holds."""
+    """Each valid term as a ``pattern``, with ``term`` cut down to text that all matches hold."""
     term = F.col("term")
     pattern = escape_regex(term) if literal else term
     compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)

@@ -134,7 +134,7 @@ def unmapped_suffixes(articles: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def publisher_turnover(articles: DataFrame, countries: DataFrame) -> DataFrame:
-    """Publishers that enter, stay in, return to and leave the crawl, per country and folder year."""
+    """Publishers that enter, stay in, return to and leave the crawl, per country and year."""
     year = F.col("year")
     career = Window.partitionBy("publisher").orderBy("year")
     active = with_country(by_folder_year(articles).select("publisher", year).distinct(), countries)

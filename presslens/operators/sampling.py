@@ -105,9 +105,8 @@ def stratified_sample(articles: DataFrame, fraction: float = 0.05, seed: int = S
             "lot": hashed_uniform(seed, "article_id"),
         }
     )
-    last_winners = materialize(_last_winners(entered, fraction), "cutoffs")
     return (
-        lookup(entered, last_winners, "stratum")
+        lookup(entered, _last_winners(entered, fraction), "stratum")
         .filter(F.struct("lot", "article_id") <= F.col("last_winner"))
         .select(articles.columns)
         .distinct()
@@ -126,7 +125,7 @@ def _last_winners(entered: DataFrame, fraction: float) -> DataFrame:
         .filter(F.col("places_left").between(1, F.col("n")))
     )
     return (
-        lookup(lots, materialize(deciding_ranges, "ranges"), "stratum", "range")
+        lookup(lots, deciding_ranges, "stratum", "range")
         .withColumn("place", F.row_number().over(stratum.orderBy("lot", "article_id")))
         .filter(F.col("place") == F.col("places_left"))
         .select("stratum", F.struct("lot", "article_id").alias("last_winner"))
@@ -134,7 +133,11 @@ def _last_winners(entered: DataFrame, fraction: float) -> DataFrame:
 
 
 def sampled_topic_share(
-    articles: DataFrame, lexicon: DataFrame, row_key: Column, fraction: float = 0.05, seed: int = SEED
+    articles: DataFrame,
+    lexicon: DataFrame,
+    row_key: Column,
+    fraction: float = 0.05,
+    seed: int = SEED,
 ) -> DataFrame:
     """The yearly on-topic share, estimated by searching each row with chance ``fraction``.
 

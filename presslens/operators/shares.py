@@ -11,10 +11,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from presslens import kernels
 from presslens.defaults import SEED
 from presslens.functions.bylines import normal_name
 from presslens.functions.numbers import hashed_uniform, sum_if, wilson_interval
+from presslens.kernels import solvers
 from presslens.operators.articles import by_folder_year, having, with_country
 from presslens.operators.grouping import spread_by
 from presslens.operators.joins import lookup
@@ -122,7 +122,7 @@ def estimate_female_share(
 def bootstrap_female_share(
     articles: DataFrame,
     names: DataFrame,
-    replicates: int = 500,
+    replicates: int = 1000,
     min_publishers: int = 30,
     seed: int = SEED,
 ) -> DataFrame:
@@ -131,14 +131,16 @@ def bootstrap_female_share(
     This is the Poisson bootstrap: each publisher enters each replicate an independent number of
     times, so no task needs a year's list of publishers. Below ``min_publishers`` the error is null.
     """
-    counts = count_genders(having(by_folder_year(articles), "publisher"), names, "year", "publisher")
+    used = having(by_folder_year(articles), "publisher")
+    counts = count_genders(used, names, "year", "publisher").select(
+        "year", "male", "female", F.xxhash64("year", "publisher").alias("ticket")
+    )
     is_observed = F.col("replicate") == 0
-    times = F.when(is_observed, 1).otherwise(_poisson(F.col("draw")))
     replicated = (
-        spread_by(counts, "year", "publisher")
+        spread_by(counts, "ticket")
         .withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates))))
-        .withColumn("draw", hashed_uniform(seed, "year", "publisher", "replicate"))
-        .withColumn("times", times)
+        .withColumn("draw", hashed_uniform(seed, "ticket", "replicate"))
+        .withColumn("times", F.when(is_observed, 1).otherwise(_poisson(F.col("draw"))))
         .groupBy("year", "replicate")
         .agg(
             F.count("*").alias("n_publishers"),
@@ -163,7 +165,7 @@ def fit_female_trend(articles: DataFrame, names: DataFrame, base_year: int = 202
 
     @F.arrow_udf("share double, odds_ratio double")
     def fit(series: pa.Array) -> pa.Array:
-        intercept, slope = kernels.ridge_logistic(series)
+        intercept, slope = solvers.ridge_logistic(series)
         results = [1 / (1 + np.exp(-intercept)), np.exp(slope)]
         return pa.StructArray.from_arrays(results, ["share", "odds_ratio"])
 

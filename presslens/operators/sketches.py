@@ -1,4 +1,4 @@
-"""Estimates from summaries of fixed size, for questions whose exact answer would shuffle every row."""
+"""Estimates from summaries of fixed size, where an exact answer would shuffle every row."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ _SKETCHED_COLUMNS = {"publishers": "publisher", "bylines": "author", "urls": "ur
 
 
 def source_sketches(articles: DataFrame) -> DataFrame:
-    """Per language and folder year, the rows and HyperLogLog sketches of publishers, bylines and urls."""
+    """Per language and folder year, HyperLogLog sketches of publishers, bylines and urls."""
     # The sketches skip empty text, so they are fed hashes.
     sketches = [
         F.hll_sketch_agg(
@@ -26,9 +26,10 @@ def source_sketches(articles: DataFrame) -> DataFrame:
 
 
 def estimate_sources(sketches: DataFrame) -> DataFrame:
-    """Distinct counts from :func:`source_sketches`, per year and, with year null, over all years."""
+    """Distinct counts from :func:`source_sketches` per year and, with year null, in all."""
     estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"n_{name}") for name in _SKETCHED_COLUMNS
+        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"n_{name}")
+        for name in _SKETCHED_COLUMNS
     ]
     grouped = sketches.groupingSets([["language", "year"], ["language"]], "language", "year")
     return grouped.agg(F.sum("n_articles").alias("n_articles"), *estimates)

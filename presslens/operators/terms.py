@@ -27,7 +27,7 @@ def term_hit_counts(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def term_contexts(articles: DataFrame, lexicon: DataFrame, margin: int = 40) -> DataFrame:
-    """A concordance: each article's first use of each term, with ``margin`` characters around it."""
+    """A concordance: each article's first use of each term, amid ``margin`` characters."""
     text, term, position = F.col("text"), F.col("term"), F.col("first_position")
     start = F.greatest(position - margin, F.lit(1))
     return (
@@ -74,7 +74,7 @@ def lexicon_candidates(
     """Per language, the ``k`` words outside the lexicon that are most typical of its hits."""
     matcher = TermMatcher(lexicon)
     flagged = matcher.flag(matcher.covered(having(articles, "plain_text")), "plain_text")
-    listed = lexicon_terms(lexicon).select("language", F.explode(words(F.col("term"))).alias("word"))
+    listed = lexicon_terms(lexicon).withColumn("word", F.explode(words(F.col("term"))))
     candidates = (
         flagged.withColumn("word", F.explode(F.array_distinct(words(F.col("plain_text")))))
         .groupBy("language", "word")

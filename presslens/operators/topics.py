@@ -122,7 +122,7 @@ def topic_share_steady_publishers(
 
 
 def multi_topic_counts(articles: DataFrame, topic_lexicons: DataFrame) -> DataFrame:
-    """Articles that mention each topic in body, headline or either, from one pass for all topics."""
+    """Articles that mention each topic in body, headline or either, all from one pass."""
     matcher = TermMatcher(having(topic_lexicons, "topic"), label="topic")
     return (
         matcher.hits(by_folder_year(articles), "year", in_body="plain_text", in_title="title")

@@ -59,6 +59,23 @@ FROM texts JOIN (SELECT DISTINCT lower(code) AS language, lower(term) AS term FR
 WHERE contains(text, term) GROUP BY ALL"""
 
 
+def missing_translations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Translations of the lexicon's terms that the glossaries have and the lexicon lacks."""
+    pages, lexicon = read_tables(spark, data_dir, "glossary_pages", "lexicon")
+    return glossary.missing_translations(glossary.extract_glossary(pages), lexicon)
+
+
+MISSING_TRANSLATIONS_SQL = f"""
+WITH {ENTRIES},
+found AS (SELECT doc_id, page_idx, lower(code) AS language, lower(term) AS term FROM entries),
+listed AS (SELECT lower(language) AS language, lower(term) AS term FROM lexicon)
+SELECT absent.language, absent.term, count(DISTINCT doc_id) AS n_docs,
+    min(present.term) AS translates
+FROM (FROM found ANTI JOIN listed USING (language, term)) AS absent
+    JOIN (FROM found SEMI JOIN listed USING (language, term)) AS present USING (doc_id, page_idx)
+GROUP BY 1, 2"""
+
+
 def glossary_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The glossaries' terms grouped into concepts across languages."""
     entries = glossary.extract_glossary(read_table(spark, data_dir, "glossary_pages"))

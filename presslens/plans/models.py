@@ -13,7 +13,9 @@ def learn_name_gender(spark: SparkSession, data_dir: str, output: str | None = N
     return classifiers.learn_name_gender(names, articles, output or new_folder(spark, "name-model"))
 
 
-def learn_topic_articles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def learn_topic_articles(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """A topic score for each article, to find those that use no listed term."""
     tables = read_tables(spark, data_dir, "articles", "lexicon")
     return classifiers.learn_topic_articles(*tables, output or new_folder(spark, "topic-model"))
@@ -24,7 +26,7 @@ def learn_article_category(
 ) -> DataFrame:
     """A news section for every article, learned from those that their sites labelled."""
     articles = read_table(spark, data_dir, "articles")
-    return classifiers.learn_article_category(articles, output or new_folder(spark, "section-model"))
+    return classifiers.learn_article_category(articles, output or new_folder(spark, "sections"))
 
 
 def forecast_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,8 @@ FROM ranked LEFT JOIN ranked AS earlier
 
 def publisher_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far a few publishers dominate each country's articles in each year."""
-    return publishers.publisher_concentration(*read_tables(spark, data_dir, "articles", "countries"))
+    articles, countries = read_tables(spark, data_dir, "articles", "countries")
+    return publishers.publisher_concentration(articles, countries)
 
 
 PUBLISHER_CONCENTRATION_SQL = f"""

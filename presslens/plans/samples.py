@@ -58,11 +58,11 @@ def sampled_topic_share(
 def approx_distinct_sources(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Estimated distinct publishers, bylines and pages per language, from stored yearly sketches."""
+    """Estimated distinct publishers, bylines and pages, from stored yearly sketches."""
     articles = read_table(spark, data_dir, "articles")
     return upkeep.estimate_distinct_sources(articles, output or new_folder(spark, "sketches"))
 
 
 def approx_crawl_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long after publication articles are crawled, to judge when a period is complete."""
+    """How long after publication articles are crawled, to tell when a period is complete."""
     return sketches.crawl_lag_quantiles(read_table(spark, data_dir, "articles"))

@@ -87,7 +87,8 @@ page_lines AS (
     SELECT doc_id, page_idx, len(lines) AS n_lines, generate_subscripts(lines, 1) AS nth,
         regexp_replace(replace(unnest(lines), chr(9), ''), '^{_SPACE}+|{_SPACE}+$', '', 'g') AS line
     FROM (
-        SELECT *, regexp_split_to_array(regexp_replace(text, '({_BREAK})$', ''), '{_BREAK}') AS lines
+        SELECT *,
+            regexp_split_to_array(regexp_replace(text, '({_BREAK})$', ''), '{_BREAK}') AS lines
         FROM glossary_pages QUALIFY page_idx <= max(page_idx) OVER (PARTITION BY doc_id) - 3
     )
 ),
@@ -108,7 +109,9 @@ RATIO = """
     ((200 * male + female) // (2 * nullif(female, 0))) / 100 AS male_female_ratio"""
 
 
-def labels(dictionary: str, alias: str = "labels", reduce_by: str = "lower(trim(name, ' '))") -> str:
+def labels(
+    dictionary: str, alias: str = "labels", reduce_by: str = "lower(trim(name, ' '))"
+) -> str:
     """A dictionary's commonest ``gender`` per ``first_name``, and that label ``recoded``."""
     return f"""
 {alias} AS (

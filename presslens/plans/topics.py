@@ -56,7 +56,8 @@ WITH {TOPICS}
 SELECT *, sum(n_topic) OVER past_year / sum(n_articles) OVER past_year AS share_12_months
 FROM (
     SELECT country, date_trunc('month', strict_date)::DATE AS month, {_COUNTS}
-    FROM flagged WHERE covered AND country IS NOT NULL AND year(strict_date) {IN_STUDY} GROUP BY 1, 2
+    FROM flagged WHERE covered AND country IS NOT NULL AND year(strict_date) {IN_STUDY}
+    GROUP BY 1, 2
 )
 WINDOW past_year AS (PARTITION BY country ORDER BY month RANGE INTERVAL 11 MONTH PRECEDING)"""
 

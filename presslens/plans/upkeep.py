@@ -56,7 +56,8 @@ differences AS (
     GROUP BY shard
 )
 SELECT names.*, n_missing, n_withdrawn, n_changed,
-    listed AND (n_stored = 0 OR coalesce(n_missing + n_withdrawn + n_changed, 0) > 0) AS needs_reload
+    listed AND (n_stored = 0 OR coalesce(n_missing + n_withdrawn + n_changed, 0) > 0)
+        AS needs_reload
 FROM names LEFT JOIN differences ON differences.shard = names.shard AND n_offered > 0"""
 
 

@@ -1,8 +1,8 @@
-"""Article volume by time and language. See ``operators.volume`` for the definitions."""
+"""Article volume by time and language. See ``operators.volume`` and ``operators.inventory``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from presslens.operators import volume
+from presslens.operators import inventory, volume
 from presslens.plans.sql import FACTS, IN_STUDY
 from presslens.sources.tables import read_table, read_tables
 
@@ -55,7 +55,9 @@ calendar AS (
 cells AS (
     SELECT language, month, days, n_articles, coalesce(n, 0) AS seen,
         n_articles * days / 3288 AS expected
-    FROM (SELECT language, count(*) AS n_articles, unnest(range(1, 13)) AS month FROM dated GROUP BY 1)
+    FROM (
+        SELECT language, count(*) AS n_articles, unnest(range(1, 13)) AS month FROM dated GROUP BY 1
+    )
         JOIN calendar USING (month)
         LEFT JOIN (SELECT language, month, count(*) AS n FROM dated GROUP BY ALL)
             USING (language, month)
@@ -96,3 +98,38 @@ WITH {FACTS}
 SELECT grouping(folder_year, language, country)::INT AS level, folder_year AS year, language,
     country, count(*) AS n_articles, count(DISTINCT publisher) AS n_publishers
 FROM facts GROUP BY CUBE (folder_year, language, country) HAVING n_articles > 0"""
+
+
+def year_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each year folder belong to another year by publication or crawl date."""
+    return inventory.year_disagreement(read_table(spark, data_dir, "articles"))
+
+
+YEAR_DISAGREEMENT_SQL = f"""
+WITH {FACTS}
+SELECT folder_year AS year, count(*) AS n_rows, count(*) - count(strict_date) AS n_undated,
+    count(*) FILTER (year(strict_date) < folder_year) AS n_published_earlier,
+    count(*) FILTER (year(strict_date) > folder_year) AS n_published_later,
+    count(*) FILTER (year(crawled_at) <> folder_year) AS n_crawled_in_other_year
+FROM facts GROUP BY 1"""
+
+
+def crawl_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weeks in which the crawl has a hole, as a cut or missing shard leaves one."""
+    return inventory.crawl_gaps(read_table(spark, data_dir, "articles"))
+
+
+CRAWL_GAPS_SQL = """
+WITH weekly AS (
+    SELECT date_trunc('week', crawled_at)::DATE AS seen, count(*) AS n
+    FROM articles WHERE crawled_at IS NOT NULL GROUP BY 1
+),
+weeks AS (
+    SELECT unnest(generate_series(min(seen), max(seen), INTERVAL 7 DAY))::DATE AS week FROM weekly
+)
+SELECT week, sum(if(seen = week, n, 0))::BIGINT AS n_articles,
+    sum(if(seen = week, 0, n)) / 12 AS n_expected
+FROM weeks JOIN weekly ON seen BETWEEN week - 42 AND week + 42
+GROUP BY week
+HAVING min(seen) < week AND max(seen) > week AND 2 * n_articles < n_expected
+    AND n_expected - n_articles >= 3 * sqrt(n_expected)"""

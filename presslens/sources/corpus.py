@@ -126,5 +126,6 @@ def write_corpus(rows: DataFrame, root: str, layout: Sequence[str] = BY_YEAR_AND
 
 def replace_corpus(rows: DataFrame, root: str, layout: Sequence[str] = BY_YEAR) -> None:
     """Write rows into partition folders, in place of everything an earlier run wrote there."""
+    files.require_replaceable(rows.sparkSession, root, partition=layout[0])
     writer = rows.write.partitionBy(*layout).option("partitionOverwriteMode", "static")
     writer.mode("overwrite").parquet(root)

@@ -1,6 +1,6 @@
 """CSV side inputs and reports.
 
-Values survive a round trip: outer spaces, quotes and line breaks are kept, an empty field is null
+Values come back as written: outer spaces, quotes and line breaks are kept, an empty field is null
 and a quoted empty field is the empty text.
 """
 
@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from presslens.sources import schemas
+from presslens.sources import files, schemas
 from presslens.sources.tables import country_table
 
 log = logging.getLogger(__name__)
@@ -23,13 +23,21 @@ _UNUSED_NULL_TEXT = "\ufffe"
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, quote: str = '"'
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    quote: str = '"',
+    infer_types: bool = False,
 ) -> DataFrame:
-    """Read a CSV file or folder with a header line. Without a schema every column is text."""
+    """Read a CSV file or folder with a header line.
+
+    Without a schema every column is text, unless ``infer_types`` spends a pass on guessing.
+    """
     return spark.read.csv(
         path,
         schema=schema,
         header=True,
+        inferSchema=infer_types,
         quote=quote,
         escape=quote,
         multiLine=True,
@@ -40,6 +48,7 @@ def read_csv(
 
 def write_csv(frame: DataFrame, path: str, quote: str = '"') -> None:
     """Write a folder of CSV files with header lines, replacing an earlier one."""
+    files.require_replaceable(frame.sparkSession, path)
     frame.write.csv(
         path,
         mode="overwrite",
@@ -52,9 +61,9 @@ def write_csv(frame: DataFrame, path: str, quote: str = '"') -> None:
     )
 
 
-def read_names(spark: SparkSession, path: str) -> DataFrame:
+def read_names(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
     """Read a first-name dictionary, which needs ``name`` and ``gender`` among its columns."""
-    names = read_csv(spark, path)
+    names = read_csv(spark, path, infer_types=infer_types)
     log.info("schema of name dictionary %s: %s", path, names.schema.simpleString())
     schemas.require_columns(names.schema, schemas.NAMES, f"name dictionary {path}")
     return names

@@ -6,6 +6,8 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+_WRITTEN_BY_SPARK = re.compile(r"part-.*|_.*|\..*\.crc")
+
 
 def join(folder: str, *names: str) -> str:
     """A path below a folder."""
@@ -43,6 +45,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def require_replaceable(spark: SparkSession, path: str, partition: str | None = None) -> None:
+    """Raise unless a path is free or holds only what an earlier write of a table leaves behind.
+
+    Spark's overwrite mode empties its target, so a mistyped output path could cost a whole folder.
+    """
+    for name in list_names(spark, path) if exists(spark, path) else []:
+        is_partition = partition is not None and name.startswith(f"{partition}=")
+        if not is_partition and not _WRITTEN_BY_SPARK.fullmatch(name):
+            raise FileExistsError(f"will not replace {path}, since {name} is no earlier output")
+
+
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Write a one-line file. The closing line break tells a whole marker from a torn one."""
     system, location = resolve(spark, path)

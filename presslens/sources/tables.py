@@ -28,6 +28,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def save_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of an earlier one, and return it as read from there."""
+    files.require_replaceable(frame.sparkSession, path)
     frame.write.mode("overwrite").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 

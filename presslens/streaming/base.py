@@ -42,7 +42,9 @@ class ShardStream(ABC):
     def result(self) -> DataFrame:
         """The job's report on everything stored so far."""
 
-    def start(self, interval: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+    def start(
+        self, interval: str | None = None, files_per_batch: int | None = None
+    ) -> StreamingQuery:
         """Look for new shards at every ``interval``; without one, stop when the inbox is done."""
         reader = self.spark.readStream.schema(schemas.ARTICLES).options(
             pathGlobFilter=PARQUET_FILES, recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE
@@ -77,14 +79,16 @@ class ShardStream(ABC):
 
 
 class SmallStateStream(ShardStream):
-    """A job whose running counts have few keys, so Spark holds them and emits them all each time."""
+    """A job whose running counts have so few keys that Spark emits them all after each batch."""
 
     output_mode = "complete"
 
     # Tasks add up their rows before the shuffle, so few state stores serve any input rate.
     state_partitions = 4
 
-    def start(self, interval: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+    def start(
+        self, interval: str | None = None, files_per_batch: int | None = None
+    ) -> StreamingQuery:
         with _setting(self.spark, "spark.sql.shuffle.partitions", self.state_partitions):
             return super().start(interval, files_per_batch)
 
@@ -98,7 +102,7 @@ class BatchTable(SnapshotTable):
         return last is not None and last >= batch_id
 
     def plus(self, counts: DataFrame, *keys: str) -> DataFrame:
-        """The stored counts with those of a batch added: known keys grow and new ones are inserted."""
+        """The stored counts plus those of a batch: known keys grow, new ones are inserted."""
         return merge_counts([counts, self.read().select(counts.columns)], *keys)
 
 

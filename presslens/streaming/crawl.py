@@ -9,7 +9,6 @@ from presslens.operators.articles import having
 from presslens.operators.joins import lookup
 from presslens.sources import files, schemas
 from presslens.sources.corpus import union_all, write_corpus
-from presslens.sources.workspace import materialize
 from presslens.streaming.base import ShardStream
 
 WEEK_HOURS = 168
@@ -88,7 +87,8 @@ class NewUrls(ShardStream):
 
     def transform(self, articles: DataFrame) -> DataFrame:
         day = F.col("crawled_at").cast("date").alias("day")
-        return having(articles, "url", "crawled_at").select("article_id", "url", day, "partition_year")
+        usable = having(articles, "url", "crawled_at")
+        return usable.select("article_id", "url", day, "partition_year")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self._days.holds(batch_id):
@@ -137,7 +137,8 @@ class PublisherSessions(ShardStream):
         self._gap_hours = gap_hours
         self._sessions = self.table(
             "sessions",
-            "publisher string, first_crawl timestamp_ntz, last_crawl timestamp_ntz, n_articles long",
+            "publisher string, first_crawl timestamp_ntz, last_crawl timestamp_ntz, "
+            "n_articles long",
         )
 
     def transform(self, articles: DataFrame) -> DataFrame:
@@ -179,11 +180,12 @@ class LateArticles(ShardStream):
         self._shards = BatchLog(spark, self.path("shards"), "shard string, latest timestamp_ntz")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._shards.append(batch.groupBy("shard").agg(F.max("crawled_at").alias("latest")), batch_id)
+        latest = batch.groupBy("shard").agg(F.max("crawled_at").alias("latest"))
+        self._shards.append(latest, batch_id)
         crawled = F.col("crawled_at")
         is_behind = crawled.isNull() | (hours_between(crawled, F.col("mark")) > self._late_hours)
         routed = (
-            lookup(batch, materialize(self._marks(batch_id), "marks"), "shard")
+            lookup(batch, self._marks(batch_id), "shard")
             .withColumn("route", F.when(is_behind, "backfill").otherwise("live"))
             .select(*batch.columns, "route")
         )

@@ -40,7 +40,9 @@ class TopCountries(SmallStateStream):
     All countries are counted, so late articles can bring one back onto the board.
     """
 
-    def __init__(self, spark: SparkSession, inbox: str, store: str, countries: DataFrame, k: int = 5):
+    def __init__(
+        self, spark: SparkSession, inbox: str, store: str, countries: DataFrame, k: int = 5
+    ):
         super().__init__(spark, inbox, store)
         self._countries = countries
         self._k = k
@@ -70,7 +72,8 @@ class WeeklyTopicShare(ShardStream):
         self._matcher = TermMatcher(lexicon)
         self._n_weeks = n_weeks
         self._windows = self.table(
-            "report", "window_start date, language string, n_articles long, n_topic long, share double"
+            "report",
+            "window_start date, language string, n_articles long, n_topic long, share double",
         )
 
     def transform(self, articles: DataFrame) -> DataFrame:

@@ -40,7 +40,8 @@ NAMES = [
     *[("anna", "F"), ("Anna ", "F"), ("ANNA", "M"), ("john", "M"), ("john", "M"), ("kim", "?")],
     *[("andrea", "F"), ("andrea", "M"), ("andrea", "M"), ("Élodie", "F"), ("sam", "M")],
     *[("sam", "F"), ("noa", None), ("noa", None), ("noa", "F"), ("jo", None), ("jo", "female")],
-    *[("", "male"), ("mary ann", "F"), ('"jo,', "M"), ("two\nlines", ""), (None, "F"), (None, None)],
+    *[("", "male"), ("mary ann", "F"), ('"jo,', "M"), ("two\nlines", "")],
+    *[(None, "F"), (None, None)],
 ]
 PAGE_LINES = [
     *["Key terms", "DE Klima", " DE  ärger\u2003", "FR\u00a0mot", "EN sea level", "EL Κλίμα", ""],

@@ -1,10 +1,10 @@
 """Small cases, worked out by hand, for the choices that the definitions make."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
-from presslens.operators import bylines, glossary, names, publishers, topics, volume
+from presslens.operators import bylines, glossary, inventory, names, publishers, topics, volume
 from presslens.sources.tables import country_table, literal_table
 from tests.support import articles, frame, rows_of
 
@@ -48,7 +48,8 @@ def test_a_name_takes_its_commonest_label(spark):
 def test_spellings_of_a_name_count_twice_unless_normalized_first(spark, normalize_first, count):
     spellings = dictionary(spark, ("anna", "F"), ("anna", "F"), ("Anna ", "F"))
     byline = articles(spark, [{"author": "Anna Berg"}])
-    assert rows_of(bylines.gender_counts_total(byline, spellings, normalize_first)) == [("F", count)]
+    found = bylines.gender_counts_total(byline, spellings, normalize_first)
+    assert rows_of(found) == [("F", count)]
 
 
 def test_the_wide_table_has_a_usable_column_for_every_label(spark):
@@ -99,6 +100,14 @@ def test_a_burst_needs_a_past_three_hits_and_exactly_twice_the_share(spark):
     assert found.collect() == [("en", date(2020, 1, 13), date(2020, 1, 20), 10, 7)]
 
 
+def test_a_hole_in_the_crawl_is_a_gap_but_its_start_and_end_are_not(spark):
+    per_week = [40] * 7 + [0, 5, 25] + [40] * 7
+    mondays = [datetime(2020, 1, 6) + timedelta(weeks=week) for week in range(len(per_week))]
+    rows = [{"crawled_at": monday} for monday, n in zip(mondays, per_week) for _ in range(n)]
+    found = inventory.crawl_gaps(articles(spark, [*rows, {}])).drop("n_expected")
+    assert rows_of(found) == [(mondays[7].date(), 0), (mondays[8].date(), 5)]
+
+
 def test_glossary_lines_are_mended_within_their_page(spark):
     pages = {
         "Title\nDE ein\nWort\n\nFR mot\nEN word\n7": [("DE", "ein Wort"), ("FR", "mot EN word")],

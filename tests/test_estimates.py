@@ -10,13 +10,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from presslens import kernels
+from presslens.kernels import solvers
 from presslens.operators import sampling
 from presslens.plans import samples, shares
 from presslens.sources.corpus import read_articles
 from presslens.sources.tables import read_table
 from tests import plain
-from tests.support import assert_same_rows, rows_of, table_rows
+from tests.support import articles, assert_same_rows, rows_of, table_rows
 
 
 def gradient(a: float, b: float, points: list[tuple[int, int, int]]) -> tuple[float, float]:
@@ -39,7 +39,7 @@ def test_the_solver_copes_with_huge_and_separable_counts():
     series = [[(-4, 10**9, 0), (4, 10**9, 10**9)], [(-2020, 5, 5)], [(3, 10**9, 1), (4, 2, 2)]]
     table = pa.array([[dict(zip(["x", "trials", "hits"], p)) for p in points] for points in series])
     table = table.cast(pa.list_(pa.struct(dict.fromkeys(["x", "trials", "hits"], pa.int64()))))
-    for a, b, points in zip(*kernels.ridge_logistic(table), series):
+    for a, b, points in zip(*solvers.ridge_logistic(table), series):
         assert gradient(a, b, points) == pytest.approx((0, 0), abs=1e-4)
 
 
@@ -101,7 +101,7 @@ def test_the_draw_follows_the_seed_and_not_order_or_repeats(spark, awkward_dir):
 
 
 def test_the_quota_is_free_of_floating_point_error(spark):
-    rows = spark.range(100).selectExpr("id AS article_id", "2020 AS partition_year", "'en' language")
+    rows = articles(spark, [{}] * 100)
     assert sampling.stratified_sample(rows, 0.07).count() == 7
 
 

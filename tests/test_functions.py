@@ -69,8 +69,9 @@ def test_weeks_start_on_monday(check):
 
 
 def test_host_suffix_is_the_ascii_letters_at_the_very_end(check):
-    check(hosts.host_suffix, {"a.co.uk": "uk", "de": "de", "a.DE": "DE", "a.b-de": "de", None: None})
-    check(hosts.host_suffix, dict.fromkeys(["a.de/", "a.de\n", "a.de.", "10.0.0.1", "a.рф", ""], ""))
+    check(hosts.host_suffix, {"a.co.uk": "uk", "de": "de", "a.DE": "DE", "a.b-de": "de"})
+    without = ["a.de/", "a.de\n", "a.de.", "10.0.0.1", "a.рф", ""]
+    check(hosts.host_suffix, dict.fromkeys(without, "") | {None: None})
 
 
 def test_first_name_is_the_untrimmed_text_before_the_first_space(check):

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from presslens import kernels
+from presslens.kernels import bloom, search
 from presslens.operators import matching, patterns
 from presslens.operators.matching import TermMatcher
 from tests import plain
@@ -35,7 +35,7 @@ def test_the_automaton_finds_exactly_the_substrings(rows, lexicon):
     rows = with_planted_terms(rows, lexicon)
     labels = {code: {t: {t} for t in terms} for code, terms in plain.grouped(lexicon).items()}
     columns = [pa.array(column, pa.string()) for column in zip(*rows)]
-    found = kernels.find_labels(*columns, labels, {}).to_pylist()
+    found = search.find_labels(*columns, labels, {}).to_pylist()
     assert found == [held(row, lexicon) for row in rows]
 
 
@@ -44,16 +44,16 @@ def test_the_automaton_finds_exactly_the_substrings(rows, lexicon):
 def test_a_sieve_of_any_size_lets_every_term_through(rows, lexicon, address_bits):
     rows = with_planted_terms(rows, lexicon)
     bits = np.zeros(2**address_bits, bool)
-    bits[kernels.sieve_bits(*map(list, zip(*lexicon)), address_bits)] = True
+    bits[bloom.sieve_bits(*map(list, zip(*lexicon)), address_bits)] = True
     sieve, lengths = np.packbits(bits, bitorder="little"), {len(term) for _, term in lexicon}
-    for row, pieces in zip(rows, kernels.sift(*map(list, zip(*rows)), sieve, lengths)):
+    for row, pieces in zip(rows, bloom.sift(*map(list, zip(*rows)), sieve, lengths)):
         assert [piece for piece in pieces if (row[0], piece) in lexicon] == held(row, lexicon)
 
 
 def test_the_screen_loses_no_capital_letter_of_any_script():
     capitals = [char for char in map(chr, range(sys.maxunicode)) if char.lower() != char]
     lexicon = {char: {char.lower(): {"found"}} for char in capitals}
-    found = kernels.find_labels(pa.array(capitals), pa.array(capitals), lexicon, {})
+    found = search.find_labels(pa.array(capitals), pa.array(capitals), lexicon, {})
     assert [char for char, labels in zip(capitals, found.to_pylist()) if not labels] == []
 
 

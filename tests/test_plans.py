@@ -57,7 +57,7 @@ METADATA_REPORTS = [
 
 
 def corpus_scans(plan: str) -> list[str]:
-    return [line for line in plan.splitlines() if "FileScan" in line and "/articles.parquet" in line]
+    return re.findall(r".*FileScan.*/articles\.parquet.*", plan)
 
 
 @pytest.mark.parametrize("name", [name for name in ANALYSES if sql_of(ANALYSES[name])])

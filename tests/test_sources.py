@@ -13,7 +13,7 @@ from presslens.sources import corpus, csv_files, files, workspace
 from presslens.sources.listings import read_listings
 from presslens.sources.schemas import SchemaError
 from presslens.sources.snapshots import SnapshotTable
-from presslens.sources.tables import country_table, describe_schema, literal_table
+from presslens.sources.tables import country_table, describe_schema, literal_table, save_table
 from tests.support import articles, assert_same_rows, frame, physical_plan, rows_of, write_articles
 
 # Made-up values that are hard on a CSV writer.
@@ -89,6 +89,14 @@ def test_lexicon_values_come_back_unchanged(spark, tmp_path):
     assert next(tmp_path.glob("part-*")).read_text().startswith("Country Code,Translation\n")
 
 
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "thesis.txt").write_text("only copy")
+    for write in (csv_files.write_csv, save_table, corpus.replace_corpus):
+        with pytest.raises(FileExistsError, match="thesis.txt"):
+            write(articles(spark, [{}]), str(tmp_path))
+    assert (tmp_path / "thesis.txt").exists()
+
+
 def test_a_hand_written_lexicon_quotes_with_bars(spark, tmp_path):
     path = tmp_path / "lexicon.csv"
     path.write_bytes(b'code,word\r\nEN,|heat, dry|\r\nEN,"net" zero\r\n')
@@ -99,8 +107,8 @@ def test_a_hand_written_lexicon_quotes_with_bars(spark, tmp_path):
 def test_dictionary_columns_are_found_by_name_and_required(spark, tmp_path):
     (tmp_path / "good.csv").write_text("gender,weight,name\nF,1,Anna\n")
     (tmp_path / "bad.csv").write_text("name,sex\nAnna,F\n")
-    names = csv_files.read_names(spark, str(tmp_path / "good.csv"))
-    assert rows_of(names.select("name", "gender")) == [("Anna", "F")]
+    names = csv_files.read_names(spark, str(tmp_path / "good.csv"), infer_types=True)
+    assert rows_of(names.select("name", "gender", "weight")) == [("Anna", "F", 1)]
     with pytest.raises(SchemaError, match="gender must be string but is missing"):
         csv_files.read_names(spark, str(tmp_path / "bad.csv"))
 

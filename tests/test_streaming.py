@@ -19,7 +19,7 @@ TICK = timedelta(microseconds=1)
 
 @pytest.fixture
 def follow(spark, tmp_path) -> Callable[..., ShardStream]:
-    """Deliver two shards to a job. The second is stored, then the job stops before Spark notes it."""
+    """Deliver two shards. The job stores the second and stops before Spark has noted that."""
 
     def run(job_type: type, first: list[dict], second: list[dict], *args) -> ShardStream:
         class Unlucky(job_type):
