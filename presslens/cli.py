@@ -79,7 +79,7 @@ def _reports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         options.names_by_country,
         options.countries,
     )
-    return study.run_reports(spark, inputs, options.output, options.reports)
+    return study.run_reports(spark, inputs, options.output, options.reports, options.redo)
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -165,6 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     add("--years", **years)
     add("--reports", nargs="+", choices=study.REPORTS, default=study.REPORTS)
+    add("--redo", action="store_true", help="make finished reports again, as after a new load")
     add("--lexicon", **lexicon)
     add("--names-by-language", **names)
     add("--names-by-country", **names)

@@ -87,18 +87,23 @@ REPORTS = tuple(_RECIPES)
 
 
 def run_reports(
-    spark: SparkSession, inputs: Inputs, output: str, names: Sequence[str] = REPORTS
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str,
+    names: Sequence[str] = REPORTS,
+    redo: bool = False,
 ) -> DataFrame:
     """Save the named reports below ``output``, and sum up each as ``report, n_rows, total``.
 
     A report is recorded as finished, with the inputs it was made from, once all its tables are
-    written. A later run with the same inputs skips it and redoes any other.
+    written. A later run with the same paths and years skips it, unless ``redo`` says that the files
+    at those paths have changed.
     """
     names = list(dict.fromkeys(names))
     check_inputs(spark, inputs, names)
     summaries = []
     for name in names:
-        table = _saved_report(spark, inputs, name, files.join(output, name))
+        table = _saved_report(spark, inputs, name, files.join(output, name), redo)
         total = or_zero(F.sum(_RECIPES[name].amount(table)))
         summaries.append(
             table.agg(F.lit(name), F.count("*"), total).toDF("report", "n_rows", "total")
@@ -135,14 +140,16 @@ def _check_side_input(spark: SparkSession, kind: str, path: str | None) -> None:
         raise schemas.SchemaError(f"lexicon {path}: two columns are needed, language and term")
 
 
-def _saved_report(spark: SparkSession, inputs: Inputs, name: str, folder: str) -> DataFrame:
+def _saved_report(
+    spark: SparkSession, inputs: Inputs, name: str, folder: str, redo: bool
+) -> DataFrame:
     """The main table of a report as read from its folder, after making it unless it is finished."""
     recipe = _RECIPES[name]
     paths = {side: getattr(inputs, side) for side in recipe.side_inputs}
     made_from = {"corpus": inputs.corpus, "years": list(inputs.years), **paths}
-    marker = files.join(folder, "_finished")
+    marker, table = files.join(folder, "_finished"), files.join(folder, reports.MAIN_TABLE)
     record = json.loads(files.read_marker(spark, marker) or "{}")
-    if record.get("made_from") == made_from:
+    if not redo and record.get("made_from") == made_from and files.exists(spark, table):
         log.info("skipping %s, which is finished", name)
     else:
         if record:
@@ -155,5 +162,4 @@ def _saved_report(spark: SparkSession, inputs: Inputs, name: str, folder: str) -
         record = {"made_from": made_from, "schema": report.table.schema.jsonValue()}
         files.write_marker(spark, marker, json.dumps(record))
         log.info("finished %s", name)
-    schema = StructType.fromJson(record["schema"])
-    return read_csv(spark, files.join(folder, reports.MAIN_TABLE), schema)
+    return read_csv(spark, table, StructType.fromJson(record["schema"]))

@@ -41,12 +41,8 @@ def label_bylines(articles: DataFrame, labels: DataFrame) -> DataFrame:
     """:func:`matched_authors` for a dictionary that is already reduced to labels."""
     bylines = with_first_name(by_folder_year(articles)).select("year", "author", "first_name")
     # The last sort key lets the range partitioner split a byline that signs most of a year.
-    return (
-        lookup(bylines, labels, "first_name")
-        .withColumn("origin", F.spark_partition_id())
-        .orderBy("year", "author", "origin")
-        .select("year", "author", "first_name", "gender")
-    )
+    matched = lookup(bylines.withColumn("origin", F.spark_partition_id()), labels, "first_name")
+    return matched.orderBy("year", "author", "origin").select(*bylines.columns, "gender")
 
 
 def gender_counts_by_year(

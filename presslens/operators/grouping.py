@@ -39,9 +39,14 @@ def top_k_per_group(
     return rows.withColumn("rank", rank).filter(F.col("rank") <= k)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows that are few in bytes but much work, which Spark would pack into few tasks."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
 def unnest(rows: DataFrame, array: Column | str, into: str, *keep: Column | str) -> DataFrame:

@@ -1,11 +1,20 @@
 """Lookups that hold when the table is large and one key has a third of the rows."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from presslens.operators.grouping import count_by, shuffle_partitions
 from presslens.sources.workspace import materialize
 
-ROWS_PER_TASK = 2_000_000
+# A table this small, such as the country map, is broadcast whatever the session's threshold.
+TINY_TABLE_BYTES = 4096
+
+# A hot key is cut into pieces of a quarter of a task's even share, within these numbers of rows.
+MIN_ROWS_PER_PIECE = 1000
+MAX_ROWS_PER_PIECE = 2_000_000
+_PIECES_PER_TASK = 4
 
 # Any key beyond the heaviest thousand holds under a thousandth of the rows and is joined unsplit.
 _MAX_SPLIT_KEYS = 1000
@@ -14,7 +23,8 @@ _MAX_SPLIT_KEYS = 1000
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the size of a table is within the session's ``autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= max(limit, TINY_TABLE_BYTES)
 
 
 def lookup(rows: DataFrame, table: DataFrame, *on: str, how: str = "inner") -> DataFrame:
@@ -32,7 +42,7 @@ def lookup(rows: DataFrame, table: DataFrame, *on: str, how: str = "inner") -> D
 
 
 class SplitKeys:
-    """Rows prepared for shuffle joins in which no task gets much more than ``ROWS_PER_TASK``.
+    """Rows prepared for shuffle joins in which no key overloads a task.
 
     One pass over the key columns finds the hot keys. Their rows are dealt out over as many salts
     as they need, and only the table rows of those keys are copied, once per salt.
@@ -41,16 +51,7 @@ class SplitKeys:
     def __init__(self, rows: DataFrame, *on: str):
         self._rows = rows
         self._on = list(on)
-        hot = (
-            rows.groupBy(*on)
-            .agg(F.ceil(F.count("*") / ROWS_PER_TASK).cast("int").alias("n_salts"))
-            .filter(F.col("n_salts") > 1)
-            .orderBy(F.desc("n_salts"))
-            .limit(_MAX_SPLIT_KEYS)
-            .select(F.struct(*on).alias("hot_key"), "n_salts")
-        )
-        found = hot.toArrow()
-        self._hot = rows.sparkSession.createDataFrame(found, hot.schema) if len(found) else None
+        self._hot = _hot_keys(rows, *on)
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
         """The same rows as ``rows.join(table, on, how)``."""
@@ -70,3 +71,16 @@ class SplitKeys:
         # Structs compare nulls as equal, so a flood of null keys is split like any hot key.
         marked = frame.join(F.broadcast(self._hot), F.struct(*self._on) == F.col("hot_key"), "left")
         return marked.drop("hot_key").fillna(1, "n_salts")
+
+
+def _hot_keys(rows: DataFrame, *on: str) -> DataFrame | None:
+    """Each ``hot_key`` that is more than one piece, with its ``n_salts``; ``None`` if none is."""
+    counts = count_by(rows, *on, into="n_rows").select(F.struct(*on).alias("hot_key"), "n_rows")
+    heaviest = counts.orderBy(F.desc("n_rows")).limit(_MAX_SPLIT_KEYS).toArrow()
+    sizes = heaviest["n_rows"].to_pylist()
+    even_piece = math.ceil(sum(sizes) / (_PIECES_PER_TASK * shuffle_partitions(rows)))
+    piece = min(max(even_piece, MIN_ROWS_PER_PIECE), MAX_ROWS_PER_PIECE)
+    if max(sizes, default=0) <= piece:
+        return None
+    hot = rows.sparkSession.createDataFrame(heaviest, counts.schema).filter(F.col("n_rows") > piece)
+    return hot.select("hot_key", F.ceil(F.col("n_rows") / piece).cast("int").alias("n_salts"))

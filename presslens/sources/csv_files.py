@@ -40,6 +40,7 @@ def read_csv(
         inferSchema=infer_types,
         quote=quote,
         escape=quote,
+        charToEscapeQuoteEscaping=quote,
         multiLine=True,
         nullValue=_UNUSED_NULL_TEXT,
         enforceSchema=schema is not None,
@@ -55,6 +56,7 @@ def write_csv(frame: DataFrame, path: str, quote: str = '"') -> None:
         header=True,
         quote=quote,
         escape=quote,
+        charToEscapeQuoteEscaping=quote,
         emptyValue=quote * 2,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,

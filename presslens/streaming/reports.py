@@ -37,7 +37,8 @@ class MonthlyLanguageCounts(SmallStateStream):
 class TopCountries(SmallStateStream):
     """A leaderboard of the ``k`` countries with most articles in each crawl month.
 
-    All countries are counted, so late articles can bring one back onto the board.
+    The state counts every host ending. So late articles can bring a country back onto the board,
+    and a longer country map applies to past months as well.
     """
 
     def __init__(
@@ -49,13 +50,19 @@ class TopCountries(SmallStateStream):
         self._board = self.table("report", "month date, rank int, country string, n_articles long")
 
     def transform(self, articles: DataFrame) -> DataFrame:
-        stamped = having(articles, "crawled_at")
-        located = stamped.join(self._countries, host_suffix(F.col("publisher")) == F.col("domain"))
-        month = month_start(F.col("crawled_at")).alias("month")
-        return count_by(located, month, "country", into="n_articles")
+        return count_by(
+            having(articles, "crawled_at", "publisher"),
+            month_start(F.col("crawled_at")).alias("month"),
+            host_suffix(F.col("publisher")).alias("domain"),
+        )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        board = top_k_per_group(batch, ["month"], [F.desc("n_articles"), "country"], self._k)
+        counts = (
+            batch.join(self._countries, "domain")
+            .groupBy("month", "country")
+            .agg(F.sum("n").alias("n_articles"))
+        )
+        board = top_k_per_group(counts, ["month"], [F.desc("n_articles"), "country"], self._k)
         self._board.publish(board, batch_id)
 
     def result(self) -> DataFrame:

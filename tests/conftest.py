@@ -37,7 +37,8 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def beyond_limits(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make small tables take the paths meant for huge ones, in a session far from UTC."""
-    monkeypatch.setattr(joins, "ROWS_PER_TASK", 20)
+    monkeypatch.setattr(joins, "TINY_TABLE_BYTES", -1)
+    monkeypatch.setattr(joins, "MAX_ROWS_PER_PIECE", 20)
     monkeypatch.setattr(matching, "MAX_BROADCAST_TERMS", 0)
     monkeypatch.setattr(graphs, "EDGES_PER_RUN", 1)
     monkeypatch.setattr(sampling, "LOT_RANGES", 4)

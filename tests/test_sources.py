@@ -19,7 +19,7 @@ from tests.support import articles, assert_same_rows, frame, physical_plan, rows
 # Made-up values that are hard on a CSV writer.
 HARD_TEXTS = [
     *[None, "", " ", " padded ", "a,b", 'say "no"', '"', '""', "a|b", "|", "||", "back\\slash"],
-    *["two\nlines", "\tTab", "#hash", "null", "Ärger 🌍", "007"],
+    *["two\nlines", "cr\rand\r\nlf", "nul,\x00", "\tTab", "#hash", "null", "Ärger 🌍", "007"],
 ]
 
 

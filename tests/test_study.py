@@ -2,6 +2,7 @@
 
 import csv
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -74,6 +75,14 @@ def test_other_years_make_a_finished_report_again(spark, inputs, tmp_path):
         assert summary.first().total == total
 
 
+def test_a_grown_corpus_is_counted_again_on_request(spark, inputs, tmp_path):
+    run = partial(study.run_reports, spark, inputs, f"{tmp_path}/out", ["monthly_language_counts"])
+    run()
+    write_articles(Path(inputs.corpus, "2020", "b.parquet"), [{}])
+    assert run().first().total == 3
+    assert run(redo=True).first().total == 4
+
+
 def test_bad_inputs_are_refused_before_any_work(spark, inputs, tmp_path):
     write_articles(tmp_path / "textless" / "2020" / "a.parquet", [{}], drop=["plain_text"])
     faults = [
