@@ -1,21 +1,27 @@
 """A Bloom filter over the prefixes of terms: a sieve for lexicons that do not fit in memory."""
 
 import zlib
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Nearly any few characters start some term of a large lexicon, so sifting begins at this length.
 _FIRST_SIFTED_LENGTH = 5
 
+# Texts are sifted whole, about this much at a time, so that the arrays stay in the processor cache.
+_BYTES_PER_CHUNK = 150_000
+
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _END_OF_TEXT = 0x110000
 _END_OF_TERM_PROBES = range(_END_OF_TEXT + 1, _END_OF_TEXT + 8)
 
 
-def sieve_bits(languages: list[str], terms: list[str], address_bits: int) -> np.ndarray:
+def sieve_bits(languages: pa.Array, terms: pa.Array, address_bits: int) -> np.ndarray:
     """The Bloom filter bits for every prefix of the terms, and several for the end of each."""
-    chars, starts = _code_points(terms)
-    hashes, bits = _language_hashes(languages), []
+    chars, starts = _code_points(terms.to_pylist())
+    hashes, bits = _language_hashes(languages.to_pylist()), []
     while len(starts):
         hashes = _extend(hashes, chars[starts])
         starts = starts + 1
@@ -25,15 +31,24 @@ def sieve_bits(languages: list[str], terms: list[str], address_bits: int) -> np.
     return (np.concatenate(bits) >> (64 - address_bits)).astype(np.int64)
 
 
-def sift(
-    languages: list[str | None], texts: list[str | None], sieve: np.ndarray, lengths: set[int]
-) -> list[list[str]]:
+def sift(languages: pa.Array, texts: pa.Array, sieve: np.ndarray, lengths: set[int]) -> pa.Array:
     """Per row, the distinct pieces of the lower-cased text that pass the sieve as whole terms.
 
-    All start positions advance together, one character at a time, and each drops out as soon as
-    what it has read is the prefix of no term. No term is missed, and few other pieces pass.
-    ``lengths`` are those that the terms have.
+    No term is missed, and few other pieces pass. ``lengths`` are those that the terms have.
     """
+    chunk_of_row = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // _BYTES_PER_CHUNK
+    cuts = [*np.unique(chunk_of_row, return_index=True)[1], len(texts)]
+    found = []
+    for start, stop in pairwise(cuts):
+        rows = (column[start:stop].to_pylist() for column in (languages, texts))
+        found += _sift_chunk(*rows, sieve, lengths)
+    return pa.array(found, pa.list_(pa.string()))
+
+
+def _sift_chunk(
+    languages: list[str | None], texts: list[str | None], sieve: np.ndarray, lengths: set[int]
+) -> list[list[str]]:
+    """Advance all start positions together; each drops out once it has read no term's prefix."""
     address_shift = 64 - (8 * len(sieve) - 1).bit_length()
 
     def passing(hashes: np.ndarray) -> np.ndarray:

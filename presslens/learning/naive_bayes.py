@@ -25,8 +25,8 @@ N_FOLDS = 5
 # The number of the model that left no fold out.
 FULL_MODEL = N_FOLDS
 
-# Each fold's model keeps its best-founded weights, so many from each of so many ranges of hashes.
-# That bounds a saved model at 768,000 rows, whatever the size of the corpus.
+# Each fold's model keeps the best-founded weights of each range of feature hashes. That bounds a
+# saved model at 768,000 weights and the priors, so it can be broadcast whatever the corpus.
 _HASH_RANGES = 128
 _WEIGHTS_PER_RANGE = 1000
 

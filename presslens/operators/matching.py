@@ -23,7 +23,6 @@ MAX_BROADCAST_CHARS = 1_000_000
 # The sieve that stands in for a larger lexicon has at most 2**30 bits, or 128 MiB.
 MAX_SIEVE_ADDRESS_BITS = 30
 _SIEVE_BITS_PER_CHAR = 8
-_TEXTS_PER_SIFT = 256
 
 
 def lexicon_terms(lexicon: DataFrame) -> DataFrame:
@@ -128,15 +127,10 @@ def _sieve_search(terms: DataFrame) -> Callable:
     wanted_bits = max(n_chars * _SIEVE_BITS_PER_CHAR, 1024).bit_length()
     sieve = _build_sieve(terms, min(wanted_bits, MAX_SIEVE_ADDRESS_BITS))
     shared = terms.sparkSession.sparkContext.broadcast(sieve)
-    step = _TEXTS_PER_SIFT
 
     @F.arrow_udf("array<string>")
     def sift(languages: pa.Array, texts: pa.Array) -> pa.Array:
-        pieces = []
-        for start in range(0, len(texts), step):
-            some = (column.slice(start, step).to_pylist() for column in (languages, texts))
-            pieces += bloom.sift(*some, shared.value, set(lengths))
-        return pa.array(pieces, pa.list_(pa.string()))
+        return bloom.sift(languages, texts, shared.value, set(lengths))
 
     return sift
 
@@ -146,8 +140,8 @@ def _build_sieve(terms: DataFrame, address_bits: int) -> np.ndarray:
 
     def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            columns = batch["language"].to_pylist(), batch["term"].to_pylist()
-            yield pa.record_batch({"bit": bloom.sieve_bits(*columns, address_bits)})
+            bits = bloom.sieve_bits(batch["language"], batch["term"], address_bits)
+            yield pa.record_batch({"bit": bits})
 
     filled = (
         terms.select("language", "term")

@@ -29,7 +29,10 @@ def year_folders(
     spark: SparkSession, root: str, years: Collection[int] | None = None
 ) -> dict[str, int]:
     """The names of the year folders below ``root``, with their years."""
-    matches = filter(None, map(_YEAR_FOLDER.fullmatch, files.list_names(spark, root)))
+    names = files.list_names(spark, root)
+    matches = list(filter(None, map(_YEAR_FOLDER.fullmatch, names)))
+    if not matches and any(name.endswith(".parquet") for name in names):
+        raise FileNotFoundError(f"{root} has Parquet files but no year folders, so it is no corpus")
     return {match[0]: int(match[1]) for match in matches if years is None or int(match[1]) in years}
 
 

@@ -30,10 +30,12 @@ def largest_task_share(rows) -> float:
 
 
 def test_only_a_table_within_the_size_limit_is_broadcast(spark, skewed, table):
-    assert "BroadcastHashJoin" in physical_plan(joins.lookup(skewed, table, "key"))
-    huge = spark.range(10**9).toDF("key")
-    assert not joins.fits_broadcast(huge)
-    assert "Broadcast" not in physical_plan(joins.lookup(skewed, huge, "key", how="left"))
+    large = spark.range(100_000).select(F.xxhash64("id").alias("key"))
+    looks_large = large.select((F.col("key") % 5).alias("key")).distinct()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        for side, is_broadcast in [(table, True), (looks_large, True), (large, False)]:
+            plan = physical_plan(joins.lookup(skewed, side, "key", how="left"))
+            assert ("Broadcast" in plan) == is_broadcast
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

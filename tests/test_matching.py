@@ -24,6 +24,10 @@ def with_planted_terms(rows: list[tuple], lexicon: list[tuple]) -> list[tuple]:
     return rows + [(language, f"x{term.upper()} {term}") for language, term in lexicon]
 
 
+def columns(rows: list[tuple]) -> list[pa.Array]:
+    return [pa.array(column, pa.string()) for column in zip(*rows)]
+
+
 def held(row: tuple, lexicon: list[tuple]) -> list[str]:
     language, text = row
     return sorted({t for code, t in lexicon if code == language and t in (text or "").lower()})
@@ -34,8 +38,7 @@ def held(row: tuple, lexicon: list[tuple]) -> list[str]:
 def test_the_automaton_finds_exactly_the_substrings(rows, lexicon):
     rows = with_planted_terms(rows, lexicon)
     labels = {code: {t: {t} for t in terms} for code, terms in plain.grouped(lexicon).items()}
-    columns = [pa.array(column, pa.string()) for column in zip(*rows)]
-    found = search.find_labels(*columns, labels, {}).to_pylist()
+    found = search.find_labels(*columns(rows), labels, {}).to_pylist()
     assert found == [held(row, lexicon) for row in rows]
 
 
@@ -44,9 +47,9 @@ def test_the_automaton_finds_exactly_the_substrings(rows, lexicon):
 def test_a_sieve_of_any_size_lets_every_term_through(rows, lexicon, address_bits):
     rows = with_planted_terms(rows, lexicon)
     bits = np.zeros(2**address_bits, bool)
-    bits[bloom.sieve_bits(*map(list, zip(*lexicon)), address_bits)] = True
+    bits[bloom.sieve_bits(*columns(lexicon), address_bits)] = True
     sieve, lengths = np.packbits(bits, bitorder="little"), {len(term) for _, term in lexicon}
-    for row, pieces in zip(rows, bloom.sift(*map(list, zip(*rows)), sieve, lengths)):
+    for row, pieces in zip(rows, bloom.sift(*columns(rows), sieve, lengths).to_pylist()):
         assert [piece for piece in pieces if (row[0], piece) in lexicon] == held(row, lexicon)
 
 

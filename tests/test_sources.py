@@ -47,6 +47,9 @@ def test_a_missing_corpus_is_an_error_and_a_missing_year_is_not(spark, tmp_path)
     assert corpus.read_articles(spark, str(tmp_path), [2016]).count() == 0
     with pytest.raises(FileNotFoundError):
         corpus.read_articles(spark, str(tmp_path / "mistyped"))
+    write_articles(tmp_path / "flat.parquet", [{}])
+    with pytest.raises(FileNotFoundError, match="no year folders"):
+        corpus.read_articles(spark, str(tmp_path))
 
 
 def test_merged_read_has_every_column_of_any_file(spark, tmp_path):
