@@ -7,6 +7,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from presslens import defaults, plans
@@ -50,6 +51,10 @@ def main(argv: Sequence[str] | None = None) -> None:
             _deliver(options.command(spark, options), options)
     except (FileExistsError, FileNotFoundError, SchemaError, UsageError) as error:
         parser.exit(2, f"presslens: {error}\n")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        parser.exit(2, f"presslens: {error}\n")
 
 
 def analyses() -> dict[str, Callable[..., DataFrame]]:

@@ -51,7 +51,8 @@ class Load:
         """The rows now stored for each accepted entry: ``partition_year, shard, n_rows``."""
         accepted = self.outcomes.filter(F.col("outcome").isin(LOADED, MISSING)).drop("outcome")
         stored = count_by(self._stored(), *BY_YEAR_AND_SHARD, into="n_rows")
-        return accepted.join(stored, list(BY_YEAR_AND_SHARD), "left").fillna(0, "n_rows")
+        landed = accepted.join(stored, list(BY_YEAR_AND_SHARD), "left").fillna(0, "n_rows")
+        return landed.orderBy(*BY_YEAR_AND_SHARD)
 
     def inventory(self) -> DataFrame:
         """Each stored ``shard``: ``n_rows``, ``n_bylines`` and whether it was ``reloaded``."""

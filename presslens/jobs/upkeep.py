@@ -82,7 +82,8 @@ def merge_delivery(delivery: DataFrame, name: str, store: str) -> None:
 
 def upsert_latest_articles(articles: DataFrame, store: str) -> DataFrame:
     """Merge each folder year into the page index as a delivery of its own, and return the index."""
-    for (year,) in sorted(articles.select("partition_year").distinct().collect()):
+    (years,) = articles.agg(F.collect_set("partition_year")).first()
+    for year in sorted(years):
         merge_delivery(articles.filter(F.col("partition_year") == year), str(year), store)
     return page_index(articles.sparkSession, store).read()
 

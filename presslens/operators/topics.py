@@ -1,7 +1,8 @@
 """How much of the coverage is about a topic.
 
 An article is on topic if its text holds a term of its own language, literally and regardless of
-case. Rows are filtered before the search and counted right after it, so no text is shuffled.
+case. Rows are filtered before the search and counted right after it, which keeps the text in
+the tasks that read it.
 """
 
 from collections.abc import Collection

@@ -82,7 +82,8 @@ def read_countries(spark: SparkSession, path: str | None) -> DataFrame:
 
 def read_lexicon(spark: SparkSession, path: str, quote: str = LEXICON_QUOTE) -> DataFrame:
     """Read a two-column lexicon as ``language, term``, whatever its header line says."""
-    return read_csv(spark, path, schemas.LEXICON, quote)
+    schema = ", ".join(f"`{heading}` string" for heading in LEXICON_HEADER)
+    return read_csv(spark, path, schema, quote).toDF(*schemas.LEXICON.names)
 
 
 def write_lexicon(lexicon: DataFrame, path: str, quote: str = LEXICON_QUOTE) -> None:

@@ -47,8 +47,7 @@ class BatchLog:
 class IngestShards(ShardStream):
     """Appends each crawl record once to the year folders of ``<store>/corpus``.
 
-    The corpus itself says which records are known. A repeat is a full copy, so it is looked for
-    only in the id column of its own year.
+    The corpus itself says which records are known, so no state grows in the executors' memory.
     """
 
     def __init__(self, spark: SparkSession, inbox: str, store: str):
@@ -79,7 +78,7 @@ class NewUrls(ShardStream):
         self._records = BatchLog(
             spark,
             self.path("records"),
-            "article_id long, url string, day date, partition_year int",
+            "article_id long, shard string, url string, day date, partition_year int",
             "partition_year",
         )
         self._firsts = BatchLog(spark, self.path("firsts"), "url string, day date, displaced date")
@@ -88,7 +87,7 @@ class NewUrls(ShardStream):
     def transform(self, articles: DataFrame) -> DataFrame:
         day = F.col("crawled_at").cast("date").alias("day")
         usable = having(articles, "url", "crawled_at")
-        return usable.select("article_id", "url", day, "partition_year")
+        return usable.select("article_id", "shard", "url", day, "partition_year")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self._days.holds(batch_id):
@@ -219,9 +218,13 @@ class LateArticles(ShardStream):
 
 
 def _unseen_records(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each record of a batch once, without those that the folders of its years hold already."""
-    years = [year for (year,) in batch.select("partition_year").distinct().collect()]
-    known = stored.filter(F.col("partition_year").isin(years)).select("article_id")
+    """Each record of a batch once, without those that are stored already.
+
+    A repeat is a full copy, so only the ids in the batch's own years and shards are read. Their
+    names are about as many as the batch has files, and prune folders and row groups.
+    """
+    years, shards = batch.agg(F.collect_set("partition_year"), F.collect_set("shard")).first()
+    known = stored.filter(F.col("partition_year").isin(years) & F.col("shard").isin(shards))
     return batch.dropDuplicates(["article_id"]).join(known, "article_id", "left_anti")
 
 

@@ -119,3 +119,6 @@ def test_the_command_line_explains_what_is_missing(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="2"):
         cli.main(["stream", "topic-weekly", "--inbox", str(tmp_path), "--store", str(tmp_path)])
     assert "topic-weekly needs --lexicon" in capsys.readouterr().err
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(["run", "crawl_gaps", "--data", str(tmp_path)])
+    assert "articles.parquet" in capsys.readouterr().err
