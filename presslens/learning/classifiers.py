@@ -113,21 +113,16 @@ def _category_examples(articles: DataFrame) -> DataFrame:
 
 
 def _name_predictions(model: NaiveBayes, examples: DataFrame) -> DataFrame:
-    return (
-        model.score(examples)
-        .withColumn("p_female", chance_of(F.col("scores"), "F", "M", TEMPERATURE))
-        .withColumn("predicted", F.when(F.col("p_female") >= 0.5, "F").otherwise("M"))
-        .drop("scores")
-    )
+    chances = model.predict(examples, chance_of("F", "M", TEMPERATURE).alias("p_female"))
+    return chances.withColumn("predicted", F.when(F.col("p_female") >= 0.5, "F").otherwise("M"))
 
 
 def _topic_predictions(model: NaiveBayes, examples: DataFrame) -> DataFrame:
-    score = chance_of(F.col("scores"), "true", "false", TEMPERATURE)
-    return model.score(examples).withColumn("score", score).drop("scores")
+    return model.predict(examples, chance_of("true", "false", TEMPERATURE).alias("score"))
 
 
 def _category_predictions(model: NaiveBayes, examples: DataFrame) -> DataFrame:
-    return model.score(examples).withColumn("predicted", best_class(F.col("scores"))).drop("scores")
+    return model.predict(examples, best_class().alias("predicted"))
 
 
 def _train(examples: DataFrame, output: str) -> NaiveBayes:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from presslens.functions.numbers import SIGNIFICANT_G, g_statistic, or_zero, sum_if
 from presslens.operators.articles import having
-from presslens.operators.grouping import count_by, top_k_per_group
+from presslens.operators.grouping import count_by, most_counted, top_k_per_group
 from presslens.operators.joins import lookup
 from presslens.sources.tables import save_table
 from presslens.sources.workspace import materialize
@@ -57,8 +57,8 @@ class NaiveBayes:
         """Read a saved model."""
         return cls(spark.read.schema(_WEIGHTS).parquet(path))
 
-    def score(self, examples: DataFrame) -> DataFrame:
-        """Replace ``features`` by ``scores``, a map from class to unnormalised log probability.
+    def predict(self, examples: DataFrame, verdict: Column) -> DataFrame:
+        """Replace ``features`` by a ``verdict``, which is :func:`best_class` or :func:`chance_of`.
 
         An example meets the model that left out its ``fold``, or the full one if there is no such
         column. The remaining columns must identify it.
@@ -66,15 +66,14 @@ class NaiveBayes:
         if "fold" not in examples.columns:
             examples = examples.withColumn("fold", F.lit(FULL_MODEL))
         key = examples.drop("features", "fold").columns
-        entry = F.when(F.col("class").isNotNull(), F.struct("class", "score"))
         return (
             _each_feature(examples)
             .join(F.broadcast(self.weights), ["feature", "fold"], "left")
             .filter(F.col("class").isNotNull() | (F.col("feature") == _ALWAYS))
             .groupBy(*key, "class")
-            .agg(F.sum("weight").alias("score"))
+            .agg(F.sum("weight").alias("log_score"))
             .groupBy(*key)
-            .agg(F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("scores"))
+            .agg(verdict)
         )
 
 
@@ -84,19 +83,19 @@ def fold_of(label: Column, *content: Column | str) -> Column:
     return F.when(label.isNull(), FULL_MODEL).otherwise(fold)
 
 
-def best_class(scores: Column) -> Column:
-    """The class with the highest score, the lowest of them in a tie; null if there is none."""
-    ballots = F.transform(
-        F.map_entries(scores), lambda entry: F.struct(-entry["value"], entry["key"].alias("class"))
-    )
-    return F.array_min(ballots)["class"]
+def best_class() -> Column:
+    """Verdict: the likeliest class, the lowest in a tie; null if the model knows none."""
+    return most_counted("class", "log_score")
+
+
+def chance_of(yes: str, no: str, temperature: float = 1.0) -> Column:
+    """Verdict: the probability of one of two classes, toned down by a temperature above 1."""
 
+    def log_score(name: str) -> Column:
+        found = F.max(F.when(F.col("class") == name, F.col("log_score")))
+        return F.coalesce(found, F.log(F.lit(_UNSEEN_COUNT)))
 
-def chance_of(scores: Column, yes: str, no: str, temperature: float = 1.0) -> Column:
-    """The probability of one of two classes. A temperature above 1 tones down overconfidence."""
-    never_seen = F.log(F.lit(_UNSEEN_COUNT))
-    log_odds = F.coalesce(scores[yes], never_seen) - F.coalesce(scores[no], never_seen)
-    return 1 / (1 + F.exp(-log_odds / temperature))
+    return 1 / (1 + F.exp((log_score(no) - log_score(yes)) / temperature))
 
 
 def _each_feature(examples: DataFrame) -> DataFrame:

@@ -212,6 +212,7 @@ class LateArticles(ShardStream):
         carried = F.when(F.col("shard") == first, before_first).otherwise(
             earlier.select(F.max("latest")).scalar()
         )
+        # The running maximum goes over one row per shard of the batch, not over its articles.
         in_order = Window.partitionBy("batch").orderBy("shard")
         in_batch = F.max("latest").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         return arrived.select("shard", F.greatest(carried, in_batch).alias("mark"))
