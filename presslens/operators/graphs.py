@@ -18,8 +18,8 @@ EDGES_PER_RUN = 1_000_000
 def connected_components(groups: DataFrame) -> DataFrame:
     """Label each ``node`` with a ``component``, given arrays of ``members`` that belong together.
 
-    Members are text, and the label is an arbitrary member of the component. A group is linked as a
-    star, with one edge per member instead of one per pair.
+    Members are text or numbers, and the label is an arbitrary member of the component. A group is
+    linked as a star, with one edge per member instead of one per pair.
 
     Each pass lets every task connect the edges it holds and replaces the graph by a smaller one:
     the local roots, linked where they share a node. A node has one row per run of edges there,
@@ -49,11 +49,12 @@ def _contract(edges: DataFrame, number: int) -> DataFrame:
     """One row per ``node`` and local ``root``, with the lowest-ranked of these as ``parent``."""
     ranks = {f"{end}_rank": F.xxhash64(F.lit(number), end) for end in "ab"}
     connect = partial(union_find.local_roots, max_edges=EDGES_PER_RUN)
+    kind = edges.schema["a"].dataType.simpleString()
     # Sorting makes the runs, and so the output of a retried task, independent of fetch order.
     roots = (
         edges.sortWithinPartitions("a", "b")
         .withColumns(ranks)
-        .mapInArrow(connect, "node string, root string")
+        .mapInArrow(connect, f"node {kind}, root {kind}")
     )
     by_rank = Window.partitionBy("node").orderBy(F.xxhash64(F.lit(number), "root"), "root")
     return roots.withColumn("parent", F.first("root").over(by_rank)).distinct()

@@ -1,7 +1,5 @@
 """Lookups that hold when the table is large and one key has a third of the rows."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,14 +9,10 @@ from presslens.sources.workspace import materialize
 # A table this small, such as the country map, is broadcast whatever the session's threshold.
 TINY_TABLE_BYTES = 4096
 
-# A hot key is cut into pieces of a quarter of a task's even share, within these numbers of rows.
-MIN_ROWS_PER_PIECE = 1000
-MAX_ROWS_PER_PIECE = 2_000_000
+# A hot key is cut into pieces of a quarter of a task's even share, but none smaller than this.
+MIN_ROWS_PER_PIECE = 100
 _PIECES_PER_TASK = 4
 
-# Any key beyond the heaviest thousand holds under a thousandth of the rows and is joined unsplit.
-_MAX_SPLIT_KEYS = 1000
-
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the size of a table is within the session's ``autoBroadcastJoinThreshold``."""
@@ -32,8 +26,9 @@ def lookup(rows: DataFrame, table: DataFrame, *on: str, how: str = "inner") -> D
 
     A table that passes the size check is broadcast. Any other is joined by shuffle, with hot keys
     split over several tasks. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    Finding the hot keys takes a pass over ``rows``, so rows that are costly should be stored first.
     """
-    if not fits_broadcast(table):
+    if not fits_broadcast(table) and not _is_stored(table):
         # An aggregate is estimated to be as large as its input; a written copy shows its real size.
         table = materialize(table, "lookup")
     if fits_broadcast(table):
@@ -73,14 +68,23 @@ class SplitKeys:
         return marked.drop("hot_key").fillna(1, "n_salts")
 
 
+def _is_stored(table: DataFrame) -> bool:
+    """Whether a frame only picks columns from files, so that its size is known."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() == "Project":
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation" and len(table.columns) == plan.output().size()
+
+
 def _hot_keys(rows: DataFrame, *on: str) -> DataFrame | None:
-    """Each ``hot_key`` that is more than one piece, with its ``n_salts``; ``None`` if none is."""
-    counts = count_by(rows, *on, into="n_rows").select(F.struct(*on).alias("hot_key"), "n_rows")
-    heaviest = counts.orderBy(F.desc("n_rows")).limit(_MAX_SPLIT_KEYS).toArrow()
-    sizes = heaviest["n_rows"].to_pylist()
-    even_piece = math.ceil(sum(sizes) / (_PIECES_PER_TASK * shuffle_partitions(rows)))
-    piece = min(max(even_piece, MIN_ROWS_PER_PIECE), MAX_ROWS_PER_PIECE)
-    if max(sizes, default=0) <= piece:
-        return None
-    hot = rows.sparkSession.createDataFrame(heaviest, counts.schema).filter(F.col("n_rows") > piece)
-    return hot.select("hot_key", F.ceil(F.col("n_rows") / piece).cast("int").alias("n_salts"))
+    """Each ``hot_key`` that is more than one piece, with its ``n_salts``; ``None`` if none is.
+
+    A piece is a share of all rows, so there are at most four such keys per shuffle partition.
+    """
+    counts = count_by(rows, *on, into="n_rows")
+    total = counts.agg(F.sum("n_rows")).scalar()
+    even_piece = F.ceil(total / (_PIECES_PER_TASK * shuffle_partitions(rows)))
+    n_salts = F.ceil(F.col("n_rows") / F.greatest(even_piece, F.lit(MIN_ROWS_PER_PIECE)))
+    salted = counts.select(F.struct(*on).alias("hot_key"), n_salts.cast("int").alias("n_salts"))
+    hot = salted.filter(F.col("n_salts") > 1).toArrow()
+    return rows.sparkSession.createDataFrame(hot, salted.schema) if len(hot) else None

@@ -5,31 +5,49 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from presslens.session import session_settings
 from presslens.sources import files
 from presslens.sources.tables import save_table
 
 SETTING = "spark.checkpoint.dir"
 
-_own_tables: ContextVar[list[str]] = ContextVar("own_tables")
+# Once a copy is written, nothing reads the shuffles behind it again, so their files can go.
+_WHILE_COPYING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
+_own_folders: ContextVar[list[str]] = ContextVar("own_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a session on one machine may leave it unset."""
+    """The session's checkpoint folder.
+
+    Only a session on one machine may leave it unset. It then gets a temporary folder that is
+    removed when the process ends.
+    """
     folder = spark.conf.get(SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SETTING} to a folder that all executors can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="presslens-"))
-    return spark.sparkContext.getCheckpointDir()
+    return _folder_of_process().name
+
+
+@cache
+def _folder_of_process() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="presslens-", ignore_cleanup_errors=True)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return files.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    path = files.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    _own_folders.get([]).append(path)
+    return path
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
@@ -38,23 +56,22 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     The copy cuts the lineage and outlives any executor. Being Parquet, it also gives the optimizer
     a measured size to decide broadcasts on, which a checkpointed frame does not.
     """
-    path = new_folder(frame.sparkSession, purpose)
-    _own_tables.get([]).append(path)
-    return save_table(frame, path)
+    with session_settings(frame.sparkSession, _WHILE_COPYING):
+        return save_table(frame, new_folder(frame.sparkSession, purpose))
 
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """Remove the copies that :func:`materialize` makes within the block when the block ends.
+    """When the block ends, remove the folders that :func:`new_folder` handed out within it.
 
-    Results are lazy and may rest on such copies, so save them before leaving the block.
+    Results are lazy and may rest on such folders, so save them before leaving the block.
     """
     made: list[str] = []
-    token = _own_tables.set(made)
+    token = _own_folders.set(made)
     try:
         yield
     finally:
-        _own_tables.reset(token)
+        _own_folders.reset(token)
         for path in made:
             system, location = files.resolve(spark, path)
             system.delete(location, True)

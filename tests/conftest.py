@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from presslens.operators import graphs, joins, matching, sampling
-from presslens.session import build_session
+from presslens.session import build_session, session_settings
 from tests import awkward
-from tests.support import given_tables, session_settings, write_tables
+from tests.support import given_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -38,7 +38,7 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def beyond_limits(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make small tables take the paths meant for huge ones, in a session far from UTC."""
     monkeypatch.setattr(joins, "TINY_TABLE_BYTES", -1)
-    monkeypatch.setattr(joins, "MAX_ROWS_PER_PIECE", 20)
+    monkeypatch.setattr(joins, "MIN_ROWS_PER_PIECE", 1)
     monkeypatch.setattr(matching, "MAX_BROADCAST_TERMS", 0)
     monkeypatch.setattr(graphs, "EDGES_PER_RUN", 1)
     monkeypatch.setattr(sampling, "LOT_RANGES", 4)

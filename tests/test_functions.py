@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from presslens.functions import bylines, dates, hosts, listings, numbers, text
+from presslens.session import session_settings
 from presslens.sources.tables import literal_table
 from tests.support import session_settings
 

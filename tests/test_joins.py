@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from presslens.operators import joins
 from presslens.operators.bylines import matched_authors
 from presslens.operators.grouping import commonest, count_by, merge_counts
+from presslens.session import session_settings
 from presslens.sources.tables import literal_table
-from tests.support import assert_same_rows, frame, physical_plan, rows_of, session_settings
+from tests.support import assert_same_rows, frame, physical_plan, rows_of
 
 UNMERGED_TASKS = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "24"}
 
