@@ -9,7 +9,17 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presslens.llm import decontamination, packing, personal_data, secret_scan, token_store
+from presslens.llm import (
+    decontamination,
+    jaccard_join,
+    packing,
+    personal_data,
+    secret_scan,
+    sharding,
+    site_templates,
+    token_store,
+    toxicity,
+)
 from presslens.llm.tables import join_spans, read
 from presslens.sources.workspace import new_folder
 
@@ -48,6 +58,11 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at a Jaccard similarity of 0.75 on five-word shingles."""
+    return jaccard_join.join_near_copies(read(spark, data_dir, "documents")).groups
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among sequences of 1,024 tokens."""
     pieces = packing.pack_documents(read(spark, data_dir, "documents"))
@@ -72,6 +87,35 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is toxic, with the probabilities along the classifier chain."""
+    docs = read(spark, data_dir, "documents")
+    chain = toxicity.fit_toxicity_chain(docs, read(spark, data_dir, "labels"))
+    return toxicity.score_documents(docs, chain).select("doc_id", "toxic", "p_toxic", "p_junk")
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text of each page without its site's template and other furniture."""
+    return site_templates.extract_main_text(read(spark, data_dir, "pages"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place among 24 shards that are even in bytes.
+
+    ``law`` names what is kept even. ``grown_shard``, a document's shard if one were added, is
+    null: it is only defined where ids alone decide the shards.
+    """
+    return sharding.shard_documents(read(spark, data_dir, "documents")).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def _span_summary(base: Column, spans: Column, kinds: Iterable[str]) -> list[Column]:
     return [
         *(_occurrences(base.kind, kind).alias(f"n_{kind}") for kind in kinds),
