@@ -28,6 +28,10 @@ MIN_EVIDENCE = 20.0
 _STEM_BYTES = 5
 _ROW_BITS = 11
 _N_SHAPE_FEATURES = 4
+_FEW_WORDS = 20
+
+# The constant is large so that the penalty on its weight is slight.
+_INTERCEPT = 10.0
 
 
 class Link(NamedTuple):
@@ -111,7 +115,9 @@ def judge(chain: ClassifierChain, text: str = "text") -> Column:
     return F.arrow_udf(judge_batch, schema)(tables.text_or_empty(text))
 
 
-def _examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], bound: int) -> DataFrame:
+def _examples(
+    docs: DataFrame, labels: DataFrame, categories: Sequence[str], bound: int
+) -> DataFrame:
     """The sample as ``lot, targets, features, shape``, with -1 for an unknown target."""
     targets = [F.coalesce(F.max(F.col(name).cast("int")), F.lit(-1)) for name in categories]
     texts = tables.texts_of(docs)
@@ -131,7 +137,7 @@ def _examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], bou
 
 
 def _possible_cues(examples: DataFrame, n_categories: int) -> np.ndarray:
-    """The features with half the needed evidence in the whole sample. Each fold picks among them."""
+    """The features with half the needed evidence in the whole sample, for folds to pick from."""
     tallies = [
         F.count_if(F.col("targets")[at] == value).alias(f"n_{at}_{value}")
         for at in range(n_categories)
@@ -179,7 +185,9 @@ def _evidence(hits: np.ndarray, misses: np.ndarray, n_positive: int, n_negative:
     return 2 * (observed * np.log(ratio)).sum((0, 1)) * (ratio[0, 0] > 1)
 
 
-def _fit_link(design: logistic.Design, target: np.ndarray, used: np.ndarray, penalty: float) -> Link:
+def _fit_link(
+    design: logistic.Design, target: np.ndarray, used: np.ndarray, penalty: float
+) -> Link:
     positive, negative = used & target, used & ~target
     hits, misses = design.cue_sums(positive), design.cue_sums(negative)
     rate = (positive.sum() + 1) / (used.sum() + 2)
@@ -204,7 +212,8 @@ def _with_column(design: logistic.Design, values: np.ndarray) -> logistic.Design
 def _describe(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row and hash of each distinct word and stem of a text, and the shape of each text.
 
-    The shape is a constant, the log of the length, the share of distinct words and that of letters.
+    The shape is a constant and three measures from 0 to 1: how short the text is, its share of
+    distinct words and its share of letters. None of them can outweigh a cue, however long the text.
     """
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pM\pN]", " ")
     words = arrays.split_words(plain, arrays.AT_PUNCTUATION)
@@ -219,8 +228,8 @@ def _describe(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     stems = distinct(~arrays.hash_spans(words.data, starts, starts + _STEM_BYTES), owners[has_stem])
     whole = distinct(words.hashes(), owners)
     shape = [
-        np.ones(len(texts)),
-        np.log1p(words.counts),
+        np.full(len(texts), _INTERCEPT),
+        _FEW_WORDS / (_FEW_WORDS + words.counts),
         np.bincount(whole[0], minlength=len(texts)) / np.maximum(words.counts, 1),
         np.bincount(owners, lengths, len(texts)) / np.maximum(pc.binary_length(plain), 1),
     ]
