@@ -15,8 +15,8 @@ _UNSEEN = set(
     "video".split()
 )
 _INLINE = set(
-    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rt ruby s samp "
-    "small span strike strong sub sup time tt u var".split()
+    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rt ruby s "
+    "samp small span strike strong sub sup time tt u var".split()
 )
 _PROSE = set("blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre td th thead tr".split())
 _FURNITURE = set("aside dialog footer form header menu nav".split())
@@ -46,10 +46,12 @@ _MENU_LINK_SHARE = 0.7
 
 
 class Subtree(NamedTuple):
-    """An element with its blocks from ``first`` up to ``last``. Prose is a bare text element."""
+    """An element with its blocks from ``first`` up to ``last``.
+
+    The hash is odd for prose, that is, a paragraph, heading or cell without any attribute.
+    """
 
     hash: int
-    is_prose: bool
     first: int
     last: int
 
@@ -182,9 +184,10 @@ class _Parser(HTMLParser):
         is_content = element.kind == "main" or element.kind == "article" and element.has_headline
         parent.wraps_content |= element.wraps_content or is_content
         if element.children:
-            digest = xxh3_64_intdigest(f"{element.tag}{element.children}".encode()) >> 1
+            digest = xxh3_64_intdigest(f"{element.tag}{element.children}".encode())
             parent.children.append(digest)
-            self._subtrees.append(Subtree(digest, element.is_prose, element.first, len(self._blocks)))
+            marked = digest >> 2 << 1 | element.is_prose
+            self._subtrees.append(Subtree(marked, element.first, len(self._blocks)))
             # A form or a "sidebar-layout" around the whole article is no furniture.
             is_wrapper = element.kind == "furniture" and element.wraps_content
             if element.kind in self._ranges and not is_wrapper:

@@ -25,9 +25,7 @@ PROSE_MIN_PAGES = 6
 PROSE_MIN_SHARE = 0.8
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
-_SUBTREE = pa.struct(
-    {"hash": pa.int64(), "is_prose": pa.bool_(), "first": pa.int32(), "last": pa.int32()}
-)
+_SUBTREE = pa.struct({"hash": pa.int64(), "first": pa.int32(), "last": pa.int32()})
 _OUTLINE = pa.struct({"blocks": pa.list_(pa.string()), "subtrees": pa.list_(_SUBTREE)})
 
 
@@ -44,11 +42,11 @@ def extract_main_text(pages: DataFrame, min_pages: int = 3, min_share: float = 0
     each get their own row. No rows give no rows, and other columns are ignored.
     """
     parsed = materialize(parse_pages(pages), "outlines")
-    hashes = F.collect_list(F.struct("hash", "is_prose")).alias("template")
+    hashes = F.collect_list("hash").alias("template")
     by_host = find_templates(parsed, min_pages, min_share).groupBy("host").agg(hashes)
     matched = lookup(parsed, materialize(by_host, "templates"), "host", how="left")
-    cleaned = matched.select("page_id", "url", F.lit("").alias("text"), F.lit(0).alias("n"))
-    return matched.mapInArrow(_delete_templates, cleaned.schema).select(
+    schema = matched.select("page_id", "url").schema.add("text", "string").add("n", "integer")
+    return matched.mapInArrow(_delete_templates, schema).select(
         "page_id",
         "url",
         "text",
@@ -61,28 +59,29 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """``page_id, url, blocks, subtrees``, the ``host`` and a hash of the page's ``content``."""
     raw = pages.select("page_id", F.col("url").cast("string"), tables.text_or_empty("html"))
     raw = raw.toDF("page_id", "url", "html")
-    schema = raw.select("page_id", "url", F.lit(None).cast(from_arrow_type(_OUTLINE)).alias("outline"))
-    parsed = raw.mapInArrow(_parse, schema.schema).select("page_id", "url", "outline.*")
+    schema = raw.drop("html").schema.add("outline", from_arrow_type(_OUTLINE))
+    parsed = raw.mapInArrow(_parse, schema).select("page_id", "url", "outline.*")
     host = F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(""))
     return parsed.withColumns({"host": host, "content": F.xxhash64("blocks")})
 
 
 def find_templates(parsed: DataFrame, min_pages: int = 3, min_share: float = 0.3) -> DataFrame:
-    """``host, hash, is_prose, n_pages, n_host_pages`` for each subtree of a template.
+    """``host, hash, n_pages, n_host_pages`` for each subtree of a template.
 
     A host has no more of them than its average page has subtrees, divided by ``min_share``.
     """
-    subtrees = F.array_distinct(F.arrays_zip("subtrees.hash", "subtrees.is_prose"))
+    subtrees = F.array_distinct("subtrees.hash")
     pages = parsed.filter(F.col("host").isNotNull()).groupBy("host", "content")
     pages = materialize(pages.agg(F.min(subtrees).alias("subtrees")), "distinct-pages")
-    found = pages.select("host", F.inline("subtrees").alias("hash", "is_prose"))
+    found = pages.select("host", F.explode("subtrees").alias("hash"))
     counts = count_by(found, *found.columns, into="n_pages").filter(F.col("n_pages") >= min_pages)
     hosts = count_by(pages, "host", into="n_host_pages")
 
     share = F.col("n_pages") / F.col("n_host_pages")
     is_everywhere = (F.col("n_pages") >= PROSE_MIN_PAGES) & (share >= PROSE_MIN_SHARE)
+    is_prose = F.col("hash") % 2 == 1
     recurring = lookup(materialize(counts, "subtree-counts"), hosts, "host")
-    return recurring.filter((share >= min_share) & (is_everywhere | ~F.col("is_prose")))
+    return recurring.filter((share >= min_share) & (is_everywhere | ~is_prose))
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +94,9 @@ def _delete_templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     for batch in batches:
         for start in range(0, len(batch), 512):
             part = batch.slice(start, 512)
-            texts, counts = zip(*map(_main_text, part["blocks"], part["subtrees"], part["template"]))
+            texts, counts = zip(
+                *map(_main_text, part["blocks"], part["subtrees"], part["template"])
+            )
             pages = part.select(["page_id", "url"]).append_column("text", pa.array(texts))
             yield pages.append_column("n", pa.array(counts, pa.int32()))
 
@@ -104,12 +105,12 @@ def _main_text(blocks: pa.Scalar, subtrees: pa.Scalar, template: pa.Scalar) -> t
     """What is left of a page, and the number of its subtrees that belong to the template."""
     content, recurring = blocks.as_py(), []
     if template.is_valid:
-        keys = {tuple(key.values()) for key in template.as_py()}
-        recurring = [tree for tree in subtrees.as_py() if (tree["hash"], tree["is_prose"]) in keys]
+        hashes = set(template.as_py())
+        recurring = [tree for tree in subtrees.as_py() if tree["hash"] in hashes]
     for is_prose, least_left in [(False, 0.0), (True, 0.5)] if recurring else []:
         left = list(content)
         for tree in recurring:
-            if tree["is_prose"] == is_prose:
+            if tree["hash"] % 2 == is_prose:
                 left[tree["first"] : tree["last"]] = [None] * (tree["last"] - tree["first"])
         if sum(map(len, filter(None, left))) > least_left * sum(map(len, filter(None, content))):
             content = left
