@@ -126,7 +126,9 @@ def _occurrences(probed: DataFrame, prefixes: DataFrame) -> DataFrame:
     probes = probed.select("row", "n_words", F.inline("probes"))
     length = F.col("n_shingles") + F.col("width") - 1
     start = F.col("position") - F.col("place")
-    placed = lookup(probes, prefixes, "shingle").withColumns({"start": start, "end": start + length})
+    placed = lookup(probes, prefixes, "shingle").withColumns(
+        {"start": start, "end": start + length}
+    )
     fits = (F.col("start") >= 0) & (F.col("end") <= F.col("n_words"))
 
     there = F.slice(_words("context"), (F.col("lead") - F.col("place") + 1).cast("int"), length)
@@ -140,7 +142,9 @@ def _shingles_in_place(agrees: Column, width: Column) -> Column:
 
     def step(state: Column, is_same: Column) -> Column:
         streak = F.when(is_same, state.streak + 1).otherwise(0)
-        return F.struct(streak.alias("streak"), (state.n + (streak >= width).cast("int")).alias("n"))
+        return F.struct(
+            streak.alias("streak"), (state.n + (streak >= width).cast("int")).alias("n")
+        )
 
     return F.aggregate(agrees, F.struct(F.lit(0).alias("streak"), F.lit(0).alias("n")), step).n
 
@@ -198,7 +202,9 @@ def _sifted_shingles(
     return np.concatenate(places)[order], np.concatenate(found)[order].view(np.int64)
 
 
-def _shingle_items(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
+def _shingle_items(
+    batches: Iterator[pa.RecordBatch], shingle_words: int
+) -> Iterator[pa.RecordBatch]:
     """Items with words, folded and shingled; one shorter than a shingle is a shingle itself."""
     for block in arrays.blocks(batches, "text"):
         words = arrays.split_words(block["text"], arrays.AT_PUNCTUATION)

@@ -36,7 +36,7 @@ class Fingerprint(NamedTuple):
         return Fingerprint(scale, self.samples[:: 1 << (scale - self.scale)])
 
     def likeness(self, other: "Fingerprint") -> float:
-        """One minus the relative Hamming distance. Steps that only one walk has count as unequal."""
+        """One minus the relative Hamming distance. A step that only one walk has is unequal."""
         own, others = self.at_scale(other.scale).samples, other.at_scale(self.scale).samples
         longest = max(len(own), len(others))
         return sum(map(int.__eq__, own, others)) / longest if longest else 1.0

@@ -69,7 +69,9 @@ def find_edited_copies(
     walks = [partial(Walk, seed, n_bands, band_width) for seed in range(n_walks)]
     numbering = {"node": F.monotonically_increasing_id(), "digest": F.unhex(F.sha2("text", 256))}
     rows = materialize(tables.texts_of(docs).withColumns(numbering), "texts")
-    distinct = rows.groupBy("digest").agg(F.min("node").alias("node"), F.first("text").alias("text"))
+    distinct = rows.groupBy("digest").agg(
+        F.min("node").alias("node"), F.first("text").alias("text")
+    )
     post = partial(_post_bands, make_walks=walks, max_edits=max_edits)
     postings = distinct.mapInArrow(post, "bucket long, node long, size long, reach long")
     verify = partial(_verify, texts=rows.select("node", "text"), max_edits=max_edits)

@@ -39,7 +39,9 @@ def join_near_copies(
         raise ValueError("need 0 < threshold <= 1, and at least one word and one fragment")
     share = Fraction(threshold).limit_denominator(10_000)
     sets = materialize(shingle_order.ranked_sets(docs, shingle_words, share), "shingle-sets")
-    records = materialize(_records(sets.filter(F.size("ranks") > 0), share, n_fragments), "segments")
+    records = materialize(
+        _records(sets.filter(F.size("ranks") > 0), share, n_fragments), "segments"
+    )
 
     sketches = records.select("node", F.struct("size", "n_shared", "bitmap").alias("sketch"))
     links, labels = linking.connect(
@@ -88,7 +90,9 @@ def _prefix_postings(records: DataFrame, share: Fraction) -> DataFrame:
     If two sets meet first at some shingle, they overlap at most in what either has left from there
     on. That must be ``t / (1 + t)`` of their summed sizes, which gives the posting's reach.
     """
-    postings = records.select("node", "size", "n_shared", F.posexplode("prefix").alias("at", "bucket"))
+    postings = records.select(
+        "node", "size", "n_shared", F.posexplode("prefix").alias("at", "bucket")
+    )
     left = F.col("n_shared") - F.col("at")
     reach = F.floor(left * (share.numerator + share.denominator) / share.numerator) - F.col("size")
     return postings.select("bucket", "node", "size", reach.alias("reach"))
@@ -108,7 +112,9 @@ def _sum_partial_overlaps(pairs: DataFrame, records: DataFrame, share: Fraction)
     """Intersect the segments of each pair fragment by fragment, and keep the pairs that link."""
 
     def sets_as(end: str) -> DataFrame:
-        return records.select(F.col("node").alias(end), F.col("size").alias(f"{end}_size"), "segments")
+        return records.select(
+            F.col("node").alias(end), F.col("size").alias(f"{end}_size"), "segments"
+        )
 
     def by_fragment(rows: DataFrame, end: str) -> DataFrame:
         cut = rows.select("*", F.posexplode("segments").alias("fragment", f"{end}_segment"))

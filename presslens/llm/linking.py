@@ -90,8 +90,10 @@ def name_components(rows: DataFrame, links: DataFrame, labels: DataFrame) -> Nea
     ``doc_id`` and ``other_id`` of the copies on either side.
     """
     copies = rows.filter(F.col("digest").isNotNull()).groupBy("digest")
-    classes = copies.agg(F.min("node").alias("node"), F.min("doc_id").alias("first_id"), F.count("*"))
-    classes = classes.toDF("digest", "node", "first_id", "n").join(labels, "node", "left")
+    classes = copies.agg(
+        F.min("node").alias("node"), F.min("doc_id").alias("first_id"), F.count("*").alias("n")
+    )
+    classes = classes.join(labels, "node", "left")
     classes = classes.filter((F.col("n") > 1) | F.col("label").isNotNull())
     classes = materialize(classes.withColumn("label", F.coalesce("label", "node")), "classes")
 
@@ -101,7 +103,9 @@ def name_components(rows: DataFrame, links: DataFrame, labels: DataFrame) -> Nea
     for end, name in [("a", "doc_id"), ("b", "other_id")]:
         ids = classes.select(F.col("node").alias(end), F.col("first_id").alias(name))
         links = links.join(ids, end).drop(end)
-    return NearCopies(groups.withColumn("component_id", F.coalesce("component_id", "doc_id")), links)
+    return NearCopies(
+        groups.withColumn("component_id", F.coalesce("component_id", "doc_id")), links
+    )
 
 
 def _as_hub() -> Column:

@@ -38,7 +38,9 @@ _WORTH_SEARCHING = (
 )
 
 _SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()})
+    pa.struct(
+        {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()}
+    )
 )
 
 

@@ -59,7 +59,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies, at a Jaccard similarity of 0.75 on five-word shingles."""
+    """Each document's group of near copies, at a similarity of 0.75 on five-word shingles."""
     return jaccard_join.join_near_copies(read(spark, data_dir, "documents")).groups
 
 

@@ -136,7 +136,9 @@ def _candidates(scanned: DataFrame) -> DataFrame:
     keys = ["row", "repository", "owner"]
     by_detector = scanned.select(*keys, F.posexplode("matches").alias("detector", "found"))
     matches = by_detector.select(*keys, "detector", F.posexplode("found").alias("number", "match"))
-    end = F.sum(F.col("gap") + F.col("length")).over(tables.running(["row", "detector"], ["number"]))
+    end = F.sum(F.col("gap") + F.col("length")).over(
+        tables.running(["row", "detector"], ["number"])
+    )
     kinds = F.array(*(F.lit(detector.kind) for detector in DETECTORS))
     return (
         matches.select(*keys, "detector", "number", "match.*")

@@ -183,4 +183,5 @@ def _fill(rows: DataFrame, loads: Sequence[int], total: int) -> DataFrame:
     bounds = F.lit([bound if bound < bounds[-1] else math.inf for bound in bounds])
     queued = tables.with_total_before(rows, "before", F.col("size"), ["node", "size"])
     middle = F.col("before") + F.col("size") / 2
-    return queued.withColumn("shard", F.size(F.filter(bounds, lambda at: at <= middle))).drop("before")
+    n_passed = F.size(F.filter(bounds, lambda bound: bound <= middle))
+    return queued.withColumn("shard", n_passed).drop("before")

@@ -154,7 +154,8 @@ def _deliver(parcels: pa.Table, min_shared: Fraction) -> pa.Table:
     postings = np.concatenate([entries[_slots(entries) < _IS_COUNT], repeated])
 
     n_shared = np.bincount(_slots(postings), minlength=len(roster))
-    n_shared[n_shared * min_shared.denominator < roster["size"].to_numpy() * min_shared.numerator] = 0
+    sizes = roster["size"].to_numpy()
+    n_shared[n_shared * min_shared.denominator < sizes * min_shared.numerator] = 0
     postings = postings[n_shared[_slots(postings)] > 0]
     owners, keys = _slots(postings), postings >> _SLOT_BITS
     levels = levels[np.searchsorted(entries >> _SLOT_BITS, keys)]
