@@ -4,6 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _UNSPACED_SCRIPTS = r"\u3040-\u30ff\u3400-\u9fff"
+_SPACED_LETTER = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED_SCRIPTS}]]"
+
+# A code point that Unicode keeps out of all text, to mark where something was cut out.
+_GAP = "\uffff"
 
 
 def words(text: Column) -> Column:
@@ -13,15 +17,23 @@ def words(text: Column) -> Column:
 
 def tokens(text: Column) -> Column:
     """Like :func:`words`, but Chinese and Japanese, which lack spaces, give character pairs."""
-    letter = r"\p{L}\p{M}"
-    spaced = rf"[{letter}&&[^{_UNSPACED_SCRIPTS}]]++"
-    pair = rf"(?=([{letter}&&[{_UNSPACED_SCRIPTS}]]{{2}}))"
+    pair = rf"(?=([\p{{L}}\p{{M}}&&[{_UNSPACED_SCRIPTS}]]{{2}}))"
     mixed = F.concat(
-        F.regexp_extract_all(F.lower(text), F.lit(spaced), 0),
+        F.regexp_extract_all(F.lower(text), F.lit(f"{_SPACED_LETTER}++"), 0),
         F.regexp_extract_all(text, F.lit(pair), 1),
     )
-    # Characters of those scripts take three bytes, so the byte length spots their texts cheaply.
-    return F.when(F.octet_length(text) > 2 * F.length(text), mixed).otherwise(words(text))
+    return F.when(text.rlike(f"[{_UNSPACED_SCRIPTS}]"), mixed).otherwise(words(text))
+
+
+def search_words(text: Column) -> Column:
+    """The runs of letters, marks and numbers in the lower-cased text, as an index keeps them.
+
+    Each Han, Hiragana or Katakana letter is a word of its own.
+    """
+    spaced = r"\p{L}&&[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}]"
+    return F.regexp_extract_all(
+        F.lower(text), F.lit(rf"[a-z\p{{M}}\p{{N}}[{spaced}]]++|\p{{L}}"), 0
+    )
 
 
 def longest_first(texts: Column) -> Column:
@@ -30,8 +42,26 @@ def longest_first(texts: Column) -> Column:
 
 
 def without_terms(text: Column, terms: Column) -> Column:
-    """The lower-cased text with every occurrence of the given terms taken out."""
-    return F.aggregate(longest_first(terms), F.lower(text), lambda rest, cut: F.replace(rest, cut))
+    """The lower-cased text without the given terms and the rest of the words that hold them.
+
+    An ending left behind would give away that a term stood there.
+    """
+    marked = F.aggregate(
+        longest_first(terms), F.lower(text), lambda rest, cut: F.replace(rest, cut, F.lit(_GAP))
+    )
+    around_gap = rf"(?:(?<!{_SPACED_LETTER}){_SPACED_LETTER}++)?{_GAP}{_SPACED_LETTER}*+"
+    return F.when(F.size(terms) > 0, F.regexp_replace(marked, around_gap, "")).otherwise(marked)
+
+
+def near_occurrences(text: Column, term: Column, reach: int) -> Column:
+    """The occurrences of a term with ``reach`` characters on either side, and nothing else."""
+
+    def shortened(between: Column) -> Column:
+        ends = F.concat(F.left(between, F.lit(reach)), F.lit(_GAP), F.right(between, F.lit(reach)))
+        return F.when(F.length(between) > 2 * reach, ends).otherwise(between)
+
+    kept = F.transform(F.split(text, escape_regex(term)), shortened)
+    return F.call_function("array_join", kept, term)
 
 
 def escape_regex(literal: Column) -> Column:

@@ -35,33 +35,3 @@ def ridge_logistic(series: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         if np.abs(step).max(initial=0) < 1e-12:
             break
     return a, b
-
-
-def count_across_halves(word_lists: pa.ListArray, n_words: int) -> np.ndarray:
-    """How many articles have word i in their first half and word j in their second.
-
-    Each list has an article's word numbers, those of the second half raised by ``n_words``.
-    """
-    holds = np.zeros((len(word_lists), 2 * n_words), np.float32)
-    holds[pc.list_parent_indices(word_lists).to_numpy(), word_lists.flatten().to_numpy()] = 1
-    return (holds[:, :n_words].T @ holds[:, n_words:]).astype(np.int64)
-
-
-def excess_affinity(meetings: np.ndarray) -> np.ndarray:
-    """By how many standard errors, less one, two words meet more often than by chance."""
-    together = meetings + meetings.T
-    company = together.sum(axis=1, dtype=float)
-    expected = np.outer(company, company) / company.sum()
-    affinity = np.maximum((together - expected) / np.sqrt(expected + 1) - 1, 0)
-    np.fill_diagonal(affinity, 0)
-    return affinity
-
-
-def symmetric_factors(affinity: np.ndarray, rank: int, steps: int = 300) -> np.ndarray:
-    """A non-negative matrix H with ``H @ H.T`` close to ``affinity``, heaviest column first."""
-    values, vectors = np.linalg.eigh(affinity)
-    leading = vectors[:, ::-1][:, :rank] * np.sqrt(np.abs(values[::-1][:rank]))
-    factors = np.maximum(leading * np.where((leading**3).sum(axis=0) < 0, -1, 1), 1e-3)
-    for _ in range(steps):
-        factors *= 0.5 + 0.5 * (affinity @ factors) / (factors @ (factors.T @ factors) + 1e-12)
-    return factors[:, np.argsort(-(factors**2).sum(axis=0), kind="stable")]

@@ -31,14 +31,14 @@ TEMPERATURE = 3.0
 
 
 def learn_name_gender(names: DataFrame, articles: DataFrame, output: str) -> DataFrame:
-    """Guess ``p_female`` from the ending, for labelled names and for first names not listed."""
+    """Guess ``p_female`` from the spelling, for labelled names and for first names not listed."""
     labels = name_labels(names).toDF("name", "label").withColumn("listed", F.lit(True))
     used = count_first_names(articles).select(F.col("first_name").alias("name"))
     wanted = F.col("label").isin("M", "F") | (F.col("listed").isNull() & (F.col("name") != ""))
     examples = materialize(
         labels.join(used, "name", "full")
         .filter(wanted)
-        .select("name", "label", _endings(), fold_of(F.col("label"), "name").alias("fold")),
+        .select("name", "label", _spelling(), fold_of(F.col("label"), "name").alias("fold")),
         "examples",
     )
     predictions = _save(_name_predictions(_train(examples, output), examples), output)
@@ -48,7 +48,7 @@ def learn_name_gender(names: DataFrame, articles: DataFrame, output: str) -> Dat
 
 def predict_name_gender(names: DataFrame, model: NaiveBayes) -> DataFrame:
     """``name, p_female, predicted`` for each distinct lower-case ``name``."""
-    return _name_predictions(model, names.select("name").distinct().select("name", _endings()))
+    return _name_predictions(model, names.select("name").distinct().select("name", _spelling()))
 
 
 def learn_topic_articles(articles: DataFrame, lexicon: DataFrame, output: str) -> DataFrame:
@@ -89,9 +89,12 @@ def predict_category(articles: DataFrame, model: NaiveBayes) -> DataFrame:
     return _category_predictions(model, _category_examples(articles))
 
 
-def _endings() -> Column:
-    hashes = [F.xxhash64(F.lit(size), F.right("name", F.lit(size))) for size in ENDING_LENGTHS]
-    return F.array(hashes).alias("features")
+def _spelling() -> Column:
+    """A name's endings, and every run of three letters that starts before its last three."""
+    endings = [F.xxhash64(F.lit(size), F.right("name", F.lit(size))) for size in ENDING_LENGTHS]
+    runs = F.regexp_extract_all("name", F.lit(r"(?s)(?=(...).)"), 1)
+    hashes = F.transform(runs, lambda run: F.xxhash64(run))
+    return F.array_union(F.array(endings), hashes).alias("features")
 
 
 def _words(text: Column) -> Column:

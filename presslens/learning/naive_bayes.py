@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from presslens.functions.numbers import SIGNIFICANT_G, g_statistic, or_zero, sum_if
 from presslens.operators.articles import having
-from presslens.operators.grouping import count_by, most_counted, top_k_per_group
+from presslens.operators.grouping import count_by, most_counted
 from presslens.operators.joins import lookup
 from presslens.sources.tables import save_table
 from presslens.sources.workspace import materialize
@@ -25,11 +25,6 @@ N_FOLDS = 5
 # The number of the model that left no fold out.
 FULL_MODEL = N_FOLDS
 
-# Each fold's model keeps the best-founded weights of each range of feature hashes. That bounds a
-# saved model at 768,000 weights and the priors, so it can be broadcast whatever the corpus.
-_HASH_RANGES = 128
-_WEIGHTS_PER_RANGE = 1000
-
 # In a large corpus even the tiny differences in the commonest words are significant.
 _MIN_WEIGHT = 0.1
 
@@ -67,8 +62,7 @@ class NaiveBayes:
             examples = examples.withColumn("fold", F.lit(FULL_MODEL))
         key = examples.drop("features", "fold").columns
         return (
-            _each_feature(examples)
-            .join(F.broadcast(self.weights), ["feature", "fold"], "left")
+            lookup(_each_feature(examples), self.weights, "feature", "fold", how="left")
             .filter(F.col("class").isNotNull() | (F.col("feature") == _ALWAYS))
             .groupBy(*key, "class")
             .agg(F.sum("weight").alias("log_score"))
@@ -140,8 +134,5 @@ def _fit(labelled: DataFrame) -> DataFrame:
         .filter(F.col("evidence") > SIGNIFICANT_G)
         .withColumn("weight", log_lift * (1 - SIGNIFICANT_G / F.col("evidence")))
         .filter(F.abs("weight") >= _MIN_WEIGHT)
-        .withColumn("range", F.pmod("feature", F.lit(_HASH_RANGES)))
     )
-    by_evidence = [F.desc("evidence"), "feature", "class"]
-    best = top_k_per_group(weights, ["fold", "range"], by_evidence, _WEIGHTS_PER_RANGE)
-    return best.select(priors.columns).unionByName(priors)
+    return weights.select(priors.columns).unionByName(priors)

@@ -5,7 +5,7 @@ list of cue words per language. Every other word is then judged by the cues arou
 is found even if no article uses it together with a listed term.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presslens.functions.numbers import SIGNIFICANT_G, g_statistic
@@ -28,7 +28,6 @@ def learn_related_terms(
     k: int = 20,
     reach: int = 5,
     max_words: int = 3,
-    n_cues: int = 100,
     min_uses: int = 3,
 ) -> DataFrame:
     """Per language, the ``k`` unlisted words or phrases whose company is most like the terms'.
@@ -42,19 +41,17 @@ def learn_related_terms(
     texts = materialize(_tokenized(articles, lexicon), "tokens")
     places = texts.select("*", F.posexplode("tokens").alias("at", "word"))
     uses = materialize(_count_uses(places, reach), "words")
-    cues = materialize(_cues(uses.join(terms, _WORD, "left_anti"), n_cues), "cues")
+    cues = materialize(_cues(uses.join(terms, _WORD, "left_anti")), "cues")
     company = materialize(_company(places, cues, reach), "company")
 
-    # Several words may turn out to be one phrase, but never more than a phrase is long.
     scored = _scores(company, uses, terms).filter(F.col("n") >= min_uses)
-    leads = top_k_per_group(scored, ["language"], [F.desc("score"), "word"], k * max_words)
-    leads = materialize(leads.select(*_WORD, "n", "score"), "leads")
+    leads = materialize(scored.select(*_WORD, "n", "score"), "leads")
     phrases = _usual_phrases(places, leads, max_words, min_uses)
     distinct = top_k_per_group(phrases, ["language", "candidate"], [F.desc("score"), "word"], 1)
-    return (
-        top_k_per_group(distinct, ["language"], [F.desc("score"), "candidate"], k)
-        .join(_closest_terms(company, leads, terms), _WORD, "left")
-        .select("language", "rank", "candidate", "n_uses", "score", "closest_term", "similarity")
+    best = top_k_per_group(distinct, ["language"], [F.desc("score"), "candidate"], k)
+    best = materialize(best, "proposals")
+    return best.join(_closest_terms(company, best.select(_WORD), terms), _WORD, "left").select(
+        "language", "rank", "candidate", "n_uses", "score", "closest_term", "similarity"
     )
 
 
@@ -85,8 +82,8 @@ def _count_uses(places: DataFrame, reach: int) -> DataFrame:
     return places.groupBy(_WORD).agg(F.count("*").alias("n"), n_near)
 
 
-def _cues(uses: DataFrame, n_cues: int) -> DataFrame:
-    """The words with the strongest evidence of being commoner near terms, and their ``lift``."""
+def _cues(uses: DataFrame) -> DataFrame:
+    """All words that are significantly commoner near terms, and their ``lift``."""
     n, n_near, rate = F.col("n"), F.col("n_near"), F.col("rate")
     rates = uses.groupBy("language").agg((F.sum(n_near) / F.sum(n)).alias("rate"))
     scored = (
@@ -95,8 +92,7 @@ def _cues(uses: DataFrame, n_cues: int) -> DataFrame:
         .withColumn("evidence", g_statistic(n_near, n, rate))
         .filter((F.col("lift") > 1) & (F.col("evidence") > SIGNIFICANT_G))
     )
-    best = top_k_per_group(scored, ["language"], [F.desc("evidence"), "word"], n_cues)
-    return best.select(*_WORD, "lift")
+    return scored.select(*_WORD, "lift")
 
 
 def _company(places: DataFrame, cues: DataFrame, reach: int) -> DataFrame:
@@ -156,16 +152,18 @@ def _usual_phrases(places: DataFrame, leads: DataFrame, max_words: int, min_uses
 
 def _closest_terms(company: DataFrame, leads: DataFrame, terms: DataFrame) -> DataFrame:
     """For each lead, the term whose cues point most nearly the same way."""
-    # Square roots keep the commonest cues from deciding alone. A word has few cues to sum over.
-    direction = F.sqrt(F.col("pull") / F.sum("pull").over(Window.partitionBy(_WORD)))
 
     def directions(chosen: DataFrame) -> DataFrame:
-        return company.join(chosen, _WORD, "left_semi").select(*_WORD, "cue", direction)
+        pulls = materialize(lookup(company, chosen, *_WORD, how="left_semi"), "pulls")
+        totals = pulls.groupBy(_WORD).agg(F.sum("pull").alias("total"))
+        # Square roots keep the commonest cues from deciding alone.
+        direction = F.sqrt(F.col("pull") / F.col("total"))
+        return lookup(pulls, totals, *_WORD).select(*_WORD, "cue", direction)
 
     proposed = directions(leads).toDF(*_WORD, "cue", "own")
     listed = directions(terms).toDF("language", "closest_term", "cue", "other")
     cosines = (
-        proposed.join(listed, ["language", "cue"])
+        lookup(listed, proposed, "language", "cue")
         .groupBy(*_WORD, "closest_term")
         .agg(F.round(F.sum(F.col("own") * F.col("other")), 9).alias("similarity"))
     )

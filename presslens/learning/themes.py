@@ -1,142 +1,115 @@
 """Themes within the coverage of a topic, learned for all languages at once.
 
-A theme is a set of words that recur through the same articles. Two words count as meeting if one
-is in the first half of a text and the other in the second, so a fixed phrase is no theme. The
-articles are read once to add these meetings up in one matrix of fixed size per language, and only
-that matrix is factorised: the iterations never touch the corpus.
+A theme is a set of words that recur through the same articles. Articles and words are clustered
+together on their sparse (article, word) pairs: a word joins the theme whose articles use it most
+significantly, and an article joins the theme whose words pull on it most. Both steps are joins and
+counts over the whole vocabulary, so no language has to fit into one task.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from presslens.functions.numbers import SIGNIFICANT_G, g_statistic
 from presslens.functions.text import tokens, without_terms
-from presslens.kernels import solvers
-from presslens.operators.articles import by_folder_year
+from presslens.operators.articles import by_folder_year, distinct_texts
 from presslens.operators.grouping import count_by, top_k_per_group
 from presslens.operators.joins import lookup
 from presslens.operators.matching import TermMatcher
 from presslens.sources.workspace import materialize
 
+# The theme of the articles that use no word of any other.
+UNASSIGNED = 0
+
 # A word in more than this part of a language's articles is taken to be a function word.
 _MAX_WORD_SHARE = 0.4
 _MIN_WORD_ARTICLES = 3
 
-# A word belongs to a theme if its loading is more than this part of the theme's highest.
-_MIN_LOADING = 0.2
+# One word does not make a theme, so an article needs two of them while themes are forming.
+_MIN_FORMING_WORDS = 2
+
+_WORD = ["language", "word"]
+_THEME = ["language", "theme"]
+_ARTICLE = ["article_id", "language"]
 
 
 def discover_themes(
-    articles: DataFrame,
-    lexicon: DataFrame,
-    n_themes: int = 6,
-    n_words: int = 400,
-    n_shown: int = 8,
+    articles: DataFrame, lexicon: DataFrame, n_themes: int = 6, sweeps: int = 4, n_shown: int = 8
 ) -> DataFrame:
     """Up to ``n_themes`` themes per language, with their weight in each folder year.
 
-    Themes are made of the ``n_words`` commonest words of a language's on-topic articles, apart from
-    the lexicon's terms and function words. Each article is shared out among the themes whose words
-    it uses. Columns: ``language, theme, top_words, year``, ``n_articles`` (the sum of those shares)
-    and ``weight`` (the theme's part of the year). A language with too few articles has no themes.
+    Themes are made of all words of a language's on-topic articles, apart from the lexicon's terms
+    and function words. Every on-topic record is in exactly one theme, if only in ``UNASSIGNED``.
+    Columns: ``language, theme, top_words, year, n_articles`` and ``weight``, the theme's part of
+    the year.
     """
-    hits = TermMatcher(lexicon).hits(
-        by_folder_year(articles), "article_id", "year", "plain_text", terms="plain_text"
-    )
-    rest = tokens(without_terms(F.col("plain_text"), F.col("terms"))).alias("tokens")
-    texts = materialize(hits.distinct().select("language", "year", "article_id", rest), "tokens")
-    vocabulary = materialize(_vocabulary(texts, n_words), "vocabulary")
-    coded = materialize(_coded(texts, vocabulary, n_words), "coded")
-    loadings = materialize(_loadings(coded, n_words, n_themes), "themes")
-    named = loadings.join(vocabulary, ["language", "number"])
+    matcher = TermMatcher(lexicon)
+    records = distinct_texts(matcher.covered(by_folder_year(articles)), "year")
+    hits = matcher.hits(records, "article_id", "year", "plain_text", terms="plain_text")
+    rest = F.array_distinct(tokens(without_terms(F.col("plain_text"), F.col("terms"))))
+    texts = materialize(hits.select("language", "year", "article_id", rest.alias("words")), "words")
+    uses = materialize(_uses(texts), "uses")
+
+    # Articles that have the same word of lowest hash start out as one theme.
+    members = uses.groupBy(_ARTICLE).agg(F.min(F.xxhash64("word")).alias("theme"))
+    members = materialize(members, "members")
+    for _ in range(sweeps):
+        words = _theme_words(uses, members)
+        members = materialize(_members(uses, words, _MIN_FORMING_WORDS), "members")
+    by_size = [F.desc("n"), "theme"]
+    largest = top_k_per_group(count_by(members, *_THEME), ["language"], by_size, n_themes)
+    numbered = lookup(members, largest, *_THEME).withColumn("theme", F.col("rank"))
+    words = _theme_words(uses, numbered.select(members.columns))
+
     top_words = (
-        top_k_per_group(named, ["language", "theme"], [F.desc("loading"), "word"], n_shown)
-        .groupBy("language", "theme")
+        top_k_per_group(words, _THEME, [F.desc("evidence"), "word"], n_shown)
+        .groupBy(_THEME)
         .agg(F.expr("listagg(word, ' ') WITHIN GROUP (ORDER BY rank)").alias("top_words"))
     )
-    return top_words.join(_yearly_weights(coded, loadings, n_words), ["language", "theme"])
-
-
-def _vocabulary(texts: DataFrame, n_words: int) -> DataFrame:
-    """The words of which themes are made, each with its ``number`` within the language."""
-    uses = texts.withColumn("word", F.explode(F.array_distinct("tokens")))
-    sizes = count_by(texts, "language", into="n_texts")
-    usable = lookup(count_by(uses, "language", "word"), sizes, "language").filter(
-        F.col("n").between(_MIN_WORD_ARTICLES, _MAX_WORD_SHARE * F.col("n_texts"))
-    )
-    commonest = top_k_per_group(usable, ["language"], [F.desc("n"), "word"], n_words)
-    return commonest.select("language", "word", (F.col("rank") - 1).alias("number"))
-
-
-def _coded(texts: DataFrame, vocabulary: DataFrame, n_words: int) -> DataFrame:
-    """Each article's word ``numbers``, those from its second half raised by ``n_words``."""
-    uses = (
-        texts.select("*", F.posexplode("tokens").alias("at", "word"))
-        .withColumn("offset", F.when(2 * F.col("at") < F.size("tokens"), 0).otherwise(n_words))
-        .drop("tokens")
-    )
-    return (
-        lookup(uses, vocabulary, "language", "word")
-        .groupBy("language", "year", "article_id")
-        .agg(F.collect_set(F.col("number") + F.col("offset")).alias("numbers"))
+    assigned = texts.join(_members(uses, words, 1), _ARTICLE, "left")
+    yearly = count_by(assigned.fillna(UNASSIGNED, "theme"), *_THEME, "year", into="n_articles")
+    weight = F.col("n_articles") / F.sum("n_articles").over(Window.partitionBy("language", "year"))
+    return yearly.join(top_words, _THEME, "left").select(
+        *_THEME, "top_words", "year", "n_articles", weight.alias("weight")
     )
 
 
-def _loadings(coded: DataFrame, n_words: int, n_themes: int) -> DataFrame:
-    """How strongly each word ``number`` belongs to each ``theme`` of its language."""
-
-    def count_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = defaultdict(int)
-        for batch in batches:
-            for language in pc.unique(batch["language"]):
-                numbers = batch["numbers"].filter(pc.equal(batch["language"], language))
-                totals[language] += solvers.count_across_halves(numbers, n_words).ravel()
-        for language, meetings in totals.items():
-            cells = np.flatnonzero(meetings)
-            yield pa.record_batch(
-                {"language": pa.repeat(language, len(cells)), "cell": cells, "n": meetings[cells]}
-            )
-
-    def factorise(cells: pa.Table) -> pa.Table:
-        meetings = np.zeros((n_words, n_words))
-        meetings.flat[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-        affinity = solvers.excess_affinity(meetings)
-        linked = np.flatnonzero(affinity.any(axis=1))
-        factors = solvers.symmetric_factors(affinity[np.ix_(linked, linked)], n_themes)
-        members, themes = np.nonzero(factors > _MIN_LOADING * factors.max(axis=0, initial=1))
-        return pa.table(
-            {
-                "language": pa.repeat(cells["language"][0], len(members)),
-                "number": linked[members].astype(np.int32),
-                "theme": themes.astype(np.int32) + 1,
-                "loading": factors[members, themes],
-            }
-        )
-
-    return (
-        coded.select("language", "numbers")
-        .mapInArrow(count_meetings, "language string, cell long, n long")
-        .groupBy("language", "cell")
-        .agg(F.sum("n").alias("n"))
-        .groupBy("language")
-        .applyInArrow(factorise, "language string, number int, theme int, loading double")
+def _uses(texts: DataFrame) -> DataFrame:
+    """The (article, word) pairs, with the word's ``n_uses`` and ``share`` of its language."""
+    pairs = texts.select(*_ARTICLE, F.explode("words").alias("word"))
+    sizes = count_by(texts, "language", into="n_texts")
+    counts = lookup(count_by(pairs, *_WORD, into="n_uses"), sizes, "language", costly=True)
+    is_usable = F.col("n_uses").between(_MIN_WORD_ARTICLES, _MAX_WORD_SHARE * F.col("n_texts"))
+    usable = materialize(counts.filter(is_usable), "vocabulary")
+    totals = usable.groupBy("language").agg(F.sum("n_uses").alias("total"))
+    share = (F.col("n_uses") / F.col("total")).alias("share")
+    return lookup(pairs, lookup(usable, totals, "language").select(*_WORD, "n_uses", share), *_WORD)
+
+
+def _theme_words(uses: DataFrame, members: DataFrame) -> DataFrame:
+    """Each word's ``theme``, if one uses it significantly, with ``evidence`` and ``pull``."""
+    counts = count_by(uses.join(members, _ARTICLE), *_WORD, "theme", "n_uses", "share")
+    counts = materialize(counts, "theme-counts")
+    sizes = counts.groupBy(_THEME).agg(F.sum("n").alias("size"))
+    n, n_uses, expected = F.col("n"), F.col("n_uses"), F.col("size") * F.col("share")
+    evidence = F.when(n > expected + 1, g_statistic(n, n_uses, expected / n_uses))
+    pull = F.sqrt(F.col("evidence") / n_uses).cast("decimal(8, 6)").alias("pull")
+    best = (
+        lookup(counts.filter(n > 1), sizes, *_THEME)
+        .withColumn("evidence", evidence)
+        .filter(F.col("evidence") > SIGNIFICANT_G)
+        .groupBy(_WORD)
+        .agg(F.max(F.struct("evidence", "theme", pull)).alias("best"))
     )
+    return materialize(best.select(*_WORD, "best.*"), "theme-words")
 
 
-def _yearly_weights(coded: DataFrame, loadings: DataFrame, n_words: int) -> DataFrame:
-    uses = coded.withColumn("number", F.explode("numbers")).drop("numbers")
-    in_article, in_year = Window.partitionBy("article_id"), Window.partitionBy("language", "year")
+def _members(uses: DataFrame, words: DataFrame, min_words: int) -> DataFrame:
+    """The ``theme`` that pulls most on each article, of those with ``min_words`` in it."""
     return (
-        lookup(uses.withColumn("number", F.col("number") % n_words), loadings, "language", "number")
-        .groupBy("language", "year", "article_id", "theme")
-        .agg(F.sum("loading").alias("pull"))
-        .withColumn("share", F.col("pull") / F.sum("pull").over(in_article))
-        .groupBy("language", "theme", "year")
-        .agg(F.sum("share").alias("n_articles"))
-        .withColumn("weight", F.col("n_articles") / F.sum("n_articles").over(in_year))
+        lookup(uses, words, *_WORD)
+        .groupBy(*_ARTICLE, "theme")
+        .agg(F.sum("pull").alias("pull"), F.count("*").alias("n"))
+        .filter(F.col("n") >= min_words)
+        .groupBy(_ARTICLE)
+        .agg(F.max(F.struct("pull", "theme"))["theme"].alias("theme"))
     )

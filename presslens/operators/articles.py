@@ -9,7 +9,12 @@ from presslens.defaults import STUDY_YEARS
 from presslens.functions.bylines import first_name
 from presslens.functions.dates import repaired_date, strict_date
 from presslens.functions.hosts import host_suffix
+from presslens.operators.grouping import count_by
 from presslens.operators.joins import lookup
+from presslens.sources.workspace import materialize
+
+# The bit set of repeated ids has at most this many cells of 64 bits, so it may be broadcast.
+REPEAT_CELLS = 1 << 22
 
 
 def having(articles: DataFrame, *columns: str) -> DataFrame:
@@ -45,8 +50,30 @@ def with_first_name(articles: DataFrame) -> DataFrame:
 
 def distinct_texts(articles: DataFrame, *keep: str) -> DataFrame:
     """Each record with a non-empty body once: ``article_id, language, plain_text`` and ``keep``."""
-    with_text = articles.filter(F.col("plain_text") != "")
-    return with_text.select("article_id", "language", "plain_text", *keep).distinct()
+    texts = once_per_record(articles.select("article_id", "language", "plain_text", *keep))
+    return texts.filter(F.col("plain_text") != "")
+
+
+def once_per_record(rows: DataFrame) -> DataFrame:
+    """Drop repeated rows, shuffling only the few whose ``article_id`` may be repeated.
+
+    A pass over the ids marks the repeated ones in a bit set of bounded size. An id that shares a
+    marked bit by chance is merely shuffled without need.
+    """
+    hashed = F.xxhash64("article_id")
+    cell = F.pmod(F.shiftright(hashed, 6), REPEAT_CELLS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
+    repeated = count_by(rows, "article_id").filter(F.col("n") > 1)
+    marks = repeated.groupBy(cell.alias("repeat_cell")).agg(F.bit_or(bit).alias("repeat_bits"))
+    marks = materialize(marks, "repeats")
+    is_marked = (cell == F.col("repeat_cell")) & (bit.bitwiseAND(F.col("repeat_bits")) != 0)
+    suspects = rows.join(F.broadcast(marks), is_marked, "left_semi").dropDuplicates(["article_id"])
+    return rows.join(F.broadcast(marks), is_marked, "left_anti").unionByName(suspects)
+
+
+def in_study_folders(articles: DataFrame, years: Collection[int] = STUDY_YEARS) -> DataFrame:
+    """The rows that the study reports would read from a corpus's year folders."""
+    return articles.filter(F.col("partition_year").isin(list(years)))
 
 
 def by_folder_year(articles: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from presslens.sources.workspace import materialize
 TINY_TABLE_BYTES = 4096
 
 # A hot key is cut into pieces of a quarter of a task's even share, but none smaller than this.
-MIN_ROWS_PER_PIECE = 100
+MIN_ROWS_PER_PIECE = 1000
 _PIECES_PER_TASK = 4
 
 
@@ -21,19 +21,21 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= max(limit, TINY_TABLE_BYTES)
 
 
-def lookup(rows: DataFrame, table: DataFrame, *on: str, how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, *on: str, how: str = "inner", costly: bool = False
+) -> DataFrame:
     """Join ``rows``, which may be skewed, to a ``table`` with few rows per key.
 
     A table that passes the size check is broadcast. Any other is joined by shuffle, with hot keys
     split over several tasks. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-    Finding the hot keys takes a pass over ``rows``, so rows that are costly should be stored first.
+    Finding the hot keys takes a pass over ``rows``, so ``costly`` ones are stored before that.
     """
     if not fits_broadcast(table) and not _is_stored(table):
         # An aggregate is estimated to be as large as its input; a written copy shows its real size.
         table = materialize(table, "lookup")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    return SplitKeys(rows, *on).join(table, how)
+    return SplitKeys(materialize(rows, "rows") if costly else rows, *on).join(table, how)
 
 
 class SplitKeys:

@@ -53,7 +53,7 @@ def test_hits_outscore_other_articles_without_their_terms(spark, given_dir, tmp_
     assert auc > 0.88 and reported_quality(spark, tmp_path) == pytest.approx(auc, abs=0.005)
 
     term = plain.terms(given_dir)["en"][0]
-    twins = [{"language": "en", "plain_text": text} for text in ("tolile", f"{term} tolile")]
+    twins = [{"language": "en", "plain_text": text} for text in ("tolile", f"{term}ish tolile")]
     lexicon = read_table(spark, given_dir, "lexicon")
     again = classifiers.predict_topic(articles(spark, twins), lexicon, saved_model(spark, tmp_path))
     (_, miss, plain_score), (_, hit, hit_score) = rows_of(again)
@@ -175,6 +175,24 @@ def test_planted_themes_and_their_shift_are_recovered(spark):
     assert weights == pytest.approx(expected)
 
 
+def test_a_theme_of_rare_words_is_found_and_no_article_is_lost(spark):
+    rng = random.Random(4)
+    common = [word for stem in made_up_words("any", 18) for word in made_up_words(stem, 25)]
+    planted = [rng.choices(made_up_words("peat", 12), k=8) for _ in range(60)]
+    texts = [["climate", *rng.choices(common, k=30), *own] for own in planted + [[]] * 900]
+    rows = [{"language": "en", "plain_text": " ".join(text)} for text in texts]
+    uses = Counter(word for text in texts for word in set(text))
+    assert not any(word.startswith("peat") for word, _ in uses.most_common(400))
+
+    rows += [{"language": "sv", "plain_text": "klimat", "article_id": 0}] * 2
+    lexicon = frame(spark, "lexicon", [("EN", "climate"), ("SV", "klimat")])
+    found = themes.discover_themes(articles(spark, rows), lexicon, n_themes=40).collect()
+    (peat,) = [row for row in found if (row.top_words or "").count("peat") == 8]
+    assert 55 <= peat.n_articles <= 65
+    assert sum(row.n_articles for row in found if row.language == "en") == len(texts)
+    assert ("sv", themes.UNASSIGNED, None, 2020, 1, 1.0) in found
+
+
 def test_a_synonym_is_found_although_it_never_meets_a_listed_term(spark):
     rng = random.Random(5)
     company = {"sea level": "tide", "ocean height": "tide", "coal": "mine", "cup final": "goal"}
@@ -196,8 +214,11 @@ def test_themes_and_related_terms_are_well_formed(spark, data_dir):
     found = models.discover_themes(spark, data_dir).collect()
     for weights in plain.grouped(((r.language, r.year), r.weight) for r in found).values():
         assert sum(weights) == pytest.approx(1)
-    proposals = models.learn_related_terms(spark, data_dir).collect()
     lexicon = plain.terms(data_dir)
+    hits = [row for row in plain.records(data_dir) if plain.on_topic(row, lexicon)]
+    placed = [(row.language, row.year) for row in found for _ in range(row.n_articles)]
+    assert Counter(placed) == Counter((row["language"], row["partition_year"]) for row in hits)
+    proposals = models.learn_related_terms(spark, data_dir).collect()
     for language, rows in plain.grouped((row.language, row) for row in proposals).items():
         assert sorted(row.rank for row in rows) == list(range(1, len(rows) + 1))
         assert not {row.candidate for row in rows} & set(lexicon[language])
