@@ -82,7 +82,7 @@ def coauthor_gender_mix(articles: DataFrame, names: DataFrame) -> DataFrame:
     )
     men, women = F.col("men"), F.col("women")
     pairs = (
-        lookup(members, name_labels(names), "first_name")
+        lookup(members, name_labels(names), "first_name", costly=True)
         .groupBy("article_id", "year")
         .agg(
             F.count_if(F.col("gender") == "M").alias("men"),

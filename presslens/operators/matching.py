@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from presslens.functions.text import near_occurrences
 from presslens.kernels import bloom, search
 from presslens.operators.joins import lookup
 from presslens.sources.workspace import materialize
@@ -24,6 +25,8 @@ MAX_BROADCAST_CHARS = 1_000_000
 MAX_SIEVE_ADDRESS_BITS = 30
 _SIEVE_BITS_PER_CHAR = 8
 
+_MAX_LISTED_LANGUAGES = 1000
+
 
 def lexicon_terms(lexicon: DataFrame) -> DataFrame:
     """The rows of a lexicon that have a language and a non-empty term, with both lower-cased."""
@@ -31,6 +34,15 @@ def lexicon_terms(lexicon: DataFrame) -> DataFrame:
     return usable.withColumns({"language": F.lower("language"), "term": F.lower("term")})
 
 
+def in_languages_of(articles: DataFrame, terms: DataFrame) -> DataFrame:
+    """The articles in a language that has terms. A short list of them reaches the file scan."""
+    languages = terms.select("language").distinct()
+    listed = [language for (language,) in languages.take(_MAX_LISTED_LANGUAGES + 1)]
+    if len(listed) <= _MAX_LISTED_LANGUAGES:
+        return articles.filter(F.col("language").isin(sorted(listed)))
+    return lookup(articles, languages, "language", how="left_semi")
+
+
 class TermMatcher:
     """Finds the terms of a lexicon as literal substrings, regardless of case in any script.
 
@@ -59,8 +71,7 @@ class TermMatcher:
         """The rows in a language that has terms."""
         if self._stored is None:
             return articles.filter(F.col("language").isin(self._languages))
-        languages = self._stored.select("language").distinct()
-        return lookup(articles, languages, "language", how="left_semi")
+        return in_languages_of(articles, self._stored)
 
     def find(self, articles: DataFrame, *keep: Column | str, **texts: Column | str) -> DataFrame:
         """``language``, the columns in ``keep`` and, under each keyword, the finds in that text.
@@ -81,6 +92,33 @@ class TermMatcher:
         found = self.find(articles, *keep, on_topic=text)
         return found.withColumn("on_topic", F.size("on_topic") > 0)
 
+    def pattern_hits(
+        self, articles: DataFrame, keep: Sequence[str], folded: Column, is_hit: Column
+    ) -> DataFrame:
+        """``language`` and ``keep`` where the label of a find, a regular expression, matches.
+
+        Labels are tried on the ``folded`` body, and a match must hold its term and be no longer
+        than its label. A row for which ``is_hit`` holds needs no match. A body never leaves the
+        task that reads it: with a large lexicon, only the surroundings of its finds do.
+        """
+        finds = self._search("language", "plain_text").alias("finds")
+        searched = articles.select("language", *keep, "plain_text", is_hit.alias("is_hit"), finds)
+        if self._stored is None:
+            matches = F.exists("finds", lambda pattern: F.regexp_like(folded, pattern))
+            return searched.filter(F.col("is_hit") | matches).select("language", *keep)
+
+        reach = self._stored.agg(F.max(F.length("label") + F.length("term"))).first()[0]
+        excerpts = F.transform("finds", lambda term: near_occurrences(folded, term, reach))
+        suspects = searched.filter(F.col("is_hit") | (F.size("finds") > 0)).withColumns(
+            {"finds": F.arrays_zip("finds", excerpts), "row": F.monotonically_increasing_id()}
+        )
+        suspects = materialize(suspects.drop("plain_text"), "sifted")
+        pieces = suspects.select("row", "language", F.inline("finds").alias("term", "excerpt"))
+        tried = lookup(pieces, self._stored, "language", "term")
+        matched = tried.filter(F.regexp_like("excerpt", "label")).select("row")
+        rows = matched.union(suspects.filter("is_hit").select("row"))
+        return suspects.join(rows, "row", "left_semi").select("language", *keep)
+
     def _find(
         self, articles: DataFrame, keep: Sequence, texts: dict, keep_misses: bool
     ) -> DataFrame:

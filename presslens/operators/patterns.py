@@ -1,16 +1,25 @@
 """Lexicons whose terms act as regular expressions."""
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections import defaultdict
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from presslens.functions.text import escape_regex, longest_first
 from presslens.operators.articles import by_folder_year
 from presslens.operators.grouping import count_by
 from presslens.operators.joins import lookup
-from presslens.operators.matching import TermMatcher, lexicon_terms
+from presslens.operators.matching import TermMatcher, in_languages_of, lexicon_terms
 
 # Regex syntax beyond dots and plain groups. With it, no part of a term is sure to be in a match.
 _FREE_FORM = r"[\\^$|?*+\[\]{}]"
+_SELF_CONTAINED = re.compile(r"\\[1-9k]|\(\?")
+_IGNORE_CASE = "(?i)"
+
+# Up to this many such terms are written into the query; more are joined to the articles.
+MAX_LISTED_PATTERNS = 5000
 
 
 def compile_lexicon(lexicon: DataFrame) -> DataFrame:
@@ -57,18 +66,35 @@ def matching_articles(
     """
     patterns = _patterns(lexicon, literal)
     matcher = TermMatcher(patterns, label="pattern")
+    text = F.col("plain_text")
+    folded = F.lower(text) if unicode_case else F.translate(text, ascii_uppercase, ascii_lowercase)
     free_form = patterns.filter(F.col("term") == "")
-    if free_form.isEmpty():
-        suspects = matcher.hits(articles, *keep, "plain_text", patterns="plain_text")
-    else:
-        always = free_form.groupBy("language").agg(F.collect_set("pattern").alias("always"))
-        found = matcher.find(articles, *keep, "plain_text", patterns="plain_text")
-        suspects = lookup(found, always, "language", how="left").withColumn(
-            "patterns", F.concat("patterns", F.coalesce("always", F.array()))
-        )
-    text = F.lower("plain_text") if unicode_case else F.col("plain_text")
-    matches = F.exists("patterns", lambda pattern: F.regexp_like(text, pattern))
-    return suspects.filter(matches).select("language", *keep)
+    listed = free_form.take(MAX_LISTED_PATTERNS + 1)
+    articles = in_languages_of(articles, patterns) if listed else matcher.covered(articles)
+    if len(listed) <= MAX_LISTED_PATTERNS:
+        return matcher.pattern_hits(articles, keep, folded, _matches_any(folded, listed))
+    always = free_form.groupBy("language").agg(F.collect_set("pattern").alias("always"))
+    matches = F.exists("always", lambda pattern: F.regexp_like(folded, pattern))
+    return matcher.pattern_hits(
+        lookup(articles, always, "language", how="left"), keep, folded, matches
+    )
+
+
+def _matches_any(text: Column, patterns: list[Row]) -> Column:
+    """Whether a pattern of the row's language matches, by expressions that are compiled once.
+
+    A language's patterns form one alternation. Those that may refer to their own groups cannot join
+    it, since it would number the groups anew.
+    """
+    alternations = defaultdict(set)
+    for language, _, pattern in patterns:
+        stands_alone = _SELF_CONTAINED.search(pattern, len(_IGNORE_CASE))
+        alternations[language, pattern if stands_alone else ""].add(pattern)
+    tests = [
+        (F.col("language") == language) & text.rlike("|".join(sorted(choices)))
+        for (language, _), choices in sorted(alternations.items())
+    ]
+    return F.array_contains(F.array(F.lit(False), *tests), True)
 
 
 def _patterns(lexicon: DataFrame, literal: bool) -> DataFrame:
@@ -82,7 +108,7 @@ def _patterns(lexicon: DataFrame, literal: bool) -> DataFrame:
         .select(
             "language",
             (term if literal else _longest_literal(term)).alias("term"),
-            F.concat(F.lit("(?i)"), pattern).alias("pattern"),
+            F.concat(F.lit(_IGNORE_CASE), pattern).alias("pattern"),
         )
     )
 

@@ -65,7 +65,7 @@ def enrich_articles(
     labels = name_labels(names).withColumn("gender", recode_gender(F.col("gender")))
     facts = ["article_id", "partition_year", "published", "country", "first_name"]
     records = with_country(flagged, countries, how="left").select(*facts, "on_topic")
-    labelled = lookup(records, labels, "first_name", how="left")
+    labelled = lookup(records, labels, "first_name", how="left", costly=True)
     return labelled.select(*facts, "gender", "on_topic").distinct()
 
 

@@ -27,7 +27,7 @@ def count_genders(articles: DataFrame, names: DataFrame, *keys: str) -> DataFram
     labels = name_labels(names).filter(F.col("gender").isin("M", "F"))
     # With publishers among the keys, a common name has many rows even after counting.
     return (
-        lookup(count_first_names(articles, *keys), labels, "first_name")
+        lookup(count_first_names(articles, *keys), labels, "first_name", costly=True)
         .groupBy(*keys)
         .agg(
             sum_if(F.col("gender") == "M").alias("male"),

@@ -11,8 +11,10 @@ from hypothesis import strategies as st
 from presslens.kernels import bloom, search
 from presslens.operators import matching, patterns
 from presslens.operators.matching import TermMatcher
+from presslens.plans import shares, topics
+from presslens.sources import workspace
 from tests import plain
-from tests.support import articles, assert_same_rows, frame, rows_of
+from tests.support import articles, assert_same_rows, frame, physical_plan, rows_of
 
 LANGUAGES = st.sampled_from(["en", "de"])
 PIECES = st.text("abAB .\n\\äÄİiΣσςß🌍", max_size=14)
@@ -99,6 +101,7 @@ PATTERN_CASES = [
     ("a (b)", "a (b)", False, False, True),
     ("a (b)", "a b", True, True, False),
     ("ca. zero", "cat zero", True, True, False),
+    ("ca. zero", f"{'İ zero' * 9} {'calm ' * 99} CAT ZERO", True, True, False),
     ("ca. zero", "ca\n zero", False, False, False),
     ("flood(s|ing)", "Flooding", True, True, False),
     ("(.)\\1", "book", True, True, False),
@@ -113,7 +116,7 @@ PATTERN_CASES = [
 @pytest.mark.parametrize(
     "column, options", [(2, {}), (3, {"unicode_case": True}), (4, {"literal": True})]
 )
-def test_terms_as_regular_expressions(spark, column, options):
+def test_terms_as_regular_expressions(spark, any_lexicon_size, column, options):
     cases = {f"l{number}": case for number, case in enumerate(PATTERN_CASES)}
     lexicon = frame(spark, "lexicon", [(code.upper(), case[0]) for code, case in cases.items()])
     rows = [{"language": code, "plain_text": case[1]} for code, case in cases.items()]
@@ -125,3 +128,41 @@ def test_a_compiled_lexicon_lists_distinct_terms_in_order(spark):
     rows = [("EN", "c"), ("en", "C"), ("EN", "a (b)"), ("DE", None), ("", "x"), (None, "y")]
     found = patterns.compile_lexicon(frame(spark, "lexicon", rows))
     assert rows_of(found) == [("en", 2, "(?i)(a (b))|(c)")]
+
+
+@pytest.mark.parametrize("listed", [0, 100])
+def test_several_free_form_terms_of_one_language(spark, monkeypatch, listed):
+    monkeypatch.setattr(patterns, "MAX_LISTED_PATTERNS", listed)
+    lexicon = frame(spark, "lexicon", [("EN", term) for term in ["(x|y)z", r"(.)\1", "^q+"]])
+    rows = [{"language": "en", "plain_text": text} for text in ["aYz", "book", "Qa", "aq x"]]
+    assert rows_of(patterns.topic_counts(articles(spark, rows), lexicon)) == [(2020, 3, "en")]
+
+
+@pytest.mark.parametrize("small_lexicon", [False, True])
+@pytest.mark.parametrize(
+    "analysis", [topics.topic_counts_unicode, topics.topic_counts_literal, shares.topic_gender_gap]
+)
+def test_large_side_inputs_still_mean_one_search_and_no_stored_body(
+    spark, awkward_dir, beyond_limits, monkeypatch, analysis, small_lexicon
+):
+    if small_lexicon:
+        monkeypatch.setattr(matching, "MAX_BROADCAST_TERMS", 1000)
+    computed = []
+
+    def recording(action):
+        def record(rows, *arguments):
+            computed.append(rows)
+            return action(rows, *arguments)
+
+        return record
+
+    frame_type = type(spark.range(0))
+    monkeypatch.setattr(workspace, "save_table", recording(workspace.save_table))
+    for action in ("collect", "toArrow"):
+        monkeypatch.setattr(frame_type, action, recording(getattr(frame_type, action)))
+    analysis(spark, awkward_dir).collect()
+    assert not any("plain_text" in rows.columns for rows in computed)
+    lines = [line for rows in computed for line in physical_plan(rows.select("*")).splitlines()]
+    (scan,) = [line for line in lines if "FileScan" in line and "plain_text" in line]
+    assert "In(language" in scan.partition("PushedFilters")[2]
+    assert sum("ArrowEvalPython" in line for line in lines) == 1
