@@ -1,10 +1,9 @@
 """Stocktaking: what a corpus holds and lacks, to be looked at before its reports are trusted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from presslens.functions.dates import strict_date, week_start
-from presslens.functions.numbers import sum_if
 from presslens.operators.articles import by_folder_year, having
 from presslens.operators.grouping import count_by
 from presslens.sources import schemas
@@ -60,22 +59,37 @@ def year_disagreement(articles: DataFrame) -> DataFrame:
 
 
 def crawl_gaps(articles: DataFrame, reach: int = 6, min_deviations: float = 3.0) -> DataFrame:
-    """The weeks with under half the crawls of the ``reach`` weeks on either side, on average.
+    """The weeks with under half the crawls that the weeks around them lead one to expect.
 
     Such holes come from cut or missing shards, and seasonal reports would take them for quiet
-    months. The shortfall must also be ``min_deviations`` Poisson standard deviations or more.
+    months. Every week between the first and the last crawl is looked at. It is compared with the
+    mean of the nearest ``reach`` weeks on either side that have crawls, however far off they are,
+    and must also fall ``min_deviations`` Poisson standard deviations short of that.
     """
     weekly = count_by(having(articles, "crawled_at"), week_start(F.col("crawled_at")).alias("seen"))
-    ahead, n_articles, n_expected = F.col("ahead"), F.col("n_articles"), F.col("n_expected")
+    # These windows go over one row per calendar week.
+    in_order = Window.partitionBy(F.lit(0)).orderBy("seen")
+    around = in_order.rowsBetween(-reach, reach)
+    of_others = F.try_divide(F.sum("n").over(around) - F.col("n"), F.count("n").over(around) - 1)
+    stretches = weekly.select(
+        "*",
+        F.when(F.row_number().over(in_order) > 1, of_others).alias("expected_here"),
+        F.avg("n").over(in_order.rowsBetween(1 - reach, reach)).alias("expected_after"),
+        F.date_sub(F.lead("seen").over(in_order), 7).alias("until"),
+    )
+    has_crawls = F.col("week") == F.col("seen")
+    n_articles, n_expected = F.col("n_articles"), F.col("n_expected")
     return (
-        weekly.withColumn("ahead", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
-        .groupBy(F.date_add("seen", 7 * ahead).alias("week"))
-        .agg(
-            sum_if(ahead == 0).alias("n_articles"),
-            (sum_if(ahead != 0) / (2 * reach)).alias("n_expected"),
-            ((F.min(ahead) < 0) & (F.max(ahead) > 0)).alias("between_crawls"),
+        stretches.withColumn(
+            "week", F.explode(F.sequence("seen", "until", F.expr("INTERVAL 7 DAY")))
+        )
+        .select(
+            "week",
+            F.when(has_crawls, F.col("n")).otherwise(0).alias("n_articles"),
+            F.when(has_crawls, F.col("expected_here"))
+            .otherwise(F.col("expected_after"))
+            .alias("n_expected"),
         )
-        .filter(F.col("between_crawls") & (2 * n_articles < n_expected))
+        .filter(2 * n_articles < n_expected)
         .filter(n_expected - n_articles >= min_deviations * F.sqrt(n_expected))
-        .drop("between_crawls")
     )

@@ -126,10 +126,14 @@ WITH weekly AS (
 ),
 weeks AS (
     SELECT unnest(generate_series(min(seen), max(seen), INTERVAL 7 DAY))::DATE AS week FROM weekly
+),
+nearest AS (
+    FROM weeks, weekly
+    QUALIFY row_number() OVER (PARTITION BY week, sign(seen - week) ORDER BY abs(seen - week)) <= 6
 )
 SELECT week, sum(if(seen = week, n, 0))::BIGINT AS n_articles,
-    sum(if(seen = week, 0, n)) / 12 AS n_expected
-FROM weeks JOIN weekly ON seen BETWEEN week - 42 AND week + 42
+    avg(n) FILTER (seen <> week) AS n_expected
+FROM nearest
 GROUP BY week
 HAVING min(seen) < week AND max(seen) > week AND 2 * n_articles < n_expected
     AND n_expected - n_articles >= 3 * sqrt(n_expected)"""

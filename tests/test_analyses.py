@@ -125,3 +125,14 @@ def test_glossary_lines_are_mended_within_their_page(spark):
         for index, entries in enumerate(pages.values())
         for nth, entry in enumerate(entries, start=1)
     ]
+
+
+@pytest.mark.parametrize("holes", [(1, 7, 12, 30), (30, 12, 7, 1)])
+def test_holes_of_any_length_are_reported_whole_even_next_to_the_ends(spark, holes):
+    per_week = [20]
+    for length, n_after in zip(holes, (3, 8, 2, 1)):
+        per_week += [0] * length + [20] * n_after
+    weeks = {datetime(2020, 1, 6) + timedelta(weeks=nth): n for nth, n in enumerate(per_week)}
+    rows = [{"crawled_at": monday} for monday, n in weeks.items() for _ in range(n)]
+    empty = [(monday.date(), 0, 20.0) for monday, n in weeks.items() if n == 0]
+    assert rows_of(inventory.crawl_gaps(articles(spark, rows))) == empty
