@@ -3,9 +3,10 @@
 A byline of k persons stays k memberships of one team throughout; its k² pairs are never listed.
 """
 
+import math
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presslens.functions.bylines import persons
@@ -13,11 +14,15 @@ from presslens.functions.hosts import has_generic_ending
 from presslens.operators.articles import having, with_country
 from presslens.operators.authors import each_person, shared_bylines
 from presslens.operators.graphs import connected_components
-from presslens.operators.grouping import commonest
-from presslens.operators.joins import SplitKeys, lookup
+from presslens.operators.grouping import commonest, count_by, shuffle_partitions
+from presslens.operators.joins import lookup
+from presslens.session import session_settings
 from presslens.sources.corpus import union_all
 from presslens.sources.workspace import materialize
 
+# The memberships that are worth a task of their own.
+SEATS_PER_TASK = 100_000
+
 _STEPS_PER_CHECKPOINT = 5
 
 
@@ -38,30 +43,54 @@ def coauthor_centrality(articles: DataFrame, steps: int = 20, damping: float = 0
     Everyone starts at score 1, and the scores keep adding up to the number of persons.
     """
     people, memberships = _numbered_network(articles)
-    by_member = SplitKeys(memberships.select("id", "team", "n_articles"), "id")
-    scores = people.select("id", "strength", F.lit(1.0).alias("score"))
-    # Each member puts an offer into the team's pot and takes out the offers of the others.
-    offer = F.col("score") / F.col("strength")
-    taken = F.col("n_articles") * (F.sum(offer).over(Window.partitionBy("team")) - offer)
-    for step in range(1, steps + 1):
-        scores = (
-            by_member.join(scores.hint("shuffle_hash"))
-            .withColumn("taken", taken)
-            .groupBy("id")
-            .agg(
-                F.max("strength").alias("strength"),
-                (1 - damping + damping * F.sum("taken")).alias("score"),
-            )
-        )
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            scores = materialize(scores, "scores")
     return (
-        people.join(scores, "id")
+        people.join(_page_rank(people, memberships, steps, damping), "id")
         .join(_count_coauthors(people, memberships), "id")
         .select("person", "n_coauthors", "score")
     )
 
 
+def _page_rank(people: DataFrame, memberships: DataFrame, steps: int, damping: float) -> DataFrame:
+    """``id, score``. Each member puts an offer into each team's pot and takes out the whole pot.
+
+    A private team of negative weight takes a person's own offers back out. The memberships are laid
+    out once by person and once by team, so a step shuffles only offers and sums. A person with very
+    many teams is spread over several ``part`` numbers.
+    """
+    private = people.select("id", -1 - F.col("id"), -F.col("n_articles"))
+    seats = memberships.select("id", "team", "n_articles").union(private)
+    n_seats, most_teams = people.agg(F.sum(F.col("n_teams") + 1), F.max("n_teams")).first()
+    n_tasks = min(math.ceil((n_seats or 1) / SEATS_PER_TASK), shuffle_partitions(people))
+    by_person = ["id", "part"] if (most_teams or 0) > SEATS_PER_TASK else ["id"]
+
+    scores = people.select("id", "strength", F.ceil(F.col("n_teams") / SEATS_PER_TASK), F.lit(1.0))
+    scores = scores.toDF("id", "strength", "n_parts", "score")
+    seats = materialize(lookup(seats, scores.drop("score"), "id"), "seats")
+    givers = seats.select("id", F.pmod(F.xxhash64("team"), "n_parts").alias("part"), "team")
+    givers = givers.repartition(n_tasks, *by_person).persist()
+    takers = seats.repartition(n_tasks, "team").persist()
+    each_part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))
+    layout = {"spark.sql.shuffle.partitions": n_tasks, "spark.sql.adaptive.enabled": "false"}
+    try:
+        with session_settings(people.sparkSession, layout):
+            for step in range(1, steps + 1):
+                offers = scores.withColumn("part", each_part).hint("shuffle_hash")
+                pot = F.sum(F.col("score") / F.col("strength")).alias("pot")
+                pots = givers.join(offers, by_person).groupBy("team").agg(pot).hint("shuffle_hash")
+                received = F.sum(F.col("n_articles") * F.col("pot"))
+                scores = takers.join(pots, "team").groupBy("id").agg(
+                    F.max("strength").alias("strength"),
+                    F.max("n_parts").alias("n_parts"),
+                    (1 - damping + damping * received).alias("score"),
+                )
+                if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
+                    scores = materialize(scores, "scores")
+    finally:
+        givers.unpersist()
+        takers.unpersist()
+    return scores.select("id", "score")
+
+
 def propagate_publisher_country(articles: DataFrame, countries: DataFrame) -> DataFrame:
     """Give publishers with a generic host ending the country for which their authors also write.
 
@@ -105,52 +134,63 @@ def _teams(articles: DataFrame, *keep: str) -> DataFrame:
 def _numbered_network(articles: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The persons and their team memberships, with numbers for persons (``id``) and teams.
 
-    A person's ``strength`` is the total weight of their links. Persons are numbered along their
-    largest team, so that the members of a team tend to have neighbouring numbers.
+    A person's ``strength`` is the total weight of their links, and persons of exactly the same
+    teams share a ``circle``. Persons are numbered along their largest team, so that the members of
+    a team tend to have neighbouring numbers.
     """
-    teams = (
-        _teams(articles, "article_id")
-        .distinct()
-        .groupBy("members")
-        .agg(F.min("article_id").alias("team"), F.count("*").alias("n_articles"))
-        .withColumn("n_others", F.size("members") - 1)
-    )
-    named = materialize(
-        teams.select("team", "n_articles", "n_others", F.explode("members").alias("person")),
-        "teams",
-    )
+    teams = count_by(_teams(articles, "article_id").distinct(), "members", into="n_articles")
+    numbering = {"team": F.monotonically_increasing_id(), "n_others": F.size("members") - 1}
+    named = teams.withColumns(numbering).withColumn("person", F.explode("members")).drop("members")
+    named = materialize(named, "teams")
+    circle = [F.bit_xor(F.xxhash64(F.lit(half), "team")) for half in range(2)]
     people = materialize(
         named.groupBy("person")
         .agg(
             F.sum(F.col("n_articles") * F.col("n_others")).alias("strength"),
+            F.sum("n_articles").alias("n_articles"),
             F.count("*").alias("n_teams"),
             F.max(F.struct("n_others", "team")).alias("largest"),
+            F.struct(*circle).alias("circle"),
         )
         .repartition("largest")
-        .sortWithinPartitions("largest", "person")
+        .sortWithinPartitions("largest", "circle", "person")
         .withColumn("id", F.monotonically_increasing_id()),
         "people",
     )
-    memberships = lookup(named, people.select("person", "id", "n_teams"), "person")
-    return people, materialize(memberships.select("id", "n_teams", "team", "n_articles"), "teams")
+    memberships = lookup(named, people.select("person", "id"), "person")
+    return people, materialize(memberships.select("id", "team", "n_articles"), "teams")
 
 
 def _count_coauthors(people: DataFrame, memberships: DataFrame) -> DataFrame:
-    """The distinct co-authors of each ``id``.
+    """The distinct co-authors of each ``id``: their largest team, and those it lacks."""
+    beyond = (
+        _further_teams(people, memberships)
+        .groupBy("circle", "team", "word")
+        .agg(F.bit_or("bits").alias("further"))
+        .join(_bit_sets(memberships), ["team", "word"], "left")
+        .groupBy("circle")
+        .agg(F.sum(F.bit_count(F.expr("further & ~coalesce(bits, 0)"))).alias("n_beyond"))
+    )
+    n_coauthors = F.col("largest.n_others") + F.coalesce("n_beyond", F.lit(0))
+    return lookup(people, beyond, "circle", how="left").select(
+        "id", n_coauthors.alias("n_coauthors")
+    )
+
+
+def _further_teams(people: DataFrame, memberships: DataFrame) -> DataFrame:
+    """The bit sets of each circle's teams other than its largest, which is given as ``team``.
 
-    For a person of one team that is the team's size. For the others, the teams are bit sets over
-    the person numbers, united 64 persons at a time, so a hub's set is spread over many tasks.
+    One person speaks for a circle, so two large teams that overlap cost one set, not one each.
     """
-    bit_sets = memberships.groupBy("team", F.shiftright("id", 6).alias("word")).agg(
+    speakers = people.filter(F.col("n_teams") > 1).groupBy("circle")
+    speakers = speakers.agg(F.min("id").alias("id"), F.min("largest.team").alias("largest"))
+    others = lookup(memberships, speakers, "id").filter(F.col("team") != F.col("largest"))
+    sets = others.join(_bit_sets(memberships), "team")
+    return sets.select("circle", F.col("largest").alias("team"), "word", "bits")
+
+
+def _bit_sets(memberships: DataFrame) -> DataFrame:
+    """Each team's members as ``bits``, 64 person numbers to a ``word``."""
+    return memberships.groupBy("team", F.shiftright("id", 6).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, int(id % 64))")).alias("bits")
     )
-    of_several = (
-        memberships.filter(F.col("n_teams") > 1)
-        .join(bit_sets, "team")
-        .groupBy("id", "word")
-        .agg(F.bit_count(F.bit_or("bits")).alias("n"))
-        .groupBy("id")
-        .agg((F.sum("n") - 1).alias("n_coauthors"))
-    )
-    of_one = people.filter(F.col("n_teams") == 1)
-    return of_several.union(of_one.select("id", "largest.n_others"))

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from presslens.operators import graphs, joins, matching, sampling
+from presslens.operators import articles, graphs, joins, matching, networks, sampling
 from presslens.session import build_session, session_settings
 from tests import awkward
 from tests.support import given_tables, write_tables
@@ -41,6 +41,8 @@ def beyond_limits(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Itera
     monkeypatch.setattr(joins, "MIN_ROWS_PER_PIECE", 1)
     monkeypatch.setattr(matching, "MAX_BROADCAST_TERMS", 0)
     monkeypatch.setattr(graphs, "EDGES_PER_RUN", 1)
+    monkeypatch.setattr(networks, "SEATS_PER_TASK", 1)
+    monkeypatch.setattr(articles, "REPEAT_CELLS", 1)
     monkeypatch.setattr(sampling, "LOT_RANGES", 4)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

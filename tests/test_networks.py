@@ -4,12 +4,15 @@ import random
 from collections import Counter
 from itertools import count, pairwise, permutations
 
+import pytest
+
 from presslens.defaults import COUNTRIES
+from presslens.operators import networks
 from presslens.operators.graphs import connected_components
 from presslens.plans import authors, glossaries, publishers
 from presslens.sources.tables import literal_table
 from tests import plain
-from tests.support import assert_same_rows, table_rows
+from tests.support import articles, assert_same_rows, table_rows
 
 
 def test_components_of_a_long_chain_a_hub_and_loners(spark, beyond_limits):
@@ -77,3 +80,13 @@ def test_propagated_countries(spark, data_dir):
             break
     expected = [(host, *assigned.get(host, (None, None))) for host in generic | set(assigned)]
     assert_same_rows(publishers.propagate_publisher_country(spark, data_dir), expected)
+
+
+def test_large_overlapping_teams_are_counted_without_their_pairs(spark):
+    spans = [range(0, 3000), range(2000, 4000), range(2500, 4100)]
+    rows = articles(spark, [{"author": ";".join(f"p {n}" for n in span)} for span in spans])
+    assert networks._further_teams(*networks._numbered_network(rows)).count() < 200
+    found = networks.coauthor_centrality(rows, steps=2).collect()
+    degrees = Counter(row.n_coauthors for row in found)
+    assert degrees == {2999: 2000, 3999: 500, 4099: 500, 2099: 1000, 1599: 100}
+    assert sum(row.score for row in found) == pytest.approx(4100)
