@@ -2,13 +2,17 @@
 
 A source shard is a Parquet file, or a folder of them, named like ``2016_0000.parquet``. The corpus
 has one folder per year and shard, which a load replaces whole. So a load can be repeated, resumed
-at any shard or limited to a few, and it never doubles a row or touches another shard.
+at any shard or limited to a few, and it never doubles a row or touches another shard. Every
+column of a shard is stored with its own type, whether it is declared or not.
 """
 
 import logging
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,24 +21,32 @@ from pyspark.sql.types import StructType
 from presslens.defaults import STUDY_YEARS
 from presslens.operators.articles import having
 from presslens.operators.grouping import count_by
-from presslens.operators.joins import lookup
 from presslens.operators.manifests import full_manifest, sample_manifest, select_entries
 from presslens.sources import files, schemas
-from presslens.sources.corpus import BY_YEAR_AND_SHARD, read_articles, write_corpus
+from presslens.sources.corpus import (
+    BY_YEAR_AND_SHARD,
+    group_by_layout,
+    read_articles,
+    write_corpus,
+    year_folders,
+)
 from presslens.sources.listings import read_listings
-from presslens.sources.tables import literal_table
+from presslens.sources.tables import literal_table, save_table
 from presslens.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# Shards are committed in groups of this many, in manifest order, so a stop costs one group at most.
-SHARDS_PER_COMMIT = 1000
+# Shards are committed in small groups, some at a time, so a stop costs only those under way.
+SHARDS_PER_COMMIT = 8
+CONCURRENT_COMMITS = 4
 
 LOADED = "loaded"
 MISSING = "not in the source"
 NO_YEAR = "no year in its name"
 UNLISTED = "not in the listing"
 
+_WHOLE_SHARD = {"recursiveFileLookup": True}
+
 
 @dataclass(frozen=True)
 class Load:
@@ -69,27 +81,28 @@ class Load:
         return read_articles(self.outcomes.sparkSession, self.destination)
 
 
+@dataclass(frozen=True)
+class Pace:
+    """How many shards a load commits at once, and how many such groups it works on at a time."""
+
+    shards_per_commit: int = SHARDS_PER_COMMIT
+    concurrent_commits: int = CONCURRENT_COMMITS
+
+
 def ingest_full_corpus(
     spark: SparkSession,
     listing: str,
     source: str,
     destination: str,
     start: str | None = None,
-    only: DataFrame | None = None,
-    schema: StructType = schemas.ARTICLES,
+    pace: Pace = Pace(),
 ) -> Load:
-    """Load the shards of the full listing, each into the year with which its name starts.
+    """Load the shards of the full listing from the entry ``start`` on, or all of them.
 
-    ``start`` resumes at that manifest entry. ``only``, a table of ``file_name`` values, loads just
-    those shards instead, whatever ``start`` says.
+    An entry's file is its last path segment, and goes into the year with which the entry starts.
     """
-    entries = select_entries(full_manifest(read_listings(spark, listing)), only, start)
-    if only is not None:
-        requests = having(only, "file_name").select(F.col("file_name").alias("path")).distinct()
-        entries = requests.join(entries, "path", "left").withColumn(
-            "file_name", F.coalesce("file_name", "path")
-        )
-    return ingest_shards(entries, source, destination, schema)
+    entries = select_entries(full_manifest(read_listings(spark, listing)), start=start)
+    return ingest_shards(entries, source, destination, pace)
 
 
 def ingest_sample_corpus(
@@ -98,21 +111,54 @@ def ingest_sample_corpus(
     source: str,
     destination: str,
     years: Collection[int] = STUDY_YEARS,
-    schema: StructType = schemas.ARTICLES,
+    pace: Pace = Pace(),
 ) -> Load:
     """Load the shards of the per-year sample listings, each into the year it is listed for."""
     entries = sample_manifest(read_listings(spark, listing), years)
     in_order = entries.withColumn("pos", F.col("partition_year"))
-    return ingest_shards(in_order, source, destination, schema)
+    return ingest_shards(in_order, source, destination, pace)
 
 
-def ingest_shards(
-    entries: DataFrame, source: str, destination: str, schema: StructType = schemas.ARTICLES
+def reload_shards(
+    spark: SparkSession,
+    listing: str,
+    source: str,
+    destination: str,
+    start: str | None = None,
+    only: DataFrame | None = None,
+    pace: Pace = Pace(),
 ) -> Load:
-    """Load ``pos, file_name, partition_year`` entries, going on past those that cannot be served.
+    """Replace shards of a corpus: those listed from ``start`` on, or else the listed of ``only``.
 
-    ``schema`` declares the columns to copy.
+    ``only`` is a table of ``file_name`` values and overrides ``start``. A shard is reloaded if its
+    name equals a whole entry. It replaces its stored copy in whichever year that lies, and further
+    copies are emptied. A new shard goes to the year in its name or else the first year of its rows.
     """
+    entries = select_entries(full_manifest(read_listings(spark, listing)), only, start)
+    if only is not None:
+        requests = having(only, "file_name").select(F.col("file_name").alias("path")).distinct()
+        entries = requests.join(entries, "path", "left")
+    files.make_folder(spark, destination)
+    copies, offered = _stored_copies(spark, destination), set(files.list_names(spark, source))
+
+    placed = {}
+    for name, pos, year in entries.groupBy("path").min("pos", "partition_year").toLocalIterator():
+        if name in copies and year not in copies[name]:
+            year = min(copies[name])
+        elif year is None and pos is not None and name in offered:
+            year = _year_of_rows(spark, source, name)
+        placed[name] = (pos, name, year)
+    plan = literal_table(spark, placed.values(), "pos int, file_name string, partition_year int")
+    load = ingest_shards(plan, source, destination, pace)
+
+    for pos, name, year in (placed[name] for name in placed.keys() & copies.keys() & offered):
+        for other_year in copies[name].keys() - {year} if pos is not None else ():
+            save_table(literal_table(spark, [], "article_id long"), copies[name][other_year])
+    return load
+
+
+def ingest_shards(entries: DataFrame, source: str, destination: str, pace: Pace = Pace()) -> Load:
+    """Load ``pos, file_name, partition_year`` entries, going on past any that cannot be served."""
     spark = entries.sparkSession
     names = [(name, True) for name in files.list_names(spark, source)]
     offered = literal_table(spark, names, "shard string, found boolean")
@@ -130,9 +176,10 @@ def ingest_shards(
         "ingest-plan",
     )
     files.make_folder(spark, destination)
-    for group in batched(_loadable(plan), SHARDS_PER_COMMIT):
-        write_corpus(_read_shards(spark, source, group, schema), destination)
-        log.info("stored %d shards, from %s to %s", len(group), group[0][1], group[-1][1])
+    groups = list(batched(_loadable(plan), pace.shards_per_commit))
+    with ThreadPoolExecutor(pace.concurrent_commits) as pool:
+        for group, _ in zip(groups, pool.map(partial(_commit, spark, source, destination), groups)):
+            log.info("stored all shards up to %s", group[-1][1])
     return Load(destination, plan.drop("pos"))
 
 
@@ -145,15 +192,41 @@ def _loadable(plan: DataFrame) -> Iterator[tuple[int, str]]:
             log.warning("skipping %s: %s", entry.shard, entry.outcome)
 
 
-def _read_shards(
-    spark: SparkSession, source: str, group: Collection[tuple[int, str]], schema: StructType
-) -> DataFrame:
-    """The rows of some source shards, in one scan, with the year and shard they are to go to."""
-    paths = {files.join(source, files.escape_glob(name)) for _, name in group}
-    rows = (
-        spark.read.schema(schema)
-        .parquet(*sorted(paths), recursiveFileLookup=True)
-        .withColumn("shard", files.entry_of_row(spark, source))
-        .drop("partition_year")
-    )
-    return lookup(rows, literal_table(spark, group, "partition_year int, shard string"), "shard")
+def _commit(
+    spark: SparkSession, source: str, destination: str, group: Sequence[tuple[int, str]]
+) -> None:
+    """Copy some shards to their years, in one scan unless their column types disagree."""
+
+    def merge(names: Sequence[str]) -> StructType:
+        return spark.read.parquet(*_paths(source, names), **_WHOLE_SHARD, mergeSchema=True).schema
+
+    years = F.broadcast(literal_table(spark, group, "partition_year int, shard string"))
+    for names, found in group_by_layout(sorted({name for _, name in group}), merge):
+        columns = {field.name: field for field in [*schemas.ARTICLES, *found]}
+        rows = (
+            spark.read.schema(StructType(list(columns.values())))
+            .parquet(*_paths(source, names), **_WHOLE_SHARD)
+            .withColumn("shard", files.entry_of_row(spark, source))
+            .drop("partition_year")
+        )
+        write_corpus(rows.join(years, "shard"), destination)
+
+
+def _paths(source: str, names: Sequence[str]) -> list[str]:
+    return [files.join(source, files.escape_glob(name)) for name in names]
+
+
+def _stored_copies(spark: SparkSession, corpus: str) -> dict[str, dict[int, str]]:
+    """The folder of each stored shard in each year that has it, from a listing per year."""
+    copies: dict[str, dict[int, str]] = {}
+    for folder, year in year_folders(spark, corpus).items():
+        for name in files.list_names(spark, files.join(corpus, folder)):
+            if name.startswith("shard="):
+                shard = unquote(name.removeprefix("shard="))
+                copies.setdefault(shard, {})[year] = files.join(corpus, folder, name)
+    return copies
+
+
+def _year_of_rows(spark: SparkSession, source: str, name: str) -> int | None:
+    rows = spark.read.schema(schemas.ARTICLES).parquet(*_paths(source, [name]), **_WHOLE_SHARD)
+    return rows.agg(F.coalesce(F.min("partition_year"), F.min(F.year("crawled_at")))).first()[0]

@@ -1,4 +1,7 @@
-"""The six study reports, each from a corpus folder and side-input files to CSV."""
+"""The six study reports, each from a corpus folder and side-input files to CSV.
+
+Years may differ in their columns, and may hold the publication date as text or as a date.
+"""
 
 import logging
 from collections.abc import Mapping, Sequence
@@ -9,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from presslens.defaults import STUDY_YEARS
 from presslens.operators import bylines, names, patterns, publishers, volume
 from presslens.sources import files
-from presslens.sources.corpus import merged_schema, read_articles, year_folders
+from presslens.sources.corpus import merged_schema, read_drifting, year_folders
 from presslens.sources.csv_files import read_lexicon, read_names, write_csv
 from presslens.sources.tables import describe_schema
 from presslens.sources.workspace import materialize
@@ -41,7 +44,7 @@ def monthly_language_counts(
     first_year = sorted(year_folders(spark, corpus, years).values())[:1]
     schema = merged_schema(spark, corpus, first_year)
     log.info("merged schema of %s in %s: %s", first_year, corpus, schema.simpleString())
-    counts = volume.monthly_language_counts(read_articles(spark, corpus, years))
+    counts = volume.monthly_language_counts(read_drifting(spark, corpus, years))
     return Report(counts, {"schema": describe_schema(spark, schema)}).save(output)
 
 
@@ -54,7 +57,7 @@ def top_countries_per_year(
     output: str | None = None,
 ) -> Report:
     """The ``k`` publisher countries with most articles in each publication year."""
-    articles = read_articles(spark, corpus, years)
+    articles = read_drifting(spark, corpus, years)
     return Report(publishers.top_countries_per_year(articles, countries, k)).save(output)
 
 
@@ -68,7 +71,7 @@ def topic_counts(
     literal: bool = False,
 ) -> Report:
     """Articles that mention a term of the lexicon, per folder year and language."""
-    articles, lexicon = read_articles(spark, corpus, years), read_lexicon(spark, lexicon_file)
+    articles, lexicon = read_drifting(spark, corpus, years), read_lexicon(spark, lexicon_file)
     counts = patterns.topic_counts(articles, lexicon, unicode_case, literal)
     return Report(materialize(counts, "topic-counts")).save(output)
 
@@ -87,7 +90,7 @@ def byline_gender_report(
     ``normalize_first`` to count it once. The details are the dictionary's ``schema``, the bylines
     before and after matching (``coverage``), the ``matched`` bylines and the ``unmatched`` names.
     """
-    articles, dictionary = read_articles(spark, corpus, years), read_names(spark, names_file)
+    articles, dictionary = read_drifting(spark, corpus, years), read_names(spark, names_file)
     yearly = materialize(names.yearly_first_names(articles), "first-names")
     labels = materialize(names.name_labels(dictionary, normalize_first), "labels")
     details = {
@@ -108,7 +111,7 @@ def gender_ratio_by_country(
     output: str | None = None,
 ) -> Report:
     """Male and female bylines per country, with the ``labels`` found and a ``wide`` table."""
-    articles, dictionary = read_articles(spark, corpus, years), read_names(spark, names_file)
+    articles, dictionary = read_drifting(spark, corpus, years), read_names(spark, names_file)
     counts = bylines.gender_counts_by_country(articles, dictionary, countries)
     counts = materialize(counts, "label-counts")
     details = {"labels": bylines.distinct_labels(counts), "wide": bylines.pivot_labels(counts)}
@@ -125,6 +128,6 @@ def gender_ratio_matrix(
     repair_dates: bool = False,
 ) -> Report:
     """The male-to-female byline ratio by country and publication year."""
-    articles, dictionary = read_articles(spark, corpus, years), read_names(spark, names_file)
+    articles, dictionary = read_drifting(spark, corpus, years), read_names(spark, names_file)
     matrix = bylines.gender_ratio_matrix(articles, dictionary, countries, years, repair_dates)
     return Report(matrix).save(output)

@@ -7,17 +7,25 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DateType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from presslens.defaults import STUDY_YEARS
 from presslens.functions.numbers import or_zero
-from presslens.jobs import reports
+from presslens.jobs import ingest, reports
 from presslens.sources import files, schemas
-from presslens.sources.corpus import merged_schema, union_all, year_folders
+from presslens.sources.corpus import union_all, year_layouts
 from presslens.sources.csv_files import read_countries, read_csv, read_names
 
 log = logging.getLogger(__name__)
 
+_DATE_TYPES = (DateType(), TimestampNTZType())
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -111,6 +119,25 @@ def run_reports(
     return union_all(summaries)
 
 
+def study_from_shards(
+    spark: SparkSession,
+    listing: str,
+    source: str,
+    inputs: Inputs,
+    output: str,
+    start: str | None = None,
+) -> DataFrame:
+    """Load the listed shards from ``source`` into ``inputs.corpus``, then run all reports on it.
+
+    Returns what :func:`run_reports` does. The reports are always made anew, since the load may have
+    changed the corpus. A stopped run may be repeated, or resumed at the shard ``start``.
+    """
+    for side_input in sorted({side for recipe in _RECIPES.values() for side in recipe.side_inputs}):
+        _check_side_input(spark, side_input, getattr(inputs, side_input))
+    ingest.ingest_full_corpus(spark, listing, source, inputs.corpus, start)
+    return run_reports(spark, inputs, output, redo=True)
+
+
 def check_inputs(spark: SparkSession, inputs: Inputs, names: Sequence[str] = REPORTS) -> None:
     """Raise if the named reports could not run, reading only file headers and footers."""
     if not names or set(names) - set(REPORTS):
@@ -118,13 +145,17 @@ def check_inputs(spark: SparkSession, inputs: Inputs, names: Sequence[str] = REP
     recipes = [_RECIPES[name] for name in names]
     for side_input in sorted({side for recipe in recipes for side in recipe.side_inputs}):
         _check_side_input(spark, side_input, getattr(inputs, side_input))
-    if year_folders(spark, inputs.corpus, inputs.years):
+    if layouts := year_layouts(spark, inputs.corpus, inputs.years):
         columns = sorted({column for recipe in recipes for column in recipe.columns})
-        schemas.require_columns(
-            merged_schema(spark, inputs.corpus, inputs.years),
-            [schemas.ARTICLES[column] for column in columns],
-            f"corpus {inputs.corpus}",
-        )
+        needed = [schemas.ARTICLES[column] for column in columns]
+        # A date reads as its text. A column that only some years have is null in the others.
+        stored = [
+            StructField(field.name, StringType()) if field.dataType in _DATE_TYPES else field
+            for _, layout in layouts
+            for field in layout
+        ]
+        stored.sort(key=lambda field: field.dataType != StringType())
+        schemas.require_columns(StructType(stored), needed, f"corpus {inputs.corpus}")
 
 
 def _check_side_input(spark: SparkSession, kind: str, path: str | None) -> None:

@@ -6,9 +6,10 @@ readers take ``partition_year`` from that name and never list the folders of oth
 
 import logging
 import re
-from collections.abc import Collection, Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Collection, Iterable, Sequence
+from functools import partial, reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -88,15 +89,40 @@ def read_drifting(
     years: Collection[int] | None = None,
     schema: StructType = schemas.ARTICLES,
 ) -> DataFrame:
-    """Read years whose column types differ, which a single scan cannot, into one schema."""
-    years_by_layout: dict[tuple, list[int]] = {}
-    for year in sorted(set(year_folders(spark, root, years).values())):
-        years_by_layout.setdefault(tuple(merged_schema(spark, root, [year])), []).append(year)
-    scans = [
-        conform(read_articles(spark, root, alike, schema=StructType(list(layout))), schema)
-        for layout, alike in years_by_layout.items()
-    ]
-    return union_all(scans) if scans else literal_table(spark, [], schema)
+    """Read years whose column types may differ into one schema, with one scan per layout."""
+    layouts = year_layouts(spark, root, years)
+    types = {field.name: field.dataType for field in schema}
+    stored = [field for _, layout in layouts for field in layout]
+    if all(types.get(field.name, field.dataType) == field.dataType for field in stored):
+        return read_articles(spark, root, years, schema=schema)
+    return union_all(
+        conform(read_articles(spark, root, alike, schema=layout), schema)
+        for alike, layout in layouts
+    )
+
+
+def year_layouts(
+    spark: SparkSession, root: str, years: Collection[int] | None = None
+) -> list[tuple[list[int], StructType]]:
+    """The given years in groups that one scan can read, each with its merged schema."""
+    present = sorted(set(year_folders(spark, root, years).values()))
+    return group_by_layout(present, partial(merged_schema, spark, root))
+
+
+def group_by_layout[T](
+    parts: Sequence[T], merge: Callable[[Sequence[T]], StructType]
+) -> list[tuple[list[T], StructType]]:
+    """Group parts of a data set by their merged schema, halving them where types disagree."""
+    try:
+        return [(list(parts), merge(parts))] if parts else []
+    except Py4JJavaError as error:
+        if len(parts) == 1 or "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+    groups: dict[StructType, list[T]] = {}
+    for half in (parts[: len(parts) // 2], parts[len(parts) // 2 :]):
+        for alike, layout in group_by_layout(half, merge):
+            groups.setdefault(layout, []).extend(alike)
+    return [(alike, layout) for layout, alike in groups.items()]
 
 
 def conform(frame: DataFrame, schema: StructType) -> DataFrame:

@@ -7,6 +7,7 @@ and a quoted empty field is the empty text.
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from presslens.sources import files, schemas
@@ -31,7 +32,8 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV file or folder with a header line.
 
-    Without a schema every column is text, unless ``infer_types`` spends a pass on guessing.
+    Without a schema every column is text, unless ``infer_types`` spends a pass on guessing. A file
+    that is too large for one task is read by several, unless it has line breaks within values.
     """
     return spark.read.csv(
         path,
@@ -41,12 +43,22 @@ def read_csv(
         quote=quote,
         escape=quote,
         charToEscapeQuoteEscaping=quote,
-        multiLine=True,
+        multiLine=not _is_worth_splitting(spark, path, quote),
         nullValue=_UNUSED_NULL_TEXT,
         enforceSchema=schema is not None,
     )
 
 
+def _is_worth_splitting(spark: SparkSession, path: str, quote: str) -> bool:
+    """Whether the input is larger than a partition, and every line of it is a whole record."""
+    lines = spark.read.text(path)
+    limit = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if lines._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit:
+        return False
+    n_quotes = F.length("value") - F.length(F.replace("value", F.lit(quote)))
+    return lines.filter(n_quotes % 2 == 1).count() == 0
+
+
 def write_csv(frame: DataFrame, path: str, quote: str = '"') -> None:
     """Write a folder of CSV files with header lines, replacing an earlier one."""
     files.require_replaceable(frame.sparkSession, path)

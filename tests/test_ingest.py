@@ -1,8 +1,11 @@
 """Loading shards: what lands where, what is reported, and what a stop or a rerun does."""
 
 import json
+from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from presslens.jobs import ingest
@@ -35,17 +38,16 @@ def test_a_full_load_stores_listed_shards_once_and_reports_the_rest(spark, paths
     assert read_articles(spark, paths[2]).count() == 6
 
 
-def test_a_stopped_load_resumes_by_position_and_leaves_earlier_shards(spark, paths, monkeypatch):
-    monkeypatch.setattr(ingest, "SHARDS_PER_COMMIT", 1)
+def test_a_stopped_load_resumes_by_position_and_leaves_earlier_shards(spark, paths):
     with stopping_at(ingest, "write_corpus", call=2):
-        ingest.ingest_full_corpus(spark, *paths)
-    finished = file_versions(Path(paths[2]))
+        ingest.ingest_full_corpus(spark, *paths, pace=ingest.Pace(1, 1))
+    finished = file_versions(Path(paths[2], "partition_year=2017", f"shard={B}"))
     # A made-up leftover of the shard that was being written.
     torn = Path(paths[2], "partition_year=2016", f"shard={A}", "part-torn.parquet")
     torn.parent.mkdir(parents=True)
     torn.write_text("PAR1")
 
-    load = ingest.ingest_full_corpus(spark, *paths, start=A)
+    load = ingest.reload_shards(spark, *paths, start=A)
     assert rows_of(load.inventory()) == [(A, 2, 2, True), (B, 2, 2, False), (C, 2, 2, True)]
     assert finished and finished.items() <= file_versions(Path(paths[2])).items()
 
@@ -58,7 +60,7 @@ def test_a_request_list_overrides_the_start_and_replaces_shards_whole(spark, pat
     ingest.ingest_full_corpus(spark, *paths)
     write_articles(Path(paths[1], B, "part-0.parquet"), [{"author": None}])
     requests = frame(spark, "reload_requests", zip([B, B, None, A.upper(), "2018_0000.parquet"]))
-    load = ingest.ingest_full_corpus(spark, *paths, start=C, only=requests)
+    load = ingest.reload_shards(spark, *paths, start=C, only=requests)
     assert rows_of(load.inventory()) == [(A, 2, 2, False), (B, 1, 0, True), (C, 2, 2, False)]
     assert rows_of(load.problems().drop("partition_year")) == [
         (A.upper(), ingest.UNLISTED),
@@ -71,3 +73,58 @@ def test_a_sample_shard_goes_to_every_year_that_lists_it(spark, paths, tmp_path)
         (tmp_path / f"{year}.json").write_text(json.dumps([f"https://host.invalid/{A}"] * 2))
     load = ingest.ingest_sample_corpus(spark, f"{tmp_path}/*.json", *paths[1:])
     assert rows_of(load.landed()) == [(2020, A, 2), (2021, A, 2)]
+
+
+def list_shards(listing: str, names: list[str]) -> None:
+    Path(listing).write_text(json.dumps([{"rfilename": name} for name in names]))
+
+
+@pytest.mark.parametrize("by_request", [False, True])
+def test_a_reload_goes_by_whole_entries_and_leaves_each_shard_in_one_year(spark, paths, by_request):
+    nested, moved = "2020_0007.parquet", "2018_0001.parquet"
+    entries = ["extra.parquet", f"2021/{nested}", "split.parquet", moved, "new.parquet"]
+    list_shards(paths[0], entries)
+    stored = {"extra.parquet": [2019], nested: [2020], "split.parquet": [2016, 2017], moved: [2022]}
+    for name in [*stored, "new.parquet"]:
+        write_articles(Path(paths[1], name), [{"partition_year": 2023}] * 3)
+        for year in stored.get(name, []):
+            folder = Path(paths[2], f"partition_year={year}", f"shard={name}")
+            write_articles(folder / "part-0.parquet", [{}] * 2, drop=["shard", "partition_year"])
+
+    only = frame(spark, "reload_requests", zip(entries)) if by_request else None
+    load = ingest.reload_shards(spark, *paths, start="extra.parquet", only=only)
+    years = dict(read_articles(spark, paths[2]).select("shard", "partition_year").collect())
+    assert [
+        (name, n, reloaded, years[name]) for name, n, _, reloaded in rows_of(load.inventory())
+    ] == [
+        (moved, 3, True, 2022),
+        (nested, 2, False, 2020),
+        ("extra.parquet", 3, True, 2019),
+        ("new.parquet", 3, True, 2023),
+        ("split.parquet", 3, True, 2016),
+    ]
+
+
+def test_a_stopped_load_of_many_shards_keeps_the_finished_ones(spark, paths):
+    names = [f"2020_{number:04}.parquet" for number in range(70)]
+    list_shards(paths[0], names)
+    for name in names:
+        write_articles(Path(paths[1], name), [{}])
+    with stopping_at(ingest, "write_corpus", call=4):
+        ingest.ingest_full_corpus(spark, *paths)
+    assert 24 <= read_articles(spark, paths[2]).count() < 70
+    landed = ingest.ingest_full_corpus(spark, *paths).landed()
+    assert rows_of(landed) == [(2020, name, 1) for name in names]
+
+
+def test_undeclared_columns_and_other_types_are_stored_as_they_are(spark, paths):
+    shards = {
+        A: {"published_date": [date(2016, 1, 2)], "rank": [1.5]},
+        C: {"published_date": ["soon"], "tags": [["a", "b"]]},
+    }
+    for name, columns in shards.items():
+        pq.write_table(pa.table(columns), Path(paths[1], name))
+    ingest.ingest_full_corpus(spark, *paths)
+    stored = [pq.ParquetFile(file).read().to_pydict() for file in file_versions(Path(paths[2]))]
+    for columns in shards.values():
+        assert sum(columns.items() <= table.items() for table in stored) == 1

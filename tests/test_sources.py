@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from presslens.operators import inventory
+from presslens.session import session_settings
 from presslens.sources import corpus, csv_files, files, workspace
 from presslens.sources.listings import read_listings
 from presslens.sources.schemas import SchemaError
@@ -164,3 +165,16 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+@pytest.mark.parametrize(("odd_name", "is_split"), [('a, "b"', True), ("two\nlines", False)])
+def test_a_large_dictionary_is_read_in_parallel_unless_values_span_lines(
+    spark, tmp_path, odd_name, is_split
+):
+    names = [f"name {number}" for number in range(500)] + [odd_name, ""]
+    quoted = "".join('"{}",\n'.format(name.replace('"', '""')) for name in names)
+    (tmp_path / "names.csv").write_text(f"name,gender\n{quoted}")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        found = csv_files.read_csv(spark, str(tmp_path / "names.csv"))
+        assert rows_of(found) == sorted((name, None) for name in names)
+        assert (found.select(F.spark_partition_id()).distinct().count() > 1) == is_split
