@@ -16,6 +16,7 @@ from presslens.sources.tables import read_pages, save_table
 from presslens.sources.workspace import materialize
 
 _LEXICON_TABLE = "language string, term string, n_docs long, status string"
+_TERM_SOURCES = "language string, term string, doc_id long"
 
 
 def prepare_names(spark: SparkSession, dictionaries: Mapping[str, str], output: str) -> DataFrame:
@@ -44,13 +45,14 @@ def extract_glossary(
 def merge_glossary_into_lexicon(pages: DataFrame, lexicon: DataFrame, store: str) -> DataFrame:
     """Merge the glossaries' terms into the lexicon ``table`` of a store, and export it to ``csv``.
 
-    ``lexicon`` is the hand-kept list with which the first merge starts the table.
+    The store also keeps the ``sources`` of every term: the hand-kept ``lexicon`` and each document
+    that lists it. Merges in any number of steps therefore end like one merge of all their inputs.
     """
+    sources = SnapshotTable(pages.sparkSession, files.join(store, "sources"), _TERM_SOURCES)
+    arrived = glossary.term_sources(lexicon, glossary.extract_glossary(pages))
+    sources.publish(sources.read().unionByName(arrived).distinct(), (sources.progress() or 0) + 1)
     table = SnapshotTable(pages.sparkSession, files.join(store, "table"), _LEXICON_TABLE)
-    if table.progress() is None:
-        table.publish(glossary.curated_terms(lexicon), progress=0)
-    merged = glossary.merge_entries(table.read(), glossary.extract_glossary(pages))
-    table.publish(merged, progress=table.progress() + 1)
+    table.publish(glossary.merged_lexicon(sources.read()), sources.progress())
     write_lexicon(table.read(), files.join(store, "csv"))
     return table.read()
 

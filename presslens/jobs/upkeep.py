@@ -14,7 +14,7 @@ from presslens.operators.volume import count_months
 from presslens.sources import files, schemas
 from presslens.sources.corpus import BY_YEAR, read_articles, replace_corpus, write_corpus
 from presslens.sources.csv_files import write_csv
-from presslens.sources.snapshots import SnapshotTable
+from presslens.sources.snapshots import BucketedTable
 from presslens.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -58,34 +58,33 @@ def reconcile_shards(
     return shards
 
 
-def page_index(spark: SparkSession, store: str) -> SnapshotTable:
-    """The table that :func:`merge_delivery` keeps: the latest crawl of each ``url``."""
-    return SnapshotTable(spark, files.join(store, "pages"), _PAGE_INDEX)
+def page_index(spark: SparkSession, store: str) -> BucketedTable:
+    """The table that :func:`upsert_latest_articles` keeps: the latest crawl of each ``url``."""
+    root = files.join(store, "pages")
+    return BucketedTable(spark, root, _PAGE_INDEX, "url", records.latest_per_url)
 
 
-def merge_delivery(delivery: DataFrame, name: str, store: str) -> None:
-    """Upsert a delivery into the page index, unless one of that name has been merged before.
+def upsert_latest_articles(articles: DataFrame, store: str) -> DataFrame:
+    """Merge each folder year into the page index as a delivery of its own, and return the index.
 
-    Rows without a url go to ``quarantine/delivery=<name>``. The index names the winning record and
-    leaves its text in the corpus, so a merge moves narrow rows only.
+    A delivery is known by a digest of its records, so a restart skips the finished ones while a
+    year that has changed since is merged again. Rows without a url go to
+    ``quarantine/delivery=<year>``. The index names the winning record and leaves its text in the
+    corpus, so a merge moves narrow rows only.
     """
-    index = page_index(delivery.sparkSession, store)
+    index = page_index(articles.sparkSession, store)
     merged = index.progress() or []
-    if name in merged:
-        log.info("skipping delivery %s, which is merged", name)
-        return
-    homeless = delivery.filter(F.col("url").isNull()).withColumn("delivery", F.lit(name))
-    write_corpus(homeless, files.join(store, "quarantine"), ["delivery"])
-    candidates = index.read().unionByName(records.crawl_index(having(delivery, "url")))
-    index.publish(records.latest_per_url(candidates), [*merged, name])
-
-
-def upsert_latest_articles(articles: DataFrame, store: str) -> DataFrame:
-    """Merge each folder year into the page index as a delivery of its own, and return the index."""
-    (years,) = articles.agg(F.collect_set("partition_year")).first()
-    for year in sorted(years):
-        merge_delivery(articles.filter(F.col("partition_year") == year), str(year), store)
-    return page_index(articles.sparkSession, store).read()
+    content = F.xxhash64("article_id", "url", "crawled_at", "author").cast("decimal(38, 0)")
+    for year, digest in sorted(articles.groupBy("partition_year").agg(F.sum(content)).collect()):
+        if (name := f"{year}:{digest}") in merged:
+            log.info("skipping the delivery of %s, which is merged", year)
+            continue
+        delivery = articles.filter(F.col("partition_year") == year)
+        homeless = delivery.filter(F.col("url").isNull()).withColumn("delivery", F.lit(year))
+        write_corpus(homeless, files.join(store, "quarantine"), ["delivery"])
+        merged.append(name)
+        index.merge(records.crawl_index(having(delivery, "url")), merged)
+    return index.read()
 
 
 def store_monthly_counts(articles: DataFrame, store: str) -> None:

@@ -41,33 +41,26 @@ def as_lexicon(entries: DataFrame) -> DataFrame:
 
 
 def curated_terms(lexicon: DataFrame) -> DataFrame:
-    """A hand-kept lexicon as ``language, term, n_docs, status``, before any glossary is merged."""
-    terms = lexicon_terms(lexicon).filter(F.col("language") != "").select("language", "term")
-    return terms.distinct().withColumns({"n_docs": F.lit(0).cast("long"), "status": F.lit("kept")})
+    """The distinct ``language, term`` of a hand-kept lexicon."""
+    terms = lexicon_terms(lexicon).filter(F.col("language") != "")
+    return terms.select("language", "term").distinct()
 
 
-def merge_entries(known: DataFrame, entries: DataFrame) -> DataFrame:
-    """Merge glossary entries into :func:`curated_terms` or into the result of an earlier merge.
+def term_sources(lexicon: DataFrame, entries: DataFrame) -> DataFrame:
+    """``language, term, doc_id`` for each glossary entry, and with a null id for a curated term."""
+    listed = lexicon_terms(as_lexicon(entries)).select("language", "term", "doc_id")
+    return listed.unionByName(curated_terms(lexicon), allowMissingColumns=True)
 
-    ``n_docs`` becomes the number of documents that list the term. ``status`` is ``kept`` for a
-    curated term that no glossary lists, ``confirmed`` for one that is listed, else ``added``.
+
+def merged_lexicon(sources: DataFrame) -> DataFrame:
+    """Sum up distinct :func:`term_sources` as ``language, term, n_docs, status``.
+
+    ``status`` is ``kept`` for a curated term that no glossary lists, ``confirmed`` for one that is
+    listed, else ``added``.
     """
-    support = (
-        lexicon_terms(as_lexicon(entries))
-        .groupBy("language", "term")
-        .agg(F.count_distinct("doc_id").alias("listed_by"))
-    )
-    status = (
-        F.when(F.col("listed_by").isNull(), F.col("status"))
-        .when(F.col("status").isin("kept", "confirmed"), "confirmed")
-        .otherwise("added")
-    )
-    return known.join(support, ["language", "term"], "full").select(
-        "language",
-        "term",
-        F.coalesce("listed_by", "n_docs").alias("n_docs"),
-        status.alias("status"),
-    )
+    n_docs = F.count("doc_id")
+    status = F.when(n_docs == 0, "kept").when(n_docs < F.count("*"), "confirmed").otherwise("added")
+    return sources.groupBy("language", "term").agg(n_docs.alias("n_docs"), status.alias("status"))
 
 
 def missing_translations(entries: DataFrame, lexicon: DataFrame) -> DataFrame:

@@ -81,9 +81,14 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
 
 def entry_of_row(spark: SparkSession, folder: str) -> Column:
     """For rows of a file scan: the name of the entry of ``folder`` that each row came from."""
+    return F.substring_index(path_of_row(spark, folder), "/", 1)
+
+
+def path_of_row(spark: SparkSession, folder: str) -> Column:
+    """For rows of a file scan: the path below ``folder`` of the file that each row came from."""
     system, location = resolve(spark, folder)
     uri = system.makeQualified(location).toUri()
     prefix = (uri.getRawAuthority() or "") + uri.getRawPath().rstrip("/") + "/"
     path = F.col("_metadata.file_path")
-    encoded = F.substring_index(F.substr(path, F.instr(path, prefix) + len(prefix)), "/", 1)
+    encoded = F.substr(path, F.instr(path, prefix) + len(prefix))
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))

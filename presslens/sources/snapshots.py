@@ -1,13 +1,18 @@
-"""A Parquet table that is replaced as a whole and stays readable while that happens."""
+"""Parquet tables that change all at once and stay readable while that happens."""
 
 import json
+from collections.abc import Callable
+from itertools import count
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from presslens.sources import files
+from presslens.sources.corpus import write_corpus
 from presslens.sources.tables import literal_table
+from presslens.sources.workspace import materialize
 
 _SLOTS = 3
 
@@ -47,12 +52,103 @@ class SnapshotTable:
         files.write_marker(self._spark, self._marker(version), text)
 
     def _current(self) -> dict | None:
-        texts = [files.read_marker(self._spark, self._marker(slot)) for slot in range(_SLOTS)]
-        markers = [json.loads(text) for text in texts if text]
-        return max(markers, key=lambda marker: marker["version"], default=None)
+        return _newest(self._spark, self._marker)
 
     def _slot(self, version: int) -> str:
         return files.join(self._root, f"slot-{version % _SLOTS}")
 
     def _marker(self, version: int) -> str:
         return files.join(self._slot(version), "_published")
+
+
+class BucketedTable:
+    """A table that takes changes as deltas, so that a change costs about its own size.
+
+    ``combine`` reduces rows of the table's schema to fewer such rows, looking at one ``key`` at a
+    time, and must give the same result however they are grouped. Rows lie in buckets by a hash of
+    the key. A delta is written, sorted, into the buckets that it touches, and there takes in the
+    latest earlier deltas that are no larger. A bucket thus holds a logarithmic number of them.
+
+    As with :class:`SnapshotTable`, a change counts once its marker is written, it leaves the files
+    of the previous version alone, and there is one writer. The first change fixes ``n_buckets``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        key: str,
+        combine: Callable[[DataFrame], DataFrame],
+        n_buckets: int = 8,
+    ):
+        self._spark = spark
+        self._root = root
+        self._schema = StructType.fromDDL(schema)
+        self._key = key
+        self._combine = combine
+        self._n_buckets = n_buckets
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._combine(self._scan(dict(enumerate(self._current()["deltas"]))))
+
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """The current rows of some keys. No other bucket is listed or read."""
+        deltas = self._current()["deltas"]
+        touched = keys.select(self._bucket(len(deltas))).distinct().collect()
+        stored = self._scan({bucket: deltas[bucket] for (bucket,) in touched})
+        return self._combine(stored.join(keys.select(self._key), self._key, "left_semi"))
+
+    def progress(self) -> Any:
+        """What was recorded with the last change; ``None`` if there is none yet."""
+        return self._current()["progress"]
+
+    def merge(self, rows: DataFrame, progress: Any) -> None:
+        """Combine ``rows`` with those of the table."""
+        marker = self._current()
+        deltas, bucket = marker["deltas"], self._bucket(len(marker["deltas"]))
+        change = materialize(self._combine(rows).to(self._schema), "delta")
+        slots, absorbed = [0] * len(deltas), {}
+        for number, n_rows in change.groupBy(bucket).count().collect():
+            taken = {slot for slot, _ in deltas[number]}
+            slots[number] = next(slot for slot in count() if slot not in taken)
+            while deltas[number] and deltas[number][-1][1].bit_length() <= n_rows.bit_length():
+                absorbed.setdefault(number, []).append(deltas[number].pop())
+                n_rows += absorbed[number][-1][1]
+            deltas[number].append((slots[number], n_rows))
+        if absorbed:
+            change = self._combine(change.unionByName(self._scan(absorbed))).to(self._schema)
+        placed = change.withColumns({"bucket": bucket, "slot": F.lit(slots)[bucket]})
+        ordered = placed.hint("rebalance", "bucket").sortWithinPartitions(
+            "bucket", "slot", self._key
+        )
+        write_corpus(ordered, self._root, ["bucket", "slot"])
+        marker = {"version": marker["version"] + 1, "progress": progress, "deltas": deltas}
+        files.write_marker(self._spark, self._marker(marker["version"]), json.dumps(marker))
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self._key), n_buckets).cast("int")
+
+    def _scan(self, deltas: dict[int, list]) -> DataFrame:
+        paths = [
+            files.join(self._root, f"bucket={bucket}", f"slot={slot}")
+            for bucket, listed in deltas.items()
+            for slot, _ in listed
+        ]
+        if not paths:
+            return literal_table(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def _current(self) -> dict:
+        blank = {"version": -1, "progress": None, "deltas": [[] for _ in range(self._n_buckets)]}
+        return _newest(self._spark, self._marker) or blank
+
+    def _marker(self, version: int) -> str:
+        return files.join(self._root, f"_published-{version % _SLOTS}")
+
+
+def _newest(spark: SparkSession, marker_path: Callable[[int], str]) -> dict | None:
+    texts = [files.read_marker(spark, marker_path(slot)) for slot in range(_SLOTS)]
+    markers = [json.loads(text) for text in texts if text]
+    return max(markers, key=lambda marker: marker["version"], default=None)

@@ -1,13 +1,14 @@
 """What all streaming jobs share: the source, the checkpoint and the ways to run."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from presslens.functions.listings import shard_year
 from presslens.operators.grouping import merge_counts
+from presslens.session import session_settings
 from presslens.sources import files, schemas
 from presslens.sources.corpus import PARQUET_FILES
 from presslens.sources.snapshots import SnapshotTable
@@ -20,7 +21,8 @@ _ANY_FILE_AGE = "36500d"
 class ShardStream(ABC):
     """A job that reads the shards in ``inbox`` and keeps its results in ``store``.
 
-    Shards must appear in the inbox whole, as a rename makes them.
+    Shards must appear in the inbox whole, as a rename makes them. Rows that do not name their
+    ``shard`` and ``partition_year`` take them from the shard's name, or the year from its folder.
     """
 
     output_mode = "append"
@@ -53,7 +55,7 @@ class ShardStream(ABC):
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.transform(reader.parquet(self.inbox))
+            self.transform(self._with_origin(reader.parquet(self.inbox)))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.path("checkpoint"))
             .foreachBatch(self._handle)
@@ -73,6 +75,13 @@ class ShardStream(ABC):
         """A table of the store."""
         return BatchTable(self.spark, self.path(name), schema)
 
+    def _with_origin(self, articles: DataFrame) -> DataFrame:
+        path = files.path_of_row(self.spark, self.inbox)
+        shard = F.coalesce("shard", F.regexp_extract(path, r"([^/]*\.parquet)(?:/|$)", 1))
+        folder_year = F.regexp_extract(path, r"(?:^|[/=])([0-9]{4})/", 1).try_cast("int")
+        year = F.coalesce("partition_year", shard_year(shard), folder_year)
+        return articles.withColumns({"shard": shard, "partition_year": year})
+
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         with temporary_tables(self.spark):
             self.write_batch(batch, batch_id)
@@ -89,7 +98,8 @@ class SmallStateStream(ShardStream):
     def start(
         self, interval: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
-        with _setting(self.spark, "spark.sql.shuffle.partitions", self.state_partitions):
+        # A query copies the session's settings when it starts, so they can be put back right after.
+        with session_settings(self.spark, {"spark.sql.shuffle.partitions": self.state_partitions}):
             return super().start(interval, files_per_batch)
 
 
@@ -104,14 +114,3 @@ class BatchTable(SnapshotTable):
     def plus(self, counts: DataFrame, *keys: str) -> DataFrame:
         """The stored counts plus those of a batch: known keys grow, new ones are inserted."""
         return merge_counts([counts, self.read().select(counts.columns)], *keys)
-
-
-@contextmanager
-def _setting(spark: SparkSession, key: str, value: int) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they can be put back right after."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)

@@ -1,18 +1,25 @@
 """Jobs that watch the crawl itself: what is new, what is late, and when a site fell silent."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from presslens.functions.dates import hours_between
-from presslens.operators.articles import having
+from presslens.operators.articles import having, once_per_record
 from presslens.operators.joins import lookup
 from presslens.sources import files, schemas
 from presslens.sources.corpus import union_all, write_corpus
+from presslens.sources.snapshots import BucketedTable
+from presslens.sources.workspace import materialize
 from presslens.streaming.base import ShardStream
 
 WEEK_HOURS = 168
 
+_ID_RANGES = 32
+
 
 class BatchLog:
     """A table that grows by one set of ``batch=<n>`` folders per micro-batch.
@@ -69,100 +76,97 @@ class IngestShards(ShardStream):
 class NewUrls(ShardStream):
     """Records per crawl day, split into first crawls of a url and recrawls.
 
-    Two narrow logs hold the records seen and each url's earliest day. When an earlier crawl arrives
-    late, the day that had the url as new is corrected.
+    A narrow table, bucketed by url, holds the records seen. A batch reads and writes only the
+    buckets of its own urls. When an earlier crawl arrives late, the day that had the url as new is
+    corrected.
     """
 
-    def __init__(self, spark: SparkSession, inbox: str, store: str):
+    def __init__(self, spark: SparkSession, inbox: str, store: str, n_buckets: int = 16):
         super().__init__(spark, inbox, store)
-        self._records = BatchLog(
-            spark,
-            self.path("records"),
-            "article_id long, shard string, url string, day date, partition_year int",
-            "partition_year",
-        )
-        self._firsts = BatchLog(spark, self.path("firsts"), "url string, day date, displaced date")
+        seen = "url string, article_id long, day date"
+        self._seen = BucketedTable(spark, self.path("seen"), seen, "url", _distinct, n_buckets)
         self._days = self.table("report", "day date, n_new long, n_recrawls long")
 
     def transform(self, articles: DataFrame) -> DataFrame:
         day = F.col("crawled_at").cast("date").alias("day")
-        usable = having(articles, "url", "crawled_at")
-        return usable.select("article_id", "shard", "url", day, "partition_year")
+        return having(articles, "url", "crawled_at").select("url", "article_id", day)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self._days.holds(batch_id):
-            return
-        self._records.append(_unseen_records(batch, self._records.before(batch_id)), batch_id)
-        records = self._records.of(batch_id)
-        self._firsts.append(self._earlier_firsts(records, batch_id), batch_id)
-        firsts = self._firsts.of(batch_id)
-
-        def change(rows: DataFrame, day: str, new: int, recrawls: int) -> DataFrame:
-            return rows.select(day, F.lit(new), F.lit(recrawls)).toDF("day", "n_new", "n_recrawls")
-
-        changes = [
-            change(records, "day", new=0, recrawls=1),
-            change(firsts, "day", new=1, recrawls=-1),
-            change(having(firsts, "displaced"), "displaced", new=-1, recrawls=1),
-        ]
-        self._days.publish(self._days.plus(union_all(changes), "day"), batch_id)
+        # The report goes first: its changes can only be told while the batch is still unseen.
+        if not self._days.holds(batch_id):
+            self._days.publish(self._days.plus(self._changes(batch), "day"), batch_id)
+        if self._seen.progress() != batch_id:
+            self._seen.merge(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self._days.read()
 
-    def _earlier_firsts(self, records: DataFrame, batch_id: int) -> DataFrame:
-        """The urls that are new or now have an earlier ``day``, with the day ``displaced``."""
-        arrived = records.groupBy("url").agg(F.min("day").alias("day"))
-        known = (
-            self._firsts.before(batch_id)
-            .join(arrived, "url", "left_semi")
-            .groupBy("url")
-            .agg(F.min("day").alias("displaced"))
-        )
-        is_earlier = F.col("displaced").isNull() | (F.col("day") < F.col("displaced"))
-        return arrived.join(known, "url", "left").filter(is_earlier)
+    def _changes(self, batch: DataFrame) -> DataFrame:
+        """Take back what the batch's urls have added to the report so far, and add them anew."""
+        known = materialize(self._seen.rows_for(batch.select("url").distinct()), "known-urls")
+
+        def counts(records: DataFrame, sign: int) -> list[DataFrame]:
+            firsts = records.groupBy("url").agg(F.min("day").alias("day"))
+            return [
+                firsts.select("day", F.lit(sign), F.lit(-sign)),
+                records.select("day", F.lit(0), F.lit(sign)),
+            ]
+
+        parts = counts(known, -1) + counts(known.unionByName(batch).distinct(), 1)
+        return union_all(part.toDF("day", "n_new", "n_recrawls") for part in parts)
 
 
 class PublisherSessions(ShardStream):
     """Each publisher's stretches of crawls that lie at most ``gap_hours`` apart.
 
     Rows are first reduced to one span per publisher and period of that length, inside which no gap
-    can be too long. Merging spans with stored sessions thus sorts a few rows per period, however
-    busy the publisher is, and a late row may unite two sessions.
+    can be too long, so even a busy publisher has few rows to sort. A batch's sessions are stored
+    in the buckets of its publishers and united with their neighbours when the table is compacted
+    or read, so a late row may join two sessions.
     """
 
-    def __init__(self, spark: SparkSession, inbox: str, store: str, gap_hours: int = WEEK_HOURS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        inbox: str,
+        store: str,
+        gap_hours: int = WEEK_HOURS,
+        n_buckets: int = 16,
+    ):
         super().__init__(spark, inbox, store)
         self._gap_hours = gap_hours
-        self._sessions = self.table(
-            "sessions",
+        self._sessions = BucketedTable(
+            spark,
+            self.path("sessions"),
             "publisher string, first_crawl timestamp_ntz, last_crawl timestamp_ntz, "
             "n_articles long",
+            "publisher",
+            self._join_near_spans,
+            n_buckets,
         )
 
     def transform(self, articles: DataFrame) -> DataFrame:
         return having(articles, "publisher", "crawled_at").select("publisher", "crawled_at")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self._sessions.holds(batch_id):
+        if self._sessions.progress() == batch_id:
             return
         crawled = F.col("crawled_at")
         period = F.floor(hours_between(F.lit("1970-01-01"), crawled) / self._gap_hours)
         crawls = batch.select("publisher", crawled, crawled, F.lit(1), period)
         spans = _unite(crawls.toDF("publisher", "first_crawl", "last_crawl", "n_articles", "part"))
-
-        in_order = Window.partitionBy("publisher").orderBy("first_crawl", "last_crawl")
-        reached = F.max("last_crawl").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        numbered = (
-            spans.unionByName(self._sessions.read())
-            .withColumn("after_gap", hours_between(reached, F.col("first_crawl")) > self._gap_hours)
-            .withColumn("part", F.count_if("after_gap").over(in_order))
-        )
-        self._sessions.publish(_unite(numbered), batch_id)
+        self._sessions.merge(spans, batch_id)
 
     def result(self) -> DataFrame:
         return self._sessions.read()
 
+    def _join_near_spans(self, spans: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy("publisher").orderBy("first_crawl", "last_crawl")
+        reached = F.max("last_crawl").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        after_gap = hours_between(reached, F.col("first_crawl")) > self._gap_hours
+        marked = spans.withColumn("after_gap", after_gap)
+        return _unite(marked.withColumn("part", F.count_if("after_gap").over(in_order)))
+
 
 class LateArticles(ShardStream):
     """Routes rows to ``articles/route=live``, or to ``route=backfill`` if late or unstamped.
@@ -221,12 +225,24 @@ class LateArticles(ShardStream):
 def _unseen_records(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Each record of a batch once, without those that are stored already.
 
-    A repeat is a full copy, so only the ids in the batch's own years and shards are read. Their
-    names are about as many as the batch has files, and prune folders and row groups.
+    Only stored ids within the batch's own few ranges of ids are read. Records are numbered as they
+    are crawled, so the statistics of the files rule out nearly all of the corpus.
     """
-    years, shards = batch.agg(F.collect_set("partition_year"), F.collect_set("shard")).first()
-    known = stored.filter(F.col("partition_year").isin(years) & F.col("shard").isin(shards))
-    return batch.dropDuplicates(["article_id"]).join(known, "article_id", "left_anti")
+    record = F.col("article_id")
+    first, last = batch.agg(F.min(record), F.max(record)).first()
+    shift = 0 if first is None else ((last - first) // _ID_RANGES).bit_length()
+    ranges = batch.groupBy(F.shiftright(record, shift)).agg(F.min(record), F.max(record)).collect()
+    is_near = reduce(or_, (record.between(low, high) for _, low, high in ranges), F.lit(False))
+    known = stored.filter(is_near).select(record).join(
+        batch.select(record).distinct(), "article_id", "left_semi"
+    )
+    return lookup(
+        once_per_record(batch), materialize(known, "known"), "article_id", how="left_anti"
+    )
+
+
+def _distinct(rows: DataFrame) -> DataFrame:
+    return rows.distinct()
 
 
 def _unite(spans: DataFrame) -> DataFrame:

@@ -67,6 +67,19 @@ def file_versions(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}
 
 
+@contextmanager
+def unreadable(paths: Iterable[Path]) -> Iterator[None]:
+    """Corrupt files on purpose during a block, which may neither read nor replace them."""
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        assert not any(path.read_bytes())
+        path.write_bytes(content)
+
+
 def article_rows(rows: Iterable[Mapping]) -> list[dict]:
     """Complete partial articles with running ids, a year and a shard."""
     complete = []

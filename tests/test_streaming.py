@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from datetime import date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from presslens.sources import files
@@ -10,7 +11,15 @@ from presslens.sources.corpus import read_articles
 from presslens.sources.tables import country_table
 from presslens.streaming import crawl, reports
 from presslens.streaming.base import ShardStream
-from tests.support import Stopped, frame, rows_of, stopping_at, write_articles
+from tests.support import (
+    Stopped,
+    file_versions,
+    frame,
+    rows_of,
+    stopping_at,
+    unreadable,
+    write_articles,
+)
 
 MONDAY = datetime(2020, 3, 2)
 WEEK = timedelta(hours=168)
@@ -130,3 +139,37 @@ def test_lateness_is_judged_per_shard_within_and_across_batches(spark, follow):
     job = follow(crawl.LateArticles, first, second)
     assert rows_of(job.result()) == [("a", 3, 0, 0), ("b", 2, 1, 1), ("c", 0, 1, 0)]
     assert spark.read.parquet(job.path("articles/route=backfill")).count() == 3
+
+
+def test_shard_and_year_come_from_the_path_where_files_lack_them(spark, tmp_path):
+    job = crawl.IngestShards(spark, str(tmp_path / "inbox"), str(tmp_path / "store"))
+    for path, n_rows in [("2019_0001.parquet/part-0.parquet", 1), ("2021/late.parquet", 2)]:
+        write_articles(tmp_path / "inbox" / path, [{}] * n_rows, drop=["shard", "partition_year"])
+        job.catch_up()
+    assert rows_of(job.result()) == [
+        (2019, "2019_0001.parquet", 1, 0),
+        (2021, "late.parquet", 1, 0),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("job_type", "table", "key", "changed"),
+    [
+        (crawl.NewUrls, "seen", "url", ((MONDAY + WEEK).date(), 0, 1)),
+        (crawl.PublisherSessions, "sessions", "publisher", ("7", MONDAY, MONDAY + WEEK, 2)),
+    ],
+)
+def test_a_batch_of_one_row_leaves_other_buckets_alone(
+    spark, tmp_path, job_type, table, key, changed
+):
+    inbox = tmp_path / "inbox"
+    job = job_type(spark, str(inbox), str(tmp_path / "store"))
+    write_articles(inbox / "a.parquet", [{key: f"{n}", "crawled_at": MONDAY} for n in range(99)])
+    job.catch_up()
+    write_articles(
+        inbox / "b.parquet", [{key: "7", "crawled_at": MONDAY + WEEK, "article_id": 500}]
+    )
+    stored = file_versions(tmp_path / "store" / table)
+    with unreadable(path for path in stored if "7" not in pq.read_table(path)[key].to_pylist()):
+        job.catch_up()
+    assert changed in rows_of(job.result())

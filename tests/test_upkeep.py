@@ -12,8 +12,17 @@ from presslens.sources import files
 from presslens.sources.corpus import read_articles
 from presslens.sources.csv_files import read_csv, read_lexicon, read_requests
 from presslens.sources.schemas import SchemaError
+from presslens.sources.snapshots import BucketedTable
 from presslens.sources.tables import read_tables
-from tests.support import articles, assert_same_rows, file_versions, rows_of, stopping_at
+from tests.support import (
+    articles,
+    assert_same_rows,
+    file_versions,
+    frame,
+    rows_of,
+    stopping_at,
+    unreadable,
+)
 
 
 def test_validation_writes_a_clean_corpus_and_a_quarantine_with_all_faults(spark, tmp_path):
@@ -59,17 +68,47 @@ def test_a_stopped_merge_leaves_the_index_readable_and_is_taken_up_again(spark,
     with stopping_at(files, "write_marker", call=2):
         upkeep.upsert_latest_articles(rows, store)
     assert winners() == [("a", 1, 2018), ("b", 2, 2018)]
-    first_version = file_versions(tmp_path / "pages" / "slot-0")
+    first_version = file_versions(tmp_path / "pages")
 
     upkeep.upsert_latest_articles(rows, store)
     assert winners() == [("a", 1, 2018), ("b", 4, 2018)]
-    assert file_versions(tmp_path / "pages" / "slot-0") == first_version
+    finished = {path: at for path, at in first_version.items() if path.parent.name == "slot=0"}
+    assert finished and finished.items() <= file_versions(tmp_path / "pages").items()
     assert rows_of(spark.read.parquet(f"{store}/quarantine").select("article_id")) == [(5,)]
 
-    upkeep.merge_delivery(rows.filter("partition_year = 2018"), "2018 once more", store)
+    upkeep.upsert_latest_articles(rows.union(rows.filter("partition_year = 2018")), store)
     assert winners() == [("a", 1, 2018), ("b", 4, 2018)]
 
 
+def test_a_year_that_has_grown_is_merged_again(spark, tmp_path):
+    crawls = [{"url": "a"}, {"url": "old", "partition_year": 2019}, {"url": "b"}, {"url": "a"}]
+    upkeep.upsert_latest_articles(articles(spark, crawls[:2]), f"{tmp_path}/kept")
+    again, fresh = (
+        upkeep.upsert_latest_articles(articles(spark, crawls), f"{tmp_path}/{store}")
+        for store in ("kept", "fresh")
+    )
+    assert rows_of(again.select("url", "article_id")) == [("a", 4), ("b", 3), ("old", 2)]
+    assert_same_rows(again, fresh)
+
+
+def test_a_small_delivery_neither_reads_nor_rewrites_other_pages(spark, tmp_path):
+    upkeep.upsert_latest_articles(
+        articles(spark, [{"url": f"{n}"} for n in range(99)]), str(tmp_path)
+    )
+    late = articles(spark, [{"url": "7", "article_id": 500, "partition_year": 2021}])
+    with unreadable(file_versions(tmp_path / "pages")):
+        index = upkeep.upsert_latest_articles(late, str(tmp_path))
+    assert index.count() == 99 and index.filter("url = '7'").first().article_id == 500
+
+
+def test_deltas_are_compacted_as_they_pile_up(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path), "id long", "id", lambda rows: rows.distinct(), 1)
+    for number in range(8):
+        table.merge(spark.range(number, number + 1), number)
+        assert len(table.read().inputFiles()) == (number + 1).bit_count()
+    assert rows_of(table.read()) == list(zip(range(8))) and table.progress() == 7
+
+
 def test_a_refresh_recounts_only_redelivered_shards_and_can_be_repeated(spark, tmp_path):
     def shard(name, language, n):
         return [{"shard": name, "language": language, "published_date": "2020"}] * n
@@ -121,3 +160,18 @@ def test_merging_the_same_glossaries_again_changes_nothing(spark, awkward_dir, t
     second = glossaries.merge_glossary_into_lexicon(spark, awkward_dir, str(tmp_path))
     assert_same_rows(second, first)
     assert_same_rows(read_lexicon(spark, f"{tmp_path}/csv"), [row[:2] for row in first])
+
+
+def test_later_merges_add_curated_terms_and_supporting_documents(spark, tmp_path):
+    def merge(doc_id, page, curated):
+        pages = [(doc_id, index, page) for index in range(4)]
+        inputs = frame(spark, "glossary_pages", pages), frame(spark, "lexicon", curated)
+        return side_inputs.merge_glossary_into_lexicon(*inputs, str(tmp_path))
+
+    merge(1, "DE Klima\nFR climat\n1", [("EN", "heat")])
+    assert rows_of(merge(2, "DE klima\n1", [("FR", "Climat"), ("EN", "flood")])) == [
+        ("de", "klima", 2, "added"),
+        ("en", "flood", 0, "kept"),
+        ("en", "heat", 0, "kept"),
+        ("fr", "climat", 1, "confirmed"),
+    ]
