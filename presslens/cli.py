@@ -11,9 +11,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from presslens import defaults, plans
-from presslens.jobs import ingest, side_inputs, study
+from presslens.jobs import ingest, side_inputs, study, word_index
 from presslens.session import build_session
 from presslens.sources import csv_files
+from presslens.sources.corpus import read_drifting
 from presslens.sources.schemas import SchemaError
 from presslens.sources.workspace import temporary_tables
 from presslens.streaming import crawl, reports
@@ -75,27 +76,57 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
         result.show(options.show, truncate=False)
 
 
-def _reports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    inputs = study.Inputs(
-        options.corpus,
+def _study_inputs(corpus: str, options: argparse.Namespace) -> study.Inputs:
+    return study.Inputs(
+        corpus,
         options.years,
         options.lexicon,
         options.names_by_language,
         options.names_by_country,
         options.countries,
     )
+
+
+def _reports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    inputs = _study_inputs(options.corpus, options)
     return study.run_reports(spark, inputs, options.output, options.reports, options.redo)
 
 
+def _study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    inputs = _study_inputs(options.destination, options)
+    return study.study_from_shards(
+        spark, options.listing, options.source, inputs, options.output, options.start
+    )
+
+
+def _load_settings(options: argparse.Namespace) -> dict:
+    paths = {name: getattr(options, name) for name in ("listing", "source", "destination")}
+    return paths | {"pace": ingest.Pace(options.shards_per_commit, options.concurrent_commits)}
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return ingest.ingest_full_corpus(spark, start=options.start, **_load_settings(options)).landed()
+
+
+def _reload(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     only = csv_files.read_requests(spark, options.only) if options.only else None
-    paths = options.listing, options.source, options.destination
-    return ingest.ingest_full_corpus(spark, *paths, options.start, only).landed()
+    load = ingest.reload_shards(spark, start=options.start, only=only, **_load_settings(options))
+    return load.inventory()
 
 
 def _ingest_sample(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    paths = options.listing, options.source, options.destination
-    return ingest.ingest_sample_corpus(spark, *paths, options.years).landed()
+    load = ingest.ingest_sample_corpus(spark, years=options.years, **_load_settings(options))
+    return load.landed()
+
+
+def _index(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return word_index.build_index(
+        read_drifting(spark, options.corpus, options.years), options.index
+    )
+
+
+def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return word_index.search_index(options.index, csv_files.read_lexicon(spark, options.searches))
 
 
 def _glossary(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -160,6 +191,20 @@ def _parser() -> argparse.ArgumentParser:
         "source": "folder with the shard files",
         "destination": "corpus root",
     }
+    start = {"metavar": "SHARD", "help": "begin at this entry of the listing"}
+
+    def add_study_inputs(add: Callable) -> None:
+        add("--years", **years)
+        add("--lexicon", **lexicon)
+        add("--names-by-language", **names)
+        add("--names-by-country", **names)
+        add("--countries", **countries)
+
+    def load_command(name: str, action: Callable, summary: str) -> Callable:
+        add = command(name, action, summary, **load)
+        add("--shards-per-commit", type=int, default=ingest.SHARDS_PER_COMMIT, metavar="N")
+        add("--concurrent-commits", type=int, default=ingest.CONCURRENT_COMMITS, metavar="N")
+        return add
 
     add = command(
         "reports",
@@ -168,21 +213,29 @@ def _parser() -> argparse.ArgumentParser:
         corpus="corpus root with year folders",
         output="folder for the reports",
     )
-    add("--years", **years)
     add("--reports", nargs="+", choices=study.REPORTS, default=study.REPORTS)
     add("--redo", action="store_true", help="make finished reports again, as after a new load")
-    add("--lexicon", **lexicon)
-    add("--names-by-language", **names)
-    add("--names-by-country", **names)
-    add("--countries", **countries)
+    add_study_inputs(add)
+
+    add = command("study", _study, "load the shards, then run all reports", **load, output="folder")
+    add("--start", **start)
+    add_study_inputs(add)
+
+    add = load_command("ingest", _ingest, "load the shards of the full listing")
+    add("--start", **start)
 
-    add = command("ingest", _ingest, "load the shards of the full listing", **load)
-    add("--start", metavar="SHARD", help="resume at this entry of the listing")
+    add = load_command("reload", _reload, "replace stored shards, as after an interrupted load")
+    add("--start", **start)
     add("--only", metavar="CSV", help="load just the shards in this list, whatever --start says")
 
-    add = command("ingest-sample", _ingest_sample, "load the shards of the sample listings", **load)
+    add = load_command("ingest-sample", _ingest_sample, "load the shards of the sample listings")
     add("--years", **years)
 
+    add = command("index", _index, "index every word", corpus="corpus root", index="index to write")
+    add("--years", **years)
+
+    command("search", _search, "find phrases in an index", index="index", searches=lexicon["help"])
+
     add = command(
         "glossary",
         _glossary,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from presslens.operators import bylines, names
+from presslens.operators.articles import in_study_folders
 from presslens.plans import sql
 from presslens.plans.sql import BY_COUNTRY, BY_LANGUAGE, FACTS, IN_STUDY, RATIO
 from presslens.sources.tables import read_tables
@@ -129,10 +130,11 @@ WHERE country IS NOT NULL AND year(repaired_date) {IN_STUDY} GROUP BY 1, 2"""
 
 def gender_ratio_matrix_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country-by-year matrix of byline ratios, keeping dates that lack leading zeros."""
-    return bylines.gender_ratio_matrix(*_by_country(spark, data_dir), repair_dates=True)
+    articles, *sides = _by_country(spark, data_dir)
+    return bylines.gender_ratio_matrix(in_study_folders(articles), *sides, repair_dates=True)
 
 
-GENDER_RATIO_MATRIX_REPAIRED_SQL = sql.ratio_matrix("repaired_date")
+GENDER_RATIO_MATRIX_REPAIRED_SQL = sql.ratio_matrix("repaired_date", f"folder_year {sql.IN_STUDY}")
 
 
 def gender_ratio_local_names(spark: SparkSession, data_dir: str) -> DataFrame:

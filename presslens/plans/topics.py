@@ -2,10 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from presslens.jobs import word_index
 from presslens.operators import patterns, terms, topics
+from presslens.operators.articles import in_study_folders
 from presslens.plans import sql
 from presslens.plans.sql import IN_STUDY, TOPICS
 from presslens.sources.tables import read_tables
+from presslens.sources.workspace import new_folder
+
+_IN_FOLDERS = f"folder_year {IN_STUDY}"
 
 _COUNTS = """count(*) AS n_articles, count(*) FILTER (on_topic) AS n_topic,
     n_topic / n_articles AS share"""
@@ -22,18 +27,20 @@ def _inputs(spark: SparkSession, data_dir: str, *more: str) -> list[DataFrame]:
 
 def topic_counts_unicode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles that match a term per year and language, regardless of case in any script."""
-    return patterns.topic_counts(*_inputs(spark, data_dir), unicode_case=True)
+    articles, lexicon = _inputs(spark, data_dir)
+    return patterns.topic_counts(in_study_folders(articles), lexicon, unicode_case=True)
 
 
-TOPIC_COUNTS_UNICODE_SQL = sql.topic_counts(sql.regex_search("lower(plain_text)"))
+TOPIC_COUNTS_UNICODE_SQL = sql.topic_counts(sql.regex_search("lower(plain_text)"), _IN_FOLDERS)
 
 
 def topic_counts_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles that match a term per year and language, with dots and brackets taken literally."""
-    return patterns.topic_counts(*_inputs(spark, data_dir), literal=True)
+    articles, lexicon = _inputs(spark, data_dir)
+    return patterns.topic_counts(in_study_folders(articles), lexicon, literal=True)
 
 
-TOPIC_COUNTS_LITERAL_SQL = sql.topic_counts(f"contains({sql.ASCII_LOWER_TEXT}, term)")
+TOPIC_COUNTS_LITERAL_SQL = sql.topic_counts(f"contains({sql.ASCII_LOWER_TEXT}, term)", _IN_FOLDERS)
 
 
 def topic_share_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,3 +211,41 @@ scored AS (
 SELECT language, row_number() OVER (PARTITION BY language ORDER BY score DESC, word)::INT AS rank,
     word, n_topic, n_other, score
 FROM scored QUALIFY rank <= 20"""
+
+
+def index_and_search_corpus(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Every phrase of the topic lexicons in every article, found through a stored word index."""
+    articles, searches = read_tables(spark, data_dir, "articles", "topic_lexicons")
+    index = output or new_folder(spark, "word-index")
+    word_index.build_index(articles, index)
+    return word_index.search_index(index, searches)
+
+
+_WORD = r"(?:[^\PL\p{Han}\p{Hiragana}\p{Katakana}]|[\pM\pN])+|\pL"
+
+INDEX_AND_SEARCH_CORPUS_SQL = f"""
+WITH places AS (
+    SELECT article_id, language, unnest(words) AS word, generate_subscripts(words, 1) AS nth
+    FROM (
+        SELECT DISTINCT article_id, language,
+            regexp_extract_all(lower(plain_text), '{_WORD}') AS words
+        FROM articles
+    )
+),
+parts AS (
+    SELECT language, array_to_string(words, ' ') AS phrase, len(words) AS n_words,
+        unnest(words) AS word, generate_subscripts(words, 1) AS nth
+    FROM (
+        SELECT DISTINCT lower(language) AS language,
+            regexp_extract_all(lower(term), '{_WORD}') AS words
+        FROM topic_lexicons
+    )
+)
+SELECT language, phrase, article_id, count(*) AS n_hits, min(start)::INT AS first_pos
+FROM (
+    SELECT language, phrase, article_id, places.nth - parts.nth AS start
+    FROM places JOIN parts USING (language, word) GROUP BY ALL HAVING count(*) = min(n_words)
+)
+GROUP BY ALL"""

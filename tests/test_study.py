@@ -1,10 +1,14 @@
 """The study reports from files to files, by function and from the command line."""
 
 import csv
+import json
 from dataclasses import replace
+from datetime import date
 from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from presslens import cli
@@ -122,3 +126,25 @@ def test_the_command_line_explains_what_is_missing(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="2"):
         cli.main(["run", "crawl_gaps", "--data", str(tmp_path)])
     assert "articles.parquet" in capsys.readouterr().err
+
+
+def test_a_study_from_shards_whose_date_type_changes(spark, inputs, tmp_path):
+    common = {
+        "language": ["en"],
+        "publisher": ["a.de"],
+        "author": ["Ann"],
+        "plain_text": ["heat, dry"],
+    }
+    dates = {"2019_0.parquet": date(2019, 3, 1), "2020_0.parquet": "2020-03-09"}
+    (tmp_path / "source").mkdir()
+    for name, day in dates.items():
+        pq.write_table(pa.table(common | {"published_date": [day]}), tmp_path / "source" / name)
+    (tmp_path / "full.json").write_text(json.dumps([{"rfilename": name} for name in dates]))
+    names = {"listing": "full.json", "lexicon": "lexicon.csv"}
+    names |= dict.fromkeys(["names-by-language", "names-by-country"], "names.csv")
+    names |= {folder: folder for folder in ["source", "destination", "output", "csv"]}
+    cli.main(["study", *(f"--{option}={tmp_path / name}" for option, name in names.items())])
+    totals = {row["report"]: int(row["total"]) for row in lines(tmp_path / "csv")}
+    assert totals == dict.fromkeys(study.REPORTS, 2) | {"byline_gender_report": 4}
+    (months,) = lines(tmp_path / "output" / "monthly_language_counts" / "report")
+    assert months == {"month": "3", "language": "en", "total_article_count": "2"}
