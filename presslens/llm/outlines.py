@@ -181,6 +181,9 @@ class _Parser(HTMLParser):
         self._inside[element.kind] -= 1
 
         parent.has_headline |= element.has_headline or element.tag == "h1"
+        # A headline shows that an article is no comment, and that a form wraps the whole page.
+        if element.has_headline and element.kind == "furniture":
+            element.kind = {"article": "article", "form": ""}.get(element.tag, "furniture")
         is_content = element.kind == "main" or element.kind == "article" and element.has_headline
         parent.wraps_content |= element.wraps_content or is_content
         if element.children:
@@ -188,7 +191,7 @@ class _Parser(HTMLParser):
             parent.children.append(digest)
             marked = digest >> 2 << 1 | element.is_prose
             self._subtrees.append(Subtree(marked, element.first, len(self._blocks)))
-            # A form or a "sidebar-layout" around the whole article is no furniture.
+            # A "sidebar-layout" around the whole article is no furniture.
             is_wrapper = element.kind == "furniture" and element.wraps_content
             if element.kind in self._ranges and not is_wrapper:
                 self._ranges[element.kind].append(range(element.first, len(self._blocks)))

@@ -20,6 +20,8 @@ MARKUP = [
     ("<article>a<div class='x adSlot'>buy</div>b<span class=ad>buy</span></article>", "a b"),
     ("<article>a</article><div id=comments><article><p>reply</article></div>", "a"),
     ("<form><div class=sidebar-left><main><p>a</main></div></form><form>name</form>", "a"),
+    ("<article class=comments-open><h1>T</h1>a<article class=comment>b", "T a"),
+    ("<form><div class=menu>m</div><h1>T</h1><p>a</form>", "T a"),
     ("<div class='has-sidebar shadow loaded'><p>a</p><p hidden>b</p><p>c</div>", "a c"),
     ("<ul><li><a>Home</a><li><a>News</a></ul><p>See <a>this</a> page", "See this page"),
     ("<table><tr><td>1<td class=nav>2<tr><td>3</table></div></span>4 < 5<![odd]>", "1 3 4 < 5"),
