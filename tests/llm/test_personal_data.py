@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from presslens.llm import personal_data, queries
+from presslens.llm.__main__ import main
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, physical_plan, table_rows
 
@@ -98,3 +99,9 @@ def test_the_report_on_the_given_documents(spark, given_dir):
     assert_same_rows(
         queries.personal_data_spans(spark, given_dir).drop("spans", "n_disguised"), wanted
     )
+
+
+def test_the_command_line_writes_a_report(spark, tmp_path):
+    documents(spark, [(1, "at 192.0.2.7")]).write.parquet(str(tmp_path / "documents.parquet"))
+    main(["personal_data_spans", "--data", str(tmp_path), "--output", str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).first().spans == "ip:3:12"
