@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from presslens.operators.joins import lookup
 from presslens.sources import files
 from presslens.sources.corpus import write_corpus
 from presslens.sources.tables import literal_table
@@ -94,11 +95,11 @@ class BucketedTable:
         return self._combine(self._scan(dict(enumerate(self._current()["deltas"]))))
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The current rows of some keys. No other bucket is listed or read."""
+        """The current rows of some distinct keys. No other bucket is listed or read."""
         deltas = self._current()["deltas"]
         touched = keys.select(self._bucket(len(deltas))).distinct().collect()
         stored = self._scan({bucket: deltas[bucket] for (bucket,) in touched})
-        return self._combine(stored.join(keys.select(self._key), self._key, "left_semi"))
+        return self._combine(lookup(stored, keys, self._key, how="left_semi"))
 
     def progress(self) -> Any:
         """What was recorded with the last change; ``None`` if there is none yet."""
