@@ -121,13 +121,12 @@ def _examples(
     """The sample as ``lot, targets, features, shape``, with -1 for an unknown target."""
     targets = [F.coalesce(F.max(F.col(name).cast("int")), F.lit(-1)) for name in categories]
     texts = tables.texts_of(docs)
-    sample = (
-        labels.groupBy("doc_id")
-        .agg(F.array(*targets).alias("targets"))
-        .join(texts, "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(bound)
-    )
+    known = labels.groupBy("doc_id").agg(F.array(*targets).alias("targets"))
+    known = materialize(known.join(texts, "doc_id", "left_semi"), "labels")
+    # Only about twice the rows wanted, those of the lowest hashes, meet in the task that picks.
+    lot = F.xxhash64("doc_id")
+    is_low = (lot / 2.0**64 + 0.5) * known.count() <= 2 * bound + 100
+    sample = known.filter(is_low).orderBy(lot).limit(bound)
     labelled = texts.join(F.broadcast(sample), "doc_id").withColumn("lot", F.xxhash64("text"))
     schema = "lot long, targets array<int>, features array<long>, shape array<double>"
     merged = F.array(*(F.max(F.col("targets")[at]) for at in range(len(categories))))
