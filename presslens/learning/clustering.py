@@ -1,12 +1,12 @@
 """Groups of publishers with a similar mix of news sections."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import StringIndexer
+from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from presslens.defaults import SEED
-from presslens.functions.numbers import or_zero
 from presslens.operators.articles import having
 from presslens.operators.grouping import count_by
 from presslens.operators.joins import lookup
@@ -20,40 +20,47 @@ def cluster_publishers(
 
     ``distance`` is Euclidean, from a publisher's profile to the mean profile of its cluster.
     """
-    profiles = materialize(_profiles(articles, min_articles), "profiles")
-    if profiles.isEmpty():
-        assigned = profiles.withColumn("cluster", F.lit(0))
+    shares = materialize(_shares(articles, min_articles), "shares")
+    if shares.isEmpty():
+        assigned = shares.select("publisher", F.lit(0).alias("cluster"))
     else:
-        points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+        points = materialize(_profiles(shares), "profiles")
         learner = KMeans(k=k, predictionCol="cluster", maxIter=50, tol=1e-3)
         models = [learner.setSeed(seed + restart).fit(points) for restart in range(restarts)]
-        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
+        best = min(models, key=lambda model: model.summary.trainingCost)
+        assigned = materialize(best.transform(points).drop("features"), "clusters")
 
-    shares = assigned.select(
-        "publisher", "n_articles", "cluster", F.posexplode("profile").alias("section", "share")
-    )
-    centres = shares.groupBy("cluster", "section").agg(F.avg("share").alias("centre"))
+    members, share, centre = shares.join(assigned, "publisher"), F.col("share"), F.col("centre")
+    sums = members.groupBy("cluster", "category").agg(F.sum(share).alias("share"))
+    centres = lookup(sums, count_by(assigned, "cluster"), "cluster")
+    centres = centres.select("cluster", "category", (share / F.col("n")).alias("centre"))
+    centres = materialize(centres, "centres")
+    squares = centres.groupBy("cluster").agg(F.sum(centre**2).alias("square"))
+    # The sections that a publisher lacks add the rest of the centre's square.
+    lacking = F.greatest(F.max("square") - F.sum(centre**2), F.lit(0.0))
     return (
-        lookup(shares, centres, "cluster", "section")
+        lookup(lookup(members, centres, "cluster", "category"), squares, "cluster")
         .groupBy("publisher", "n_articles", "cluster")
-        .agg(F.sqrt(F.sum((F.col("share") - F.col("centre")) ** 2)).alias("distance"))
+        .agg(F.sqrt(F.sum((share - centre) ** 2) + lacking).alias("distance"))
     )
 
 
-def _profiles(articles: DataFrame, min_articles: int) -> DataFrame:
-    """Each publisher's ``profile``: its share of every section, in the order of their names."""
+def _shares(articles: DataFrame, min_articles: int) -> DataFrame:
+    """Each large publisher's ``share`` of every section that it has."""
     counts = count_by(having(articles, "publisher", "category"), "publisher", "category")
-    sections = counts.select(F.sort_array(F.collect_set("category"))).scalar()
-    shares = F.transform(
-        "sections", lambda section: or_zero(F.col("by_section")[section]) / F.col("n_articles")
-    )
-    return (
-        counts.groupBy("publisher")
-        .agg(
-            F.sum("n").alias("n_articles"),
-            F.map_from_entries(F.collect_list(F.struct("category", "n"))).alias("by_section"),
-        )
-        .filter(F.col("n_articles") >= min_articles)
-        .withColumn("sections", sections)
-        .select("publisher", "n_articles", shares.alias("profile"))
-    )
+    totals = counts.withColumn("n_articles", F.sum("n").over(Window.partitionBy("publisher")))
+    share = (F.col("n") / F.col("n_articles")).alias("share")
+    large = totals.filter(F.col("n_articles") >= min_articles)
+    return large.select("publisher", "n_articles", "category", share)
+
+
+def _profiles(shares: DataFrame) -> DataFrame:
+    """The shares as sparse ``features``, so that a row is only as long as its own sections."""
+    numbering = StringIndexer(inputCol="category", outputCol="at", stringOrderType="alphabetAsc")
+    sections = numbering.fit(shares)
+    size = len(sections.labels)
+    as_vector = F.udf(lambda entries: SparseVector(size, entries), VectorUDT())
+    entries = F.collect_list(F.struct(F.col("at").cast("int"), "share"))
+    profiles = sections.transform(shares).groupBy("publisher").agg(entries.alias("entries"))
+    features = profiles.select("publisher", as_vector("entries").alias("features"))
+    return features.sortWithinPartitions("publisher")
