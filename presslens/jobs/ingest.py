@@ -25,6 +25,7 @@ from presslens.operators.manifests import full_manifest, sample_manifest, select
 from presslens.sources import files, schemas
 from presslens.sources.corpus import (
     BY_YEAR_AND_SHARD,
+    footer_schema,
     group_by_layout,
     read_articles,
     write_corpus,
@@ -198,18 +199,19 @@ def _commit(
     """Copy some shards to their years, in one scan unless their column types disagree."""
 
     def merge(names: Sequence[str]) -> StructType:
-        return spark.read.parquet(*_paths(source, names), **_WHOLE_SHARD, mergeSchema=True).schema
+        return footer_schema(spark, _paths(source, names), **_WHOLE_SHARD)
 
-    years = F.broadcast(literal_table(spark, group, "partition_year int, shard string"))
+    listed_for = [F.when(F.col("shard") == name, year) for year, name in group]
+    years = F.explode(F.array_compact(F.array(listed_for)))
     for names, found in group_by_layout(sorted({name for _, name in group}), merge):
-        columns = {field.name: field for field in [*schemas.ARTICLES, *found]}
+        columns = {field.name.lower(): field for field in [*schemas.ARTICLES, *found]}
         rows = (
             spark.read.schema(StructType(list(columns.values())))
             .parquet(*_paths(source, names), **_WHOLE_SHARD)
             .withColumn("shard", files.entry_of_row(spark, source))
-            .drop("partition_year")
+            .withColumn("partition_year", years)
         )
-        write_corpus(rows.join(years, "shard"), destination)
+        write_corpus(rows, destination)
 
 
 def _paths(source: str, names: Sequence[str]) -> list[str]:

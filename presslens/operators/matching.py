@@ -55,15 +55,17 @@ class TermMatcher:
 
     def __init__(self, lexicon: DataFrame, label: str = "term"):
         entries = lexicon_terms(lexicon).select("language", "term", F.col(label).alias("label"))
-        head = entries.take(MAX_BROADCAST_TERMS + 1)
-        n_chars = sum(len(entry.term) for entry in head)
-        if len(head) <= MAX_BROADCAST_TERMS and n_chars <= MAX_BROADCAST_CHARS:
-            self._stored = None
-            self._languages = sorted({entry.language for entry in head})
-            function = _automaton_search(lexicon.sparkSession, head)
+        self._stored, listed = None, _collect_if_small(entries)
+        if listed is None:
+            # The lexicon may only be large for its repeats.
+            entries = materialize(entries.distinct(), "terms")
+            listed = _collect_if_small(entries)
+        if listed is None:
+            self._stored = entries
+            function = _sieve_search(entries)
         else:
-            self._stored = materialize(entries.distinct(), "terms")
-            function = _sieve_search(self._stored)
+            self._languages = sorted({entry.language for entry in listed})
+            function = _automaton_search(lexicon.sparkSession, listed)
         # The search is repeatable. The flag only keeps the optimizer from copying it into filters.
         self._search = function.asNondeterministic()
 
@@ -146,6 +148,12 @@ class TermMatcher:
         )
 
 
+def _collect_if_small(entries: DataFrame) -> list[Row] | None:
+    head = entries.take(MAX_BROADCAST_TERMS + 1)
+    n_chars = sum(len(entry.term) for entry in head)
+    return head if len(head) <= MAX_BROADCAST_TERMS and n_chars <= MAX_BROADCAST_CHARS else None
+
+
 def _automaton_search(spark: SparkSession, entries: Sequence[Row]) -> Callable:
     lexicon: dict[str, dict[str, set[str]]] = {}
     for language, term, label in entries:

@@ -66,14 +66,18 @@ def merged_schema(
 ) -> StructType:
     """Every column that some file of the given years holds, and ``partition_year``."""
     paths = [files.join(root, name) for name in year_folders(spark, root, years)]
-    options = {"pathGlobFilter": glob, "recursiveFileLookup": True}
-    stored = StructType()
-    if paths and spark.read.schema(schemas.ARTICLES).parquet(*paths, **options).inputFiles():
-        stored = spark.read.parquet(*paths, mergeSchema=True, **options).schema
+    stored = footer_schema(spark, paths, pathGlobFilter=glob, recursiveFileLookup=True)
     columns = [field for field in stored if field.name != "partition_year"]
     return StructType([*columns, schemas.ARTICLES["partition_year"]])
 
 
+def footer_schema(spark: SparkSession, paths: Sequence[str], **options: object) -> StructType:
+    """Every column of some Parquet files or folders; none if they hold no file."""
+    if paths and spark.read.schema(schemas.ARTICLES).parquet(*paths, **options).inputFiles():
+        return spark.read.parquet(*paths, mergeSchema=True, **options).schema
+    return StructType()
+
+
 def read_merged(
     spark: SparkSession, root: str, years: Collection[int] | None = None, glob: str = PARQUET_FILES
 ) -> DataFrame:

@@ -26,10 +26,10 @@ def table_path(data_dir: str, name: str) -> str:
     return files.join(data_dir, f"{name}.parquet")
 
 
-def save_table(frame: DataFrame, path: str) -> DataFrame:
+def save_table(frame: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write a Parquet table in place of an earlier one, and return it as read from there."""
     files.require_replaceable(frame.sparkSession, path)
-    frame.write.mode("overwrite").parquet(path)
+    frame.write.mode("overwrite").parquet(path, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -16,10 +16,7 @@ from presslens.sources.tables import save_table
 SETTING = "spark.checkpoint.dir"
 
 # Once a copy is written, nothing reads the shuffles behind it again, so their files can go.
-_WHILE_COPYING = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-}
+_WHILE_COPYING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _own_folders: ContextVar[list[str]] = ContextVar("own_folders")
 
@@ -57,7 +54,7 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     a measured size to decide broadcasts on, which a checkpointed frame does not.
     """
     with session_settings(frame.sparkSession, _WHILE_COPYING):
-        return save_table(frame, new_folder(frame.sparkSession, purpose))
+        return save_table(frame, new_folder(frame.sparkSession, purpose), compression="zstd")
 
 
 @contextmanager

@@ -150,9 +150,9 @@ def test_large_side_inputs_still_mean_one_search_and_no_stored_body(
     computed = []
 
     def recording(action):
-        def record(rows, *arguments):
+        def record(rows, *arguments, **options):
             computed.append(rows)
-            return action(rows, *arguments)
+            return action(rows, *arguments, **options)
 
         return record
 
