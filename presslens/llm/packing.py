@@ -50,13 +50,8 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
-    pack = partial(
-        _pack_partition,
-        vocabulary=tokens.share_vocabulary(docs.sparkSession, tokenizer_file),
-        end_id=end_id,
-        capacity=capacity,
-        pool_tokens=pool_tokens,
-    )
+    encoder = tokens.share_encoder(docs.sparkSession, tokenizer_file, end_id)
+    pack = partial(_pack_partition, encoder=encoder, capacity=capacity, pool_tokens=pool_tokens)
     texts = tables.merge_small_partitions(tables.texts_of(docs), MIN_PARTITION_BYTES)
     # The sort makes a retried task repeat its sequences, in whatever order its rows arrive.
     return texts.sortWithinPartitions("doc_id", "text").mapInArrow(pack, _PIECES)
@@ -133,14 +128,9 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
 
 
 def _pack_partition(
-    batches: Iterator[pa.RecordBatch],
-    vocabulary: Broadcast,
-    end_id: int,
-    capacity: int,
-    pool_tokens: int,
+    batches: Iterator[pa.RecordBatch], encoder: Broadcast, capacity: int, pool_tokens: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder = tokens.Encoder(vocabulary.value, end_id)
-    pieces = (_cut(block, encoder, capacity) for block in arrays.blocks(batches, "text"))
+    pieces = (_cut(block, encoder.value, capacity) for block in arrays.blocks(batches, "text"))
     next_id = TaskContext.get().partitionId() << _SEQUENCE_BITS_PER_TASK
     for pool in _pools(pieces, capacity, pool_tokens):
         sequences, offsets = best_fit_decreasing(pool["length"].to_numpy(), capacity)

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslens.llm import arrays, tables, tokens
-from presslens.operators.grouping import shuffle_partitions
 from presslens.operators.joins import lookup
 from presslens.sources import files
 
@@ -37,7 +36,7 @@ def write_tokens(
 ) -> None:
     """Encode every whole ``text``, append ``end_id`` and write a new store at ``path``.
 
-    There are up to ``n_files`` files, by default one per shuffle partition. Texts are shuffled
+    There are up to ``n_files`` files, by default as many as Spark finds fitting. Texts are shuffled
     once, before they are encoded, since ids take more room than text. An existing store is never
     replaced.
 
@@ -46,10 +45,10 @@ def write_tokens(
     ``doc_id`` and ``text`` are ignored.
     """
     spark = docs.sparkSession
-    vocabulary = tokens.share_vocabulary(spark, tokenizer_file)
+    encode = partial(_encode, encoder=tokens.share_encoder(spark, tokenizer_file, end_id))
     ordered = (
         tables.texts_of(docs)
-        .repartitionByRange(n_files or shuffle_partitions(docs), "doc_id")
+        .repartitionByRange(*([n_files] if n_files else []), "doc_id")
         .sortWithinPartitions("doc_id", "text")
         .withColumn("part", F.spark_partition_id())
     )
@@ -62,8 +61,9 @@ def write_tokens(
         "orc.bloom.filter.columns": "doc_id",
         "orc.bloom.filter.fpp": 0.01,
     }
-    encoded = ordered.mapInArrow(partial(_encode, vocabulary=vocabulary, end_id=end_id), _DOCUMENTS)
-    encoded.write.options(**layout).orc(files.join(path, "documents"))
+    ordered.mapInArrow(encode, _DOCUMENTS).write.options(**layout).orc(
+        files.join(path, "documents")
+    )
 
     totals = _documents(spark, path).groupBy("part").agg(F.sum("n_tokens").alias("total"))
     base = F.sum("total").over(tables.running([], ["part"])) - F.col("total")
@@ -93,13 +93,10 @@ def _documents(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_DOCUMENTS).orc(files.join(path, "documents"))
 
 
-def _encode(
-    batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, end_id: int
-) -> Iterator[pa.RecordBatch]:
-    encoder, written = None, 0
+def _encode(batches: Iterator[pa.RecordBatch], encoder: Broadcast) -> Iterator[pa.RecordBatch]:
+    written = 0
     for block in arrays.blocks(batches, "text"):
-        encoder = encoder or tokens.Encoder(vocabulary.value, end_id)
-        ids, counts = encoder.encode(block["text"])
+        ids, counts = encoder.value.encode(block["text"])
         yield pa.record_batch(
             {
                 "doc_id": block["doc_id"],

@@ -1,12 +1,15 @@
 """Turning whole texts into token ids inside tasks, with the ``tokenizers`` library."""
 
 import os
-from itertools import batched, chain
+import pickle
+from array import array
+from itertools import batched
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -15,70 +18,80 @@ from presslens.llm import arrays
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
-# A task keeps the ids of the first so many short pieces that it meets, and encodes others anew.
-MAX_REMEMBERED = 400_000
+# A worker keeps the ids of the first so many short pieces that it meets, and encodes others anew.
+MAX_REMEMBERED = 690_000
 _MAX_REMEMBERED_CHARS = 32
-_PIECES_PER_CALL = 4096
+_PIECES_PER_CALL = 512
 
+_CUT_BEFORE = " \n.,"
 
-def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """Send a tokenizer file to the executors; by default the one in ``$TOKENIZER_DIR``."""
+
+def share_encoder(spark: SparkSession, path: str | None, end_id: int) -> Broadcast:
+    """Send an :class:`Encoder` to the executors, by default for a file in ``$TOKENIZER_DIR``.
+
+    A worker process holds on to a broadcast value, so its tasks share one encoder and its memory.
+    """
     if path is None and "TOKENIZER_DIR" not in os.environ:
         raise ValueError("name a tokenizer file, or set TOKENIZER_DIR")
     file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
-    return spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
+    return spark.sparkContext.broadcast(_ByValue(Encoder(file.read_text("utf-8"), end_id)))
+
+
+class _ByValue(NamedTuple):
+    """Unpickles as its ``value``, class included, which plain broadcasting would only name."""
+
+    value: object
+
+    def __reduce_ex__(self, protocol: int) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives for each whole text, followed by ``end_id``.
 
-    A byte-level tokenizer never merges across the start of white space. Texts are therefore cut
-    there and each distinct piece is encoded once, which is several times faster and keeps a very
-    long text from filling the memory. Any other kind of tokenizer is handed whole texts.
+    A byte-level tokenizer never merges across the end of a word. Texts are therefore cut there and
+    each distinct piece is encoded once, which is several times faster and keeps a very long text
+    from filling the memory. Any other kind of tokenizer is handed whole texts.
     """
 
     def __init__(self, vocabulary: str, end_id: int):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._may_cut = _parts_at_white_space(self._tokenizer)
+        self._may_cut = _parts_at_word_ends(self._tokenizer)
         self._end_id = end_id
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many of them each text has."""
         data, offsets = arrays.text_bytes(texts)
-        is_cut = _white_space_starts(data) if self._may_cut else np.zeros(len(data) + 1, bool)
+        is_cut = _word_ends(data) if self._may_cut else np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = arrays.byte_strings(data, cuts).dictionary_encode()
         distinct = pieces.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
         packed, bounds = arrays.text_bytes(self._ids_of(distinct).take(pieces.indices))
-        bounds = bounds[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
-        return np.insert(packed.view(ID_TYPE), bounds[1:], self._end_id), np.diff(bounds) + 1
+        ids = packed.view(np.uint32).astype(ID_TYPE, copy=False)
+        bounds = bounds[np.searchsorted(cuts, offsets)] // ids.itemsize
+        return np.insert(ids, bounds[1:], self._end_id), np.diff(bounds) + 1
 
     def _ids_of(self, pieces: list[str]) -> pa.Array:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         found = list(map(self._known.get, pieces))
         unknown = [at for at, ids in enumerate(found) if ids is None]
         for places in batched(unknown, _PIECES_PER_CALL):
             new = [pieces[at] for at in places]
+            encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
             has_room = len(self._known) < MAX_REMEMBERED
-            for at, piece, ids in zip(places, new, self._encode_pieces(new)):
-                found[at] = ids
+            for at, piece, encoding in zip(places, new, encodings):
+                found[at] = array("I", encoding.ids).tobytes()
                 if has_room and len(piece) <= _MAX_REMEMBERED_CHARS:
-                    self._known[piece] = ids
+                    self._known[piece] = found[at]
         return pa.array(found, pa.large_binary())
 
-    def _encode_pieces(self, pieces: list[str]) -> np.ndarray:
-        encodings = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        flat = np.fromiter(chain.from_iterable(ids), ID_TYPE)
-        packed = arrays.byte_strings(flat, arrays.offsets_of(list(map(len, ids))))
-        return packed.to_numpy(zero_copy_only=False)
 
-
-def _parts_at_white_space(tokenizer: Tokenizer) -> bool:
+def _parts_at_word_ends(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
     added = tokenizer.get_added_tokens_decoder().values()
     return (
@@ -86,14 +99,21 @@ def _parts_at_white_space(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.rstrip or " " in token.content or "\n" in token.content for token in added)
+        and not any(token.rstrip or set(token.content) & set(_CUT_BEFORE) for token in added)
     )
 
 
-def _white_space_starts(data: np.ndarray) -> np.ndarray:
-    """Mark each space or line feed that follows printable ASCII or one of U+00C0 to U+07FF."""
-    is_solid = (data > 0x20) & (data < 0x7F)
-    is_solid[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """Mark places at which the tokenizer's own pattern is sure to part a text.
+
+    These are a space or line feed after printable ASCII or one of U+00C0 to U+07FF, and a full stop
+    or comma after an ASCII letter.
+    """
+    before, after = data[:-1], data[1:]
+    is_solid = (before > 0x20) & (before < 0x7F)
+    is_solid[1:] |= (before[:-1] >= 0xC3) & (before[:-1] <= 0xDF)
+    is_letter = (before | 0x20) - ord("a") < 26
+    space, line_feed, full_stop, comma = (after == byte for byte in _CUT_BEFORE.encode())
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = is_solid[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+    is_cut[1:-1] = is_solid & (space | line_feed) | is_letter & (full_stop | comma)
     return is_cut
