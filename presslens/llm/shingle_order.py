@@ -1,7 +1,8 @@
 """Ranking every word shingle of a corpus by how many documents have it.
 
 A corpus has about as many shingles as words, and most occur once. One Spark row for each would
-shuffle several times the corpus, so shingles travel in packed arrays instead:
+shuffle several times the corpus, so shingles travel in packed arrays instead, one for each block
+and range that have any in common:
 
 1. A task shingles a block of documents and sends each distinct shingle of the block to the range
    of hashes that it falls in, in eight bytes. A shingle of a third of all documents is thus sent
@@ -21,22 +22,24 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from presslens.llm import arrays, tables
 from presslens.operators.grouping import shuffle_partitions
 
-# There is one range of hashes for so much text, which bounds what a task counts at once.
-TEXT_BYTES_PER_RANGE = 4 << 20
+# There is one range of hashes for so much text at most, which bounds what a task counts at once.
+TEXT_BYTES_PER_RANGE = 8 << 20
+_MIN_TEXT_BYTES_PER_TASK = 64 << 10
 BITMAP_CELLS = 16
 
 _SLOT_BITS = 12
 _KEY_BITS = 64 - _SLOT_BITS
 _SLOT = (1 << _SLOT_BITS) - 1
 _IS_COUNT = 1 << (_SLOT_BITS - 1)
-_ROW_BITS_PER_TASK = 33
+# A prime, so that the blocks of different tasks start at different partitions.
+_BLOCKS_PER_TASK = 4_194_301
 _LEVELS_PER_DOUBLING = 8
 
 _DOCUMENT = pa.struct({"doc_id": pa.int64(), "size": pa.int64(), "digest": pa.binary()})
@@ -62,23 +65,29 @@ def ranked_sets(docs: DataFrame, shingle_words: int, min_shared: Fraction) -> Da
     """
     texts = tables.texts_of(docs)
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_ranges = max(math.ceil(n_bytes / TEXT_BYTES_PER_RANGE), shuffle_partitions(docs))
+    n_tasks = min(n_bytes // _MIN_TEXT_BYTES_PER_TASK + 1, shuffle_partitions(docs))
+    n_ranges = n_tasks * (n_bytes // (n_tasks * TEXT_BYTES_PER_RANGE) + 1)
     send = partial(_send_blocks, shingle_words=shingle_words, n_ranges=n_ranges)
 
     def deliver(parcels: pa.Table) -> pa.Table:
         return _deliver(parcels, min_shared)
 
+    def dealt_by(parcels: DataFrame, key: str) -> GroupedData:
+        # A task has few of these large groups, and hashing would hand them out unevenly.
+        dealt = parcels.withColumn("task", (F.col(key) % n_tasks).cast("int"))
+        return dealt.repartitionById(n_tasks, "task").groupBy("task", key)
+
     # The sort makes a retried task form the same blocks, in whatever order its rows arrive.
     sent = texts.sortWithinPartitions("doc_id", "text").mapInArrow(send, from_arrow_schema(_PARCEL))
-    answered = sent.groupBy("range").applyInArrow(_answer, sent.schema)
-    return answered.groupBy("block").applyInArrow(deliver, _SETS)
+    answered = dealt_by(sent, "range").applyInArrow(_answer, sent.schema)
+    return dealt_by(answered, "block").applyInArrow(deliver, _SETS)
 
 
 def _send_blocks(
     batches: Iterator[pa.RecordBatch], shingle_words: int, n_ranges: int
 ) -> Iterator[pa.RecordBatch]:
-    first_node = TaskContext.get().partitionId() << _ROW_BITS_PER_TASK
-    for block in arrays.blocks(batches, "text", max_rows=_IS_COUNT - 1):
+    blocks = arrays.blocks(batches, "text", max_rows=_IS_COUNT - 1)
+    for number, block in enumerate(blocks, TaskContext.get().partitionId() * _BLOCKS_PER_TASK):
         postings, roster = _shingle_block(block, shingle_words)
         starts, counts = arrays.runs(postings >> _SLOT_BITS)
         keys = postings[starts] >> _SLOT_BITS
@@ -87,18 +96,17 @@ def _send_blocks(
         ranges = keys // math.ceil(2**_KEY_BITS / n_ranges)
         firsts, lengths = arrays.runs(ranges)
         yield _parcels(
-            block=np.full(len(firsts), first_node),
+            block=np.full(len(firsts), number),
             range=ranges[firsts],
             entries=arrays.byte_strings(entries, arrays.offsets_of(lengths)),
         )
         repeated = postings[np.repeat(counts > 1, counts)]
         yield _parcels(
-            block=[first_node],
-            range=arrays.mix(np.array([first_node], np.uint64)) % n_ranges,
+            block=[number],
+            range=[number % n_ranges],
             entries=[repeated.tobytes()],
             roster=arrays.lists(roster, [len(block)]),
         )
-        first_node += len(block)
 
 
 def _shingle_block(block: pa.RecordBatch, shingle_words: int) -> tuple[np.ndarray, pa.Array]:
@@ -124,7 +132,7 @@ def _shingle_block(block: pa.RecordBatch, shingle_words: int) -> tuple[np.ndarra
 
 def _answer(parcels: pa.Table) -> pa.Table:
     """Count one range, and return to each block its shared entries with their frequency level."""
-    rosters, parcels = _part_rosters(parcels)
+    rosters, parcels = _part_rosters(parcels.select(_PARCEL.names))
     data, offsets = arrays.text_bytes(parcels["entries"].combine_chunks())
     entries = data.view(np.uint64)
     order = np.argsort(entries)
@@ -165,7 +173,7 @@ def _deliver(parcels: pa.Table, min_shared: Fraction) -> pa.Table:
     return pa.table(
         {name: roster[name] for name in roster.column_names}
         | {
-            "node": own["block"][0].as_py() + np.arange(len(roster)),
+            "node": (own["block"][0].as_py() << _SLOT_BITS) + np.arange(len(roster)),
             "ranks": arrays.lists(ranks[np.lexsort([ranks, owners])], n_shared),
             "bitmap": arrays.lists(bitmaps[n_shared > 0].ravel(), BITMAP_CELLS * (n_shared > 0)),
         }
