@@ -3,7 +3,7 @@
 Linked documents start evenly spread. In each sweep, a join tells every document how strongly each
 shard pulls on it through its neighbours, and it asks to move where that would cut fewer links.
 Requests are summed into lots, and lots are granted, highest gain first, within each shard's quota
-of bytes. Documents without links then fill all shards up to the same level.
+of bytes. Documents without links then fill all shards up to the same level, the small ones last.
 """
 
 import math
@@ -22,7 +22,12 @@ from presslens.sources.workspace import materialize
 ROW_BYTES = 8
 
 # Requests of one gain are split into about so many lots in all, however many documents make them.
-_LOTS_PER_GAIN = 1 << 15
+# That bounds the lots that are collected and the granted ones that are broadcast.
+_LOTS_PER_GAIN = 1 << 13
+
+# Propagation ends after two sweeps in a row that grant less than this share of the lots.
+_IDLE_SHARE = 0.1
+
 _LOT = ["shard", "target", "gain", "lot"]
 
 
@@ -80,11 +85,15 @@ def assign_shards(
     total, linked_total = (frame.agg(F.sum("size")).first()[0] or 0 for frame in (rows, linked))
     quota = math.ceil(max(total, linked_total * (1 + slack)) / n_shards)
     placement = materialize(_fill(linked, [0] * n_shards, linked_total), "placement")
-    placement, loads = _propagate(placement, edges, n_shards, quota, max_sweeps)
-
-    rows = materialize(rows.join(placement.drop("size"), "node", "left"), "placed")
-    unlinked = _fill(rows.filter(F.col("shard").isNull()), loads, total - linked_total)
-    placed = materialize(rows.filter(F.col("shard").isNotNull()).unionByName(unlinked), "placed")
+    placement = _propagate(placement, edges, n_shards, quota, max_sweeps)
+
+    placed = materialize(rows.join(placement.drop("size"), "node", "left"), "placed")
+    is_waiting = F.col("shard").isNull()
+    for least_size in (placed.filter(is_waiting).agg(F.avg("size")).first()[0] or 0, -math.inf):
+        is_next = is_waiting & (F.col("size") > least_size)
+        n_bytes = placed.filter(is_next).agg(F.sum("size")).first()[0] or 0
+        added = _fill(placed.filter(is_next), _loads(placed, n_shards), n_bytes)
+        placed = materialize(placed.filter(~is_next).unionByName(added), "placed")
     numbered = tables.with_total_before(placed, "slot", F.lit(1), ["node", "size"], ["shard"])
     return numbered.select("row.*", "shard", "slot")
 
@@ -100,24 +109,30 @@ def _edges(links: DataFrame) -> DataFrame:
 
 def _propagate(
     placement: DataFrame, edges: DataFrame, n_shards: int, quota: int, max_sweeps: int
-) -> tuple[DataFrame, list[int]]:
-    """The final ``node, size, shard`` and the bytes in each shard."""
-    sums = dict(placement.groupBy("shard").sum("size").collect())
-    loads = [sums.get(shard, 0) for shard in range(n_shards)]
+) -> DataFrame:
+    """``node, size, shard`` once no node wants to move, few can, or the sweeps are used up."""
+    loads = _loads(placement, n_shards)
     by_neighbour = SplitKeys(edges, "neighbour")
     n_idle = 0
     for sweep in range(max_sweeps):
         requests = materialize(_requests(placement, by_neighbour, sweep, n_shards), "requests")
         lots = requests.filter(F.col("gain").isNotNull()).groupBy(*_LOT).sum("size").collect()
-        granted, loads = _grant(lots, loads, quota)
-        n_idle = 0 if granted else n_idle + 1
-        if not lots or n_idle == 2:
+        if not lots:
             break
+        granted, loads = _grant(lots, loads, quota)
         schema = ", ".join(f"{name} int" for name in _LOT) + ", moves_to int"
         moves = literal_table(edges.sparkSession, granted, schema)
         shard = F.coalesce("moves_to", "shard").alias("shard")
         placement = requests.join(F.broadcast(moves), _LOT, "left").select("node", "size", shard)
-    return placement, loads
+        n_idle = n_idle + 1 if len(granted) < _IDLE_SHARE * len(lots) else 0
+        if n_idle == 2:
+            break
+    return placement
+
+
+def _loads(placed: DataFrame, n_shards: int) -> list[int]:
+    sums = dict(placed.groupBy("shard").sum("size").collect())
+    return [sums.get(shard, 0) for shard in range(n_shards)]
 
 
 def _requests(placement: DataFrame, edges: SplitKeys, sweep: int, n_shards: int) -> DataFrame:

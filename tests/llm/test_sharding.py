@@ -70,6 +70,8 @@ def test_full_shards_can_trade_but_not_overflow():
 def test_the_given_documents(spark, given_dir):
     found = queries.document_shards(spark, given_dir).collect()
     assert_even_and_gapless(found, 24)
+    loads = [sum(row.size for row in found if row.shard == shard) for shard in range(24)]
+    assert max(loads) < 1.05 * min(loads)
     text_of = {row["doc_id"]: row["text"] for row in table_rows(given_dir, "documents")}
     assert sorted(row.doc_id for row in found) == sorted(text_of)
     assert len({(text_of[row.doc_id], row.shard) for row in found}) == len(set(text_of.values()))
