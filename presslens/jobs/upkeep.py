@@ -75,15 +75,17 @@ def upsert_latest_articles(articles: DataFrame, store: str) -> DataFrame:
     index = page_index(articles.sparkSession, store)
     merged = index.progress() or []
     content = F.xxhash64("article_id", "url", "crawled_at", "author").cast("decimal(38, 0)")
-    for year, digest in sorted(articles.groupBy("partition_year").agg(F.sum(content)).collect()):
-        if (name := f"{year}:{digest}") in merged:
-            log.info("skipping the delivery of %s, which is merged", year)
-            continue
-        delivery = articles.filter(F.col("partition_year") == year)
-        homeless = delivery.filter(F.col("url").isNull()).withColumn("delivery", F.lit(year))
-        write_corpus(homeless, files.join(store, "quarantine"), ["delivery"])
+    digests = sorted(articles.groupBy("partition_year").agg(F.sum(content)).collect())
+    pending = {year: name for year, digest in digests if (name := f"{year}:{digest}") not in merged}
+    log.info("merging the deliveries of %s; all others are merged", list(pending))
+
+    folder = F.col("partition_year")
+    homeless = articles.filter(folder.isin(list(pending)) & F.col("url").isNull())
+    quarantine = files.join(store, "quarantine")
+    write_corpus(homeless.withColumn("delivery", folder), quarantine, ["delivery"])
+    for year, name in pending.items():
         merged.append(name)
-        index.merge(records.crawl_index(having(delivery, "url")), merged)
+        index.merge(records.crawl_index(having(articles.filter(folder == year), "url")), merged)
     return index.read()
 
 

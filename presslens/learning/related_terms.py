@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from presslens.functions.numbers import SIGNIFICANT_G, g_statistic
 from presslens.functions.text import escape_regex, longest_first, words
-from presslens.operators.articles import distinct_texts
+from presslens.operators.articles import distinct_texts, having
 from presslens.operators.grouping import count_by, top_k_per_group
 from presslens.operators.joins import lookup
 from presslens.operators.matching import TermMatcher, lexicon_terms
@@ -45,8 +45,13 @@ def learn_related_terms(
     company = materialize(_company(places, cues, reach), "company")
 
     scored = _scores(company, uses, terms).filter(F.col("n") >= min_uses)
-    leads = materialize(scored.select(*_WORD, "n", "score"), "leads")
-    phrases = _usual_phrases(places, leads, max_words, min_uses)
+    # A word can mostly stand in one phrase only if it mostly has the same neighbour.
+    leads = scored.select(*_WORD, "n", "score").join(_commonest_pairs(places), _WORD, "left")
+    leads = materialize(leads.fillna(0, "n_paired"), "leads")
+    is_bound = 2 * F.col("n_paired") > F.col("n")
+    alone = leads.filter(~is_bound).withColumns({"candidate": F.col("word"), "n_uses": F.col("n")})
+    bound = _usual_phrases(places, leads.filter(is_bound), max_words, min_uses)
+    phrases = alone.unionByName(bound.select(alone.columns))
     distinct = top_k_per_group(phrases, ["language", "candidate"], [F.desc("score"), "word"], 1)
     best = top_k_per_group(distinct, ["language"], [F.desc("score"), "candidate"], k)
     best = materialize(best, "proposals")
@@ -130,6 +135,14 @@ def _scores(company: DataFrame, uses: DataFrame, terms: DataFrame) -> DataFrame:
     return lookup(unlisted, standards, "language").withColumn("score", F.round(score, 9))
 
 
+def _commonest_pairs(places: DataFrame) -> DataFrame:
+    """For each word, the uses ``n_paired`` of the commonest two-word phrase that it is in."""
+    following = F.get("tokens", F.col("at") + 1).alias("following")
+    pairs = count_by(having(places.select(*_WORD, following), "following"), *_WORD, "following")
+    sides = pairs.select("language", F.explode(F.array("word", "following")).alias("word"), "n")
+    return sides.groupBy(_WORD).agg(F.max("n").alias("n_paired"))
+
+
 def _usual_phrases(places: DataFrame, leads: DataFrame, max_words: int, min_uses: int) -> DataFrame:
     """For each lead, the longest ``candidate`` phrase that holds more than half of its uses."""
     windows = places.select(
