@@ -199,7 +199,7 @@ def _commit(
     """Copy some shards to their years, in one scan unless their column types disagree."""
 
     def merge(names: Sequence[str]) -> StructType:
-        return footer_schema(spark, _paths(source, names), **_WHOLE_SHARD)
+        return footer_schema(spark, files.literal_paths(source, names), **_WHOLE_SHARD)
 
     listed_for = [F.when(F.col("shard") == name, year) for year, name in group]
     years = F.explode(F.array_compact(F.array(listed_for)))
@@ -207,17 +207,13 @@ def _commit(
         columns = {field.name.lower(): field for field in [*schemas.ARTICLES, *found]}
         rows = (
             spark.read.schema(StructType(list(columns.values())))
-            .parquet(*_paths(source, names), **_WHOLE_SHARD)
+            .parquet(*files.literal_paths(source, names), **_WHOLE_SHARD)
             .withColumn("shard", files.entry_of_row(spark, source))
             .withColumn("partition_year", years)
         )
         write_corpus(rows, destination)
 
 
-def _paths(source: str, names: Sequence[str]) -> list[str]:
-    return [files.join(source, files.escape_glob(name)) for name in names]
-
-
 def _stored_copies(spark: SparkSession, corpus: str) -> dict[str, dict[int, str]]:
     """The folder of each stored shard in each year that has it, from a listing per year."""
     copies: dict[str, dict[int, str]] = {}
@@ -230,5 +226,6 @@ def _stored_copies(spark: SparkSession, corpus: str) -> dict[str, dict[int, str]
 
 
 def _year_of_rows(spark: SparkSession, source: str, name: str) -> int | None:
-    rows = spark.read.schema(schemas.ARTICLES).parquet(*_paths(source, [name]), **_WHOLE_SHARD)
+    paths = files.literal_paths(source, [name])
+    rows = spark.read.schema(schemas.ARTICLES).parquet(*paths, **_WHOLE_SHARD)
     return rows.agg(F.coalesce(F.min("partition_year"), F.min(F.year("crawled_at")))).first()[0]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from presslens.defaults import STUDY_YEARS
 from presslens.operators import bylines, names, patterns, publishers, volume
 from presslens.sources import files
-from presslens.sources.corpus import merged_schema, read_drifting, year_folders
+from presslens.sources.corpus import read_drifting, stored_columns, year_folders
 from presslens.sources.csv_files import read_lexicon, read_names, write_csv
 from presslens.sources.tables import describe_schema
 from presslens.sources.workspace import materialize
@@ -42,7 +42,7 @@ def monthly_language_counts(
 ) -> Report:
     """Articles per calendar month and language, with the ``schema`` of the first year folder."""
     first_year = sorted(year_folders(spark, corpus, years).values())[:1]
-    schema = merged_schema(spark, corpus, first_year)
+    schema = stored_columns(spark, corpus, first_year)
     log.info("merged schema of %s in %s: %s", first_year, corpus, schema.simpleString())
     counts = volume.monthly_language_counts(read_drifting(spark, corpus, years))
     return Report(counts, {"schema": describe_schema(spark, schema)}).save(output)

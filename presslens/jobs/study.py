@@ -19,7 +19,7 @@ from presslens.defaults import STUDY_YEARS
 from presslens.functions.numbers import or_zero
 from presslens.jobs import ingest, reports
 from presslens.sources import files, schemas
-from presslens.sources.corpus import union_all, year_layouts
+from presslens.sources.corpus import union_all, stored_layouts
 from presslens.sources.csv_files import read_countries, read_csv, read_names
 
 log = logging.getLogger(__name__)
@@ -145,10 +145,10 @@ def check_inputs(spark: SparkSession, inputs: Inputs, names: Sequence[str] = REP
     recipes = [_RECIPES[name] for name in names]
     for side_input in sorted({side for recipe in recipes for side in recipe.side_inputs}):
         _check_side_input(spark, side_input, getattr(inputs, side_input))
-    if layouts := year_layouts(spark, inputs.corpus, inputs.years):
+    if layouts := stored_layouts(spark, inputs.corpus, inputs.years):
         columns = sorted({column for recipe in recipes for column in recipe.columns})
         needed = [schemas.ARTICLES[column] for column in columns]
-        # A date reads as its text. A column that only some years have is null in the others.
+        # A date reads as its text. A column that only some files have is null in the others.
         stored = [
             StructField(field.name, StringType()) if field.dataType in _DATE_TYPES else field
             for _, layout in layouts

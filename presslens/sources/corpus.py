@@ -10,6 +10,7 @@ from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import partial, reduce
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -45,14 +46,25 @@ def read_articles(
     schema: StructType = schemas.ARTICLES,
 ) -> DataFrame:
     """Read the given years, or all, in one scan. Columns that a file lacks are null."""
+    return _scan(spark, root, _wanted_folders(spark, root, years), schema, glob)
+
+
+def _wanted_folders(spark: SparkSession, root: str, years: Collection[int] | None) -> list[str]:
     folders = year_folders(spark, root, years)
     if absent := sorted(set(years or ()) - set(folders.values())):
         log.warning("corpus %s has no folder for %s", root, absent)
-    if not folders:
+    return list(folders)
+
+
+def _scan(
+    spark: SparkSession, root: str, parts: Sequence[str], schema: StructType, glob: str
+) -> DataFrame:
+    """Read year folders, or files and folders within them, named by their paths below ``root``."""
+    if not parts:
         return literal_table(spark, [], schema)
     reader = spark.read.schema(schema).option("pathGlobFilter", glob)
-    paths = [files.join(root, name) for name in folders]
-    if all("=" in name for name in folders):
+    paths = files.literal_paths(root, parts)
+    if all(part.startswith("partition_year=") for part in parts):
         articles = reader.option("basePath", root).parquet(*paths)
     else:
         year = F.substring_index(files.entry_of_row(spark, root), "=", -1).cast("int")
@@ -65,7 +77,13 @@ def merged_schema(
     spark: SparkSession, root: str, years: Collection[int] | None = None, glob: str = PARQUET_FILES
 ) -> StructType:
     """Every column that some file of the given years holds, and ``partition_year``."""
-    paths = [files.join(root, name) for name in year_folders(spark, root, years)]
+    return _schema_of_parts(spark, root, list(year_folders(spark, root, years)), glob)
+
+
+def _schema_of_parts(
+    spark: SparkSession, root: str, parts: Sequence[str], glob: str = PARQUET_FILES
+) -> StructType:
+    paths = files.literal_paths(root, parts)
     stored = footer_schema(spark, paths, pathGlobFilter=glob, recursiveFileLookup=True)
     columns = [field for field in stored if field.name != "partition_year"]
     return StructType([*columns, schemas.ARTICLES["partition_year"]])
@@ -73,9 +91,12 @@ def merged_schema(
 
 def footer_schema(spark: SparkSession, paths: Sequence[str], **options: object) -> StructType:
     """Every column of some Parquet files or folders; none if they hold no file."""
-    if paths and spark.read.schema(schemas.ARTICLES).parquet(*paths, **options).inputFiles():
+    try:
         return spark.read.parquet(*paths, mergeSchema=True, **options).schema
-    return StructType()
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return StructType()
 
 
 def read_merged(
@@ -93,38 +114,66 @@ def read_drifting(
     years: Collection[int] | None = None,
     schema: StructType = schemas.ARTICLES,
 ) -> DataFrame:
-    """Read years whose column types may differ into one schema, with one scan per layout."""
-    layouts = year_layouts(spark, root, years)
+    """Read files whose column types may differ into one schema, with one scan per layout."""
+    layouts = stored_layouts(spark, root, years)
     types = {field.name: field.dataType for field in schema}
     stored = [field for _, layout in layouts for field in layout]
     if all(types.get(field.name, field.dataType) == field.dataType for field in stored):
-        return read_articles(spark, root, years, schema=schema)
+        parts = [part for alike, _ in layouts for part in alike]
+        return _scan(spark, root, parts, schema, PARQUET_FILES)
+
+    def as_stored(layout: StructType) -> StructType:
+        return StructType(list({field.name: field for field in [*schema, *layout]}.values()))
+
     return union_all(
-        conform(read_articles(spark, root, alike, schema=layout), schema)
+        conform(_scan(spark, root, alike, as_stored(layout), PARQUET_FILES), schema)
         for alike, layout in layouts
     )
 
 
-def year_layouts(
+def stored_layouts(
     spark: SparkSession, root: str, years: Collection[int] | None = None
-) -> list[tuple[list[int], StructType]]:
-    """The given years in groups that one scan can read, each with its merged schema."""
-    present = sorted(set(year_folders(spark, root, years).values()))
-    return group_by_layout(present, partial(merged_schema, spark, root))
+) -> list[tuple[list[str], StructType]]:
+    """Paths below ``root`` in groups that one scan can read, each with its merged schema.
+
+    The paths are those of year folders. Only a folder whose own files disagree is looked into.
+    """
 
+    def entries(folder: str) -> list[str]:
+        names = files.list_names(spark, files.join(root, folder))
+        return [files.join(folder, name) for name in names if not name.startswith(("_", "."))]
 
-def group_by_layout[T](
-    parts: Sequence[T], merge: Callable[[Sequence[T]], StructType]
-) -> list[tuple[list[T], StructType]]:
-    """Group parts of a data set by their merged schema, halving them where types disagree."""
+    merge = partial(_schema_of_parts, spark, root)
+    return group_by_layout(_wanted_folders(spark, root, years), merge, entries)
+
+
+def stored_columns(
+    spark: SparkSession, root: str, years: Collection[int] | None = None
+) -> StructType:
+    """Every column of the given years, once for each type that it has in some file."""
+    fields = (field for _, layout in stored_layouts(spark, root, years) for field in layout)
+    return StructType(list({(field.name, field.dataType): field for field in fields}.values()))
+
+
+def group_by_layout(
+    parts: Sequence[str],
+    merge: Callable[[Sequence[str]], StructType],
+    divide: Callable[[str], Sequence[str]] | None = None,
+) -> list[tuple[list[str], StructType]]:
+    """Group parts of a data set by their merged schema, halving them where types disagree.
+
+    A part that disagrees with itself is an error, unless ``divide`` gives its own parts.
+    """
     try:
         return [(list(parts), merge(parts))] if parts else []
     except Py4JJavaError as error:
-        if len(parts) == 1 or "CANNOT_MERGE_SCHEMAS" not in str(error):
+        if "CANNOT_MERGE_SCHEMAS" not in str(error) or (len(parts) == 1 and divide is None):
             raise
-    groups: dict[StructType, list[T]] = {}
+    if len(parts) == 1:
+        parts = divide(parts[0])
+    groups: dict[StructType, list[str]] = {}
     for half in (parts[: len(parts) // 2], parts[len(parts) // 2 :]):
-        for alike, layout in group_by_layout(half, merge):
+        for alike, layout in group_by_layout(half, merge, divide):
             groups.setdefault(layout, []).extend(alike)
     return [(alike, layout) for layout, alike in groups.items()]
 

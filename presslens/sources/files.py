@@ -1,6 +1,7 @@
 """Folder listings and small marker files, through Spark's own file system layer."""
 
 import re
+from collections.abc import Iterable
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, SparkSession
@@ -19,6 +20,11 @@ def escape_glob(name: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
 
 
+def literal_paths(folder: str, names: Iterable[str]) -> list[str]:
+    """Paths below a folder that Spark's readers will take as they are written."""
+    return [join(folder, escape_glob(name)) for name in names]
+
+
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path in its terms."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))

@@ -78,6 +78,34 @@ def test_drifting_years_are_matched_by_name_and_cast(spark, tmp_path):
     assert rows_of(found) == [(2016, "de", 2, 0, 2, "2016-01-02"), (2017, "de", 1, 1, 1, "soon")]
 
 
+@pytest.mark.parametrize(
+    "place", ["{year}/{shard}.parquet", "partition_year={year}/shard={shard}/part-0.parquet"]
+)
+def test_files_of_one_year_may_differ_in_their_types(spark, tmp_path, place):
+    stored = [
+        (2019, "a", date(2019, 1, 2)),
+        (2020, "b[1]", date(2019, 3, 4)),
+        (2020, "c", "soon"),
+        (2021, "d", "2021-5-6"),
+    ]
+    for year, shard, published in stored:
+        path = tmp_path / place.format(year=year, shard=shard)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.table({"published_date": [published]}), path)
+        path.with_name("notes.txt").write_text("no Parquet")
+    found = corpus.read_drifting(spark, str(tmp_path))
+    wanted = [(year, shard if "=" in place else None, str(day)) for year, shard, day in stored]
+    assert_same_rows(found.select("partition_year", "shard", "published_date"), wanted)
+    columns = corpus.stored_columns(spark, str(tmp_path), [2020])
+    assert {"published_date:date", "published_date:string"} < {c.simpleString() for c in columns}
+
+
+def test_a_year_folder_without_files_has_no_rows(spark, tmp_path):
+    (tmp_path / "2016").mkdir()
+    assert corpus.read_drifting(spark, str(tmp_path)).count() == 0
+    assert corpus.read_merged(spark, str(tmp_path), [2017]).count() == 0
+
+
 def test_csv_values_come_back_unchanged_and_replace_earlier_ones(spark, tmp_path):
     pairs = [(one, other) for one in HARD_TEXTS for other in HARD_TEXTS]
     path = str(tmp_path / "names")
