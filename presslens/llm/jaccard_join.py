@@ -20,7 +20,11 @@ from presslens.sources.workspace import materialize
 
 
 def join_near_copies(
-    docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, n_fragments: int = 8
+    docs: DataFrame,
+    threshold: float = 0.75,
+    shingle_words: int = 5,
+    n_fragments: int = 8,
+    all_links: bool = False,
 ) -> linking.NearCopies:
     """Group the documents that are connected by Jaccard similarities of ``threshold`` or more.
 
@@ -31,6 +35,10 @@ def join_near_copies(
     id that can be reached by links. ``links`` has ``overlap, jaccard, doc_id, other_id`` for enough
     pairs of different sets to connect every group.
 
+    With ``all_links``, it has every linked pair of different sets, which is quadratic in a group of
+    near copies. ``groups`` then also has the ``representative_id`` that stands for the row's set in
+    ``links``, and the row's ``n_links`` to other rows, its exact copies included.
+
     A null text or one without words has an empty set and links with nothing. A similarity of
     exactly ``threshold`` links. Rows with null or repeated ids each get their own row; a null id
     names no group. No rows give no rows, and other columns are ignored.
@@ -44,12 +52,15 @@ def join_near_copies(
     )
 
     sketches = records.select("node", F.struct("size", "n_shared", "bitmap").alias("sketch"))
-    links, labels = linking.connect(
+    connect = linking.connect_all if all_links else linking.connect
+    links, labels = connect(
         _prefix_postings(records, share),
         partial(_sum_partial_overlaps, records=records, share=share),
         linking.Screen(sketches, partial(_bitmaps_allow, share=share)),
     )
     rows = sets.select("doc_id", F.col("size").alias("n_shingles"), "node", "digest")
+    if all_links:
+        rows = linking.with_link_counts(rows, links)
     return linking.name_components(rows, links, labels)
 
 

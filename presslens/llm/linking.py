@@ -53,8 +53,7 @@ def connect(
 
     ``verify`` takes candidate pairs ``a, b`` and returns those that link.
     """
-    members = postings.withColumn("label", F.col("node"))
-    parts = members.select("bucket", "label", "size", "reach", F.lit(1).alias("n"), _as_hub())
+    members, parts = _unlinked(postings)
     found, work = [], []
     for sweep in count():
         buckets = materialize(_open_buckets(parts), "buckets")
@@ -65,8 +64,7 @@ def connect(
         work.append(n_comparisons)
         is_last = sweep > 0 and _hubs_are_done(work, n_postings)
 
-        can_link = (F.col("reach") >= F.col("least_size")) & (F.col("size") <= F.col("most_reach"))
-        members = materialize(lookup(members, buckets, "bucket").filter(can_link), "members")
+        members = _within_reach(members, buckets)
         pairs = _pairs_across_components(members, screen) if is_last else _pairs_with_hub(members)
         found.append(materialize(verify(materialize(pairs.distinct(), "pairs")), "links"))
         labels = _components(union_all(found))
@@ -82,6 +80,36 @@ def connect(
     return union_all(found), labels
 
 
+def connect_all(
+    postings: DataFrame, verify: Callable[[DataFrame], DataFrame], screen: Screen | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Like :func:`connect`, but with every link, each once. Large buckets are cut into tiles."""
+    members, parts = _unlinked(postings)
+    members = _within_reach(members, materialize(_open_buckets(parts), "buckets"))
+    pairs = _pairs_across_components(members, screen)
+    pairs = pairs.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct()
+    links = materialize(verify(materialize(pairs, "pairs")), "links")
+    return links, _components(links)
+
+
+def with_link_counts(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Add each row's ``n_links`` to other rows, and its ``representative_id`` in the links.
+
+    ``rows`` are as for :func:`name_components`. Copies are counted, never expanded into pairs.
+    """
+    classes = materialize(_classes(rows), "classes")
+    edges = links.select("a", "b").union(links.select("b", "a")).toDF("node", "neighbour")
+    sizes = classes.select(F.col("node").alias("neighbour"), "n")
+    around = lookup(edges, sizes, "neighbour").groupBy("node").agg(F.sum("n").alias("n_around"))
+    n_links = F.col("n") - 1 + F.coalesce("n_around", F.lit(0))
+    counted = classes.join(around, "node", "left").select(
+        "digest", F.col("first_id").alias("representative_id"), n_links.alias("n_links")
+    )
+    rows = lookup(rows, counted.filter(F.col("n_links") > 0), "digest", how="left")
+    representative = F.coalesce("representative_id", "doc_id")
+    return rows.withColumn("representative_id", representative).fillna(0, "n_links")
+
+
 def name_components(rows: DataFrame, links: DataFrame, labels: DataFrame) -> NearCopies:
     """Turn nodes back into documents.
 
@@ -89,11 +117,7 @@ def name_components(rows: DataFrame, links: DataFrame, labels: DataFrame) -> Nea
     their smallest node; a row without a digest stands alone. Links are given by the smallest
     ``doc_id`` and ``other_id`` of the copies on either side.
     """
-    copies = rows.filter(F.col("digest").isNotNull()).groupBy("digest")
-    classes = copies.agg(
-        F.min("node").alias("node"), F.min("doc_id").alias("first_id"), F.count("*").alias("n")
-    )
-    classes = classes.join(labels, "node", "left")
+    classes = _classes(rows).join(labels, "node", "left")
     classes = classes.filter((F.col("n") > 1) | F.col("label").isNotNull())
     classes = materialize(classes.withColumn("label", F.coalesce("label", "node")), "classes")
 
@@ -108,6 +132,27 @@ def name_components(rows: DataFrame, links: DataFrame, labels: DataFrame) -> Nea
     )
 
 
+def _classes(rows: DataFrame) -> DataFrame:
+    """The smallest ``node`` and ``first_id`` among the ``n`` copies of each ``digest``."""
+    copies = rows.filter(F.col("digest").isNotNull()).groupBy("digest")
+    return copies.agg(
+        F.min("node").alias("node"), F.min("doc_id").alias("first_id"), F.count("*").alias("n")
+    )
+
+
+def _unlinked(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members of the buckets and their components, while each node is one of its own."""
+    members = postings.withColumn("label", F.col("node"))
+    parts = members.select("bucket", "label", "size", "reach", F.lit(1).alias("n"), _as_hub())
+    return members, parts
+
+
+def _within_reach(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The members that could link with someone in their bucket, with the bucket's summary."""
+    can_link = (F.col("reach") >= F.col("least_size")) & (F.col("size") <= F.col("most_reach"))
+    return materialize(lookup(members, buckets, "bucket").filter(can_link), "members")
+
+
 def _as_hub() -> Column:
     """A posting as a candidate for hub. The one that reaches furthest for its size wins."""
     return F.struct(F.try_divide("reach", "size"), "node", "size", "reach", "label").alias("hub")

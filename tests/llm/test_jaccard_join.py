@@ -70,6 +70,33 @@ def test_small_blocks_tiles_and_repeated_hubs_change_nothing(spark, beyond_limit
     assert_same_rows(found.groups, brute_force(rows, percent=90, width=3))
 
 
+def test_all_links_are_listed_between_sets_and_counted_between_rows(spark, monkeypatch):
+    monkeypatch.setattr(linking, "TILE_SIDE", 7)
+    rows = borderline_families(3) + ODD_ROWS
+    sets = [(doc_id, shingles(text)) for doc_id, text in rows]
+
+    def link(one, other):
+        return bool(one) and 4 * len(one & other) >= 3 * len(one | other)
+
+    def describe(doc_id, own):
+        copies = [other_id for other_id, other in sets if own and other == own]
+        n_links = sum(link(own, other) for _, other in sets) - bool(own)
+        return min(set(copies) - {None}, default=doc_id), n_links
+
+    found = jaccard_join.join_near_copies(documents(spark, rows), all_links=True)
+    wanted = [(*group, *describe(*row)) for group, row in zip(brute_force(rows), sets)]
+    columns = ["doc_id", "n_shingles", "component_id", "representative_id", "n_links"]
+    assert_same_rows(found.groups.select(columns), wanted)
+
+    distinct = {row[3]: own for row, (_, own) in zip(wanted, sets) if row[4]}
+    pairs = [(a, b) for a, b in combinations(sorted(distinct), 2) if link(distinct[a], distinct[b])]
+    listed = found.links.select("doc_id", "other_id").collect()
+    assert sorted(tuple(sorted(pair)) for pair in listed) == pairs
+
+    nothing = jaccard_join.join_near_copies(documents(spark, []), all_links=True)
+    assert nothing.groups.isEmpty() and nothing.links.isEmpty()
+
+
 def test_a_large_group_is_joined_without_listing_its_pairs(spark, monkeypatch):
     verified, verify = [], jaccard_join._sum_partial_overlaps
 
