@@ -5,9 +5,10 @@ categories before it. In training, those inputs are out-of-fold predictions, so
 to trust them only as far as they hold on unseen text. Decision thresholds come from the same
 predictions.
 
-A model reads which cues a text has, and the text's shape. A cue is a word or word stem that is
-significantly more common in the category. Other words have no weight, so a long clean text does
-not gather enough noise to look toxic, and one insult in a long text is not diluted.
+A model reads which cues a text has, and the text's shape. A cue is a word or word stem, or the
+repeated use of one, that is significantly more common in the category. Other words have no weight,
+so a long clean text does not gather enough noise to look toxic, and one insult in a long text is
+not diluted.
 """
 
 from collections.abc import Iterator, Sequence
@@ -26,6 +27,7 @@ from presslens.sources.workspace import materialize
 MIN_EVIDENCE = 20.0
 
 _STEM_BYTES = 5
+_N_STRONGEST = 3
 _ROW_BITS = 11
 _N_SHAPE_FEATURES = 4
 _FEW_WORDS = 20
@@ -84,7 +86,7 @@ def fit_chain(
         links.append(_fit_link(design, is_positive, known, penalty))
         threshold = logistic.best_threshold(unseen[known], is_positive[known])
         thresholds.append(threshold if is_positive.any() else 1.0)
-        design = _with_column(design, unseen)
+        design = _with_columns(design, unseen)
     return ClassifierChain(tuple(categories), cues, tuple(links), tuple(thresholds))
 
 
@@ -196,20 +198,26 @@ def _fit_link(
 
 
 def _as_seen_by(strengths: np.ndarray, design: logistic.Design) -> logistic.Design:
-    """Keep one category's cues and add each row's strongest, which rare cues learn from jointly."""
-    kept = strengths[design.cues] > 0
-    design = design._replace(rows=design.rows[kept], cues=design.cues[kept])
-    strongest = np.zeros(len(design.dense))
-    np.maximum.at(strongest, design.rows, strengths[design.cues])
-    return _with_column(design, strongest)
+    """Keep one category's cues and add the strengths of each row's strongest few.
+
+    Rare cues learn jointly from these, and they tell one stray cue from several.
+    """
+    kept = np.flatnonzero(strengths[design.cues] > 0)
+    kept = kept[np.lexsort([-strengths[design.cues[kept]], design.rows[kept]])]
+    rows, cues = design.rows[kept], design.cues[kept]
+    ranks = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    is_strong = ranks < _N_STRONGEST
+    strongest = np.zeros((len(design.dense), _N_STRONGEST))
+    strongest[rows[is_strong], ranks[is_strong]] = strengths[cues[is_strong]]
+    return _with_columns(design._replace(rows=rows, cues=cues), strongest)
 
 
-def _with_column(design: logistic.Design, values: np.ndarray) -> logistic.Design:
+def _with_columns(design: logistic.Design, values: np.ndarray) -> logistic.Design:
     return design._replace(dense=np.column_stack([design.dense, values]))
 
 
 def _describe(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row and hash of each distinct word and stem of a text, and the shape of each text.
+    """The row and hash of each distinct word, stem and repeat of a text, and each text's shape.
 
     The shape is a constant and three measures from 0 to 1: how short the text is, its share of
     distinct words and its share of letters. None of them can outweigh a cue, however long the text.
@@ -218,21 +226,24 @@ def _describe(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = arrays.split_words(plain, arrays.AT_PUNCTUATION)
     owners, lengths = words.owners(), words.ends - words.starts
 
-    def distinct(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        pairs = arrays.sorted_distinct(hashes.view(np.int64) << _ROW_BITS | rows)
-        return np.stack([pairs & ((1 << _ROW_BITS) - 1), pairs >> _ROW_BITS])
+    def once_and_repeated(hashes: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
+        pairs = np.sort(hashes.view(np.int64) << _ROW_BITS | rows)
+        firsts, n_uses = arrays.runs(pairs)
+        rows, hashes = pairs[firsts] & ((1 << _ROW_BITS) - 1), pairs[firsts] >> _ROW_BITS
+        return [np.stack([rows, hashes]), np.stack([rows, hashes + 1])[:, n_uses > 1]]
 
     has_stem = lengths > _STEM_BYTES
     starts = words.starts[has_stem]
-    stems = distinct(~arrays.hash_spans(words.data, starts, starts + _STEM_BYTES), owners[has_stem])
-    whole = distinct(words.hashes(), owners)
+    stem_hashes = ~arrays.hash_spans(words.data, starts, starts + _STEM_BYTES)
+    stems = once_and_repeated(stem_hashes, owners[has_stem])
+    whole, repeated = once_and_repeated(words.hashes(), owners)
     shape = [
         np.full(len(texts), _INTERCEPT),
         _FEW_WORDS / (_FEW_WORDS + words.counts),
         np.bincount(whole[0], minlength=len(texts)) / np.maximum(words.counts, 1),
         np.bincount(owners, lengths, len(texts)) / np.maximum(pc.binary_length(plain), 1),
     ]
-    return *np.hstack([whole, stems]), np.column_stack(shape)
+    return *np.hstack([whole, repeated, *stems]), np.column_stack(shape)
 
 
 def _describe_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,5 +276,5 @@ def _judge_block(chain: ClassifierChain, texts: pa.Array) -> pa.Array:
     for name, link, threshold in zip(chain.categories, chain.links, chain.thresholds):
         predicted = link.predict(design)
         fields |= {name: has_words & (predicted > threshold), f"p_{name}": predicted}
-        design = _with_column(design, predicted)
+        design = _with_columns(design, predicted)
     return pa.record_batch(fields).to_struct_array()

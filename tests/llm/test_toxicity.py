@@ -58,6 +58,17 @@ def test_a_category_with_too_few_labels_for_cues_learns_from_those_before_it(spa
     assert np.mean([row.toxic == labels[row.doc_id][3] for row in found]) > 0.95
 
 
+def test_a_stem_that_is_harmless_once_is_learned_to_be_toxic_when_repeated(spark):
+    def text(doc_id):
+        forms = random.Random(doc_id).sample([f"grumbl{end}" for end in "abcdefghijklmnop"], 3)
+        return " ".join([prose(40, doc_id), *forms[: 3 if doc_id % 7 == 0 else 1]])
+
+    docs = documents(spark, [(doc_id, text(doc_id)) for doc_id in range(300)])
+    labels = literal_table(spark, [(n, 0, 0, int(n % 7 == 0)) for n in range(150)], LABELS)
+    found = toxicity.score_documents(docs, toxicity.fit_chain(docs, labels, ["toxic"]))
+    assert sorted(row.doc_id for row in found.collect() if row.toxic) == list(range(0, 300, 7))
+
+
 def test_odd_rows_are_clean_and_a_long_text_is_read_to_its_end(spark, chain):
     rows = [*ODD_ROWS, (1, prose(400_000, 0)), (2, prose(400_000, 0) + " blorg")]
     found = toxicity.score_documents(documents(spark, rows), chain).collect()
