@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from presslens.sources import files, schemas
+from presslens.sources.csv_records import has_unpaired_quote, whole_records
 from presslens.sources.tables import country_table
 
 log = logging.getLogger(__name__)
@@ -33,30 +34,42 @@ def read_csv(
     """Read a CSV file or folder with a header line.
 
     Without a schema every column is text, unless ``infer_types`` spends a pass on guessing. A file
-    that is too large for one task is read by several, unless it has line breaks within values.
+    that is too large for one task is read by several, and its rows then come in no fixed order.
+    Only a file with stray quotes has to be read from its start to its end by one task.
     """
-    return spark.read.csv(
-        path,
-        schema=schema,
-        header=True,
-        inferSchema=infer_types,
-        quote=quote,
-        escape=quote,
-        charToEscapeQuoteEscaping=quote,
-        multiLine=not _is_worth_splitting(spark, path, quote),
-        nullValue=_UNUSED_NULL_TEXT,
-        enforceSchema=schema is not None,
-    )
-
+    dialect = {
+        "quote": quote,
+        "escape": quote,
+        "charToEscapeQuoteEscaping": quote,
+        "nullValue": _UNUSED_NULL_TEXT,
+    }
+
+    def scan(whole_files: bool) -> DataFrame:
+        return spark.read.csv(
+            path,
+            schema=schema,
+            header=True,
+            inferSchema=infer_types,
+            multiLine=whole_files,
+            enforceSchema=schema is not None,
+            **dialect,
+        )
 
-def _is_worth_splitting(spark: SparkSession, path: str, quote: str) -> bool:
-    """Whether the input is larger than a partition, and every line of it is a whole record."""
     lines = spark.read.text(path)
-    limit = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    if lines._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit:
-        return False
-    n_quotes = F.length("value") - F.length(F.replace("value", F.lit(quote)))
-    return lines.filter(n_quotes % 2 == 1).count() == 0
+    if _fits_one_task(lines):
+        return scan(whole_files=True)
+    if lines.filter(has_unpaired_quote(F.col("value"), quote)).count() == 0:
+        return scan(whole_files=False)
+    rows, records = scan(whole_files=True), whole_records(spark, path, quote)
+    if records is None:
+        return rows
+    parsed = F.from_csv("record", rows.schema.toDDL(), dialect)
+    return records.select(parsed.alias("row")).select("row.*")
+
+
+def _fits_one_task(lines: DataFrame) -> bool:
+    limit = lines.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return lines._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
 def write_csv(frame: DataFrame, path: str, quote: str = '"') -> None:

@@ -22,6 +22,10 @@ HARD_TEXTS = [
     *[None, "", " ", " padded ", "a,b", 'say "no"', '"', '""', "a|b", "|", "||", "back\\slash"],
     *["two\nlines", "cr\rand\r\nlf", "nul,\x00", "\tTab", "#hash", "null", "Ärger 🌍", "007"],
 ]
+SMALL_BLOCKS = {
+    "spark.sql.files.maxPartitionBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def test_bare_year_folders_are_one_scan_without_strays_and_other_years(spark, tmp_path):
@@ -195,14 +199,50 @@ def test_a_cluster_must_name_its_shared_folder():
         workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-@pytest.mark.parametrize(("odd_name", "is_split"), [('a, "b"', True), ("two\nlines", False)])
-def test_a_large_dictionary_is_read_in_parallel_unless_values_span_lines(
-    spark, tmp_path, odd_name, is_split
-):
+def read_in_small_blocks(spark, path, **options):
+    """The rows of CSV files that count as large, and the number of tasks that gave them."""
+    with session_settings(spark, SMALL_BLOCKS):
+        found = csv_files.read_csv(spark, str(path), **options)
+        rows = found.select(F.spark_partition_id(), "*").collect()
+    return [row[1:] for row in rows], len({row[0] for row in rows})
+
+
+@pytest.mark.parametrize(
+    "odd_name",
+    ['a, "b"', "two\nlines", 'over\n\n"many" blocks,' * 300],
+    ids=["one line", "two lines", "several blocks"],
+)
+def test_a_large_dictionary_is_read_in_parallel(spark, tmp_path, odd_name):
     names = [f"name {number}" for number in range(500)] + [odd_name, ""]
     quoted = "".join('"{}",\n'.format(name.replace('"', '""')) for name in names)
     (tmp_path / "names.csv").write_text(f"name,gender\n{quoted}")
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
-        found = csv_files.read_csv(spark, str(tmp_path / "names.csv"))
-        assert rows_of(found) == sorted((name, None) for name in names)
-        assert (found.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+    rows, n_tasks = read_in_small_blocks(spark, tmp_path / "names.csv")
+    assert sorted(rows) == sorted((name, None) for name in names) and n_tasks > 1
+
+
+@pytest.mark.parametrize("quote", ['"', "|"])
+def test_hard_values_come_back_unchanged_from_split_files(spark, tmp_path, quote):
+    pairs = [(one, other) for one in HARD_TEXTS for other in HARD_TEXTS]
+    table = literal_table(spark, pairs, "`first name` string, gender string")
+    csv_files.write_csv(table.repartition(2), str(tmp_path), quote)
+    rows, n_tasks = read_in_small_blocks(spark, tmp_path, quote=quote)
+    assert_same_rows(rows, pairs)
+    assert n_tasks > 2
+
+
+# Made-up flaws of hand-written files.
+@pytest.mark.parametrize(
+    ("ending", "last_lines", "is_split"),
+    [
+        ("\r\n", '\r\n"a\r\nb",1\r\n"c\nd",2,3\r\nshort\r\n"no\nending",4', True),
+        ("\n", 'O"Neil,1\nplain,2\nD"Arcy,3\n', False),
+        ("\n", '"never closed,1\nplain,2\n', False),
+    ],
+    ids=["ragged with CRLF", "stray quotes", "open value"],
+)
+def test_a_flawed_file_reads_alike_at_every_size(spark, tmp_path, ending, last_lines, is_split):
+    lines = ["name,weight", *(f"name {number},{number}" for number in range(500)), last_lines]
+    (tmp_path / "names.csv").write_bytes(ending.join(lines).encode())
+    rows, n_tasks = read_in_small_blocks(spark, tmp_path, infer_types=True)
+    assert_same_rows(rows, csv_files.read_csv(spark, str(tmp_path), infer_types=True))
+    assert (n_tasks > 1) == is_split
