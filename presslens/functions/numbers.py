@@ -42,6 +42,12 @@ def g_statistic(hits: Column, trials: Column, rate: Column) -> Column:
     return 2 * (surprise(hits, trials * rate) + surprise(trials - hits, trials * (1 - rate)))
 
 
+def may_be_significant(hits: Column, trials: Column, rate: Column) -> Column:
+    """A screen without logarithms that no significant count fails: G is at most twice χ²."""
+    expected = trials * rate
+    return F.abs(hits - expected) > F.sqrt(SIGNIFICANT_G / 2 * expected * (1 - rate))
+
+
 def hashed_uniform(seed: int, *columns: Column | str) -> Column:
     """A uniform number in [0, 1) fixed by the seed and the values, so a retried task repeats it."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(2**53)

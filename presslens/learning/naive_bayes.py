@@ -13,7 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from presslens.functions.numbers import SIGNIFICANT_G, g_statistic, or_zero, sum_if
+from presslens.functions.numbers import (
+    SIGNIFICANT_G,
+    g_statistic,
+    may_be_significant,
+    or_zero,
+    sum_if,
+)
 from presslens.operators.articles import having
 from presslens.operators.grouping import count_by, most_counted
 from presslens.operators.joins import lookup
@@ -98,16 +104,15 @@ def _each_feature(examples: DataFrame) -> DataFrame:
 
 
 def _fit(labelled: DataFrame) -> DataFrame:
-    outside = F.array([sum_if(F.col("fold") != fold) for fold in range(N_FOLDS + 1)])
-    counts = materialize(
-        count_by(_each_feature(labelled), "feature", F.col("label").alias("class"), "fold")
-        .groupBy("feature", "class")
-        .agg(outside.alias("outside")),
-        "counts",
-    ).select("feature", "class", F.posexplode("outside").alias("fold", "n"))
+    """The weights of all models. Their counts travel together, as one array over the folds."""
+    folds = range(N_FOLDS + 1)
+    outside = F.array([F.count_if(F.col("fold") != fold) for fold in folds]).alias("outside")
+    by_class = _each_feature(labelled).groupBy("feature", F.col("label").alias("class"))
+    counts = materialize(by_class.agg(outside), "counts")
 
     classes = materialize(
-        counts.groupBy("fold", "class")
+        counts.select("feature", "class", F.posexplode("outside").alias("fold", "n"))
+        .groupBy("fold", "class")
         .agg(F.sum("n").alias("n"), sum_if(F.col("feature") == _ALWAYS).alias("n_examples"))
         .withColumn("base_rate", F.try_divide("n", F.sum("n").over(Window.partitionBy("fold"))))
         .drop("n"),
@@ -118,18 +123,20 @@ def _fit(labelled: DataFrame) -> DataFrame:
 
     features = (
         counts.filter(F.col("feature") != _ALWAYS)
-        .groupBy("feature", "fold")
+        .groupBy("feature")
         .agg(
-            F.sum("n").alias("n_all"),
-            F.map_from_entries(F.collect_list(F.struct("class", "n"))).alias("by_class"),
+            F.array([F.sum(F.col("outside")[fold]) for fold in folds]).alias("totals"),
+            F.map_from_entries(F.collect_list(F.struct("class", "outside"))).alias("by_class"),
         )
+        .select("feature", "by_class", F.posexplode("totals").alias("fold", "n_all"))
         .filter(F.col("n_all") >= _MIN_EXAMPLES_PER_FEATURE)
     )
     n, n_all, base_rate = F.col("n"), F.col("n_all"), F.col("base_rate")
     log_lift = F.log((n + base_rate) / (n_all + 1) / base_rate)
     weights = (
         lookup(features, classes.filter((base_rate > 0) & (base_rate < 1)), "fold")
-        .withColumn("n", or_zero(F.col("by_class")[F.col("class")]))
+        .withColumn("n", or_zero(F.col("by_class")[F.col("class")][F.col("fold")]))
+        .filter(may_be_significant(n, n_all, base_rate))
         .withColumn("evidence", g_statistic(n, n_all, base_rate))
         .filter(F.col("evidence") > SIGNIFICANT_G)
         .withColumn("weight", log_lift * (1 - SIGNIFICANT_G / F.col("evidence")))
