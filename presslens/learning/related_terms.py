@@ -20,6 +20,7 @@ from presslens.sources.workspace import materialize
 _PRIOR_USES = 5
 
 _WORD = ["language", "word"]
+_PHRASES = "array<struct<length: int, candidate: string>>"
 
 
 def learn_related_terms(
@@ -45,13 +46,11 @@ def learn_related_terms(
     company = materialize(_company(places, cues, reach), "company")
 
     scored = _scores(company, uses, terms).filter(F.col("n") >= min_uses)
-    # A word can mostly stand in one phrase only if it mostly has the same neighbour.
-    leads = scored.select(*_WORD, "n", "score").join(_commonest_pairs(places), _WORD, "left")
-    leads = materialize(leads.fillna(0, "n_paired"), "leads")
-    is_bound = 2 * F.col("n_paired") > F.col("n")
-    alone = leads.filter(~is_bound).withColumns({"candidate": F.col("word"), "n_uses": F.col("n")})
-    bound = _usual_phrases(places, leads.filter(is_bound), max_words, min_uses)
-    phrases = alone.unionByName(bound.select(alone.columns))
+    leads = materialize(scored.select(*_WORD, "n", "score"), "leads")
+    phrases = leads.join(_usual_phrases(places, leads, max_words, min_uses), _WORD, "left")
+    phrases = phrases.withColumns(
+        {"candidate": F.coalesce("candidate", "word"), "n_uses": F.coalesce("n_uses", "n")}
+    )
     distinct = top_k_per_group(phrases, ["language", "candidate"], [F.desc("score"), "word"], 1)
     best = top_k_per_group(distinct, ["language"], [F.desc("score"), "candidate"], k)
     best = materialize(best, "proposals")
@@ -135,32 +134,46 @@ def _scores(company: DataFrame, uses: DataFrame, terms: DataFrame) -> DataFrame:
     return lookup(unlisted, standards, "language").withColumn("score", F.round(score, 9))
 
 
-def _commonest_pairs(places: DataFrame) -> DataFrame:
-    """For each word, the uses ``n_paired`` of the commonest two-word phrase that it is in."""
-    following = F.get("tokens", F.col("at") + 1).alias("following")
-    pairs = count_by(having(places.select(*_WORD, following), "following"), *_WORD, "following")
-    sides = pairs.select("language", F.explode(F.array("word", "following")).alias("word"), "n")
-    return sides.groupBy(_WORD).agg(F.max("n").alias("n_paired"))
+def _with_partners(places: DataFrame, leads: DataFrame) -> DataFrame:
+    """The leads that have ``partners``: one neighbour on one side in most of their ``n`` uses."""
+    following = F.get("tokens", F.col("at") + 1).alias("partner")
+    pairs = having(places.select(*_WORD, following), "partner")
+    swapped = F.struct(F.col("partner").alias("word"), F.col("word").alias("partner"))
+    sides = count_by(pairs, *pairs.columns, into="n_paired").select(
+        "language", "n_paired", F.inline(F.array(F.struct("word", "partner"), swapped))
+    )
+    steady = lookup(sides, leads, *_WORD, costly=True).filter(2 * F.col("n_paired") > F.col("n"))
+    partners = F.collect_set("partner").alias("partners")
+    return materialize(steady.groupBy(*_WORD, "n").agg(partners), "partners")
 
 
 def _usual_phrases(places: DataFrame, leads: DataFrame, max_words: int, min_uses: int) -> DataFrame:
-    """For each lead, the longest ``candidate`` phrase that holds more than half of its uses."""
+    """The longest ``candidate`` of several words that holds more than half of a lead's uses.
+
+    In such a phrase the lead's neighbours must be its partners, so no other phrase is counted.
+    """
+    shapes = [(before, length) for length in range(2, max_words + 1) for before in range(length)]
+
+    def phrase(n_before: int, length: int) -> Column:
+        first = F.col("at") - n_before
+        fits = (first >= 0) & (first + length <= F.size("window"))
+        for step in [step for step in (-1, 1) if 0 <= n_before + step < length]:
+            fits &= F.array_contains("partners", F.get("window", F.col("at") + step))
+        text = F.when(fits, F.array_join(F.slice("window", first + 1, length), " "))
+        return F.struct(F.lit(length), text)
+
     windows = places.select(
         *_WORD,
         _surroundings(max_words - 1).alias("window"),
         F.least("at", F.lit(max_words - 1)).alias("at"),
     )
-    first, length = F.col("at") - F.col("n_before"), F.col("length")
-    spans = (
-        lookup(windows, leads, *_WORD)
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(max_words))))
-        .withColumn("n_before", F.explode(F.sequence(F.lit(0), length - 1)))
-        .filter((first >= 0) & (first + length <= F.size("window")))
-        .withColumn("candidate", F.array_join(F.slice("window", first + 1, length), " "))
-    )
-    counts = count_by(spans, *leads.columns, "length", "candidate", into="n_uses")
+    around = F.array([phrase(*shape) for shape in shapes]).cast(_PHRASES)
+    bound = lookup(windows, _with_partners(places, leads), *_WORD)
+    spans = having(bound.select(*_WORD, "n", F.inline_outer(around)), "candidate")
+    counts = count_by(spans, *spans.columns, into="n_uses")
     usual = counts.filter((2 * F.col("n_uses") > F.col("n")) & (F.col("n_uses") >= min_uses))
-    return top_k_per_group(usual, _WORD, [length.desc(), F.desc("n_uses"), "candidate"], 1)
+    longest = top_k_per_group(usual, _WORD, [F.desc("length"), F.desc("n_uses"), "candidate"], 1)
+    return longest.select(*_WORD, "candidate", "n_uses")
 
 
 def _closest_terms(company: DataFrame, leads: DataFrame, terms: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from presslens.functions.numbers import SIGNIFICANT_G, g_statistic, may_be_significant
 from presslens.learning import classifiers, clustering, forecast, related_terms, themes
 from presslens.learning.naive_bayes import NaiveBayes
 from presslens.plans import models
@@ -193,9 +194,12 @@ def test_a_theme_of_rare_words_is_found_and_no_article_is_lost(spark):
     assert ("sv", themes.UNASSIGNED, None, 2020, 1, 1.0) in found
 
 
-def test_a_synonym_is_found_although_it_never_meets_a_listed_term(spark):
+@pytest.mark.parametrize(
+    ("synonym", "max_words"), [("ocean height", 3), ("mean ocean height", 3), ("waterline", 1)]
+)
+def test_a_synonym_is_found_although_it_never_meets_a_listed_term(spark, synonym, max_words):
     rng = random.Random(5)
-    company = {"sea level": "tide", "ocean height": "tide", "coal": "mine", "cup final": "goal"}
+    company = {"sea level": "tide", synonym: "tide", "coal": "mine", "cup final": "goal"}
     rows = []
     for phrase, stem in [*company.items()] * 40:
         near = rng.choices(made_up_words(stem, 20), k=4)
@@ -203,11 +207,13 @@ def test_a_synonym_is_found_although_it_never_meets_a_listed_term(spark):
         text = " ".join([*far[:10], *near[:2], phrase.title(), *near[2:], *far[10:]])
         rows.append({"language": "en", "plain_text": text})
     lexicon = frame(spark, "lexicon", [("EN", "sea level"), ("EN", "coal")])
-    found = related_terms.learn_related_terms(articles(spark, rows), lexicon, k=60, reach=3)
+    found = related_terms.learn_related_terms(
+        articles(spark, rows), lexicon, k=60, reach=3, max_words=max_words
+    )
     proposals = {row.candidate: row for row in found.collect()}
     assert "cup final" not in proposals and "sea" not in proposals
-    assert proposals["ocean height"][1:4] == (1, "ocean height", 40)
-    assert proposals["ocean height"].closest_term == "sea level"
+    assert proposals[synonym][1:4] == (1, synonym, 40)
+    assert proposals[synonym].closest_term == "sea level"
 
 
 def test_themes_and_related_terms_are_well_formed(spark, data_dir):
@@ -230,3 +236,12 @@ def test_a_saved_model_scores_a_name_it_knows_nothing_about(spark, tmp_path):
     unheard = literal_table(spark, [("気",)], "name string")
     found = classifiers.predict_name_gender(unheard, saved_model(spark, tmp_path))
     assert found.collect() == [("気", 0.5, "F")]
+
+
+def test_the_screen_passes_every_significant_count_but_not_every_count(spark):
+    rates = [1e-6, 0.01, 0.1, 0.5, 0.9, 0.999]
+    grid = [(hits, n, rate) for n in (1, 2, 3, 10, 400) for hits in range(n + 1) for rate in rates]
+    counts = literal_table(spark, grid, "hits long, trials long, rate double")
+    columns = list(map(F.col, counts.columns))
+    verdicts = counts.select(g_statistic(*columns) > SIGNIFICANT_G, may_be_significant(*columns))
+    assert set(verdicts.collect()) == {(True, True), (False, True), (False, False)}
