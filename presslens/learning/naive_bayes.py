@@ -8,6 +8,7 @@ it is significant, which removes the noise of rare words and keeps the model sma
 Examples have ``features`` (distinct 64-bit hashes) and a text ``label``, which may be null.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,8 +21,9 @@ from presslens.functions.numbers import (
     or_zero,
     sum_if,
 )
+from presslens.kernels import scoring
 from presslens.operators.articles import having
-from presslens.operators.grouping import count_by, most_counted
+from presslens.operators.grouping import per_block, shuffle_partitions
 from presslens.operators.joins import lookup
 from presslens.sources.tables import save_table
 from presslens.sources.workspace import materialize
@@ -31,6 +33,9 @@ N_FOLDS = 5
 # The number of the model that left no fold out.
 FULL_MODEL = N_FOLDS
 
+# Examples are scored in blocks of about this many features, which bounds the memory of a task.
+FEATURES_PER_BLOCK = 1 << 22
+
 # In a large corpus even the tiny differences in the commonest words are significant.
 _MIN_WEIGHT = 0.1
 
@@ -63,18 +68,27 @@ class NaiveBayes:
 
         An example meets the model that left out its ``fold``, or the full one if there is no such
         column. The remaining columns must identify it.
+
+        Examples travel whole, in blocks, and each block fetches the weights of its distinct
+        features once. So no row per example and feature is shuffled, however large the model is.
         """
         if "fold" not in examples.columns:
-            examples = examples.withColumn("fold", F.lit(FULL_MODEL))
-        key = examples.drop("features", "fold").columns
-        return (
-            lookup(_each_feature(examples), self.weights, "feature", "fold", how="left")
-            .filter(F.col("class").isNotNull() | (F.col("feature") == _ALWAYS))
-            .groupBy(*key, "class")
-            .agg(F.sum("weight").alias("log_score"))
-            .groupBy(*key)
-            .agg(verdict)
+            examples = materialize(examples.withColumn("fold", F.lit(FULL_MODEL)), "examples")
+        key = examples.drop("features", "fold").schema
+        blocks = _in_blocks(examples, key.names)
+        needed = _each_feature(blocks.select("block", "fold", "features")).distinct()
+        entries = F.sort_array(F.collect_list(F.struct("class", "weight")))
+        by_feature = self.weights.groupBy("feature", "fold").agg(
+            entries["class"].alias("classes"), entries["weight"].alias("weights")
+        )
+        fetched = materialize(needed.join(by_feature, ["feature", "fold"]).drop("fold"), "weights")
+        scored = per_block(
+            blocks.select("block", *key.names, _all_features().alias("features")),
+            fetched,
+            scoring.add_up,
+            f"{key.toDDL()}, log_scores map<string, double>",
         )
+        return scored.select(*key.names, verdict)
 
 
 def fold_of(label: Column, *content: Column | str) -> Column:
@@ -85,22 +99,40 @@ def fold_of(label: Column, *content: Column | str) -> Column:
 
 def best_class() -> Column:
     """Verdict: the likeliest class, the lowest in a tie; null if the model knows none."""
-    return most_counted("class", "log_score")
+    ballots = F.transform(
+        F.map_entries("log_scores"), lambda entry: F.struct(-entry.value, entry.key.alias("class"))
+    )
+    return F.array_min(ballots)["class"]
 
 
 def chance_of(yes: str, no: str, temperature: float = 1.0) -> Column:
     """Verdict: the probability of one of two classes, toned down by a temperature above 1."""
 
     def log_score(name: str) -> Column:
-        found = F.max(F.when(F.col("class") == name, F.col("log_score")))
+        found = F.try_element_at("log_scores", F.lit(name))
         return F.coalesce(found, F.log(F.lit(_UNSEEN_COUNT)))
 
     return 1 / (1 + F.exp((log_score(no) - log_score(yes)) / temperature))
 
 
+def _all_features() -> Column:
+    return F.array_append(F.coalesce("features", F.array()), F.lit(_ALWAYS).cast("long"))
+
+
 def _each_feature(examples: DataFrame) -> DataFrame:
-    features = F.array_append(F.coalesce("features", F.array()), F.lit(_ALWAYS).cast("long"))
-    return examples.withColumn("feature", F.explode(features)).drop("features")
+    return examples.withColumn("feature", F.explode(_all_features())).drop("features")
+
+
+def _in_blocks(examples: DataFrame, key: list[str]) -> DataFrame:
+    """The examples, partitioned by a ``block`` that holds a bounded part of one fold."""
+    sizes = examples.groupBy("fold").agg(F.sum(or_zero(F.array_size("features")) + 1))
+    block, n_blocks = F.lit(0).cast("long"), 0
+    for fold, n_features in sizes.collect():
+        n_parts = math.ceil(n_features / FEATURES_PER_BLOCK)
+        part = n_blocks + F.pmod(F.xxhash64(*key), n_parts)
+        block, n_blocks = F.when(F.col("fold") == fold, part).otherwise(block), n_blocks + n_parts
+    n_tasks = max(n_blocks, shuffle_partitions(examples))
+    return examples.withColumn("block", block).repartition(n_tasks, "block")
 
 
 def _fit(labelled: DataFrame) -> DataFrame:

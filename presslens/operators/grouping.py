@@ -1,7 +1,8 @@
 """Counting, voting and ranking within groups. Each reduces its input before the shuffle."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,6 +50,22 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *keys)
 
 
+def per_block(
+    rows: DataFrame, side: DataFrame, kernel: Callable[..., pa.Table], schema: str, *options: object
+) -> DataFrame:
+    """Run ``kernel(rows, side, *options)`` on the Arrow tables of each ``block`` of both frames.
+
+    A block must fit in a task's memory. Either table may be empty, and neither has ``block``.
+    """
+
+    def apply(left: pa.Table, right: pa.Table) -> pa.Table:
+        return kernel(left.drop_columns("block"), right.drop_columns("block"), *options)
+
+    # Naming the columns anew lets Spark tell the two apart when they come from the same table.
+    sides = side.toDF(*side.columns).groupBy("block")
+    return rows.toDF(*rows.columns).groupBy("block").cogroup(sides).applyInArrow(apply, schema)
+
+
 def unnest(rows: DataFrame, array: Column | str, into: str, *keep: Column | str) -> DataFrame:
     """One row per non-null element of an array.
 
