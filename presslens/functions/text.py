@@ -36,6 +36,13 @@ def search_words(text: Column) -> Column:
     )
 
 
+def parted_search_words(text: Column) -> Column:
+    """The lower-cased text with its :func:`search_words` parted by ASCII characters alone."""
+    unspaced = r"[^\x00-⹿]&&[\p{L}]&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}]"
+    parting = rf"(?=[^\x00-\x7f])(?:[^\p{{L}}\p{{M}}\p{{N}}]|([{unspaced}]))"
+    return F.regexp_replace(F.lower(text), parting, " $1 ")
+
+
 def longest_first(texts: Column) -> Column:
     """An array of texts sorted so that each comes before those it could contain."""
     return F.array_sort(texts, lambda left, right: F.length(right) - F.length(left))

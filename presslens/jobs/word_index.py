@@ -1,16 +1,22 @@
 """An index of every word of the corpus, so that a changed lexicon needs no new pass over the texts.
 
-``postings`` has the places of each word in each article, sorted by language, word and article. A
-common word thus spans many files, and a search reads only the row groups of its own words.
-``words`` has the number of articles of each word.
+Each task indexes the articles that it reads, block by block, so no use of a word is shuffled.
+``postings`` has a row per word and block, with the article and the place of every use. Each of its
+files is sorted by word, so a short search reads only the pages of its own words. ``words`` has the
+number of articles of each word.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presslens.functions.text import search_words
-from presslens.operators.articles import having
-from presslens.operators.grouping import count_by
+from presslens.functions.text import parted_search_words, search_words
+from presslens.kernels.lists import blocks, split_at_ascii
+from presslens.kernels.postings import find_phrases, invert
+from presslens.operators.articles import having, once_per_record
+from presslens.operators.grouping import per_block
 from presslens.operators.joins import lookup
 from presslens.sources import files
 from presslens.sources.tables import save_table
@@ -19,57 +25,69 @@ from presslens.sources.workspace import materialize
 # Up to this many words of the searches are handed to the file scan as a filter.
 MAX_PUSHED_WORDS = 200
 
-_POSTINGS = "language string, word string, article_id long, places array<int>"
-_WORDS = "language string, word string, n_articles long"
+# Articles are indexed in blocks of about this many words, which bounds the memory of a task.
+WORDS_PER_BLOCK = 1 << 20
+
+_POSTINGS = """language string, word string, block long, n_articles long,
+    article_ids array<long>, places array<int>"""
+_HITS = "language string, phrase string, article_id long, start int"
 _WORD = ["language", "word"]
 _SEARCH = ["language", "phrase"]
 
 
 def build_index(articles: DataFrame, index: str) -> DataFrame:
     """Index the bodies of all articles, each record once, and return the index's ``words``."""
-    uses = articles.select(
-        "language", "article_id", F.posexplode_outer(search_words(F.col("plain_text")))
-    ).toDF("language", "article_id", "place", "word")
-    places = F.sort_array(F.collect_set("place")).alias("places")
-    postings = having(uses, "word").groupBy(*_WORD, "article_id").agg(places)
-    stored = save_table(postings.orderBy(*_WORD, "article_id"), files.join(index, "postings"))
-    return save_table(count_by(stored, *_WORD, into="n_articles"), files.join(index, "words"))
+    n_words = WORDS_PER_BLOCK
+
+    def invert_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split = (
+            batch.append_column("words", split_at_ascii(batch["text"], bytes.isalnum))
+            for batch in batches
+        )
+        return map(invert, blocks(split, "words", n_words))
+
+    bodies = having(articles, "plain_text").select("article_id", "language", "plain_text")
+    texts = once_per_record(bodies, "language", "plain_text").select(
+        F.monotonically_increasing_id().alias("row"),
+        "language",
+        "article_id",
+        parted_search_words(F.col("plain_text")).alias("text"),
+    )
+    postings = texts.mapInArrow(invert_blocks, _POSTINGS).sortWithinPartitions("word", "language")
+    stored = save_table(postings, files.join(index, "postings"), compression="zstd")
+    counts = stored.groupBy(_WORD).agg(F.sum("n_articles").alias("n_articles"))
+    return save_table(counts, files.join(index, "words"))
 
 
 def search_index(index: str, searches: DataFrame) -> DataFrame:
     """Find the words of each ``language, term`` in a row, whatever punctuation parts them.
 
     One row per search and article with a hit: ``language, phrase, article_id``, ``n_hits``
-    (overlapping ones count) and ``first_pos``, the number of words before the first. Only articles
-    that have a phrase's rarest word are looked at, so a common word multiplies nothing.
+    (overlapping ones count) and ``first_pos``, the number of words before the first. Only the places
+    of a phrase's rarest word are tried, so a common word multiplies nothing.
     """
     phrase = F.array_join(search_words(F.col("term")), " ")
     phrases = having(searches, "language").select(F.lower("language"), phrase).toDF(*_SEARCH)
     parts = materialize(_each_word(phrases.filter(F.col("phrase") != "").distinct()), "searches")
     listed = [word for (word,) in parts.select("word").distinct().take(MAX_PUSHED_WORDS + 1)]
 
-    def wanted(table: str, schema: str) -> DataFrame:
-        stored = searches.sparkSession.read.schema(schema).parquet(files.join(index, table))
+    def wanted(table: str, *columns: str) -> DataFrame:
+        path = files.join(index, table)
+        stored = searches.sparkSession.read.parquet(path).select(*_WORD, *columns)
         if len(listed) <= MAX_PUSHED_WORDS:
             stored = stored.filter(F.col("word").isin(listed))
         found = lookup(stored, parts.select(_WORD).distinct(), *_WORD, how="left_semi")
         return materialize(found, table)
 
-    postings, counts = wanted("postings", _POSTINGS), wanted("words", _WORDS)
+    postings = wanted("postings", "block", "article_ids", "places")
+    counts = wanted("words", "n_articles")
     rarest = F.min(F.struct("n_articles", "word"))["word"].alias("word")
     anchors = lookup(parts, counts, *_WORD, how="left").groupBy(_SEARCH).agg(rarest)
-    candidates = lookup(postings, anchors, *_WORD).select(*_SEARCH, "article_id")
-    starts = F.collect_list(F.transform("places", lambda place: place - F.col("nth")))
-    in_all = F.aggregate("starts", F.col("starts")[0], F.array_intersect)
+    candidates = lookup(postings.select(*_WORD, "block"), anchors, *_WORD).select(*_SEARCH, "block")
     return (
-        _each_word(candidates)
-        .join(postings, [*_WORD, "article_id"])
+        per_block(candidates, postings, find_phrases, _HITS)
         .groupBy(*_SEARCH, "article_id")
-        .agg(starts.alias("starts"))
-        .filter(F.size("starts") == F.size(F.split("phrase", " ")))
-        .withColumns({"n_hits": F.size(in_all).cast("long"), "first_pos": F.array_min(in_all)})
-        .filter(F.col("n_hits") > 0)
-        .drop("starts")
+        .agg(F.count_distinct("start").alias("n_hits"), F.min("start").alias("first_pos"))
     )
 
 

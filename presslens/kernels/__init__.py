@@ -1,7 +1,7 @@
 """The few array routines that run inside tasks, on Arrow batches.
 
-They import nothing else from the package and are sent along with the tasks that use them, so the
-package need not be installed on the executors.
+They import nothing from the rest of the package and are sent along with the tasks that use them,
+so the package need not be installed on the executors.
 """
 
 import sys

@@ -54,11 +54,12 @@ def distinct_texts(articles: DataFrame, *keep: str) -> DataFrame:
     return texts.filter(F.col("plain_text") != "")
 
 
-def once_per_record(rows: DataFrame) -> DataFrame:
+def once_per_record(rows: DataFrame, *alike: str) -> DataFrame:
     """Drop repeated rows, shuffling only the few whose ``article_id`` may be repeated.
 
     A pass over the ids marks the repeated ones in a bit set of bounded size. An id that shares a
-    marked bit by chance is merely shuffled without need.
+    marked bit by chance is merely shuffled without need. Rows with one id are repeats unless they
+    differ in a column named in ``alike``.
     """
     hashed = F.xxhash64("article_id")
     cell = F.pmod(F.shiftright(hashed, 6), REPEAT_CELLS)
@@ -67,8 +68,9 @@ def once_per_record(rows: DataFrame) -> DataFrame:
     marks = repeated.groupBy(cell.alias("repeat_cell")).agg(F.bit_or(bit).alias("repeat_bits"))
     marks = materialize(marks, "repeats")
     is_marked = (cell == F.col("repeat_cell")) & (bit.bitwiseAND(F.col("repeat_bits")) != 0)
-    suspects = rows.join(F.broadcast(marks), is_marked, "left_semi").dropDuplicates(["article_id"])
-    return rows.join(F.broadcast(marks), is_marked, "left_anti").unionByName(suspects)
+    suspects = rows.join(F.broadcast(marks), is_marked, "left_semi")
+    singles = suspects.dropDuplicates(["article_id", *alike])
+    return rows.join(F.broadcast(marks), is_marked, "left_anti").unionByName(singles)
 
 
 def in_study_folders(articles: DataFrame, years: Collection[int] = STUDY_YEARS) -> DataFrame:

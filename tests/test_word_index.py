@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from presslens import cli
-from presslens.functions.text import tokens, without_terms
+from presslens.functions.text import parted_search_words, search_words, tokens, without_terms
 from presslens.jobs import word_index
+from presslens.kernels.lists import split_at_ascii
 from tests.support import articles, frame, rows_of, write_articles
 
 TEXTS = [
@@ -32,6 +33,41 @@ def test_phrases_are_found_from_the_index_alone(spark, tmp_path, monkeypatch, pu
     ]
 
 
+def test_the_index_has_no_row_per_article_and_word(spark, tmp_path):
+    rows = articles(spark, [{"language": "en", "plain_text": "the sea, the sky"}] * 500).coalesce(1)
+    words = word_index.build_index(rows, str(tmp_path))
+    assert rows_of(words) == [("en", "sea", 500), ("en", "sky", 500), ("en", "the", 500)]
+    assert spark.read.parquet(str(tmp_path / "postings")).count() == 3
+    searches = frame(spark, "lexicon", [("en", "the sky"), ("en", "sky the")])
+    hits = word_index.search_index(str(tmp_path), searches)
+    assert rows_of(hits) == [("en", "the sky", number, 1, 2) for number in range(1, 501)]
+
+
+@pytest.mark.parametrize("n_words", [1, 7, 1000])
+def test_hits_do_not_depend_on_the_size_of_blocks(spark, tmp_path, monkeypatch, n_words):
+    monkeypatch.setattr(word_index, "WORDS_PER_BLOCK", n_words)
+    texts = ["a a a b", "", "b a", "?!", "c a a b a a b c a", "b"]
+    rows = articles(spark, [{"language": "en", "plain_text": text} for text in texts]).coalesce(1)
+    word_index.build_index(rows, str(tmp_path))
+    searches = frame(spark, "lexicon", [("en", "a b"), ("en", "a a"), ("en", "a c")])
+    assert rows_of(word_index.search_index(str(tmp_path), searches)) == [
+        ("en", "a a", 1, 2, 0),
+        ("en", "a a", 5, 2, 1),
+        ("en", "a b", 1, 1, 2),
+        ("en", "a b", 5, 2, 2),
+    ]
+
+
+def test_texts_and_searches_are_cut_alike_at_every_code_point(spark):
+    points = [point for point in range(0x110000) if not 0xD800 <= point <= 0xDFFF]
+    texts = ["x".join(map(chr, points[at : at + 4096])) for at in range(0, len(points), 4096)]
+    text = F.col("plain_text")
+    rows = articles(spark, [{"plain_text": body} for body in texts])
+    parted, expected = rows.select(parted_search_words(text), search_words(text)).toArrow().columns
+    found = split_at_ascii(parted.combine_chunks(), bytes.isalnum)
+    assert found.to_pylist() == expected.to_pylist()
+
+
 def test_the_command_line_builds_and_searches_an_index(spark, tmp_path, capsys):
     write_articles(tmp_path / "corpus" / "2020" / "a.parquet", TEXTS)
     (tmp_path / "searches.csv").write_text("language,term\nen,sea level\n")
