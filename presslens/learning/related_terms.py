@@ -3,24 +3,39 @@
 Words with a similar meaning keep similar company. The company of the terms is learned first, as a
 list of cue words per language. Every other word is then judged by the cues around it, so a synonym
 is found even if no article uses it together with a listed term.
+
+The texts are stored once, in blocks, with a code for each word. What is known about words is joined
+to the blocks' vocabularies, and each block is counted whole, so no row is made per use of a word.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from presslens.functions.numbers import SIGNIFICANT_G, g_statistic
 from presslens.functions.text import escape_regex, longest_first, words
-from presslens.operators.articles import distinct_texts, having
-from presslens.operators.grouping import count_by, top_k_per_group
+from presslens.kernels import neighbours
+from presslens.kernels.lists import blocks
+from presslens.operators.articles import distinct_texts
+from presslens.operators.grouping import per_block, top_k_per_group
 from presslens.operators.joins import lookup
 from presslens.operators.matching import TermMatcher, lexicon_terms
 from presslens.sources.workspace import materialize
 
+# Texts are counted in blocks of about this many words, which bounds the memory of a task.
+WORDS_PER_BLOCK = 1 << 20
+
 # A rare word is judged as if it had this many further uses without any cue nearby.
 _PRIOR_USES = 5
 
 _WORD = ["language", "word"]
-_PHRASES = "array<struct<length: int, candidate: string>>"
+_TEXTS = """block long, language string, codes binary, term_places array<int>,
+    new_words array<struct<word: string, code: int, n: long, n_near: long>>"""
+_PULLS = "language string, word string, pull double"
+_MEETINGS = "language string, word string, cue string, weight double, n long"
+_PHRASES = "language string, word string, length int, candidate string, n_uses long"
 
 
 def learn_related_terms(
@@ -39,21 +54,19 @@ def learn_related_terms(
     the cosine ``similarity`` of their cues.
     """
     terms = lexicon_terms(lexicon).select("language", F.col("term").alias("word")).distinct()
-    texts = materialize(_tokenized(articles, lexicon), "tokens")
-    places = texts.select("*", F.posexplode("tokens").alias("at", "word"))
-    uses = materialize(_count_uses(places, reach), "words")
+    texts = materialize(_encoded(_tokenized(articles, lexicon), reach), "tokens")
+    counts = [F.sum(column).alias(column) for column in ("n", "n_near")]
+    uses = materialize(_vocabularies(texts).groupBy(_WORD).agg(*counts), "words")
     cues = materialize(_cues(uses.join(terms, _WORD, "left_anti")), "cues")
-    company = materialize(_company(places, cues, reach), "company")
+    pulls = materialize(_pulls(texts, cues, reach), "pulls")
 
-    scored = _scores(company, uses, terms).filter(F.col("n") >= min_uses)
-    leads = materialize(scored.select(*_WORD, "n", "score"), "leads")
-    phrases = leads.join(_usual_phrases(places, leads, max_words, min_uses), _WORD, "left")
-    phrases = phrases.withColumns(
-        {"candidate": F.coalesce("candidate", "word"), "n_uses": F.coalesce("n_uses", "n")}
-    )
+    scored = _scores(pulls, uses, terms).filter(F.col("n") >= min_uses)
+    leads = materialize(_contenders(scored.select(*_WORD, "n", "score"), k, max_words), "leads")
+    phrases = _as_usual_phrases(texts, leads, max_words, min_uses)
     distinct = top_k_per_group(phrases, ["language", "candidate"], [F.desc("score"), "word"], 1)
     best = top_k_per_group(distinct, ["language"], [F.desc("score"), "candidate"], k)
     best = materialize(best, "proposals")
+    company = materialize(_company(texts, cues, best.select(_WORD).union(terms), reach), "company")
     return best.join(_closest_terms(company, best.select(_WORD), terms), _WORD, "left").select(
         "language", "rank", "candidate", "n_uses", "score", "closest_term", "similarity"
     )
@@ -70,24 +83,35 @@ def _tokenized(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
     return found.select("language", "terms", tokens.alias("tokens"))
 
 
-def _surroundings(reach: int) -> Column:
-    """The token ``at`` a place, with up to ``reach`` tokens on either side."""
-    first = F.greatest(F.col("at") - reach, F.lit(0))
-    return F.slice("tokens", first + 1, F.col("at") + reach + 1 - first)
+def _encoded(texts: DataFrame, reach: int) -> DataFrame:
+    """The tokenized texts in blocks, as :func:`neighbours.encode` describes them."""
+    n_words = WORDS_PER_BLOCK
 
+    def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "tokens", n_words):
+            yield neighbours.encode(block, reach)
 
-def _near_term(reach: int) -> Column:
-    return (F.size("terms") > 0) & F.arrays_overlap(_surroundings(reach), "terms")
+    numbered = texts.withColumn("row", F.monotonically_increasing_id())
+    return numbered.mapInArrow(encode_blocks, _TEXTS)
 
 
-def _count_uses(places: DataFrame, reach: int) -> DataFrame:
-    """Each word's uses ``n``, and those of them that have a term nearby."""
-    n_near = F.count_if(_near_term(reach)).alias("n_near")
-    return places.groupBy(_WORD).agg(F.count("*").alias("n"), n_near)
+def _vocabularies(texts: DataFrame) -> DataFrame:
+    """Per block, each word's ``code``, its uses ``n``, and ``n_near`` of them near a term."""
+    return texts.select("block", "language", F.inline("new_words"))
+
+
+def _count_around(
+    texts: DataFrame, known: DataFrame, kernel: Callable[..., pa.Table], schema: str, span: int
+) -> DataFrame:
+    """Hand a kernel each block of texts, with what is ``known`` of its words by their ``code``."""
+    # A word has one row per block, so even the commonest is no hot key.
+    coded = _vocabularies(texts).select("block", *_WORD, "code").join(known, _WORD).drop(*_WORD)
+    spelled = texts.select("*", "new_words.word", "new_words.code").drop("new_words")
+    return per_block(spelled, coded, kernel, schema, span)
 
 
 def _cues(uses: DataFrame) -> DataFrame:
-    """All words that are significantly commoner near terms, and their ``lift``."""
+    """All words that are significantly commoner near terms; ``weight`` is the log of the lift."""
     n, n_near, rate = F.col("n"), F.col("n_near"), F.col("rate")
     rates = uses.groupBy("language").agg((F.sum(n_near) / F.sum(n)).alias("rate"))
     scored = (
@@ -96,31 +120,29 @@ def _cues(uses: DataFrame) -> DataFrame:
         .withColumn("evidence", g_statistic(n_near, n, rate))
         .filter((F.col("lift") > 1) & (F.col("evidence") > SIGNIFICANT_G))
     )
-    return scored.select(*_WORD, "lift")
+    return scored.select(*_WORD, F.log("lift").alias("weight"))
 
 
-def _company(places: DataFrame, cues: DataFrame, reach: int) -> DataFrame:
-    """The ``pull`` of each ``cue`` on each word: their meetings times the log lift of the cue.
+def _pulls(texts: DataFrame, cues: DataFrame, reach: int) -> DataFrame:
+    """The ``pull`` of all cues on each word: every meeting adds the weight of its cue.
 
     A cue with a term nearby pulls only on that term. The other words there stand beside a term,
     whereas a synonym stands in its place.
     """
-    nearby = _surroundings(reach)
-    window = F.when(_near_term(reach), F.array_intersect(nearby, "terms")).otherwise(nearby)
-    windows = places.select(*_WORD, window.alias("window"))
-    neighbours = F.explode(F.array_remove("window", F.col("cue")))
-    return (
-        lookup(windows, cues, *_WORD)
-        .withColumnRenamed("word", "cue")
-        .withColumn("word", neighbours)
-        .groupBy(*_WORD, "cue")
-        .agg((F.count("*") * F.log(F.max("lift"))).alias("pull"))
-    )
+    partial = _count_around(texts, cues, neighbours.pulls, _PULLS, reach)
+    return partial.groupBy(_WORD).agg(F.sum("pull").alias("pull"))
 
 
-def _scores(company: DataFrame, uses: DataFrame, terms: DataFrame) -> DataFrame:
+def _company(texts: DataFrame, cues: DataFrame, chosen: DataFrame, reach: int) -> DataFrame:
+    """The ``pull`` on each of the chosen words, split by ``cue``."""
+    marked = cues.join(chosen.withColumn("chosen", F.lit(True)), _WORD, "full")
+    known = marked.fillna({"weight": 0.0, "chosen": False})
+    partial = _count_around(texts, known, neighbours.meetings, _MEETINGS, reach)
+    return partial.groupBy(*_WORD, "cue").agg((F.sum("n") * F.max("weight")).alias("pull"))
+
+
+def _scores(pulls: DataFrame, uses: DataFrame, terms: DataFrame) -> DataFrame:
     """The pull per use of each word that is in no term, relative to that of the terms."""
-    pulls = company.groupBy(_WORD).agg(F.sum("pull").alias("pull"))
     measured = uses.join(pulls, _WORD)
     standards = (
         measured.join(terms, _WORD, "left_semi")
@@ -134,46 +156,34 @@ def _scores(company: DataFrame, uses: DataFrame, terms: DataFrame) -> DataFrame:
     return lookup(unlisted, standards, "language").withColumn("score", F.round(score, 9))
 
 
-def _with_partners(places: DataFrame, leads: DataFrame) -> DataFrame:
-    """The leads that have ``partners``: one neighbour on one side in most of their ``n`` uses."""
-    following = F.get("tokens", F.col("at") + 1).alias("partner")
-    pairs = having(places.select(*_WORD, following), "partner")
-    swapped = F.struct(F.col("partner").alias("word"), F.col("word").alias("partner"))
-    sides = count_by(pairs, *pairs.columns, into="n_paired").select(
-        "language", "n_paired", F.inline(F.array(F.struct("word", "partner"), swapped))
-    )
-    steady = lookup(sides, leads, *_WORD, costly=True).filter(2 * F.col("n_paired") > F.col("n"))
-    partners = F.collect_set("partner").alias("partners")
-    return materialize(steady.groupBy(*_WORD, "n").agg(partners), "partners")
+def _contenders(scored: DataFrame, k: int, max_words: int) -> DataFrame:
+    """All words that can stand for one of the ``k`` best proposals of their language.
 
+    At most ``max_words`` words merge into one phrase, so the best ``k * max_words`` give ``k``
+    proposals that no word with a lower score can displace. Words that tie with the last one stay.
+    """
+    rank = F.rank().over(Window.partitionBy("language").orderBy(F.desc("score")))
+    ranked = scored.withColumn("rank", rank)
+    return ranked.filter(F.col("rank") <= k * max(max_words, 1)).drop("rank")
 
-def _usual_phrases(places: DataFrame, leads: DataFrame, max_words: int, min_uses: int) -> DataFrame:
-    """The longest ``candidate`` of several words that holds more than half of a lead's uses.
 
-    In such a phrase the lead's neighbours must be its partners, so no other phrase is counted.
-    """
-    shapes = [(before, length) for length in range(2, max_words + 1) for before in range(length)]
-
-    def phrase(n_before: int, length: int) -> Column:
-        first = F.col("at") - n_before
-        fits = (first >= 0) & (first + length <= F.size("window"))
-        for step in [step for step in (-1, 1) if 0 <= n_before + step < length]:
-            fits &= F.array_contains("partners", F.get("window", F.col("at") + step))
-        text = F.when(fits, F.array_join(F.slice("window", first + 1, length), " "))
-        return F.struct(F.lit(length), text)
-
-    windows = places.select(
-        *_WORD,
-        _surroundings(max_words - 1).alias("window"),
-        F.least("at", F.lit(max_words - 1)).alias("at"),
+def _as_usual_phrases(
+    texts: DataFrame, leads: DataFrame, max_words: int, min_uses: int
+) -> DataFrame:
+    """Give each lead its ``candidate``: the longest phrase with most of its uses, or the word."""
+    if max_words < 2:
+        return leads.withColumns({"candidate": F.col("word"), "n_uses": F.col("n")})
+    counts = (
+        _count_around(texts, leads.select(_WORD), neighbours.phrases, _PHRASES, max_words)
+        .groupBy(*_WORD, "length", "candidate")
+        .agg(F.sum("n_uses").alias("n_uses"))
+        .filter(F.col("n_uses") >= min_uses)
     )
-    around = F.array([phrase(*shape) for shape in shapes]).cast(_PHRASES)
-    bound = lookup(windows, _with_partners(places, leads), *_WORD)
-    spans = having(bound.select(*_WORD, "n", F.inline_outer(around)), "candidate")
-    counts = count_by(spans, *spans.columns, into="n_uses")
-    usual = counts.filter((2 * F.col("n_uses") > F.col("n")) & (F.col("n_uses") >= min_uses))
+    usual = lookup(counts, leads, *_WORD, costly=True).filter(2 * F.col("n_uses") > F.col("n"))
     longest = top_k_per_group(usual, _WORD, [F.desc("length"), F.desc("n_uses"), "candidate"], 1)
-    return longest.select(*_WORD, "candidate", "n_uses")
+    return leads.join(longest.select(*_WORD, "candidate", "n_uses"), _WORD, "left").withColumns(
+        {"candidate": F.coalesce("candidate", "word"), "n_uses": F.coalesce("n_uses", "n")}
+    )
 
 
 def _closest_terms(company: DataFrame, leads: DataFrame, terms: DataFrame) -> DataFrame:
